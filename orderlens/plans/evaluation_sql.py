@@ -24,8 +24,9 @@ def _wins(key: str) -> str:
     FROM ranked GROUP BY {key}"""
 
 
-HOLDOUT_SPLIT = """
-SELECT customerid, run_id, ('0x' || md5('42:' || customerid)[:8])::BIGINT % 100 < 20 AS held_out FROM archived_features"""
+IS_HELD_OUT = "('0x' || md5('42:' || customerid)[:8])::BIGINT % 100 < 20"
+
+HOLDOUT_SPLIT = f"SELECT customerid, run_id, {IS_HELD_OUT} AS held_out FROM archived_features"
 
 CLASS_BALANCE = f"""
 SELECT kind, run_id, coalesce(class::VARCHAR, 'null') AS class_value, count(*) AS row_count

@@ -16,14 +16,14 @@ def _placed_lines(*shifts: int) -> str:
 )"""
 
 
-def _half_up(amount: str, count: str, digits: int, places: int) -> str:
-    units = f"(2 * ({amount} * {10**places})::HUGEINT + {count}) // (2 * {count})"
+def _half_away_from_zero(amount: str, count: str, digits: int, places: int) -> str:
+    units = f"sign({amount}) * ((2 * abs({amount} * {10**places})::HUGEINT + {count}) // (2 * {count}))"
     return f"(({units})::DECIMAL(30, 0) * {10**-places:.{places}f})::DECIMAL({digits}, {places})"
 
 
 def _features(shift: int, recency_to: str, rounded: bool) -> str:
     def quotient(amount: str, count: str, digits: int, places: int) -> str:
-        return _half_up(amount, count, digits, places) if rounded else f"{amount}::DOUBLE / {count}"
+        return _half_away_from_zero(amount, count, digits, places) if rounded else f"{amount}::DOUBLE / {count}"
 
     return f"""
 WITH {_placed_lines(shift)},

@@ -9,6 +9,7 @@ import codecs
 import csv
 import io
 import posixpath
+import re
 import sys
 import zipfile
 import zlib
@@ -30,6 +31,11 @@ UNREADABLE = (
 )
 """What damaged bytes can make the readers raise."""
 
+# Only LF and CRLF end a record, but the csv module also stops at a bare CR. So that is hidden from it
+# behind a surrogate, which decoded UTF-8 never holds.
+_BARE_RETURN = re.compile(r"\r(?!\n|\Z)")
+_STAND_IN = "\ud800"
+
 Row = tuple[int, dict[int, str]]
 """A row's number, and its non-empty cells by column position."""
 
@@ -46,13 +52,13 @@ def normalize_header(header: str) -> str:
 def csv_rows(content: bytes) -> Iterator[Row]:
     """The records of a UTF-8 CSV file, numbered from 1. All must be as wide as the first."""
     csv.field_size_limit(sys.maxsize)
-    lines = (line.decode() for line in io.BytesIO(content.removeprefix(codecs.BOM_UTF8)))
+    lines = (_BARE_RETURN.sub(_STAND_IN, line.decode()) for line in io.BytesIO(content.removeprefix(codecs.BOM_UTF8)))
     width = None
     for number, fields in enumerate(filter(None, csv.reader(lines, strict=True)), 1):
         width = width or len(fields)
         if len(fields) != width:
             raise csv.Error(f"record {number} has {len(fields)} fields, the header has {width}")
-        yield number, {position: text for position, text in enumerate(fields) if text}
+        yield number, {position: text.replace(_STAND_IN, "\r") for position, text in enumerate(fields) if text}
 
 
 def workbook_rows(content: bytes) -> Iterator[Row]:
