@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import operator
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from orderlens.functions.times import minute_text, second_text
 from orderlens.schemas import BOOKED_PRICE, BOOKED_REVENUE, SOURCE_COLUMNS, TEXT_COLUMNS
@@ -44,7 +46,12 @@ def line_revenue() -> Column:
 
 def is_oversized() -> Column:
     """Whether a staged line's rounded price or revenue is too large for the warehouse."""
-    return F.col("unitprice").try_cast(BOOKED_PRICE).isNull() | F.col("revenue").try_cast(BOOKED_REVENUE).isNull()
+    return _overflows(F.col("unitprice"), BOOKED_PRICE) | _overflows(F.col("revenue"), BOOKED_REVENUE)
+
+
+def _overflows(amount: Column, booked: DecimalType) -> Column:
+    rounds_out_of_range = 10 ** (booked.precision - booked.scale) - Decimal(5).scaleb(-booked.scale - 1)
+    return (amount >= rounds_out_of_range) | (amount <= -rounds_out_of_range)
 
 
 def quarantine_reason() -> Column:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of ASCII white space other than a lone space, so that tidy text is not rewritten.
-_UNTIDY_SPACE = r"\s{2,}|[\t-\r]"
 _OUTER_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 _EXTENSION = r"\.[^.]*\z"
 
 
 def normalize_text(text: Column) -> Column:
     """Collapse white space, trim and upper-case. Null becomes empty text."""
-    return F.upper(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _UNTIDY_SPACE, " ")))
+    # Most text is tidy already, and finding that out costs half as much as rewriting it.
+    untidy = text.contains("  ") | text.rlike(r"[\t-\r]")
+    collapsed = F.when(untidy, F.regexp_replace(text, r"\s+", " ")).otherwise(text)
+    return F.coalesce(F.upper(F.trim(collapsed)), F.lit(""))
 
 
 def slug(name: Column) -> Column:

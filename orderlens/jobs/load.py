@@ -22,6 +22,7 @@ from orderlens.functions.lines import is_oversized, may_match_other_minute, quar
 from orderlens.functions.times import order_date
 from orderlens.jobs.sales_store import DEFAULT_FEED, LoadRecord, SalesStore
 from orderlens.operators.alignment import align_columns
+from orderlens.operators.frames import spread
 from orderlens.operators.history import fingerprints_at
 from orderlens.operators.ledger import APPEND, REBUILD
 from orderlens.operators.quality import enforce_quality, line_checks
@@ -44,8 +45,8 @@ class LoadOptions:
         look_back_days: how far before the boundary changes are noticed; ``None`` is all history.
         strict: fail on undated or oversized lines instead of quarantining them.
         force_rebuild: rebuild even if the look-back is unchanged.
-        land: keep an unchanged copy of the source, and work from that. Turn it off for a source that
-            is itself an archive and cannot change during the run.
+        land: keep an unchanged copy of the raw lines that the run takes, which in a rebuild is all of
+            them. Turn it off for a source that is itself an archive.
     """
 
     feed: str = DEFAULT_FEED
@@ -75,9 +76,6 @@ class LoadRun:
     def stage(self, source: DataFrame) -> DataFrame:
         """Take in the whole source, choose between append and rebuild, and stage the lines in scope."""
         source = align_columns(source)
-        if self._options.land:
-            self._store.landing.put(source, self.load_id)
-            source = self._store.landing.read([self.load_id])
         size, boundary = source.agg(F.count("*"), F.max("invoicedate")).first()
         if size == 0:
             raise EmptyInputError("the source holds no lines")
@@ -88,7 +86,12 @@ class LoadRun:
         if self._options.force_rebuild or recheck is None or recheck != self._record.historical_hash:
             self._record = LoadRecord(self.load_id, REBUILD)
         self.describe_source(size, boundary, fingerprint)
-        return stage_lines(source.where(from_watermark(self._record.watermark_value)))
+
+        taken = source.where(from_watermark(self._record.watermark_value))
+        if self._options.land:
+            self._store.landing.put(spread(taken), self.load_id)
+            taken = self._store.landing.read([self.load_id])
+        return stage_lines(taken)
 
     def describe_source(self, size: int, boundary: datetime | None = None, fingerprint: str | None = None) -> None:
         """Note what the run was given. Without a fingerprint, the next whole source is a rebuild."""
@@ -131,7 +134,7 @@ class LoadRun:
             F.count_if(~fits).alias("quarantined"),
             F.max(F.when(fits, F.col("invoicedate"))).alias("latest"),
             F.collect_set(F.when(fits, order_date())).alias("dates"),
-            F.bool_or(may_match_other_minute()).alias("may_match_other_dates"),
+            F.bool_or(may_match_other_minute() & bool(self._record.warehouse_parts)).alias("may_match_other_dates"),
         ).first()
         if self._options.strict:
             enforce_quality(staged, line_checks() | {"oversized": is_oversized()})
@@ -142,18 +145,21 @@ class LoadRun:
         return summary
 
     def _insert(self, lines: DataFrame, summary: Row) -> int:
-        if self._record.warehouse_parts:
-            stored = self._store.warehouse(self._record)
-            # A hash covers the line's minute, so an append need not read the rest of the warehouse.
-            lines = unseen_lines(lines, stored if summary.may_match_other_dates else lines_on(stored, summary.dates))
-        self._store.warehouse_parts.put(lines, self.load_id)
-        return self._store.warehouse_parts.read([self.load_id]).count()
+        table = self._store.warehouse_parts
+        if not self._record.warehouse_parts:
+            table.put(lines, self.load_id)
+            return summary.lines
+        stored = self._store.warehouse(self._record)
+        # A hash covers the line's minute, so an append need not read the rest of the warehouse.
+        rivals = stored if summary.may_match_other_dates else lines_on(stored, summary.dates)
+        table.put(unseen_lines(lines, rivals), self.load_id)
+        return table.read([self.load_id]).count()
 
     def _refreshed_daily(self) -> DataFrame:
         warehouse = self._store.warehouse(self._record)
         if self._record.daily_part is None:
             return daily_sales(warehouse)
-        kept = self._store.daily(self._record).where(~is_among(F.col("order_date"), self._staged_dates))
+        kept = self._store.daily(self._record).where(~is_among("order_date", self._staged_dates))
         return kept.unionByName(daily_sales(lines_on(warehouse, self._staged_dates)))
 
 

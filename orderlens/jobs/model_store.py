@@ -1,4 +1,4 @@
-"""The stored tables of modelling: registry, drift baselines, score history and scoring runs."""
+"""The stored tables of modelling: registry, metrics, baselines, scores, drift and scoring runs."""
 
 from __future__ import annotations
 
@@ -14,7 +14,9 @@ from orderlens.schemas import (
     BASELINE,
     CUSTOMER_FEATURES,
     DECIDED_SCORE,
+    FEATURE_DRIFT,
     LABELLED_FEATURES,
+    MODEL_METRIC,
     REGISTERED_MODEL,
     SCORING_RECORD,
     TRAINING_RUN,
@@ -57,10 +59,10 @@ class History:
     Each part is numbered by the highest id in it, so the next id is known without reading a row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, id_column: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, id_column: str, *keys: str):
         self._table = PartedTable(spark, path, schema)
         self._id_column = id_column
-        self._key = key
+        self._keys = keys
 
     def adopt(self, rows: DataFrame) -> None:
         """Start an empty history with rows that were kept elsewhere, under their own ids."""
@@ -81,7 +83,7 @@ class History:
     def draft(self, rows: DataFrame, id_value: int) -> Draft:
         """Write one row per key under an id, without making them part of the history."""
         tagged = conform_to(rows.withColumn(self._id_column, F.lit(id_value)), self._table.schema)
-        return self._table.draft(first_per_key(tagged, [self._key], tagged.columns), id_value)
+        return self._table.draft(first_per_key(tagged, self._keys, tagged.columns), id_value)
 
     def append(self, rows: DataFrame, id_value: int) -> None:
         """Store rows under an id. Empty input and a retry of a finished append change nothing."""
@@ -107,6 +109,8 @@ class ModelStore:
         self.model_folder = f"{storage}/models"
         self.registry = Registry(spark, f"{storage}/model_registry")
         self.baselines = History(spark, f"{storage}/model_baselines", BASELINE, "model_id", "feature_name")
+        self.metrics = History(spark, f"{storage}/model_metrics", MODEL_METRIC, "model_id", "subject", "metric")
+        self.drift = History(spark, f"{storage}/feature_drift", FEATURE_DRIFT, "run_id", "feature_name")
         self.scores = History(spark, f"{storage}/customer_scores", DECIDED_SCORE, "run_id", "customerid")
         self.scoring_runs = KeyedTable(spark, f"{storage}/scoring_runs", SCORING_RECORD, ["run_id"])
         self.features = ReplacedTable(spark, f"{storage}/customer_features", CUSTOMER_FEATURES)

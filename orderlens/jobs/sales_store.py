@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from orderlens.sources.tables import Draft, PartedTable
 
 DEFAULT_FEED = "orders"
 
+_EVENTS_PER_LOOKUP = 8
+
 
 @dataclass(frozen=True)
 class LoadRecord:
@@ -81,11 +84,13 @@ class RunLedger:
 
     def last_success(self) -> LoadRecord:
         """The feed's latest successful run. Failed and unfinished ones leave no trace in it."""
-        successes = self._events.read(part for part in self._events.parts() if part % 2 == 0).where(
-            (F.col("status") == SUCCESS) & (F.col("feed_name") == self._feed)
-        )
-        last = successes.select(*(field.name for field in fields(LoadRecord))).orderBy(F.desc("load_id")).first()
-        return LoadRecord(**last.asDict() | {"warehouse_parts": tuple(last.warehouse_parts)}) if last else LoadRecord()
+        is_success = (F.col("status") == SUCCESS) & (F.col("feed_name") == self._feed)
+        closing_events = (part for part in reversed(self._events.parts()) if part % 2 == 0)
+        for newest in batched(closing_events, _EVENTS_PER_LOOKUP):
+            if event := self._events.read(newest).where(is_success).orderBy(F.desc("load_id")).first():
+                load = LoadRecord(*(event[field.name] for field in fields(LoadRecord)))
+                return replace(load, warehouse_parts=tuple(load.warehouse_parts))
+        return LoadRecord()
 
     def _write(self, event_id: int, status: str, **details: object) -> None:
         event = {"event_id": event_id, "feed_name": self._feed, "status": status, "event_at": utc_now(), **details}

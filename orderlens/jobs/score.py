@@ -86,19 +86,26 @@ def run_scoring(
     scores = decided_scores(model, inputs, active.model_id, active.threshold, options.cuts)
 
     compared = drift.compare(exact_profile(inputs, features=input_names(model)), store.baselines.read(active.model_id))
-    run = ScoringRun(run_id, active.model_id, inputs.count(), *compared.agg(*drift.run_flags(options.drift_threshold)).first())
+    store.drift.put(drift.feature_report(compared, threshold=options.drift_threshold), run_id)
+    flags = store.drift.read(run_id).agg(*drift.run_flags(options.drift_threshold)).first()
+
+    run = ScoringRun(run_id, active.model_id, inputs.count(), **flags.asDict())
     record = {**asdict(run), **asdict(windows), "drift_threshold": options.drift_threshold, "created_at": utc_now()}
     store.scoring_runs.upsert(literal_rows(spark, SCORING_RECORD, [record]))
     store.scores.put(scores, run_id)
-
-    stored = store.scores.read(run_id)
-    log_report(logger, "probabilities", summarize_probabilities(stored))
-    log_report(logger, "segments", segment_shares(stored, options.cuts))
-    log_report(logger, "predictions", predictions_by_segment(stored))
-    log_report(logger, "drift", drift.feature_report(compared, threshold=options.drift_threshold))
+    _log_reports(store, run_id, options.cuts)
     return run
 
 
+def _log_reports(store: ModelStore, run_id: int, cuts: SegmentCuts) -> None:
+    if logger.isEnabledFor(logging.INFO):
+        scores = store.scores.read(run_id)
+        log_report(logger, "probabilities", summarize_probabilities(scores))
+        log_report(logger, "segments", segment_shares(scores, cuts))
+        log_report(logger, "predictions", predictions_by_segment(scores))
+        log_report(logger, "drift", store.drift.read(run_id))
+
+
 def _recorded_run(store: ModelStore, run_id: int) -> ScoringRun:
     recorded = store.scoring_runs.read().where(F.col("run_id") == run_id).first()
     if recorded is None:

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
@@ -71,6 +72,20 @@ class Candidate:
         """The dataset with ``held_out`` and the model's ``probability``."""
         return predict(self.require_model(), self.dataset)
 
+    def metrics(self) -> DataFrame:
+        """Class balance, hold-out classification report and feature importances, one value a row."""
+        reports = [_as_metrics("class_balance", class_counts(self.dataset, "target").drop("kind"))]
+        if self.model is not None:
+            reports.append(_as_metrics("classification", class_report(self.scored().where("held_out"))))
+            reports.append(_as_metrics("importance", importances(self.dataset.sparkSession, self.model)))
+        return reduce(DataFrame.unionByName, reports)
+
+
+def _as_metrics(name: str, report: DataFrame) -> DataFrame:
+    subject, *metrics = report.columns
+    values = report.withColumnRenamed(subject, "subject").unpivot("subject", metrics, "metric", "value")
+    return values.withColumn("report", F.lit(name))
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -82,19 +97,13 @@ class TrainingRun:
 
 
 def fit_candidate(dataset: DataFrame, boosting: Boosting = Boosting()) -> Candidate:
-    """Fit on the customers who are not held out, measure on those who are, and log the reports."""
+    """Fit on the customers who are not held out, and measure on those who are."""
     dataset = materialize(dataset.withColumn("held_out", is_held_out(boosting)))
     training, holdout = split_labelled(dataset, boosting)
     if training.isEmpty():
         return Candidate(dataset, None, None)
     model = fit_classifier(training, boosting)
-    judged = predict(model, holdout)
-    roc_auc = exact_auc(judged).first().roc_auc
-    logger.info("hold-out AUC: %s", roc_auc)
-    log_report(logger, "class balance", class_counts(dataset, "target"))
-    log_report(logger, "hold-out classification", class_report(judged))
-    log_report(logger, "feature importance", importances(dataset.sparkSession, model))
-    return Candidate(dataset, model, roc_auc)
+    return Candidate(dataset, model, exact_auc(predict(model, holdout)).first().roc_auc)
 
 
 def fit_candidates(spark: SparkSession, datasets: Sequence[DataFrame], boosting: Boosting = Boosting()) -> list[Candidate]:
@@ -105,7 +114,7 @@ def fit_candidates(spark: SparkSession, datasets: Sequence[DataFrame], boosting:
 
 
 def register_candidate(store: ModelStore, candidate: Candidate, windows: Windows, options: TrainingOptions) -> TrainingRun:
-    """Save the model if it passes, store its drift baseline either way, and register the run last."""
+    """Save the model if it passes, store its baseline and metrics either way, and register it last."""
     model_id = store.registry.next_model_id()
     passed = options.gate is None or (candidate.roc_auc is not None and candidate.roc_auc >= options.gate)
     run = {
@@ -118,8 +127,10 @@ def register_candidate(store: ModelStore, candidate: Candidate, windows: Windows
         **asdict(windows),
     }
     store.baselines.put(baseline_of(candidate.dataset), model_id)
+    store.metrics.put(candidate.metrics(), model_id)
     store.registry.register(literal_rows(candidate.dataset.sparkSession, TRAINING_RUN, [run]), options.gate)
-    logger.info("registered model %d, which %s the gate", model_id, "passed" if passed else "failed")
+    logger.info("registered model %d: hold-out AUC %s, passed %s", model_id, candidate.roc_auc, passed)
+    log_report(logger, "metric", store.metrics.read(model_id).orderBy("report", "subject", "metric"))
     return TrainingRun(model_id, passed, candidate)
 
 

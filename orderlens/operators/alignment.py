@@ -25,9 +25,13 @@ _PARSERS = {
 
 def conform_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, with its types; those that ``rows`` lack are null."""
-    present = set(rows.columns)
-    values = {name: F.col(name) if name in present else F.lit(None) for name in schema.names}
-    return rows.select([values[field.name].cast(field.dataType).alias(field.name) for field in schema])
+    present = {field.name: field.dataType for field in rows.schema}
+    changed = {
+        field.name: (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType)
+        for field in schema
+        if present.get(field.name) != field.dataType
+    }
+    return rows.withColumns(changed).selectExpr(*schema.names)
 
 
 def align_columns(rows: DataFrame, schema: StructType = SOURCE_LINE) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from orderlens.errors import EmptyInputError, MissingInputsError
 from orderlens.functions.scores import is_held_out
 from orderlens.operators.frames import literal_rows
+from orderlens.operators.profile import exact_quantiles
 from orderlens.schemas import DOUBLE, INT, MODEL_INPUTS, TEXT, record
 from orderlens.session import materialize
 from orderlens.settings import Boosting
 
-ROWS_PER_FITTING_TASK = 250_000
+BINS = 32
+"""How many ranges of about equal population each input is cut into. Trees split between ranges."""
 
-_VECTOR, _CLASS_PROBABILITIES, _MARGINS = "_inputs", "_class_probabilities", "_margins"
+_CELLS_PER_TASK = (10_000, 1_000_000)
+_VECTOR, _WEIGHT, _CLASS_PROBABILITIES, _MARGINS = "_bins", "_weight", "_class_probabilities", "_margins"
 
 
 def has_inputs(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
@@ -42,28 +45,54 @@ def fit_classifier(
 ) -> PipelineModel:
     """Fit boosted trees that predict ``target`` from ``inputs``.
 
-    Spark samples rows by position to choose split candidates. The rows are therefore laid out by
-    their content first, which makes the model independent of how its input was ordered or cut.
+    Boosting passes over its input once per level of every tree, 600 times by default, and only ever
+    sees which bin a value falls in. So rows are binned first, and those that share all bins become
+    one weighted cell. Exact bin edges also make the model independent of the order of the rows.
     """
-    examples = materialize(training.select("customerid", "target", *(F.col(name).cast("double") for name in inputs)))
-    count = examples.count()
-    if count == 0:
+    examples = materialize(training.select("target", *(F.col(name).cast("double") for name in inputs)))
+    if examples.isEmpty():
         raise EmptyInputError("there are no rows to train on")
-    tasks = math.ceil(count / ROWS_PER_FITTING_TASK)
-    laid_out = examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
+    binner = _fit_binner(examples, inputs)
+    cell = [*binner.getOutputCols(), "target"]
+    cells = materialize(binner.transform(examples).groupBy(*cell).agg(F.count("*").alias(_WEIGHT)))
+    assembler = VectorAssembler(inputCols=binner.getOutputCols(), outputCol=_VECTOR, handleInvalid="keep")
+    vectors = assembler.transform(cells.repartition(_fitting_tasks(cells), *cell).sortWithinPartitions(*cell))
 
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR, handleInvalid="keep")
     trees = GBTClassifier(
         featuresCol=_VECTOR,
         labelCol="target",
+        weightCol=_WEIGHT,
         predictionCol="",
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
+        maxBins=BINS,
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
     )
     trees.setProbabilityCol(_CLASS_PROBABILITIES).setRawPredictionCol(_MARGINS)
-    return PipelineModel([assembler, trees.fit(materialize(assembler.transform(laid_out).select(_VECTOR, "target")))])
+    # The binner marks its output as unordered categories; without that mark, splits respect the order.
+    ordinal = vectors.select(F.col(_VECTOR).alias(_VECTOR, metadata={"ordinal": True}), "target", _WEIGHT)
+    return PipelineModel([binner, assembler, trees.fit(materialize(ordinal))])
+
+
+def _fit_binner(examples: DataFrame, inputs: Sequence[str]) -> Bucketizer:
+    """Cut each input at its quantiles. A value common enough to be two of them gets a bin to itself."""
+    edges = {name: {-math.inf, math.inf} for name in inputs}
+    for name, _, quantile in exact_quantiles(examples, [n / BINS for n in range(1, BINS)], features=inputs).collect():
+        edges[name].add(math.nextafter(quantile, math.inf) if quantile in edges[name] else quantile)
+    return Bucketizer(
+        splitsArray=[sorted(edges[name]) for name in inputs],
+        inputCols=list(inputs),
+        outputCols=[f"_{name}_bin" for name in inputs],
+        handleInvalid="keep",
+    )
+
+
+def _fitting_tasks(cells: DataFrame) -> int:
+    """One wave of tasks, unless that would make them too small to be worth starting or too large."""
+    count = cells.count()
+    most, fewest = (math.ceil(count / size) for size in _CELLS_PER_TASK)
+    return max(fewest, min(most, cells.sparkSession.sparkContext.defaultParallelism))
 
 
 def input_names(model: PipelineModel) -> list[str]:
@@ -80,7 +109,7 @@ def predict(model: PipelineModel, rows: DataFrame, output: str = "probability")
     if missing := [name for name in inputs if name not in rows.columns]:
         raise MissingInputsError(f"the model needs the missing columns {', '.join(missing)}")
     probability = F.when(has_inputs(inputs), vector_to_array(F.col(_CLASS_PROBABILITIES))[1])
-    return model.transform(rows).withColumn(output, probability).drop(_VECTOR, _CLASS_PROBABILITIES, _MARGINS)
+    return model.transform(rows).select(*(name for name in rows.columns if name != output), probability.alias(output))
 
 
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -93,13 +122,14 @@ def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def loss_curve(model: PipelineModel, training: DataFrame, holdout: DataFrame) -> DataFrame:
     """Mean log loss on both sides of the split after each tree. One pass per side covers all trees."""
-    assembler, trees = model.stages
+    *preparation, trees = model.stages
     tree_count = F.col("id").cast("int")
     losses, sizes = {}, {}
     for side, rows in {"train": training, "holdout": holdout}.items():
         count = rows.count()
+        vectors = PipelineModel(preparation).transform(rows).withColumn(_WEIGHT, F.lit(1.0))
         # Spark reports the deviance, which is twice the log loss.
-        deviances = trees.evaluateEachIteration(assembler.transform(rows)) if count else []
+        deviances = trees.evaluateEachIteration(vectors) if count else []
         losses[f"{side}_loss"] = F.try_element_at(F.lit(list(deviances)).cast("array<double>"), tree_count) / 2
         sizes[f"{side}_rows"] = F.lit(count).cast("long")
     steps = training.sparkSession.range(1, trees.getNumTrees + 1, numPartitions=1)

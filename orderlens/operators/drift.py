@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import finite, or_zero
 from orderlens.operators.frames import literal_rows
 from orderlens.operators.profile import exact_profile
-from orderlens.schemas import INT, STATISTICS, TEXT, record
+from orderlens.schemas import CHANGE_COLUMNS, INT, MODEL_INPUTS, STATISTICS, TEXT, record
 from orderlens.session import materialize
 from orderlens.settings import DRIFT_THRESHOLD_PCT
 
 ZERO_GUARD = 1e-9
 """Added to a baseline before dividing by it, so that a move away from zero is huge, not undefined."""
 
-CHANGE_COLUMNS = tuple(f"{name}_diff_pct" for name in STATISTICS)
-
 
 def compare(current: DataFrame, baseline: DataFrame, on: Sequence[str] = ("feature_name",)) -> DataFrame:
     """Join a profile to its baseline and add ``*_diff_pct`` for each statistic that it has.
@@ -86,8 +84,8 @@ def run_summaries(
     )
 
 
-def _against_shift(inputs: DataFrame, baseline_shift: int, **profile_options: Sequence[str]) -> DataFrame:
-    profiles = materialize(exact_profile(inputs, ["shift_days"], **profile_options)).drop("value_count")
+def _against_shift(inputs: DataFrame, baseline_shift: int, features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    profiles = materialize(exact_profile(inputs, ["shift_days"], features)).drop("value_count")
     return compare(profiles, profiles.where(F.col("shift_days") == baseline_shift).drop("shift_days"))
 
 
@@ -99,7 +97,7 @@ def drift_between_shifts(
     threshold: float = DRIFT_THRESHOLD_PCT,
 ) -> DataFrame:
     """One row per feature with its unrounded changes from one shift's inputs to another's."""
-    compared = _against_shift(materialize(inputs), baseline_shift, features=features)
+    compared = _against_shift(materialize(inputs), baseline_shift, features)
     names = literal_rows(inputs.sparkSession, record(feature_name=TEXT), ({"feature_name": name} for name in features))
     return names.join(compared.where(F.col("shift_days") == current_shift), "feature_name", "left").select(
         "feature_name", *CHANGE_COLUMNS, is_drift(threshold).alias("is_drift")

@@ -3,34 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderlens.functions.times import instant
 from orderlens.session import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_SMALLEST_TASK_BYTES = 256 * 1024
+_PACKED_TASK_BYTES = 16 * 1024 * 1024
+
 
 def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Mapping[str, Any]] = ()) -> DataFrame:
     """A few control records as a DataFrame that needs no Python worker. Absent fields are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    def as_struct(row: Mapping[str, Any]) -> Column:
-        return F.struct(*(_literal(row.get(field.name)).cast(field.dataType).alias(field.name) for field in schema))
 
-    structs = [as_struct(row) for row in rows]
-    frame = spark.range(1, numPartitions=1).select(F.inline(F.array(structs or [as_struct({})])))
-    return frame if structs else frame.limit(0)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to the cores that its few file splits would leave idle.
+
+    This pays ahead of costly work per row. An input with enough splits is returned as it is.
+    """
+    size = _input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
+    if 2 * size > tasks * _SMALLEST_SPLIT_BYTES or 2 * len(rows.inputFiles()) >= tasks:
+        return rows
+    return rows.repartition(tasks)
 
 
-def _literal(value: Any) -> Column:
-    if isinstance(value, datetime):
-        return instant(value)
-    return F.lit(list(value) if isinstance(value, tuple) else value)
+def pack(files: DataFrame) -> DataFrame:
+    """Read many tiny files in few tasks. Spark prices every file as a split, however small it is."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, _input_bytes(files) // _PACKED_TASK_BYTES))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -6,20 +6,19 @@ before the boundary, rejected and repeated ones included.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+import operator
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import groupby
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.lines import history_text, is_sale
 from orderlens.functions.numbers import WIDE_INTEGER, or_zero
 from orderlens.functions.times import days, instant, order_date, whole_days, within
-from orderlens.operators.frames import lookup_side
+from orderlens.operators.frames import lookup_side, spread
+from orderlens.operators.md5_relay import md5_of_sorted
 from orderlens.operators.ordering import accumulate, highest, in_order
 from orderlens.operators.warehouse import latest_time
 from orderlens.schemas import SOURCE_COLUMNS
@@ -68,10 +67,8 @@ def fingerprints_at(
 ) -> tuple[str | None, ...]:
     """The fingerprint of the look-back before each boundary, from one pass over just those days."""
     windows = [in_look_back(instant(boundary), look_back_days) for boundary in boundaries]
-    wanted = F.lit(False)
-    for window in windows:
-        wanted |= window
-    return tuple(with_line_terms(source.where(wanted)).agg(*map(fingerprint_of, windows)).first())
+    lines = with_line_terms(source.where(reduce(operator.or_, windows)))
+    return tuple(lines.agg(*map(fingerprint_of, windows)).first())
 
 
 def history_marks(source: DataFrame, look_back_days: int | None = LOOK_BACK_DAYS) -> HistoryMarks:
@@ -179,30 +176,15 @@ def md5_fingerprints(deliveries: DataFrame, look_back_days: int = LOOK_BACK_DAYS
     """
     boundaries = materialize(_batch_boundaries(deliveries, inclusive=True))
     last_date = F.col("boundary").cast("date")
-    dates = boundaries.withColumn("order_date", F.explode(F.sequence(F.date_sub(last_date, look_back_days), last_date)))
-    looked_at = (
-        deliveries.select(*SOURCE_COLUMNS, F.col("batch_no").alias("delivered_in"), order_date().alias("order_date"))
-        .join(lookup_side(dates), "order_date")
-        .where((F.col("delivered_in") <= F.col("batch_no")) & in_look_back(F.col("boundary"), look_back_days))
+    covered_dates = F.sequence(F.date_sub(last_date, look_back_days), last_date)
+    look_backs = lookup_side(boundaries.withColumn("day", F.explode(covered_dates)))
+    # Lines are hashed and their copies counted once, before they fan out to overlapping look-backs.
+    hashed = (
+        spread(deliveries.join(look_backs, order_date() == F.col("day"), "left_semi"))
+        .groupBy(F.col("batch_no").alias("delivered_in"), "invoicedate", F.md5(history_text()).alias("digest"))
+        .agg(F.count("*").alias("copies"))
     )
-    digests = looked_at.groupBy("batch_no", F.md5(history_text()).alias("digest")).agg(F.count("*").alias("copies"))
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for batch_no, lines in groupby(rows, key=lambda row: row[0]):
-            state, count = hashlib.md5(usedforsecurity=False), 0
-            for _, digest, copies in lines:
-                count += copies
-                for _ in range(copies):
-                    state.update(digest.encode())
-            yield pa.record_batch(
-                [pa.array([batch_no], pa.int32()), pa.array([count]), pa.array([state.hexdigest()])],
-                ["batch_no", "line_count", "fingerprint"],
-            )
-
-    chained = (
-        digests.repartition("batch_no")
-        .sortWithinPartitions("batch_no", "digest")
-        .mapInArrow(chain, "batch_no int, line_count long, fingerprint string")
+    digests = hashed.join(look_backs, order_date() == F.col("day")).where(
+        (F.col("delivered_in") <= F.col("batch_no")) & in_look_back(F.col("boundary"), look_back_days)
     )
-    return boundaries.join(chained, "batch_no", "left").withColumn("line_count", or_zero("line_count"))
+    return boundaries.join(md5_of_sorted(digests, "batch_no"), "batch_no", "left").fillna({"line_count": 0})

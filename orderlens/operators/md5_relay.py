@@ -1,0 +1,95 @@
+"""The MD5 of a group's sorted digests, for groups too large for one task.
+
+MD5 reads its input from front to back, so the work cannot be done in parallel. It can be handed on:
+digests are spread evenly, so their leading digits cut every group into *legs* of bounded size, and
+the task for one leg passes only the state of the hash to the task for the next.
+"""
+
+from __future__ import annotations
+
+import ctypes
+import ctypes.util
+import hashlib
+import math
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlens.operators.frames import literal_rows
+from orderlens.schemas import BYTES, LONG, TEXT, record
+from orderlens.session import materialize, materialize_as_table
+
+DIGESTS_PER_LEG = 2_000_000
+
+_LINES_PER_UPDATE = 100_000
+
+# Sends the task code along with each task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def md5_of_sorted(digests: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the ``line_count`` and the ``fingerprint``: the MD5 of all ``copies`` of each ``digest``."""
+    counted = materialize(digests.groupBy(key, "digest").agg(F.sum("copies").alias("copies")))
+    largest = counted.groupBy(key).count().agg(F.max("count")).first()[0] or 1
+    legs = math.ceil(largest / DIGESTS_PER_LEG)
+    leading_digits = F.conv(F.substring("digest", 1, 8), 16, 10).cast("long")
+    by_leg = counted.withColumn("leg", F.shiftright(leading_digits * legs, 32))
+    if legs > 1:
+        by_leg = materialize_as_table(by_leg, partition_by="leg")
+
+    schema = record(digests.select(key).schema, line_count=LONG, fingerprint=TEXT, state=BYTES)
+    progress = literal_rows(digests.sparkSession, schema)
+    for leg in range(legs):
+        together = by_leg.where(F.col("leg") == leg).groupBy(key).cogroup(progress.groupBy(key))
+        progress = materialize(together.applyInArrow(partial(_run_leg, legs > 1), schema))
+    return progress.drop("state")
+
+
+def _run_leg(resumable: bool, digests: pa.Table, progress: pa.Table) -> pa.Table:
+    if digests.num_rows == 0:
+        return progress
+    (so_far,) = progress.to_pylist() or [{"line_count": 0, "state": None}]
+    md5 = _ResumableMd5(so_far["state"]) if resumable else hashlib.md5(usedforsecurity=False)
+    ascending = digests.sort_by("digest")
+    text = ascending["digest"].cast(pa.binary()).to_numpy().astype("S32")
+    ends = np.cumsum(ascending["copies"].to_numpy())
+    for start in range(0, ends[-1], _LINES_PER_UPDATE):
+        lines = np.arange(start, min(start + _LINES_PER_UPDATE, ends[-1]))
+        md5.update(text[ends.searchsorted(lines, side="right")].tobytes())
+    key = progress.column_names[0]
+    return pa.table(
+        {
+            key: digests[key][:1],
+            "line_count": [so_far["line_count"] + int(ends[-1])],
+            "fingerprint": [md5.hexdigest()],
+            "state": pa.array([md5.state() if resumable else None], pa.binary()),
+        }
+    )
+
+
+class _ResumableMd5:
+    """OpenSSL's MD5, whose state is plain bytes. That of ``hashlib`` cannot leave its process."""
+
+    _STATE_BYTES = 128
+
+    def __init__(self, state: bytes | None):
+        self._openssl = ctypes.CDLL(ctypes.util.find_library("crypto"))
+        self._context = ctypes.create_string_buffer(state or b"", self._STATE_BYTES)
+        if state is None:
+            self._openssl.MD5_Init(self._context)
+
+    def update(self, data: bytes) -> None:
+        self._openssl.MD5_Update(self._context, data, ctypes.c_size_t(len(data)))
+
+    def state(self) -> bytes:
+        return self._context.raw
+
+    def hexdigest(self) -> str:
+        digest = ctypes.create_string_buffer(16)
+        self._openssl.MD5_Final(digest, ctypes.create_string_buffer(self.state()))
+        return digest.raw.hex()

@@ -73,7 +73,7 @@ def accumulate(ordered: DataFrame, keys: Sequence[str], *, inclusive: bool = Fal
         .orderBy(POSITION)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
-    grouped = ordered.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+    grouped = ordered.withColumn("_group", F.struct(*keys) if keys else F.col(SLICE) >= 0)
     carried = grouped.join(F.broadcast(_carries(grouped, folds)), SLICE, "left")
     carry = F.when(F.col("_group") == F.col("_continued"), F.col("_carry"))
     results = {name: fold.combine(carry[name], fold.over_frame(fold.value).over(frame)) for name, fold in folds.items()}

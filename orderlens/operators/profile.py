@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.ordering import POSITION, SLICE, in_order
+from orderlens.operators.frames import lookup_side
+from orderlens.operators.ordering import SLICE, in_order
 from orderlens.schemas import MODEL_INPUTS
 
 QUARTILES = {"median_value": 0.5, "q25_value": 0.25, "q75_value": 0.75}
@@ -50,41 +51,58 @@ def approximate_profile(
 
 
 def exact_profile(rows: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """A profile with exact, linearly interpolated quartiles. ``rows`` are read twice."""
-    values = rows.select(*keys, *(_number(name).alias(name) for name in features))
-    long_form = values.unpivot(list(keys), list(features), "feature_name", "value").where(F.col("value").isNotNull())
+    """A profile with exact quartiles. ``rows`` are read twice."""
     group = [*keys, "feature_name"]
-    return moments(rows, keys, features).join(_exact_quartiles(long_form, group), group, "left")
+    quantiles = exact_quantiles(rows, list(QUARTILES.values()), keys, features)
+    quartiles = (
+        F.max(F.when(F.col("share") == share, F.col("quantile"))).alias(name) for name, share in QUARTILES.items()
+    )
+    return (
+        moments(rows, keys, features)
+        .unionByName(quantiles, allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(*(F.max(name).alias(name) for name in ("value_count", "mean_value", "std_value")), *quartiles)
+    )
 
 
-def _exact_quartiles(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Quartiles by distributed selection; the built-in ``percentile`` keeps a whole group in one task.
+def exact_quantiles(
+    rows: DataFrame, shares: Sequence[float], keys: Sequence[str] = (), features: Sequence[str] = MODEL_INPUTS
+) -> DataFrame:
+    """The linearly interpolated ``quantile`` of every feature at each ``share``, a row apiece.
 
-    Distinct values are counted and cut into ordered slices. The slice totals say which ranks a slice
-    holds, and only the few slices that hold a wanted rank are scanned.
+    The built-in ``percentile`` keeps a whole group in one task. Here distinct values are counted and
+    cut into ordered slices. The slice totals say which ranks a slice holds, and only the few slices
+    that hold a wanted rank are scanned.
     """
-    ordered = in_order(values.groupBy(*group, "value").count(), *group, "value")
-    whole_group = Window.partitionBy(*group)
+    group = [*keys, "feature_name"]
+    values = rows.select(*keys, *(_number(name).alias(name) for name in features))
+    counts = values.unpivot(list(keys), list(features), "feature_name", "value").groupBy(*group, "value").count()
+    ordered = in_order(counts.where(F.col("value").isNotNull()), *group, "value")
+
+    def targets(share: Column) -> Column:
+        position = share * (F.col("group_size") - 1)
+        weight = (position - F.floor(position)).alias("weight")
+        return F.array([F.struct(share.alias("share"), edge(position).alias("rank"), weight) for edge in (F.floor, F.ceil)])
+
     slices = (
         ordered.groupBy(*group, SLICE)
-        .agg(F.sum("count").alias("size"))
-        .withColumn("offset", F.sum("size").over(whole_group.orderBy(SLICE)) - F.col("size"))
-        .withColumn("last_rank", F.sum("size").over(whole_group) - 1)
+        .agg(F.sum("count").alias("count"))
+        .withColumn("group_size", F.sum("count").over(Window.partitionBy(*group)))
+        .withColumns({"first_rank": F.lit(0), "targets": F.flatten(F.transform(F.lit(list(shares)), targets))})
+    )
+    wanted = lookup_side(_holding_targets(slices, group, SLICE).select(*group, SLICE, "first_rank", "targets"))
+    found = _holding_targets(ordered.join(wanted, [*group, SLICE]), [*group, SLICE], "value")
+    low, high = F.min("value"), F.max("value")
+    return (
+        found.select(*group, "value", F.inline("targets"))
+        .groupBy(*group, "share")
+        .agg((low + (high - low) * F.max("weight")).alias("quantile"))
     )
-    positions = {name: F.col("last_rank") * share for name, share in QUARTILES.items()}
-    ranks = F.array([edge(position) for position in positions.values() for edge in (F.floor, F.ceil)])
-    wanted = slices.where(F.exists(ranks, lambda rank: _covers("offset", "size", rank)))
-
-    counted_so_far = F.sum("count").over(Window.partitionBy(*group, SLICE).orderBy(POSITION))
-    ranked = ordered.join(wanted, [*group, SLICE]).withColumn("rank", F.col("offset") + counted_so_far - F.col("count"))
-
-    def interpolated(position: Column) -> Column:
-        low, high = (F.max(F.when(_covers("rank", "count", edge(position)), F.col("value"))) for edge in (F.floor, F.ceil))
-        return low + (high - low) * (position - F.floor(position))
-
-    quartiles = (interpolated(position).alias(name) for name, position in positions.items())
-    return ranked.groupBy(*group, "last_rank").agg(*quartiles).drop("last_rank")
 
 
-def _covers(first: str, size: str, rank: Column) -> Column:
-    return (F.col(first) <= rank) & (rank < F.col(first) + F.col(size))
+def _holding_targets(runs: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """Rank runs of ``count`` values, starting at ``first_rank``, and keep those that hold a target."""
+    first_rank, count = F.col("first_rank"), F.col("count")
+    earlier = F.sum(count).over(Window.partitionBy(*within).orderBy(order)) - count
+    held = F.filter("targets", lambda target: target["rank"].between(first_rank, first_rank + count - 1))
+    return runs.withColumn("first_rank", first_rank + earlier).withColumn("targets", held).where(F.size("targets") > 0)

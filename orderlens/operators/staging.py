@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.lines import is_sale, line_revenue, quarantine_reason, rejection_reason, row_hash
 from orderlens.functions.text import normalize_text
-from orderlens.functions.times import instant, minute_text
-from orderlens.operators.frames import first_per_key
+from orderlens.functions.times import instant
+from orderlens.operators.frames import first_per_key, spread
 from orderlens.schemas import BOOKED_PRICE, BOOKED_REVENUE, SOURCE_COLUMNS, STAGED_LINE, TEXT_COLUMNS
 
 _UNTIMED_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name != "invoicedate")
@@ -24,7 +24,7 @@ def from_watermark(watermark: datetime | None) -> Column:
 
 def identify_lines(raw: DataFrame, separator: str = "") -> DataFrame:
     """Normalize the text of every line and add ``revenue`` and ``row_hash``."""
-    normalized = raw.withColumns({name: normalize_text(F.col(name)) for name in TEXT_COLUMNS})
+    normalized = spread(raw).withColumns({name: normalize_text(F.col(name)) for name in TEXT_COLUMNS})
     return normalized.withColumns({"revenue": line_revenue(), "row_hash": row_hash(separator)})
 
 
@@ -63,18 +63,15 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 def duplicate_groups(raw: DataFrame) -> DataFrame:
     """Every ``row_hash`` held by several sales. ``variants`` above 1 means different lines collided."""
     sales = identify_lines(raw.where(is_sale()))
-    # Lines with one hash join to one text, so the lengths of their fields tell variants apart.
-    fields = [*(F.col(name).cast("string") for name in _UNTIMED_COLUMNS), minute_text(F.col("invoicedate"))]
-    layout = F.concat_ws(",", *(F.octet_length(field) for field in fields))
-    forms = sales.groupBy("row_hash", "batch_no", layout.alias("layout")).agg(
-        F.count("*").alias("copies"), F.min("invoicedate").alias("first_time"), F.max("invoicedate").alias("last_time")
-    )
-    groups = forms.groupBy("row_hash").agg(
-        F.sum("copies").alias("copies"),
-        F.count_distinct("batch_no").alias("batches"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.count_distinct("layout").alias("variants"),
+    # Lines with one hash join to one text, so the lengths of their text fields stand in for the text.
+    variant = F.struct(*map(F.octet_length, TEXT_COLUMNS), "quantity", "unitprice", "customerid")
+    # The two sets grow with the batches and with the ways to cut one text into fields, not with the copies.
+    groups = sales.groupBy("row_hash").agg(
+        F.count("*").alias("copies"),
+        F.size(F.collect_set("batch_no")).cast("long").alias("batches"),
+        F.min("invoicedate").alias("first_time"),
+        F.max("invoicedate").alias("last_time"),
+        F.size(F.collect_set(variant)).cast("long").alias("variants"),
     )
     return groups.where(F.col("copies") > 1)
 

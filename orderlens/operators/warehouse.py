@@ -32,16 +32,17 @@ def lines_between(lines: DataFrame, start: Column | None = None, end: Column | N
     return lines
 
 
-def is_among(day: Column, dates: Iterable[date]) -> Column:
-    """Whether a date is one of ``dates``. The calendar bounds how many these can be."""
-    return day.isin(sorted(set(dates)))
+def is_among(column: str, dates: Iterable[date]) -> Column:
+    """Whether a date or time falls on one of ``dates``. The calendar bounds how many these can be."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(dates)))
+    return F.expr(f"CAST({column} AS DATE) IN ({listed})") if listed else F.lit(False)
 
 
 def lines_on(lines: DataFrame, dates: Collection[date]) -> DataFrame:
     """Lines on the given dates, skipping other months where they are stored by month."""
     if MONTH_COLUMN in lines.columns:
-        lines = lines.where(is_among(F.col(MONTH_COLUMN), (day.replace(day=1) for day in dates)))
-    return lines.where(is_among(order_date(), dates))
+        lines = lines.where(is_among(MONTH_COLUMN, (day.replace(day=1) for day in dates)))
+    return lines.where(is_among("invoicedate", dates))
 
 
 def unseen_lines(offered: DataFrame, stored: DataFrame, keys: Sequence[str] = ("row_hash",)) -> DataFrame:

@@ -34,7 +34,8 @@ def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     baselines.adopt(read_table(spark, data_dir, "model_baselines"))
     known_ids = read_table(spark, data_dir, "training_runs").select("model_id").union(baselines.read().select("model_id"))
     model_id = (known_ids.agg(F.max("model_id")).first()[0] or 0) + 1
-    baselines.put(baseline_of(materialize(features.model_inputs(lines, timeline))), model_id)
+    dataset = materialize(features.model_inputs(lines, timeline))
+    baselines.append(materialize(baseline_of(dataset)), model_id)
     return baselines.read(model_id).drop("created_at")
 
 

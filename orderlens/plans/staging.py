@@ -23,6 +23,11 @@ def conform_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.conform_lines(staged)
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that a load would set aside as undated or oversized, for the shops to correct."""
+    return staging.quarantined_lines(clean_orders(spark, data_dir))
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of raw lines that staging drops, each with the first rule that it breaks."""
     return store_report(staging.rejected_lines(read_table(spark, data_dir, "raw_orders")), "rejected")

@@ -53,6 +53,10 @@ STAGED_LINES = f"SELECT row_hash, {SOURCE_COLUMNS}, revenue FROM ({staged('FROM
 
 CONFORMED_LINES = conformed("FROM raw_orders")
 
+QUARANTINED_LINES = f"""
+SELECT *, CASE WHEN invoicedate IS NULL THEN 'undated' ELSE 'oversized' END AS reason
+FROM ({STAGED_LINES}) ANTI JOIN ({CONFORMED_LINES}) USING (row_hash)"""
+
 REJECTED_LINES = f"""
 SELECT *, CASE WHEN invoiceno IS NULL THEN 'no_invoice'
                WHEN starts_with(invoiceno, 'C') THEN 'cancelled'

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-LOGGED_ROWS = 25
+LOGGED_ROWS = 50
 
 
 def log_report(logger: logging.Logger, title: str, report: DataFrame, level: int = logging.INFO) -> None:

@@ -144,12 +144,15 @@ TRAINING_RUN = record(
     recency_from=TEXT,
 )
 REGISTERED_MODEL = record(TRAINING_RUN, model_version=LONG, passed=FLAG, is_active=FLAG)
+MODEL_METRIC = record(model_id=LONG, report=TEXT, subject=TEXT, metric=TEXT, value=DOUBLE)
 
 STATISTICS = ("mean", "std", "median", "q25", "q75")
 BASELINE = record(
     model_id=LONG, feature_name=TEXT, **{f"{name}_value": DOUBLE for name in STATISTICS}, created_at=TIME
 )
 NUMBERED_BASELINE = record(record(baseline_id=LONG), BASELINE)
+CHANGE_COLUMNS = tuple(f"{name}_diff_pct" for name in STATISTICS)
+FEATURE_DRIFT = record(run_id=LONG, feature_name=TEXT, **dict.fromkeys(CHANGE_COLUMNS, DOUBLE), is_drift=FLAG)
 
 SCORE = record(customerid=LONG, model_id=LONG, run_id=LONG, probability=DOUBLE, scored_at=TIME)
 DECIDED_SCORE = record(SCORE, prediction=INT, segment=TEXT)

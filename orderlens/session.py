@@ -52,9 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for large rows of which readers need few columns."""
+def materialize_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that readers can skip columns and partitions."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    if partition_by:
+        rows = rows.hint("rebalance", partition_by)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

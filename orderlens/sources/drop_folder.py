@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.errors import MissingSourceError
+from orderlens.operators.frames import pack
 from orderlens.schemas import BYTES, FILE_HEAD, LONG, TEXT, TIME, record
 from orderlens.sources.filesystem import exists, qualified
 from orderlens.sources.parquet import arrivals_reader
@@ -80,7 +81,7 @@ class DropFolder:
         return exists(self.spark, self._receipts)
 
     def _read_bytes(self, *folders: str) -> DataFrame:
-        return self.spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+        return pack(self.spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True))
 
     def _with_content(self, receipts: DataFrame, folders: list[str]) -> DataFrame:
         size = F.col("size_bytes")

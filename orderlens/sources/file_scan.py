@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from orderlens.functions.parsing import serial_time
 from orderlens.functions.text import file_extension
 from orderlens.operators.alignment import coerce_cells, extra_headers, missing_headers
-from orderlens.operators.frames import lookup_side
+from orderlens.operators.frames import lookup_side, spread
 from orderlens.schemas import CELL_TEXT, FLAG, INT, LONG, SOURCE_COLUMNS, TEXT, record
 from orderlens.session import materialize_as_table
 from orderlens.sources import decoding
@@ -126,4 +126,4 @@ def _unpack(files: DataFrame, headers_only: bool) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
     readable = files.select("file_id", file_kind().alias("kind"), "content").where(F.col("kind").isin(*readers))
-    return readable.mapInArrow(unpack, _UNPACKED)
+    return spread(readable).mapInArrow(unpack, _UNPACKED)

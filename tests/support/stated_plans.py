@@ -30,6 +30,7 @@ STATED_PLANS = {
     files.latest_snapshot: files_sql.NEWEST_FILES,
     staging.clean_orders: staging_sql.STAGED_LINES,
     staging.conform_warehouse: staging_sql.CONFORMED_LINES,
+    staging.quarantined_lines: staging_sql.QUARANTINED_LINES,
     staging.rejected_lines: staging_sql.REJECTED_LINES,
     staging.duplicate_lines: staging_sql.DUPLICATE_GROUPS,
     staging.load_funnel: staging_sql.STAGING_FUNNEL,

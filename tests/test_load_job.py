@@ -9,8 +9,11 @@ from orderlens.jobs.load import LoadOptions, LoadRun, run_load
 from orderlens.jobs.sales_store import LoadRecord, SalesStore, WarehouseTable
 from orderlens.operators.history import history_marks
 from orderlens.operators.ledger import resume_points, run_records
+from orderlens.plans.history import history_fingerprint
+from orderlens.plans.history_sql import LOOK_BACK_FINGERPRINTS
 from orderlens.schemas import SOURCE_LINE, WAREHOUSE_LINE
 from tests.support.builders import at, frame, line, sale, tuples
+from tests.support.compare import assert_same_rows, run_sql
 
 UNLANDED = LoadOptions(land=False)
 HISTORY = [line("1", "2024-01-01"), line("2", "2024-03-01"), line("3", "2024-03-10")]
@@ -132,3 +135,11 @@ def test_offering_the_same_lines_again_inserts_nothing(spark, storage):
 
     assert [warehouse.append_unseen(lines).count() for _ in range(2)] == [2, 0]
     assert tuples(warehouse.read(), *WAREHOUSE_LINE.names) == tuples(lines)
+
+
+def test_the_auditable_fingerprint_is_the_same_when_relayed_in_legs(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("orderlens.operators.md5_relay.DIGESTS_PER_LEG", 30)
+    expected = run_sql(LOOK_BACK_FINGERPRINTS, awkward_dir)
+
+    assert max(expected["line_count"].to_pylist()) > 60
+    assert_same_rows(history_fingerprint(spark, awkward_dir).toArrow(), expected)
