@@ -63,5 +63,6 @@ def run_train_and_score(
     candidate = fit_candidate(stored_model_inputs(store), boosting)
     model_id = register_candidate(store, candidate, windows, options).model_id
     run_id = store.scores.next_id()
-    store.scores.append(decided_scores(candidate.require_model(), candidate.dataset, model_id, options.threshold, cuts), run_id)
+    scores = decided_scores(candidate.require_model(), candidate.dataset, model_id, options.threshold, cuts)
+    store.scores.put(scores, run_id)
     return run_id

@@ -31,7 +31,8 @@ def scan_and_report(files: DataFrame, storage: str) -> FileScan:
     """Scan files, add them to the stored file log, and warn of the refused ones."""
     scan = scan_files(files)
     file_log(files.sparkSession, storage).append(scan.log)
-    log_report(logger, "refused", scan.log.where(F.col("status") == REFUSED).select("file_id", "reason"), logging.WARNING)
+    refused = scan.log.where(F.col("status") == REFUSED).select("file_id", "reason")
+    log_report(logger, "refused", refused, logging.WARNING)
     return scan
 
 
@@ -43,7 +44,8 @@ def run_workbook_load(
     A source whose newest workbook is refused gives no lines; its older files do not stand in.
     """
     with LoadRun(spark, storage, options) as run:
-        workbooks = DropFolder(spark, drop_folder).read().where(F.col("content").isNotNull() & (file_kind() == WORKBOOK))
+        files = DropFolder(spark, drop_folder).read()
+        workbooks = files.where(F.col("content").isNotNull() & (file_kind() == WORKBOOK))
         newest = newest_files(with_source(workbooks).select(*SOURCE_KEY, "file_id", "received_at"))
         # Copied once, so that the snapshot and the lines come from the same bytes.
         current = materialize_as_table(workbooks.join(lookup_side(newest.select("file_id")), "file_id", "left_semi"))

@@ -14,7 +14,17 @@ from orderlens.functions.times import month_of, utc_now
 from orderlens.operators.frames import literal_rows
 from orderlens.operators.ledger import FAILED, RUNNING, SUCCESS
 from orderlens.operators.warehouse import MONTH_COLUMN, unseen_lines
-from orderlens.schemas import DAILY_SALES, DATE, LOAD_EVENT, LONG, QUARANTINED_LINE, SOURCE_LINE, TEXT, WAREHOUSE_LINE, record
+from orderlens.schemas import (
+    DAILY_SALES,
+    DATE,
+    LOAD_EVENT,
+    LONG,
+    QUARANTINED_LINE,
+    SOURCE_LINE,
+    TEXT,
+    WAREHOUSE_LINE,
+    record,
+)
 from orderlens.sources.parquet import read_parquet
 from orderlens.sources.tables import Draft, PartedTable
 

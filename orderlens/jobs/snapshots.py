@@ -32,7 +32,8 @@ class SnapshotArchive:
         in_force = first_per_key(seen.where("is_new"), SOURCE_KEY, [F.desc("snapshot_no")])
         sightings = materialize(snapshot_versions(digests, in_force))
         part = self._sightings.next_part()
-        self._snapshots.put(files.select("file_id", "content").join(lookup_side(sightings.where("is_new")), "file_id"), part)
+        changed = lookup_side(sightings.where("is_new"))
+        self._snapshots.put(files.select("file_id", "content").join(changed, "file_id"), part)
         self._sightings.put(sightings, part)
 
     def sightings(self) -> DataFrame:

@@ -28,7 +28,7 @@ class SourceStore:
 
     def __init__(self, spark: SparkSession, storage: str):
         self._runs = PartedTable(spark, f"{storage}/source_runs", SOURCE_RUN)
-        self._lines = PartedTable(spark, f"{storage}/source_lines", record(WAREHOUSE_LINE, generation=LONG, file_id=LONG))
+        self._lines = PartedTable(spark, f"{storage}/source_lines", record(WAREHOUSE_LINE, generation=LONG))
         self._daily = PartedTable(spark, f"{storage}/source_sales_daily", record(DAILY_SALES, generation=LONG))
         self._quarantine = PartedTable(spark, f"{storage}/source_quarantine", record(QUARANTINED_LINE, file_id=LONG))
 
@@ -55,7 +55,8 @@ class SourceStore:
 
     def stored_lines(self, states: DataFrame) -> DataFrame:
         """The lines of the generations that ``states`` name."""
-        return self._lines.read(self._runs.parts()).join(lookup_side(states.select("generation")), "generation", "left_semi")
+        generations = lookup_side(states.select("generation"))
+        return self._lines.read(self._runs.parts()).join(generations, "generation", "left_semi")
 
     def publish(self, loads: SourceLoads) -> None:
         """Store the lines that no later rebuild has replaced, their sources' daily sales, and the runs."""
@@ -83,7 +84,8 @@ def run_source_loads(
     A refused workbook is a failed run of its source. It changes nothing and stops no other run.
     """
     store = SourceStore(spark, storage)
-    workbooks = DropFolder(spark, drop_folder).read().where(file_kind() == WORKBOOK).join(store.runs(), "file_id", "left_anti")
+    unloaded = DropFolder(spark, drop_folder).read().join(store.runs(), "file_id", "left_anti")
+    workbooks = unloaded.where(file_kind() == WORKBOOK)
     scan = scan_files(workbooks)
     outcomes = scan.log.select(
         "file_id",

@@ -106,14 +106,18 @@ def fit_candidate(dataset: DataFrame, boosting: Boosting = Boosting()) -> Candid
     return Candidate(dataset, model, exact_auc(predict(model, holdout)).first().roc_auc)
 
 
-def fit_candidates(spark: SparkSession, datasets: Sequence[DataFrame], boosting: Boosting = Boosting()) -> list[Candidate]:
+def fit_candidates(
+    spark: SparkSession, datasets: Sequence[DataFrame], boosting: Boosting = Boosting()
+) -> list[Candidate]:
     """Fit several candidates side by side. Boosting is many short jobs, which overlap well."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         fits = [pool.submit(inheritable_thread_target(spark)(fit_candidate), dataset, boosting) for dataset in datasets]
         return [fit.result() for fit in fits]
 
 
-def register_candidate(store: ModelStore, candidate: Candidate, windows: Windows, options: TrainingOptions) -> TrainingRun:
+def register_candidate(
+    store: ModelStore, candidate: Candidate, windows: Windows, options: TrainingOptions
+) -> TrainingRun:
     """Save the model if it passes, store its baseline and metrics either way, and register it last."""
     model_id = store.registry.next_model_id()
     passed = options.gate is None or (candidate.roc_auc is not None and candidate.roc_auc >= options.gate)
@@ -170,8 +174,9 @@ def run_shifted_training(
     """Train one model per shift of the windows and register them in the order given."""
     lines = open_warehouse(spark, warehouse)
     inputs = materialize(model_inputs_by_shift(lines, Timeline.of(lines, windows), shifts))
-    candidates = fit_candidates(spark, [inputs.where(F.col("shift_days") == shift) for shift in shifts], options.boosting)
+    datasets = [inputs.where(F.col("shift_days") == shift) for shift in shifts]
     store = ModelStore(spark, storage)
     return [
-        register_candidate(store, candidate, windows.shifted(shift), options) for shift, candidate in zip(shifts, candidates)
+        register_candidate(store, candidate, windows.shifted(shift), options)
+        for shift, candidate in zip(shifts, fit_candidates(spark, datasets, options.boosting))
     ]

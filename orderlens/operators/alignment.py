@@ -52,7 +52,9 @@ def missing_headers(headers: Column) -> Column:
 
 def extra_headers(headers: Column) -> Column:
     """The unexpected headers and every repeat of an expected one, in file order."""
-    return F.filter(headers, lambda name, place: ~name.isin(*SOURCE_COLUMNS) | (F.array_position(headers, name) <= place))
+    return F.filter(
+        headers, lambda name, place: ~name.isin(*SOURCE_COLUMNS) | (F.array_position(headers, name) <= place)
+    )
 
 
 def coerce_cells(cells: DataFrame, strict: bool = False) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import finite, or_zero
-from orderlens.operators.frames import literal_rows
+from orderlens.operators.frames import literal_column
 from orderlens.operators.profile import exact_profile
-from orderlens.schemas import CHANGE_COLUMNS, INT, MODEL_INPUTS, STATISTICS, TEXT, record
+from orderlens.schemas import CHANGE_COLUMNS, INT, MODEL_INPUTS, STATISTICS, TEXT
 from orderlens.session import materialize
 from orderlens.settings import DRIFT_THRESHOLD_PCT
 
@@ -98,7 +98,7 @@ def drift_between_shifts(
 ) -> DataFrame:
     """One row per feature with its unrounded changes from one shift's inputs to another's."""
     compared = _against_shift(materialize(inputs), baseline_shift, features)
-    names = literal_rows(inputs.sparkSession, record(feature_name=TEXT), ({"feature_name": name} for name in features))
+    names = literal_column(inputs.sparkSession, "feature_name", TEXT, features)
     return names.join(compared.where(F.col("shift_days") == current_shift), "feature_name", "left").select(
         "feature_name", *CHANGE_COLUMNS, is_drift(threshold).alias("is_drift")
     )
@@ -110,7 +110,7 @@ def backtest(
     """Population, repeat rate and drift at every shift of labelled inputs, empty shifts included."""
     inputs = materialize(inputs)
     population = inputs.groupBy("shift_days").agg(F.count("*").alias("customers"), F.sum("target").alias("positives"))
-    wanted = literal_rows(inputs.sparkSession, record(shift_days=INT), ({"shift_days": shift} for shift in shifts))
+    wanted = literal_column(inputs.sparkSession, "shift_days", INT, shifts)
     return (
         wanted.join(population, "shift_days", "left")
         .fillna(0)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from orderlens.session import materialize
 
@@ -25,6 +25,11 @@ def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Mapping
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def literal_column(spark: SparkSession, name: str, data_type: DataType, values: Iterable[Any]) -> DataFrame:
+    """The keys that a report must have a row for, whether or not the data holds them."""
+    return literal_rows(spark, StructType().add(name, data_type), ({name: value} for value in values))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

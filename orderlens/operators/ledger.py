@@ -25,7 +25,8 @@ def _if_status(status: str, value: Column | str) -> Column:
 def last_events(events: DataFrame) -> DataFrame:
     """The event with the highest id of every run. Works on streams too."""
     others = [name for name in events.columns if name != "load_id"]
-    return events.groupBy("load_id").agg(F.max_by(F.struct(*others), "event_id").alias("last")).select("load_id", "last.*")
+    last = F.max_by(F.struct(*others), "event_id")
+    return events.groupBy("load_id").agg(last.alias("last")).select("load_id", "last.*")
 
 
 def run_records(events: DataFrame) -> DataFrame:

@@ -33,8 +33,10 @@ def orders_before_cutoff(lines: DataFrame, timeline: Timeline) -> DataFrame:
 
 def orders_with_gaps(lines: DataFrame, timeline: Timeline) -> DataFrame:
     """Every order in the feature window, the customer's previous one, and the whole days between."""
-    orders = timeline.window.select(lines).groupBy("customerid", "invoiceno").agg(F.min("invoicedate").alias("order_time"))
+    in_window = timeline.window.select(lines)
+    orders = in_window.groupBy("customerid", "invoiceno").agg(F.min("invoicedate").alias("order_time"))
+    ordered = in_order(orders, "customerid", "order_time", "invoiceno")
     this_order = F.struct(F.col("invoiceno").alias("previous_invoiceno"), F.col("order_time").alias("previous_time"))
-    chained = accumulate(in_order(orders, "customerid", "order_time", "invoiceno"), ["customerid"], before=latest(this_order))
+    chained = accumulate(ordered, ["customerid"], before=latest(this_order))
     gap = whole_days(F.col("before.previous_time"), F.col("order_time"))
     return chained.select("customerid", "invoiceno", "order_time", "before.*", gap.alias("gap_days"))

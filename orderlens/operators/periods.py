@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import money_sum, or_zero
 from orderlens.functions.times import days, instant, within
+from orderlens.operators.frames import literal_column
 from orderlens.operators.warehouse import latest_time, lines_between
+from orderlens.schemas import TEXT
 from orderlens.settings import Windows
 
 
@@ -97,9 +99,13 @@ def period_coverage(lines: DataFrame, periods: Mapping[str, Period]) -> DataFram
         .select(lines)
         .withColumn("window_name", F.explode(names))
         .groupBy("window_name", "customerid")
-        .agg(F.count("*").alias("lines"), F.count_distinct("invoiceno").alias("orders"), F.sum("revenue").alias("revenue"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("invoiceno").alias("orders"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
-    placeholders = lines.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(periods))).alias("window_name"))
+    placeholders = literal_column(lines.sparkSession, "window_name", TEXT, periods)
     name = F.col("window_name")
     return (
         customers.unionByName(placeholders, allowMissingColumns=True)

@@ -30,7 +30,11 @@ def _per_feature(
 
 
 def _moments(value: Column) -> list[Column]:
-    return [F.count(value).alias("value_count"), F.avg(value).alias("mean_value"), F.stddev_samp(value).alias("std_value")]
+    return [
+        F.count(value).alias("value_count"),
+        F.avg(value).alias("mean_value"),
+        F.stddev_samp(value).alias("std_value"),
+    ]
 
 
 def moments(rows: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
@@ -82,7 +86,8 @@ def exact_quantiles(
     def targets(share: Column) -> Column:
         position = share * (F.col("group_size") - 1)
         weight = (position - F.floor(position)).alias("weight")
-        return F.array([F.struct(share.alias("share"), edge(position).alias("rank"), weight) for edge in (F.floor, F.ceil)])
+        ranks = (F.floor(position), F.ceil(position))
+        return F.array([F.struct(share.alias("share"), rank.alias("rank"), weight) for rank in ranks])
 
     slices = (
         ordered.groupBy(*group, SLICE)

@@ -31,7 +31,8 @@ def with_active_flag(models: DataFrame) -> DataFrame:
 def next_run_needs(models: DataFrame, scores: DataFrame) -> DataFrame:
     """One row: the active model among :func:`versioned` ones, the next version and the next run id."""
     version = F.col("model_version")
-    active = F.max_by(F.struct("model_id", "model_version", "model_path", "threshold"), F.when(F.col("passed"), version))
+    model = F.struct("model_id", "model_version", "model_path", "threshold")
+    active = F.max_by(model, F.when(F.col("passed"), version))
     needs = models.unionByName(scores.select("run_id"), allowMissingColumns=True).agg(
         active.alias("active"),
         (or_zero(F.max(version)) + 1).alias("next_model_version"),

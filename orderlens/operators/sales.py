@@ -78,7 +78,7 @@ def approximate_window_population(lines: DataFrame, widths: Sequence[int] = (30,
         .groupBy(F.date_add("day", age).alias("order_date"))
         .agg(
             F.max(F.when(age == 0, F.col("lines"))).alias("line_count"),
-            *(_merged_estimate(F.when(age < width, F.col("customers"))).alias(f"customers_{width}") for width in widths),
+            *(_merged_estimate(F.when(age < days, F.col("customers"))).alias(f"customers_{days}") for days in widths),
         )
     )
     return windows.where(F.col("line_count").isNotNull())

@@ -94,7 +94,8 @@ def segment_moves(scores: DataFrame, cuts: SegmentCuts = SegmentCuts()) -> DataF
     in one aggregate per customer, in place of a join of the scores with themselves.
     """
     counted = _segmented(scores, cuts)
-    runs = accumulate(in_order(counted.select("run_id").distinct(), "run_id"), [], previous_run_id=highest(F.col("run_id")))
+    run_ids = in_order(counted.select("run_id").distinct(), "run_id")
+    runs = accumulate(run_ids, [], previous_run_id=highest(F.col("run_id")))
     sides = runs.where(F.col("previous_run_id").isNotNull()).select(
         "run_id", "previous_run_id", F.explode(F.array("run_id", "previous_run_id")).alias("scored_in")
     )
@@ -109,7 +110,8 @@ def segment_moves(scores: DataFrame, cuts: SegmentCuts = SegmentCuts()) -> DataF
         .groupBy("run_id", "previous_run_id", "customerid")
         .agg(segment_in("previous_run_id").alias("from_segment"), segment_in("run_id").alias("to_segment"))
     )
-    return customers.groupBy("run_id", "previous_run_id", "from_segment", "to_segment").agg(F.count("*").alias("customers"))
+    moves = customers.groupBy("run_id", "previous_run_id", "from_segment", "to_segment")
+    return moves.agg(F.count("*").alias("customers"))
 
 
 def purchases_by_segment(

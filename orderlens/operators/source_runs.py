@@ -81,7 +81,8 @@ def load_sources(
     keys = ["generation", "row_hash"]
     inserted = materialize_as_table(unseen_lines(first_per_key(conform_lines(staged), keys, [POSITION]), stored, keys))
 
-    counted = runs.join(inserted.groupBy("file_id").count(), "file_id", "left").withColumn("inserted_rows", or_zero("count"))
+    insertions = inserted.groupBy("file_id").count()
+    counted = runs.join(insertions, "file_id", "left").withColumn("inserted_rows", or_zero("count"))
     added = F.when(F.col("arriving"), F.col("inserted_rows")).otherwise(F.col("warehouse_rows"))
     finished = accumulate(counted, [*SOURCE_KEY, "generation"], inclusive=True, warehouse_rows=total(added))
     return SourceLoads(materialize(conform_to(finished.where("arriving"), SOURCE_RUN)), staged, inserted)

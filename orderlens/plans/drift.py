@@ -32,7 +32,8 @@ def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
     baselines = ModelStore(spark, scratch_folder(spark, "baselines")).baselines
     baselines.adopt(read_table(spark, data_dir, "model_baselines"))
-    known_ids = read_table(spark, data_dir, "training_runs").select("model_id").union(baselines.read().select("model_id"))
+    trained_ids = read_table(spark, data_dir, "training_runs").select("model_id")
+    known_ids = trained_ids.union(baselines.read().select("model_id"))
     model_id = (known_ids.agg(F.max("model_id")).first()[0] or 0) + 1
     dataset = materialize(features.model_inputs(lines, timeline))
     baselines.append(materialize(baseline_of(dataset)), model_id)
@@ -42,7 +43,8 @@ def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each scoring run's inputs lie from its model's baseline, and which of them drift."""
     runs, baselines = read_table(spark, data_dir, "scoring_runs"), read_table(spark, data_dir, "model_baselines")
-    return drift.feature_report(drift.compare_runs(feature_profile(spark, data_dir), runs, baselines), "run_id", "baseline_id")
+    compared = drift.compare_runs(feature_profile(spark, data_dir), runs, baselines)
+    return drift.feature_report(compared, "run_id", "baseline_id")
 
 
 def scoring_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,8 @@ def window_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = features.model_inputs_by_shift(*anchored_warehouse(spark, data_dir), [TRAINING_SHIFT_DAYS, 0])
     both_ways = inputs.withColumn("recency_to_cutoff", features.recency_to_cutoff(SCORING_WINDOWS))
-    return drift.drift_between_shifts(both_ways, [*MODEL_INPUTS, "recency_to_cutoff"], TRAINING_SHIFT_DAYS, current_shift=0)
+    names = [*MODEL_INPUTS, "recency_to_cutoff"]
+    return drift.drift_between_shifts(both_ways, names, TRAINING_SHIFT_DAYS, current_shift=0)
 
 
 def shift_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

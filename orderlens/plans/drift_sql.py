@@ -11,7 +11,8 @@ def _profile(rows: str, key: str, features: str = MODEL_INPUTS) -> str:
     names = features.split(", ")
     return f"""
     SELECT {key}, feature_name, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_value,
-           quantile_cont(x, 0.5) AS median_value, quantile_cont(x, 0.25) AS q25_value, quantile_cont(x, 0.75) AS q75_value
+           quantile_cont(x, 0.5) AS median_value,
+           quantile_cont(x, 0.25) AS q25_value, quantile_cont(x, 0.75) AS q75_value
     FROM (SELECT {key}, unnest({names}) AS feature_name, unnest([{", ".join(f"{name}::DOUBLE" for name in names)}]) AS x
           FROM ({rows}))
     GROUP BY 1, 2"""
@@ -45,7 +46,8 @@ FROM ({_profile(MODEL_INPUTS_BY_SHIFT, "shift_days")}) WHERE shift_days = 60"""
 
 DRIFT_BY_RUN = f"""
 SELECT run_id, baseline_id, feature_name,
-       {", ".join(f"round_even({_change(name)}, 0) AS {name}_diff_pct" for name in _STATISTICS)}, {_IS_DRIFT} AS is_drift
+       {", ".join(f"round_even({_change(name)}, 0) AS {name}_diff_pct" for name in _STATISTICS)},
+       {_IS_DRIFT} AS is_drift
 FROM {RUNS_WITH_BASELINES}"""
 
 RUN_SUMMARIES = f"""
@@ -70,7 +72,8 @@ SHIFT_BACKTEST = f"""
 WITH inputs AS ({MODEL_INPUTS_BY_SHIFT}),
 profiles AS ({_profile("FROM inputs", "shift_days")}),
 population AS (
-    SELECT shift_days, count(customerid) AS customers, count(*) FILTER (target = 1) AS positives, avg(target) AS label_rate
+    SELECT shift_days, count(customerid) AS customers, count(*) FILTER (target = 1) AS positives,
+           avg(target) AS label_rate
     FROM (SELECT unnest([0, 30, 60, 90, 120]) AS shift_days) LEFT JOIN inputs USING (shift_days) GROUP BY 1
 )
 SELECT population.*, (count(*) FILTER ({_IS_DRIFT}))::INT AS drifting_features, {_RUN_FLAGS}

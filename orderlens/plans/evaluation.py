@@ -21,7 +21,8 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archived rows are held out: about a fifth of the customers, the same on every cluster."""
-    return read_table(spark, data_dir, "archived_features").select("customerid", "run_id", is_held_out().alias("held_out"))
+    archived = read_table(spark, data_dir, "archived_features")
+    return archived.select("customerid", "run_id", is_held_out().alias("held_out"))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     models = ModelStore(spark, scratch_folder(spark, "registry")).registry
     models.register(read_table(spark, data_dir, "training_runs"))
     windows = ("f_start", "f_end", "t_start", "t_end")
-    return models.read().select("model_id", "model_version", "model_name", "model_path", "threshold", *windows, "passed", "is_active")
+    described = ("model_id", "model_version", "model_name", "model_path", "threshold")
+    return models.read().select(*described, *windows, "passed", "is_active")
 
 
 def active_model(spark: SparkSession, data_dir: str) -> DataFrame:

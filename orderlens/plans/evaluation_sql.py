@@ -63,7 +63,8 @@ FROM classes GROUP BY run_id"""
 
 THRESHOLD_SWEEP = f"""
 WITH {_PAIRS}, calls AS (
-    SELECT *, probability >= threshold_pct / 100 AS called FROM (SELECT *, unnest(range(0, 101, 5))::INT AS threshold_pct FROM pairs)
+    SELECT *, probability >= threshold_pct / 100 AS called
+    FROM (SELECT *, unnest(range(0, 101, 5))::INT AS threshold_pct FROM pairs)
 )
 SELECT model_id, threshold_pct,
        count(*) FILTER (called AND target = 1) AS true_positives,

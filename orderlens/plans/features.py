@@ -21,7 +21,9 @@ logger = logging.getLogger(__name__)
 BACKFILL_SHIFTS = (0, 30, 60, 90, 120)
 
 
-def anchored_warehouse(spark: SparkSession, data_dir: str, windows: Windows = SCORING_WINDOWS) -> tuple[DataFrame, Timeline]:
+def anchored_warehouse(
+    spark: SparkSession, data_dir: str, windows: Windows = SCORING_WINDOWS
+) -> tuple[DataFrame, Timeline]:
     """The warehouse lines of a data folder, and the windows anchored at the newest of them."""
     lines = read_table(spark, data_dir, "orders_clean")
     return lines, Timeline.of(lines, windows)

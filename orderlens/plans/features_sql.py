@@ -29,7 +29,8 @@ def _features(shift: int, recency_to: str, rounded: bool) -> str:
 WITH {_placed_lines(shift)},
 orders AS (
     SELECT customerid, (sum(revenue) * 100)::HUGEINT AS cents,
-           date_part('day', min(invoicedate) - lag(min(invoicedate)) OVER (PARTITION BY customerid ORDER BY min(invoicedate))) AS gap
+           date_part('day', min(invoicedate)
+                            - lag(min(invoicedate)) OVER (PARTITION BY customerid ORDER BY min(invoicedate))) AS gap
     FROM placed WHERE in_window GROUP BY customerid, invoiceno
 ), spread AS (
     SELECT customerid, coalesce(sum(gap), 0) AS gap_days, greatest(count(gap), 1) AS gaps,
@@ -58,7 +59,8 @@ GROUP BY customerid, gap_days, gaps, std_cents"""
 
 
 MODEL_INPUTS = (
-    "total_spent_30, avg_order_30, unique_products_30, days_since_last_order, customer_lifetime_days, total_orders_count"
+    "total_spent_30, avg_order_30, unique_products_30, "
+    "days_since_last_order, customer_lifetime_days, total_orders_count"
 )
 
 TRAINING_FEATURES = _features(60, "anchor", rounded=False)
@@ -84,7 +86,8 @@ FROM placed GROUP BY shift_days, customerid HAVING bool_or(in_window)"""
 WINDOW_COVERAGE = """
 WITH windows AS (
     SELECT window_name, (SELECT max(invoicedate) FROM orders_clean) - to_days(back) AS window_start
-    FROM (VALUES ('train_features', 120), ('train_label', 90), ('score_features', 60), ('score_label', 30)) w(window_name, back)
+    FROM (VALUES ('train_features', 120), ('train_label', 90), ('score_features', 60), ('score_label', 30))
+         AS named(window_name, back)
 )
 SELECT window_name, window_start, window_start + INTERVAL 30 DAY AS window_end,
        count(row_hash) AS line_count, count(DISTINCT customerid) AS customers,
@@ -96,7 +99,8 @@ GROUP BY 1, 2"""
 ORDER_TOTALS = f"""
 WITH {_placed_lines(0)}
 SELECT customerid, invoiceno, sum(revenue)::DECIMAL(24, 2) AS lifetime_value, min(invoicedate) AS first_time,
-       (sum(revenue) FILTER (in_window))::DECIMAL(24, 2) AS window_value, min(invoicedate) FILTER (in_window) AS window_time
+       (sum(revenue) FILTER (in_window))::DECIMAL(24, 2) AS window_value,
+       min(invoicedate) FILTER (in_window) AS window_time
 FROM placed WHERE in_life GROUP BY 1, 2"""
 
 ORDER_GAPS = f"""

@@ -18,7 +18,8 @@ FROM source_files"""
 NEWEST_FILES = f"""
 SELECT *, count(*) OVER (PARTITION BY source_name, extension, feed_slug) AS file_count
 FROM ({_DIGESTS})
-QUALIFY row_number() OVER (PARTITION BY source_name, extension, feed_slug ORDER BY received_at DESC, file_id DESC) = 1"""
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY source_name, extension, feed_slug ORDER BY received_at DESC, file_id DESC)"""
 
 _ARRIVAL = "WINDOW arrival AS (PARTITION BY source_name, extension, feed_slug ORDER BY received_at, file_id)"
 
@@ -30,7 +31,8 @@ FROM compared {_ARRIVAL}"""
 
 TYPED_CELLS = r"""
 WITH trimmed AS (
-    SELECT *, trim(quantity, ' ') AS q, trim(invoicedate, ' ') AS d, trim(unitprice, ' ') AS p, trim(customerid, ' ') AS c
+    SELECT *, trim(quantity, ' ') AS q, trim(invoicedate, ' ') AS d,
+           trim(unitprice, ' ') AS p, trim(customerid, ' ') AS c
     FROM sheet_rows
 ), typed AS (
     SELECT * REPLACE (
@@ -38,7 +40,8 @@ WITH trimmed AS (
         CASE WHEN d SIMILAR TO '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?' AND d NOT LIKE '0000%'
              THEN try_cast(d || substr(' 00:00:00', length(d) - 9) AS TIMESTAMP) END AS invoicedate,
         CASE WHEN p SIMILAR TO '[+-]?\d+(\.\d+)?'
-             THEN try_cast(round(try_cast(regexp_extract(p, '[^.]*(\.\d{1,7})?') AS DECIMAL(38, 7)), 6) AS DECIMAL(18, 6))
+             THEN try_cast(round(try_cast(regexp_extract(p, '[^.]*(\.\d{1,7})?') AS DECIMAL(38, 7)), 6)
+                           AS DECIMAL(18, 6))
              END AS unitprice,
         CASE WHEN c SIMILAR TO '[+-]?\d+(\.0+)?' THEN try_cast(split_part(c, '.', 1) AS BIGINT) END AS customerid)
     FROM trimmed

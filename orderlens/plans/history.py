@@ -24,12 +24,14 @@ def restatement_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the source's marks, and say of each re-issue whether it forces a rebuild or slips past."""
     source = read_table(spark, data_dir, "raw_orders")
     stored = store_report(literal_rows(spark, _MARKS, [asdict(history.history_marks(source))]), "marks")
-    return history.revision_impact(source, read_table(spark, data_dir, "revised_orders"), history.HistoryMarks(*stored.first()))
+    revisions = read_table(spark, data_dir, "revised_orders")
+    return history.revision_impact(source, revisions, history.HistoryMarks(*stored.first()))
 
 
 def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates, anywhere in history, on which the revised source differs from the loaded one."""
-    return history.changed_days(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "revised_orders"))
+    source, revisions = read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "revised_orders")
+    return history.changed_days(source, revisions)
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:

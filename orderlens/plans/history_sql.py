@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from orderlens.plans.staging_sql import IS_SALE
 
-_LINE_TEXT = """concat(trim(invoiceno, ' '), '||', trim(stockcode, ' '), '||', trim(description, ' '), '||', quantity, '||',
+_LINE_TEXT = """concat(
+    trim(invoiceno, ' '), '||', trim(stockcode, ' '), '||', trim(description, ' '), '||', quantity, '||',
     strftime(invoicedate, '%Y-%m-%d %H:%M:%S'), '||', unitprice, '||', customerid, '||', trim(country, ' '))"""
 
 LOOK_BACK_FINGERPRINTS = f"""
@@ -21,7 +22,8 @@ WITH revisions AS (SELECT list(DISTINCT revision_no) AS numbers FROM revised_ord
 before AS (SELECT *, unnest((SELECT numbers FROM revisions)) AS revision_no FROM raw_orders),
 sides AS (
     SELECT revision_no, invoicedate, {_LINE_TEXT} AS line, 1 AS was,
-           (NOT EXISTS (FROM revised_orders r WHERE r.revision_no = b.revision_no AND r.invoiceno = b.invoiceno))::INT AS stays
+           (NOT EXISTS (FROM revised_orders r
+                        WHERE r.revision_no = b.revision_no AND r.invoiceno = b.invoiceno))::INT AS stays
     FROM before b
     UNION ALL SELECT revision_no, invoicedate, {_LINE_TEXT}, 0, 1 FROM revised_orders
 ), counted AS (
@@ -44,7 +46,8 @@ WITH sides AS (
     FROM raw_orders o
     UNION ALL
     SELECT invoicedate, {_LINE_TEXT}, 0,
-           (NOT EXISTS (FROM revised_orders later WHERE later.invoiceno = r.invoiceno AND later.revision_no > r.revision_no))::INT
+           (NOT EXISTS (FROM revised_orders later
+                        WHERE later.invoiceno = r.invoiceno AND later.revision_no > r.revision_no))::INT
     FROM revised_orders r
 ), counted AS (
     SELECT invoicedate::DATE AS order_date, line, sum(was) AS was, sum(stays) AS stays
@@ -56,7 +59,8 @@ FROM counted GROUP BY order_date HAVING bool_or(was <> stays)"""
 
 ARRIVAL_AUDIT = f"""
 WITH batches AS (
-    SELECT batch_no, max(max(invoicedate)) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS boundary
+    SELECT batch_no,
+           max(max(invoicedate)) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS boundary
     FROM raw_orders GROUP BY batch_no
 )
 SELECT batch_no,
@@ -72,8 +76,11 @@ GROUP BY 1, 2"""
 LAST_EVENTS = "SELECT DISTINCT ON (load_id) * FROM load_run_events ORDER BY load_id, event_id DESC"
 
 RUN_RECORDS = f"""
-WITH opening AS (SELECT DISTINCT ON (load_id) * FROM load_run_events WHERE status = 'running' ORDER BY load_id, event_id),
-success AS (SELECT DISTINCT ON (load_id) * FROM load_run_events WHERE status = 'success' ORDER BY load_id, event_id DESC)
+WITH opening AS (
+    SELECT DISTINCT ON (load_id) * FROM load_run_events WHERE status = 'running' ORDER BY load_id, event_id
+), success AS (
+    SELECT DISTINCT ON (load_id) * FROM load_run_events WHERE status = 'success' ORDER BY load_id, event_id DESC
+)
 SELECT load_id, closing.feed_name, closing.status, opening.event_at AS started_at,
        CASE WHEN closing.status IN ('success', 'failed') THEN closing.event_at END AS finished_at,
        success.watermark_value, success.boundary_date, success.historical_hash,

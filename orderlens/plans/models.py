@@ -59,7 +59,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, boosting: Boosting = Boo
     reloaded = load_model(spark, save_model(model, scratch_folder(spark, "models"), model_id=1))
     scored = predict(model, read_table(spark, data_dir, "archived_features"))
     rescored = predict(reloaded, scored.select(scored.columns[::-1]), "reloaded_probability")
-    return rescored.select("customerid", "run_id", has_inputs().alias("scorable"), "probability", "reloaded_probability")
+    scorable = has_inputs().alias("scorable")
+    return rescored.select("customerid", "run_id", scorable, "probability", "reloaded_probability")
 
 
 def boosting_curve(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
@@ -70,7 +71,8 @@ def boosting_curve(spark: SparkSession, data_dir: str, boosting: Boosting = Boos
 def out_of_time_validation(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Scores for the latest window from two models trained earlier, one per origin of recency."""
     to_anchor = materialize(model_inputs_by_shift(*anchored_warehouse(spark, data_dir), [TRAINING_SHIFT_DAYS, 0]))
-    variants = {"anchor": to_anchor, "cutoff": to_anchor.withColumn("days_since_last_order", recency_to_cutoff(SCORING_WINDOWS))}
+    to_cutoff = to_anchor.withColumn("days_since_last_order", recency_to_cutoff(SCORING_WINDOWS))
+    variants = {"anchor": to_anchor, "cutoff": to_cutoff}
     is_later = F.col("shift_days") == 0
     candidates = fit_candidates(spark, [inputs.where(~is_later) for inputs in variants.values()], boosting)
     scored = (
@@ -152,7 +154,9 @@ def shift_model_comparison(spark: SparkSession, data_dir: str, boosting: Boostin
     )
     datasets = reduce(DataFrame.unionByName, (run.candidate.dataset for run in runs))
     held_out = F.col("held_out")
-    sizes = datasets.groupBy("shift_days").agg(F.count_if(~held_out).alias("train_rows"), F.count_if(held_out).alias("holdout_rows"))
+    sizes = datasets.groupBy("shift_days").agg(
+        F.count_if(~held_out).alias("train_rows"), F.count_if(held_out).alias("holdout_rows")
+    )
     by_order_count = exact_auc(datasets.where(held_out), ["shift_days"], score="total_orders_count")
     registered = ModelStore(spark, storage).registry.read()
     return (
@@ -160,5 +164,5 @@ def shift_model_comparison(spark: SparkSession, data_dir: str, boosting: Boostin
         .join(sizes, "shift_days", "left")
         .join(by_order_count.select("shift_days", F.col("auc").alias("baseline_auc")), "shift_days", "left")
         .fillna(0, ["train_rows", "holdout_rows"])
-        .select("shift_days", "model_version", "train_rows", "holdout_rows", "baseline_auc", "roc_auc", "passed", "is_active")
+        .select("shift_days", "model_version", *sizes.columns[1:], "baseline_auc", "roc_auc", "passed", "is_active")
     )

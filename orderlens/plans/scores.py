@@ -47,7 +47,8 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many in each segment really bought within 30 days of their score, and for how much."""
-    return segments.purchases_by_segment(read_table(spark, data_dir, "customer_scores"), read_table(spark, data_dir, "orders_clean"))
+    scores, lines = read_table(spark, data_dir, "customer_scores"), read_table(spark, data_dir, "orders_clean")
+    return segments.purchases_by_segment(scores, lines)
 
 
 def score_history_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ PURCHASES_BY_SEGMENT = f"""
 WITH outcomes AS (
     SELECT run_id, {SEGMENT} AS segment, probability,
            (SELECT sum(revenue) FROM orders_clean o
-            WHERE o.customerid = s.customerid AND invoicedate >= scored_at AND invoicedate < scored_at + INTERVAL 30 DAY) AS revenue
+            WHERE o.customerid = s.customerid
+              AND invoicedate >= scored_at AND invoicedate < scored_at + INTERVAL 30 DAY) AS revenue
     FROM customer_scores s
     WHERE {VALID} AND scored_at >= (SELECT min(invoicedate) FROM orders_clean)
       AND scored_at + INTERVAL 30 DAY <= (SELECT max(invoicedate) FROM orders_clean)

@@ -51,5 +51,6 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unregistered_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores, baselines and scoring runs that name a model which was never registered."""
-    children = {name: read_table(spark, data_dir, name) for name in ("customer_scores", "model_baselines", "scoring_runs")}
+    names = ("customer_scores", "model_baselines", "scoring_runs")
+    children = {name: read_table(spark, data_dir, name) for name in names}
     return quality.orphan_counts(children, read_table(spark, data_dir, "training_runs"), "model_id")

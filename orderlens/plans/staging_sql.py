@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 SOURCE_COLUMNS = "invoiceno, stockcode, description, quantity, invoicedate, unitprice, customerid, country"
-IS_SALE = "coalesce(NOT starts_with(invoiceno, 'C') AND quantity > 0 AND unitprice > 0 AND customerid IS NOT NULL, false)"
+IS_SALE = """coalesce(
+    NOT starts_with(invoiceno, 'C') AND quantity > 0 AND unitprice > 0 AND customerid IS NOT NULL, false)"""
 
 # DuckDB maps case letter by letter, so letters that become several in upper case are replaced first.
 _EXPANSIONS = [[letter, letter.upper()] for letter in map(chr, range(0x10000)) if len(letter.upper()) > 1]
@@ -12,7 +13,8 @@ _EXPANSIONS = [[letter, letter.upper()] for letter in map(chr, range(0x10000)) i
 def _normalized(column: str) -> str:
     return f"""(
         SELECT upper(CASE WHEN regexp_matches(tidy, '[{"".join(letter for letter, _ in _EXPANSIONS)}]')
-            THEN list_reduce(list_prepend([tidy], {_EXPANSIONS}), lambda text, pair: [replace(text[1], pair[1], pair[2])])[1]
+            THEN list_reduce(list_prepend([tidy], {_EXPANSIONS}),
+                             lambda text, pair: [replace(text[1], pair[1], pair[2])])[1]
             ELSE tidy END)
         FROM (SELECT trim(regexp_replace(coalesce({column}, ''), '[\\t-\\r ]+', ' ', 'g'), ' ') AS tidy)
     ) AS {column}"""
@@ -75,8 +77,11 @@ GROUP BY row_hash HAVING count(*) > 1"""
 
 STAGING_FUNNEL = f"""
 WITH delivered AS (SELECT batch_no, count(*) AS raw_rows FROM raw_orders GROUP BY batch_no),
-recent AS (SELECT batch_no, count(*) AS lines, count(*) FILTER ({IS_SALE}) AS sales FROM ({AFTER_WATERMARK}) GROUP BY batch_no),
-kept AS (SELECT batch_no, count(*) AS kept_rows FROM ({staged(AFTER_WATERMARK, "row_hash, batch_no")}) GROUP BY batch_no)
+recent AS (
+    SELECT batch_no, count(*) AS lines, count(*) FILTER ({IS_SALE}) AS sales FROM ({AFTER_WATERMARK}) GROUP BY batch_no
+), kept AS (
+    SELECT batch_no, count(*) AS kept_rows FROM ({staged(AFTER_WATERMARK, "row_hash, batch_no")}) GROUP BY batch_no
+)
 SELECT batch_no, raw_rows, coalesce(lines, 0) AS after_watermark, raw_rows - after_watermark AS cut_rows,
        after_watermark - coalesce(kept_rows, 0) AS rejected_rows,
        coalesce(sales, 0) - coalesce(kept_rows, 0) AS duplicate_rows, coalesce(kept_rows, 0) AS staged_rows

@@ -35,7 +35,8 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = distinct_numbers(deliveries, "batch_no") or [0]
     comes_later = F.col("batch_no") >= numbers[len(numbers) // 2]
     inbox, storage = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
-    replay([deliveries.where(~comes_later), deliveries.where(comes_later)], inbox, lambda: start_load(spark, inbox, storage))
+    halves = [deliveries.where(~comes_later), deliveries.where(comes_later)]
+    replay(halves, inbox, lambda: start_load(spark, inbox, storage))
     return SalesStore(spark, storage).warehouse().select(*WAREHOUSE_LINE.names)
 
 
@@ -86,5 +87,6 @@ def stream_score_customers(spark: SparkSession, data_dir: str, boosting: Boostin
     model, _, _ = archive_model(spark, data_dir, boosting)
     model_path = save_model(model, f"{storage}/models", model_id=1)
     stream = ScoreStream(spark, storage)
-    replay(shuffled_pieces(read_table(spark, data_dir, "archived_features")), inbox, lambda: stream.start(inbox, model_path))
+    pieces = shuffled_pieces(read_table(spark, data_dir, "archived_features"))
+    replay(pieces, inbox, lambda: stream.start(inbox, model_path))
     return stream.scores()

@@ -34,7 +34,8 @@ SELECT feed_name, count(*) AS run_count, count(*) FILTER (status = 'running') AS
 FROM ({LAST_EVENTS}) GROUP BY feed_name"""
 
 LATEST_SCORES = f"""
-SELECT customerid, run_id, model_id, probability, {SEGMENT} AS segment, count(*) OVER (PARTITION BY customerid) AS times_scored
+SELECT customerid, run_id, model_id, probability, {SEGMENT} AS segment,
+       count(*) OVER (PARTITION BY customerid) AS times_scored
 FROM customer_scores WHERE {VALID}
 QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY run_id DESC) = 1"""
 

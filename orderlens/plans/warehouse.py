@@ -28,11 +28,13 @@ def source_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily table after new source lines have updated just the dates that they fall on."""
     stored = read_table(spark, data_dir, "orders_clean")
-    daily = KeyedTable(spark, scratch_folder(spark, "sales_daily"), record(DAILY_SALES, change_kind=TEXT), ["order_date"])
+    schema = record(DAILY_SALES, change_kind=TEXT)
+    daily = KeyedTable(spark, scratch_folder(spark, "sales_daily"), schema, ["order_date"])
     daily.upsert(sales.daily_sales(stored).withColumn("change_kind", F.lit("kept")))
 
     recent = read_table(spark, data_dir, "raw_orders").where(from_watermark(latest_time(stored)))
-    added = unseen_lines(conform_lines(stage_lines(recent)), stored).select("invoiceno", "invoicedate", "quantity", "revenue")
+    unseen = unseen_lines(conform_lines(stage_lines(recent)), stored)
+    added = unseen.select("invoiceno", "invoicedate", "quantity", "revenue")
     daily.upsert(sales.touched_days(stored, materialize_as_table(added)))
     return daily.read()
 

@@ -132,6 +132,7 @@ def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
 
 def _plain_digits(stored: str) -> Number:
     """A stored number as it was typed: ``1.2E3`` is 1200, and ``0.51300000000000001`` is 0.513."""
-    if stored.lstrip("-").isdigit():
-        return Number(int(stored))
+    whole, _, fraction = stored.partition(".")
+    if whole.removeprefix("-").isdigit() and not fraction.strip("0"):
+        return Number(int(whole))
     return Number(format(Decimal(repr(float(stored))).normalize(), "f"))

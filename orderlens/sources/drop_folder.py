@@ -52,7 +52,8 @@ class DropFolder:
                 yield batch.drop_columns("content")
 
         sized = files.withColumns({"delivery": F.lit(delivery), "size_bytes": F.octet_length("content").cast(LONG)})
-        sized.select(*_RECEIPT.names, "content").mapInArrow(write, _RECEIPT).write.parquet(self._receipts, mode="append")
+        receipts = sized.select(*_RECEIPT.names, "content").mapInArrow(write, _RECEIPT)
+        receipts.write.parquet(self._receipts, mode="append")
 
     def read(self) -> DataFrame:
         """All files in the folder."""

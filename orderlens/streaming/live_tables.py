@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +89,8 @@ def _customer_lifetime(lines: DataFrame) -> DataFrame:
         F.count("is_order").alias("total_orders_count"),
         money_sum("revenue").alias("total_spent_lifetime"),
     )
-    return customers.withColumn("avg_order_lifetime", F.col("total_spent_lifetime").cast("double") / F.col("total_orders_count"))
+    per_order = F.col("total_spent_lifetime").cast("double") / F.col("total_orders_count")
+    return customers.withColumn("avg_order_lifetime", per_order)
 
 
 def _latest_scores(scores: DataFrame) -> DataFrame:
@@ -98,7 +100,8 @@ def _latest_scores(scores: DataFrame) -> DataFrame:
         F.max_by("probability", "run_id").alias("probability"),
         F.count("*").alias("times_scored"),
     )
-    return customers.select("customerid", "run_id", "model_id", "probability", segment().alias("segment"), "times_scored")
+    newest = ("run_id", "model_id", "probability", segment().alias("segment"))
+    return customers.select("customerid", *newest, "times_scored")
 
 
 DAILY_SALES = LiveTable("live_sales_daily", WAREHOUSE_LINE, ("order_date",), _daily_sales)
@@ -107,7 +110,7 @@ DAILY_SALES = LiveTable("live_sales_daily", WAREHOUSE_LINE, ("order_date",), _da
 CUSTOMER_LIFETIME = LiveTable("live_customer_lifetime", WAREHOUSE_LINE, ("customerid",), _customer_lifetime)
 """First and last purchase, orders and spending per customer."""
 
-DELIVERY_FAULTS = LiveTable("live_delivery_faults", DELIVERED_LINE, ("batch_no",), lambda raw: fault_counts(raw, ["batch_no"]))
+DELIVERY_FAULTS = LiveTable("live_faults", DELIVERED_LINE, ("batch_no",), partial(fault_counts, per=["batch_no"]))
 """Counts of faulty and sound raw lines per delivery."""
 
 LOAD_RUNS = LiveTable("live_load_runs", LOAD_EVENT, ("load_id",), last_events)
@@ -132,4 +135,5 @@ def drift_monitor(runs: DataFrame, baselines: DataFrame, threshold: float = DRIF
             flags_run("std", threshold).alias("std_drift"),
         )
 
-    return LiveTable("live_drift", ARCHIVED_FEATURES, ("run_id", "baseline_id"), lambda rows: moments(rows, ["run_id"]), flagged)
+    by_run = partial(moments, keys=["run_id"])
+    return LiveTable("live_drift", ARCHIVED_FEATURES, ("run_id", "baseline_id"), by_run, flagged)

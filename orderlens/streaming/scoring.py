@@ -42,7 +42,8 @@ class ScoreStream:
             self._set_aside.put(rows.where(~scorable), batch_id)
             self._scores.put(decide(predict(model, rows.where(scorable)), threshold, cuts), batch_id)
 
-        return start_stream(read_arrivals(self._spark, inbox, ARCHIVED_FEATURES, pace), score, self._storage, "scoring", pace)
+        arrivals = read_arrivals(self._spark, inbox, ARCHIVED_FEATURES, pace)
+        return start_stream(arrivals, score, self._storage, "scoring", pace)
 
     def scores(self) -> DataFrame:
         """Every score so far."""

@@ -38,12 +38,13 @@ def raw_line(draw: random.Random, days_back: tuple[int, ...] = (0, 1, 30, 31, 60
 def _warehouse(draw: random.Random) -> list[dict]:
     pick = draw.choice
     days_back = [0, 15, 30, 31, 33, 37, 45, 59, 60, 61, 75, 90, 91, 97, 105, 120, 121, 150, 200]
+    seconds = [0, 0, 3 * 3600, 23 * 3600]
     return [
         line(
             pick(["", "a", "A", "é", "￮", "\U0001f600", *"12345"]),
             row_hash=f"stored-{number}",
             stockcode=pick(["", *"pqrs"]),
-            invoicedate=NEWEST - timedelta(days=pick(days_back), hours=pick([0, 0, 3, 23]), microseconds=pick([0, 0, 1])) * bool(number),
+            invoicedate=NEWEST - timedelta(pick(days_back), pick(seconds), pick([0, 0, 1])) if number else NEWEST,
             customerid=pick([1, draw.randrange(-2, 40)]),
             quantity=pick([1, -3, 2_000_000_000]),
             revenue=Decimal(pick(["0", "0.01", "0.02", "5", "-3.33", "19.99"])),
@@ -53,7 +54,8 @@ def _warehouse(draw: random.Random) -> list[dict]:
 
 
 def _cells(draw: random.Random) -> list[dict]:
-    numbers = [None, "", " ", "12", "+3", "-0", "12.0", "12.5", "12.", ".5", "1e3", "\t4", "4\n", " 7 ", "１２", "1,5", "NaN"]
+    numbers = [None, "", " ", "12", "+3", "-0", "12.0", "12.5", "12.", ".5", "1e3"]
+    numbers += ["\t4", "4\n", " 7 ", "１２", "1,5", "NaN"]
     numbers += ["0" * 60 + "5", "2147483647", "2147483648", "-2147483648", "9223372036854775808", "9" * 50]
     numbers += ["0.0000005", "-0.0000005", "0.0000004" + "9" * 60, "999999999999.9999995", "1." + "0" * 50]
     times = [None, "", "2024-03-10", "2024-03-10 02:30", " 2024-03-10T02:30:59 ", "2023-02-29", "2024-01-01 24:00"]
@@ -71,7 +73,8 @@ def _files(draw: random.Random) -> list[dict]:
     names = ["Shop.xlsx", "SHOP.xlsx", "shop.xlsx", "shop.XLSX", "a.b.csv", "plain", ".hidden", "_Ünï:*?.", "x" * 300]
     feeds = ["Main Desk", " main desk! ", "\tMAIN_DESK ", "!!"]
     times = ["2024-12-01", "2024-12-01", "2024-12-02"]
-    return [delivered(number, pick(names), pick([None, b"", b"A", b"A", b"\xff"]), pick(times), pick(feeds)) for number in range(-3, 90)]
+    contents = [None, b"", b"A", b"A", b"\xff"]
+    return [delivered(number, pick(names), pick(contents), pick(times), pick(feeds)) for number in range(-3, 90)]
 
 
 def _events(draw: random.Random) -> list[dict]:
@@ -106,15 +109,15 @@ def _model_tables(draw: random.Random) -> dict[str, list[dict]]:
 
     return {
         "training_runs": [
-            {"model_id": model_id, "model_name": "trees", "model_path": f"m{model_id}", "threshold": threshold, "roc_auc": auc}
-            for model_id, threshold, auc in [(9, NAN, NAN), (1, 0.5, 0.9), (3, 0.35, 0.7), (4, 1.5, 0.6999), (6, None, None)]
+            {"model_id": model, "model_name": "trees", "model_path": f"m{model}", "threshold": cut, "roc_auc": auc}
+            for model, cut, auc in [(9, NAN, NAN), (1, 0.5, 0.9), (3, 0.35, 0.7), (4, 1.5, 0.6999), (6, None, None)]
         ],
         "model_baselines": [
             {"baseline_id": number, "model_id": pick([1, 3, 12]), "feature_name": pick([*MODEL_INPUTS, "AVG_ORDER_30"])}
             | {f"{name}_value": pick([None, NAN, float("inf"), 0.0, -1e-9, 2.0, 3.0, 100.0]) for name in STATISTICS}
             for number in range(30)
         ],
-        "scoring_runs": [{"run_id": run_id, "model_id": model_id} for run_id, model_id in [(1, 1), (2, 3), (4, 1), (5, 8), (7, 4)]],
+        "scoring_runs": [{"run_id": run, "model_id": model} for run, model in [(1, 1), (2, 3), (4, 1), (5, 8), (7, 4)]],
         "customer_scores": [
             {"customerid": customer, "run_id": run_id, "model_id": pick([1, 1, 3, 4, 6, 8, 9])}
             | {"probability": pick(probabilities), "scored_at": pick(scored_at)}
@@ -131,7 +134,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     draw = random.Random(seed)
     days_by_batch = {1: (60, 61, 90, 200), 2: (59, 60, 200), 5: (30, 31, 60), 6: (0, 1, 30, 90)}
     tables = {
-        "raw_orders": [raw_line(draw, days) | {"batch_no": batch} for batch, days in days_by_batch.items() for _ in range(120)],
+        "raw_orders": [
+            raw_line(draw, days) | {"batch_no": batch} for batch, days in days_by_batch.items() for _ in range(120)
+        ],
         "revised_orders": [raw_line(draw) | {"revision_no": draw.choice([2, 3, 8])} for _ in range(9)],
         "orders_clean": _warehouse(draw),
         "sheet_rows": _cells(draw),

@@ -49,6 +49,10 @@ def _look_back(lines: Sequence[dict], boundary: datetime | None) -> Counter:
     return Counter("||".join(text.strip(" ") for text in _spelt(row, "%Y-%m-%d %H:%M:%S")) for row in recent)
 
 
+def _total(rows: Iterable[dict], name: str) -> Decimal:
+    return sum(row[name] for row in rows)
+
+
 @dataclass
 class Warehouse:
     """One source's warehouse and marks."""
@@ -64,7 +68,7 @@ class Warehouse:
         if not appends:
             self.rows, self.watermark = {}, None
         start = self.watermark
-        offered = conformed(row for row in lines if start is None or (row["invoicedate"] and row["invoicedate"] >= start))
+        offered = conformed(row for row in lines if (row["invoicedate"] or datetime.min) >= (start or datetime.min))
         unseen = {text: row for text, row in offered.items() if text not in self.rows}
         self.rows |= unseen
         self.watermark = max((row["invoicedate"] for row in offered.values()), default=start)
@@ -77,7 +81,7 @@ class Warehouse:
         for row in self.rows.values():
             by_date[row["invoicedate"].date()].append(row)
         return sorted(
-            (day, len({row["invoiceno"] for row in rows}), sum(row["quantity"] for row in rows), sum(row["revenue"] for row in rows))
+            (day, len({row["invoiceno"] for row in rows}), _total(rows, "quantity"), _total(rows, "revenue"))
             for day, rows in by_date.items()
         )
 
@@ -86,5 +90,5 @@ def auc(rows: Iterable, score: str = "probability") -> float | None:
     """The share of positive-negative pairs in which the positive scores higher, ties counting half."""
     rows = list(rows)
     positives, negatives = (Counter(row[score] for row in rows if row["target"] == target) for target in (1, 0))
-    wins = sum(m * n * ((high > low) + (high == low) / 2) for high, m in positives.items() for low, n in negatives.items())
+    wins = sum(m * n * ((a > b) + (a == b) / 2) for a, m in positives.items() for b, n in negatives.items())
     return wins / (positives.total() * negatives.total()) if positives and negatives else None

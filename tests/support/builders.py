@@ -28,7 +28,9 @@ def at(text: str | None) -> datetime | None:
     return text and datetime.fromisoformat(text)
 
 
-def line(invoiceno: str | None = "100", time: str | None = "2024-01-05 10:00", price: str | None = "1", **changes) -> dict:
+def line(
+    invoiceno: str | None = "100", time: str | None = "2024-01-05 10:00", price: str | None = "1", **changes
+) -> dict:
     """A sound raw line, unless the arguments make it otherwise."""
     return {
         "invoiceno": invoiceno,
@@ -45,10 +47,13 @@ def line(invoiceno: str | None = "100", time: str | None = "2024-01-05 10:00", p
 def sale(customerid: int, invoiceno: str, time: str, revenue: str = "1", stockcode: str = "A") -> dict:
     """A warehouse line."""
     identity = f"{customerid}/{invoiceno}/{time}/{stockcode}"
-    return line(invoiceno, time, customerid=customerid, stockcode=stockcode, revenue=Decimal(revenue), row_hash=identity)
+    booked = {"revenue": Decimal(revenue), "row_hash": identity}
+    return line(invoiceno, time, customerid=customerid, stockcode=stockcode) | booked
 
 
-def delivered(file_id: int, file_name: str, content: bytes | None, time: str = "2024-12-01", feed: str = "Main Desk") -> dict:
+def delivered(
+    file_id: int, file_name: str, content: bytes | None, time: str = "2024-12-01", feed: str = "Main Desk"
+) -> dict:
     return {"file_id": file_id, "file_name": file_name, "feed_name": feed, "received_at": at(time), "content": content}
 
 
@@ -94,7 +99,8 @@ def workbook_from_xml(rows_xml: str, shared_xml: str = "") -> bytes:
             <Relationship Id="b" Type="{_LINK_NAMESPACE}/worksheet" Target="/xl/worksheets/sheet2.xml"/>
             <Relationship Id="c" Type="{_LINK_NAMESPACE}/sharedStrings" Target="sharedStrings.xml"/></Relationships>""",
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData/></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>{rows_xml}</sheetData></worksheet>',
+        "xl/worksheets/sheet2.xml": f"""<worksheet xmlns="{_SHEET_NAMESPACE}">
+            <sheetData>{rows_xml}</sheetData></worksheet>""",
         "xl/sharedStrings.xml": f'<sst xmlns="{_SHEET_NAMESPACE}">{shared_xml}</sst>',
     }
     buffer = io.BytesIO()

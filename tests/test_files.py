@@ -32,7 +32,9 @@ def scan(spark, *named_contents):
     return scan_files(frame(spark, DELIVERED_FILE, (delivered(n, *file) for n, file in enumerate(named_contents))))
 
 
-@pytest.mark.parametrize(("plan", "name", "encode"), [(files.workbook_scan, "a.XLSX", workbook_of), (files.csv_scan, "a.Csv", csv_of)])
+@pytest.mark.parametrize(
+    ("plan", "name", "encode"), [(files.workbook_scan, "a.XLSX", workbook_of), (files.csv_scan, "a.Csv", csv_of)]
+)
 def test_dirty_lines_survive_the_trip_through_a_file(spark, tiny_dir, tmp_path, plan, name, encode):
     lines = table_rows(tiny_dir, "raw_orders")
     write_table(tmp_path, "source_files", [delivered(n, name, encode(lines[n::3])) for n in range(3)])

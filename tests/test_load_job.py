@@ -71,7 +71,8 @@ def test_a_killed_append_is_invisible_and_its_restart_stores_each_line_once(spar
     assert outcome(load(grown)) == ("append", 3, 2, 5)
     assert store.warehouse().count() == store.warehouse().select("row_hash").distinct().count() == 5
     assert tuples(store.daily())[2:] == [(date(2024, 3, 10), 1, 2, 2), (date(2024, 4, 2), 1, 1, 1)]
-    assert tuples(run_records(store.ledger.events()), "load_id", "status") == [(1, "success"), (2, "running"), (3, "success")]
+    statuses = dict(tuples(run_records(store.ledger.events()), "load_id", "status"))
+    assert statuses == {1: "success", 2: "running", 3: "success"}
 
 
 def test_raw_lines_land_unchanged_and_unfit_ones_are_quarantined(spark, load, store):

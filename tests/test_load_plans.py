@@ -53,7 +53,8 @@ def test_failed_gate_leaves_the_published_totals(spark, tiny_dir):
 
 
 def test_strict_runs_publish_nothing_while_a_line_is_oversized(spark, tmp_path):
-    write_table(tmp_path, "raw_orders", [line(batch_no=1), line(price="100000000", batch_no=1), line(time=None, batch_no=1)])
+    lines = [line(batch_no=1), line(price="100000000", batch_no=1), line(time=None, batch_no=1)]
+    write_table(tmp_path, "raw_orders", lines)
 
     assert tuples(loads.load_job_gate_stop(spark, str(tmp_path))) == [
         (1, "failed", 0, 0, 0, 0),

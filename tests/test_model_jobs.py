@@ -27,13 +27,14 @@ def warehouse(small_dir):
 def trained(spark, warehouse, tmp_path_factory):
     """Storage in which model 1, with recency to the cutoff, passed and model 2 failed."""
     storage = str(tmp_path_factory.mktemp("models"))
-    run_training(spark, warehouse, storage, Windows(recency_from="cutoff").shifted(60), TrainingOptions(QUICK, 0.5, threshold=0.3))
+    to_cutoff = Windows(recency_from="cutoff").shifted(60)
+    run_training(spark, warehouse, storage, to_cutoff, TrainingOptions(QUICK, gate=0.5, threshold=0.3))
     run_training(spark, warehouse, storage, options=TrainingOptions(QUICK, gate=1.0))
     return storage
 
 
 def training_runs(spark, aucs, **details):
-    runs = ({"model_id": model_id, "model_path": f"m{model_id}", "roc_auc": auc} | details for model_id, auc in aucs.items())
+    runs = ({"model_id": model, "model_path": f"m{model}", "roc_auc": auc} | details for model, auc in aucs.items())
     return frame(spark, TRAINING_RUN, runs)
 
 
@@ -46,6 +47,8 @@ def test_a_failed_model_gets_a_version_and_a_baseline_but_is_neither_saved_nor_a
     ]
     assert [str(path) for path in Path(store.model_folder).iterdir()] == [store.registry.active().model_path]
     assert tuples(store.baselines.read().groupBy("model_id").count()) == [(1, 6), (2, 6)]
+    reports = dict(tuples(store.metrics.read(2).select("report", "subject").distinct().groupBy("report").count()))
+    assert reports == {"class_balance": 2, "classification": 4, "importance": 6}
 
 
 def test_a_stopped_scoring_run_is_repeated_once_under_its_id(spark, warehouse, trained, monkeypatch):
@@ -59,7 +62,9 @@ def test_a_stopped_scoring_run_is_repeated_once_under_its_id(spark, warehouse, t
     run = run_scoring(spark, warehouse, trained, training_window)
     assert run_scoring(spark, warehouse, trained, run_id=1) == run
     assert (run.run_id, run.model_id, run.drift_detected_mean, run.drift_detected_std) == (1, 1, False, False)
-    assert tuples(store.scoring_runs.read(), "run_id", "f_start", "rows_count") == [(1, 120, store.scores.read().count())]
+    stored = store.scores.read().count()
+    assert tuples(store.scoring_runs.read(), "run_id", "f_start", "rows_count") == [(1, 120, stored)]
+    assert tuples(store.drift.read(), "run_id", "mean_diff_pct", "is_drift") == [(1, 0, False)] * 6
     assert store.scores.read().where("prediction != int(probability >= 0.3)").isEmpty()
 
 
@@ -79,7 +84,8 @@ def test_scoring_needs_an_active_saved_model_with_a_valid_threshold(spark, wareh
     with pytest.raises(MissingModelError, match="no saved model at m1"):
         run_scoring(spark, warehouse, storage)
 
-    registry.register(training_runs(spark, {2: 0.9}, threshold=1.5, model_path=ModelStore(spark, trained).registry.active().model_path))
+    saved = ModelStore(spark, trained).registry.active().model_path
+    registry.register(training_runs(spark, {2: 0.9}, threshold=1.5, model_path=saved))
     with pytest.raises(ValueError, match="threshold"):
         run_scoring(spark, warehouse, storage)
 
@@ -89,13 +95,14 @@ def test_a_passing_model_replaces_a_better_one(spark, storage):
     for aucs in ({1: 0.9}, {1: 0.9, 4: 0.7}, {5: 0.6999}):
         registry.register(training_runs(spark, aucs))
 
-    assert tuples(registry.read(), "model_version", "model_path", "is_active") == [(1, "m1", False), (2, "m4", True), (3, None, False)]
+    registered = tuples(registry.read(), "model_version", "model_path", "is_active")
+    assert registered == [(1, "m1", False), (2, "m4", True), (3, None, False)]
     with pytest.raises(ValueError, match="gate"):
         registry.register(training_runs(spark, {6: 0.9}), gate=1.1)
 
 
 @pytest.mark.parametrize("share", [-0.1, 1.1, float("nan")])
 def test_shares_outside_the_unit_interval_are_refused(share):
-    for build in (lambda: TrainingOptions(gate=share), lambda: TrainingOptions(threshold=share), lambda: SegmentCuts(high=share)):
+    for options, name in ((TrainingOptions, "gate"), (TrainingOptions, "threshold"), (SegmentCuts, "high")):
         with pytest.raises(ValueError):
-            build()
+            options(**{name: share})

@@ -33,8 +33,8 @@ def assert_decided(rows):
 
 
 def assert_ranks_well(scores, dataset, slack, *keys):
-    joined = [dataset[key] | {"probability": row.probability} for key, row in keyed(scores, *keys).items() if key in dataset]
-    assert len(joined) == len(dataset)
+    scored = keyed(scores, *keys)
+    joined = [row | {"probability": scored[key].probability} for key, row in dataset.items()]
     assert auc(joined) >= auc(joined, "total_orders_count") - slack
 
 
@@ -70,10 +70,13 @@ def test_neither_held_out_rows_nor_row_order_influence_the_model(spark, small_di
 
 
 def test_importances_sum_to_one_and_a_constant_input_has_none(spark, archive, tmp_path):
-    write_table(tmp_path, "archived_features", (row | {"unique_products_30": 4} for row in archive["scorable"].values()))
-    rows = sorted(models.feature_importance(spark, str(tmp_path), QUICK).collect(), key=lambda row: (-row.importance, row.feature_name))
+    constant = (row | {"unique_products_30": 4} for row in archive["scorable"].values())
+    write_table(tmp_path, "archived_features", constant)
+    rows = models.feature_importance(spark, str(tmp_path), QUICK).collect()
+    rows.sort(key=lambda row: (-row.importance, row.feature_name))
 
-    assert [(row.importance_rank, row.train_rows) for row in rows] == [(rank, len(archive["training"])) for rank in range(1, 7)]
+    assert [row.importance_rank for row in rows] == [1, 2, 3, 4, 5, 6]
+    assert {row.train_rows for row in rows} == {len(archive["training"])}
     assert sum(row.importance for row in rows) == pytest.approx(1)
     assert keyed(rows, "feature_name")["unique_products_30",].importance == 0
 
@@ -81,7 +84,8 @@ def test_importances_sum_to_one_and_a_constant_input_has_none(spark, archive, tm
 def test_one_training_row_gives_a_model_and_none_an_error(spark, archive, tmp_path):
     write_table(tmp_path, "archived_features", list(archive["training"].values())[:1])
     assert tuples(models.feature_importance(spark, str(tmp_path), QUICK), "importance") == [(0.0,)] * 6
-    assert set(tuples(models.boosting_curve(spark, str(tmp_path), QUICK), "holdout_loss", "holdout_rows")) == {(None, 0)}
+    curve = models.boosting_curve(spark, str(tmp_path), QUICK)
+    assert set(tuples(curve, "holdout_loss", "holdout_rows")) == {(None, 0)}
 
     write_table(tmp_path, "archived_features", archive["holdout"].values())
     with pytest.raises(EmptyInputError):
@@ -103,7 +107,8 @@ def test_saved_streamed_and_cut_models_agree_with_the_fitted_one(spark, small_di
         return pytest.approx(sum(losses) / len(losses))
 
     curve = tuples(models.boosting_curve(spark, small_dir, QUICK))
-    assert curve[-1] == (QUICK.trees, log_loss("training"), log_loss("holdout"), len(archive["training"]), len(archive["holdout"]))
+    sides = ("training", "holdout")
+    assert curve[-1] == (QUICK.trees, *map(log_loss, sides), *(len(archive[side]) for side in sides))
     assert all(later[0] == earlier[0] + 1 and later[1] <= earlier[1] for earlier, later in pairwise(curve))
 
 
@@ -156,7 +161,8 @@ def test_shifted_models_are_versioned_in_order_and_the_last_passing_one_is_activ
     assert [row[:2] for row in rows] == [(90, 1), (60, 2), (30, 3)]
     assert [row for row in rows if row.is_active] == [row for row in rows if row.roc_auc >= 0.7][-1:]
     for row in rows:
-        training, holdout = ([r for r in inputs if (r["shift_days"], r["held_out"]) == (row.shift_days, side)] for side in (False, True))
+        shifted = [customer for customer in inputs if customer["shift_days"] == row.shift_days]
+        training, holdout = ([customer for customer in shifted if customer["held_out"] == side] for side in (0, 1))
         assert row[2:5] == (len(training), len(holdout), pytest.approx(auc(holdout, "total_orders_count")))
 
 
@@ -173,7 +179,8 @@ def test_source_to_scores_works_from_the_warehouse_just_loaded(spark, small_dir,
     write_table(tmp_path, "orders_clean", run_sql(staging_sql.CONFORMED_LINES, small_dir).to_pylist())
     dataset = stated(features_sql.LABELLED_MODEL_INPUTS, str(tmp_path), "customerid")
 
-    assert sorted(row[:3] for row in rows) == sorted((*key, r["total_spent_30"], r["total_orders_count"]) for key, r in dataset.items())
+    expected = [(*key, row["total_spent_30"], row["total_orders_count"]) for key, row in dataset.items()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     assert_decided(rows)
     assert_ranks_well(rows, dataset, 0.25, "customerid")
 

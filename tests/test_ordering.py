@@ -14,7 +14,8 @@ EVENT = record(key=TEXT, step=LONG, value=LONG)
 def test_a_hot_group_is_spread_over_slices_and_still_folded_in_order(spark, like_a_cluster):
     draw = random.Random(1)
     keys = ["hot"] * 6 + [None, None, "a", "z"]
-    rows = [{"key": draw.choice(keys), "step": step, "value": draw.choice([None, draw.randrange(-9, 99)])} for step in range(600)]
+    values = [*[None] * 100, *range(-9, 99)]
+    rows = [{"key": draw.choice(keys), "step": step, "value": draw.choice(values)} for step in range(600)]
     rows = [row | {"value": None} if 100 < row["step"] < 400 else row for row in rows]
     ordered = in_order(frame(spark, EVENT, rows), "key", "step")
     assert max(size for _, size in tuples(ordered.groupBy(SLICE).count())) < len(rows) / 5
@@ -23,9 +24,11 @@ def test_a_hot_group_is_spread_over_slices_and_still_folded_in_order(spark, like
     for inclusive in (False, True):
         expected = []
         for step, row in enumerate(rows):
-            seen = [other["value"] for other in rows[: step + inclusive] if other["key"] == row["key"] and other["value"] is not None]
+            group = [other["value"] for other in rows[: step + inclusive] if other["key"] == row["key"]]
+            seen = [known for known in group if known is not None]
             expected.append((step, sum(seen), max(seen, default=None), seen[-1] if seen else None))
-        folded = accumulate(ordered, ["key"], inclusive=inclusive, total=total(value), top=highest(value), last=latest(value))
+        folds = {"total": total(value), "top": highest(value), "last": latest(value)}
+        folded = accumulate(ordered, ["key"], inclusive=inclusive, **folds)
 
         assert tuples(folded, "step", "total", "top", "last") == expected
 

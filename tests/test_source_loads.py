@@ -41,12 +41,13 @@ def one_by_one(files):
     for file_id, (shop, lines) in enumerate(files):
         warehouse = warehouses[shop]
         mode, _, inserted = warehouse.load(as_read(lines)) if lines else (None, 0, 0)
-        runs.append((file_id, "success" if lines else "failed", mode, inserted, len(warehouse.rows), warehouse.watermark))
+        status = "success" if lines else "failed"
+        runs.append((file_id, status, mode, inserted, len(warehouse.rows), warehouse.watermark))
     return runs, warehouses
 
 
 def as_files(files):
-    return [delivered(number, f"{shop}.xlsx", workbook_of(lines) if lines else None) for number, (shop, lines) in enumerate(files)]
+    return [delivered(n, f"{shop}.xlsx", lines and workbook_of(lines)) for n, (shop, lines) in enumerate(files)]
 
 
 def test_runs_continue_from_storage_across_invocations(spark, tmp_path, storage, like_a_cluster):
@@ -55,7 +56,8 @@ def test_runs_continue_from_storage_across_invocations(spark, tmp_path, storage,
     early = {*range(14), *range(30, 34), 38, *range(46, 50)}
     folder = DropFolder(spark, str(tmp_path / "drop"))
     for is_early in (True, False):
-        folder.deliver(frame(spark, DELIVERED_FILE, (row for row in as_files(files) if (row["file_id"] in early) == is_early)))
+        arriving = (row for row in as_files(files) if (row["file_id"] in early) == is_early)
+        folder.deliver(frame(spark, DELIVERED_FILE, arriving))
         run_source_loads(spark, folder.path, storage)
 
     store = SourceStore(spark, storage)
@@ -73,8 +75,9 @@ def test_runs_continue_from_storage_across_invocations(spark, tmp_path, storage,
 def test_copies_within_the_last_minute_move_the_watermark_run_by_run(spark, tmp_path):
     seconds = {"a": (5, 20), "b": (10, 30), "c": (2, 25, 40)}
     lines = [line("old", "2024-01-04")]
-    lines += [line(invoice, f"2024-01-05 10:00:{second:02}") for invoice, copies in seconds.items() for second in copies]
-    files = [("shop", lines)] * 5 + [("undated", [line(time=None)])] * 2 + [("void", [line("C1", "2024-01-04"), line("C2")])] * 2
+    lines += [line(invoice, f"2024-01-05 10:00:{second:02}") for invoice in seconds for second in seconds[invoice]]
+    cancelled = [line("C1", "2024-01-04"), line("C2")]
+    files = [("shop", lines)] * 5 + [("undated", [line(time=None)])] * 2 + [("void", cancelled)] * 2
     write_table(tmp_path, "source_files", as_files(files))
     runs, _ = one_by_one(files)
 

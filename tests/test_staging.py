@@ -49,7 +49,8 @@ def test_staging_keeps_the_earliest_then_smallest_copy_of_each_sale(raw):
 
 
 def test_row_hash_is_the_md5_of_the_joined_fields(spark):
-    staged = staging.stage_lines(frame(spark, SOURCE_LINE, [line("7", "2024-01-05 10:00:59", "0.5", description="straße")]))
+    sale = line("7", "2024-01-05 10:00:59", "0.5", description="straße")
+    staged = staging.stage_lines(frame(spark, SOURCE_LINE, [sale]))
 
     assert staged.first().row_hash == hashlib.md5(b"7A1STRASSE12024-01-05 10:000.5000001UK").hexdigest()
 
@@ -60,7 +61,9 @@ def test_a_separator_keeps_slipped_digits_apart(raw):
 
 
 def test_callers_can_say_what_a_sale_is(raw):
-    assert tuples(staging.stage_lines(raw, keep=F.upper("invoiceno").startswith("C")), "invoiceno") == [("C101",), ("C102",)]
+    cancellations = staging.stage_lines(raw, keep=F.upper("invoiceno").startswith("C"))
+
+    assert tuples(cancellations, "invoiceno") == [("C101",), ("C102",)]
 
 
 def test_rejected_lines_name_the_first_broken_rule(raw):
@@ -89,7 +92,9 @@ def test_the_gate_names_every_failed_check(raw):
 
 
 def test_no_lines_pass_all_thirteen_checks(raw):
-    assert tuples(quality.quality_report(quality.as_delivered(raw.limit(0))), "violations", "passed") == [(0, True)] * 13
+    report = quality.quality_report(quality.as_delivered(raw.limit(0)))
+
+    assert tuples(report, "violations", "passed") == [(0, True)] * 13
 
 
 def test_columns_are_aligned_by_normalized_header(spark):

@@ -14,7 +14,6 @@ from orderlens.plans.drift import feature_profile_approx
 from orderlens.plans.evaluation import roc_auc_approx
 from orderlens.plans.warehouse import sales_rollup_approx, window_population_approx
 from orderlens.schemas import BASELINE, DOUBLE, INT, LONG, record
-from tests.support import brute_force
 from tests.support.builders import frame, table_rows, tuples
 from tests.support.compare import run_sql
 
@@ -68,9 +67,11 @@ def test_profiles_interpolate_and_skip_nulls(spark):
 def test_a_feature_drifts_before_its_run_is_flagged(spark):
     means = {"a": (100.0, 120.0), "b": (100.0, 120.4), "c": (100.0, 120.6), "d": (0.0, 1.0), "e": (float("nan"), 1.0)}
     baseline, current = (
-        frame(spark, BASELINE, ({"feature_name": name, "mean_value": pair[side]} for name, pair in means.items())) for side in (0, 1)
+        frame(spark, BASELINE, ({"feature_name": name, "mean_value": pair[side]} for name, pair in means.items()))
+        for side in (0, 1)
     )
-    judged = drift.compare(current, baseline).select("feature_name", drift.whole_change("mean"), drift.is_drift(), drift.flags_run("mean"))
+    verdicts = (drift.whole_change("mean"), drift.is_drift(), drift.flags_run("mean"))
+    judged = drift.compare(current, baseline).select("feature_name", *verdicts)
 
     assert tuples(judged) == [
         ("a", 20, False, False),
@@ -91,12 +92,14 @@ def near_count(count):
 
 
 def test_approximate_sales_rollup(spark, data_dir):
-    for got, exact in paired(sales_rollup_approx(spark, data_dir), warehouse_sql.EXACT_SALES_ROLLUP, data_dir, "grain", "period_start"):
+    estimated = sales_rollup_approx(spark, data_dir)
+    for got, exact in paired(estimated, warehouse_sql.EXACT_SALES_ROLLUP, data_dir, "grain", "period_start"):
         assert got == exact | {"total_orders": near_count(exact["total_orders"])} and got["total_orders"] >= 1
 
 
 def test_approximate_window_population(spark, data_dir):
-    for got, exact in paired(window_population_approx(spark, data_dir), warehouse_sql.EXACT_WINDOW_POPULATION, data_dir, "order_date"):
+    estimated = window_population_approx(spark, data_dir)
+    for got, exact in paired(estimated, warehouse_sql.EXACT_WINDOW_POPULATION, data_dir, "order_date"):
         assert got == exact | {name: near_count(exact[name]) for name in ("customers_30", "customers_7")}
 
 
@@ -107,9 +110,11 @@ def test_approximate_auc_by_model(spark, data_dir):
 
 def test_approximate_quartiles_are_close_in_rank(spark, data_dir):
     archived = table_rows(data_dir, "archived_features")
-    for got, exact in paired(feature_profile_approx(spark, data_dir), drift_sql.PROFILE_BY_RUN, data_dir, "run_id", "feature_name"):
+    estimated = feature_profile_approx(spark, data_dir)
+    for got, exact in paired(estimated, drift_sql.PROFILE_BY_RUN, data_dir, "run_id", "feature_name"):
         name = got["feature_name"]
-        values = sorted(float(row[name]) for row in archived if row["run_id"] == got["run_id"] and row[name] is not None)
+        of_run = (row[name] for row in archived if row["run_id"] == got["run_id"])
+        values = sorted(float(value) for value in of_run if value is not None)
         for quartile, share in profile.QUARTILES.items() if values else ():
             assert bisect_left(values, got[quartile]) <= (share + 0.001) * len(values) + 1
             assert bisect_right(values, got[quartile]) >= (share - 0.001) * len(values) - 1

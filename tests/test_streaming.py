@@ -38,7 +38,8 @@ def test_a_late_line_corrects_its_date_once(spark, tmp_path, storage, crash_then
         frame(spark, WAREHOUSE_LINE, lines).write.parquet(inbox, mode="append")
         crash_then_resume(live_tables, lambda: live_tables.DAILY_SALES.start(spark, inbox, storage))
 
-    assert tuples(live_tables.DAILY_SALES.read(spark, storage)) == [(date(2020, 1, 1), 1, 2, 6), (date(2024, 1, 1), 1, 1, 1)]
+    daily = live_tables.DAILY_SALES.read(spark, storage)
+    assert tuples(daily) == [(date(2020, 1, 1), 1, 2, 6), (date(2024, 1, 1), 1, 1, 1)]
 
 
 def test_the_earliest_delivery_supplies_a_line_and_a_replay_adds_none(spark, tmp_path, storage, crash_then_resume):

@@ -52,7 +52,8 @@ def test_upserts_keep_the_newest_row_per_key_across_compactions(spark, storage,
 
 def test_a_history_takes_each_id_once_and_keeps_the_others(spark, storage):
     def baseline(model_id, *means):
-        return frame(spark, BASELINE, ({"model_id": model_id, "feature_name": "x", "mean_value": mean} for mean in means))
+        rows = ({"model_id": model_id, "feature_name": "x", "mean_value": mean} for mean in means)
+        return frame(spark, BASELINE, rows)
 
     history = ModelStore(spark, storage).baselines
     history.adopt(baseline(2, 0.5).union(baseline(7, 1.0, 1.0)))
