@@ -134,8 +134,9 @@ def load_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a crash: the daily table after the last delivery's load dies half-way and is run again."""
     everything = read_table(spark, data_dir, "raw_orders")
     storage = scratch_folder(spark, "load")
-    if earlier := distinct_numbers(everything, "batch_no")[:-1]:
-        run_load(spark, everything.where(F.col("batch_no") <= earlier[-1]), storage, _FROM_ARCHIVE)
+    first, last = everything.agg(F.min("batch_no"), F.max("batch_no")).first()
+    if first != last:
+        run_load(spark, everything.where(F.col("batch_no") < last), storage, _FROM_ARCHIVE)
 
     abandoned = LoadRun(spark, storage, _FROM_ARCHIVE)
     abandoned.write_warehouse(abandoned.stage(everything))

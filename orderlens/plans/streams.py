@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.jobs.load import distinct_numbers
 from orderlens.jobs.sales_store import SalesStore
 from orderlens.operators.ledger import feed_status
 from orderlens.plans.models import archive_model
@@ -30,13 +29,12 @@ def _backfilled(live: live_tables.LiveTable, rows: DataFrame) -> DataFrame:
 
 
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse after the deliveries have streamed in, with a stop after half of them."""
+    """The warehouse after the deliveries have streamed in, with a stop part of the way."""
     deliveries = read_table(spark, data_dir, "raw_orders")
-    numbers = distinct_numbers(deliveries, "batch_no") or [0]
-    comes_later = F.col("batch_no") >= numbers[len(numbers) // 2]
+    comes_later = F.col("batch_no") > deliveries.agg(F.floor(F.avg("batch_no"))).first()[0]
     inbox, storage = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
-    halves = [deliveries.where(~comes_later), deliveries.where(comes_later)]
-    replay(halves, inbox, lambda: start_load(spark, inbox, storage))
+    waves = [deliveries.where(~comes_later), deliveries.where(comes_later)]
+    replay(waves, inbox, lambda: start_load(spark, inbox, storage))
     return SalesStore(spark, storage).warehouse().select(*WAREHOUSE_LINE.names)
 
 

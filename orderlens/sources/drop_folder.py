@@ -47,8 +47,11 @@ class DropFolder:
             for batch in batches:
                 for file in batch.select(["file_id", "content"]).to_pylist():
                     if file["content"]:
-                        with filesystem.open_output_stream(f"{folder}/{file['file_id']}") as stream:
+                        # Two attempts of a task may run at once, so each writes under a hidden name first.
+                        hidden = f"{folder}/_{uuid.uuid4().hex}"
+                        with filesystem.open_output_stream(hidden) as stream:
                             stream.write(file["content"])
+                        filesystem.move(hidden, f"{folder}/{file['file_id']}")
                 yield batch.drop_columns("content")
 
         sized = files.withColumns({"delivery": F.lit(delivery), "size_bytes": F.octet_length("content").cast(LONG)})

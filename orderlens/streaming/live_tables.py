@@ -29,31 +29,28 @@ from orderlens.settings import DRIFT_THRESHOLD_PCT
 from orderlens.sources.tables import KeyedTable
 from orderlens.streaming.runner import Pace, read_arrivals, start_stream
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table defined by a streaming ``aggregate``. ``finish`` is applied to the changed rows."""
+    """A stored table that holds the result of a streaming ``aggregate``, one row per value of ``keys``."""
 
     name: str
     input_schema: StructType
     keys: tuple[str, ...]
-    aggregate: Transform
-    finish: Transform = lambda changed: changed
+    aggregate: Callable[[DataFrame], DataFrame]
 
     def start(self, spark: SparkSession, inbox: str, storage: str, pace: Pace = Pace()) -> StreamingQuery:
         """Follow the files that arrive in ``inbox``, from where the last run stopped."""
         table = self._table(spark, storage)
         totals = self.aggregate(read_arrivals(spark, inbox, self.input_schema, pace))
-        return start_stream(totals, lambda changed, _: table.upsert(self.finish(changed)), storage, self.name, pace)
+        return start_stream(totals, lambda changed, _: table.upsert(changed), storage, self.name, pace)
 
     def read(self, spark: SparkSession, storage: str) -> DataFrame:
         """The table as of the last finished micro-batch."""
         return self._table(spark, storage).read()
 
     def _table(self, spark: SparkSession, storage: str) -> KeyedTable:
-        schema = self.finish(self.aggregate(literal_rows(spark, self.input_schema))).schema
+        schema = self.aggregate(literal_rows(spark, self.input_schema)).schema
         return KeyedTable(spark, f"{storage}/{self.name}", schema, self.keys)
 
 
@@ -123,8 +120,8 @@ LATEST_SCORES = LiveTable("live_latest_scores", SCORE, ("customerid",), _latest_
 def drift_monitor(runs: DataFrame, baselines: DataFrame, threshold: float = DRIFT_THRESHOLD_PCT) -> LiveTable:
     """Mean and deviation of each run's model inputs, flagged against the baseline of the run's model."""
 
-    def flagged(changed: DataFrame) -> DataFrame:
-        return compare_runs(changed, runs, baselines).select(
+    def flagged(rows: DataFrame) -> DataFrame:
+        return compare_runs(moments(rows, ["run_id"]), runs, baselines).select(
             "run_id",
             "baseline_id",
             "feature_name",
@@ -135,5 +132,4 @@ def drift_monitor(runs: DataFrame, baselines: DataFrame, threshold: float = DRIF
             flags_run("std", threshold).alias("std_drift"),
         )
 
-    by_run = partial(moments, keys=["run_id"])
-    return LiveTable("live_drift", ARCHIVED_FEATURES, ("run_id", "baseline_id"), by_run, flagged)
+    return LiveTable("live_drift", ARCHIVED_FEATURES, ("run_id", "baseline_id"), flagged)

@@ -1,14 +1,19 @@
 """Streaming jobs under a crash between writing a micro-batch and recording it as done."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlens.jobs.sales_store import SalesStore
+from orderlens.operators.classifier import fit_classifier
 from orderlens.plans.streams import stream_file_intake
-from orderlens.schemas import DELIVERED_LINE, WAREHOUSE_LINE
-from orderlens.streaming import intake, live_tables, load
+from orderlens.schemas import ARCHIVED_FEATURES, DELIVERED_LINE, MODEL_INPUTS, NUMBERED_BASELINE, WAREHOUSE_LINE
+from orderlens.settings import Boosting
+from orderlens.sources.models import save_model
+from orderlens.streaming import intake, live_tables, load, scoring
+from orderlens.streaming.runner import replay
 from tests.support.builders import at, csv_of, delivered, frame, line, sale, tuples, workbook_of, write_table
 
 
@@ -53,6 +58,31 @@ def test_the_earliest_delivery_supplies_a_line_and_a_replay_adds_none(spark, tmp
     assert tuples(store.daily()) == [(date(2024, 1, 5), 1, 1, 1)]
 
 
+def test_the_drift_monitor_keeps_counting_while_a_run_is_unknown(spark, tmp_path, storage):
+    inbox = str(tmp_path / "inbox")
+    baseline = {"baseline_id": 1, "model_id": 1, "feature_name": "total_orders_count", "mean_value": 2.0}
+    baselines = frame(spark, NUMBERED_BASELINE, [baseline])
+    for orders, known_runs in ((1, []), (5, [{"run_id": 1, "model_id": 1}])):
+        runs = spark.read.parquet(write_table(tmp_path, "scoring_runs", known_runs))
+        monitor = live_tables.drift_monitor(runs, baselines)
+        rows = frame(spark, ARCHIVED_FEATURES, [{"run_id": 1, "total_orders_count": orders}])
+        replay([rows], inbox, partial(monitor.start, spark, inbox, storage))
+
+    assert tuples(monitor.read(spark, storage), "value_count", "mean_value", "mean_drift") == [(2, 3.0, True)]
+
+
+def test_rows_are_scored_or_set_aside_once(spark, tmp_path, storage, crash_then_resume):
+    inbox = str(tmp_path / "inbox")
+    sound = [dict.fromkeys(MODEL_INPUTS, n) | {"customerid": n, "target": n % 2} for n in range(6)]
+    frame(spark, ARCHIVED_FEATURES, [*sound, sound[0] | {"customerid": 9, "avg_order_30": None}]).write.parquet(inbox)
+    model_path = save_model(fit_classifier(frame(spark, ARCHIVED_FEATURES, sound), Boosting(trees=1)), storage, 1)
+    stream = scoring.ScoreStream(spark, storage)
+    crash_then_resume(scoring, lambda: stream.start(inbox, model_path))
+
+    assert tuples(stream.scores(), "customerid") == [(n,) for n in range(6)]
+    assert tuples(stream.set_aside(), "customerid") == [(9,)]
+
+
 def test_files_dropped_into_a_plain_folder_land_once(spark, tmp_path, storage, crash_then_resume):
     feed = tmp_path / "drop" / "main"
     feed.mkdir(parents=True)
