@@ -119,7 +119,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         print(args.job(build_session(), args))
-    except OrderLensError as refusal:
+    except (OrderLensError, ValueError) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0

@@ -10,7 +10,7 @@ class OrderLensError(Exception):
 
 
 class MissingSourceError(OrderLensError):
-    """A source location does not exist."""
+    """A source location does not exist, or holds something else than invoice lines."""
 
 
 class EmptyInputError(OrderLensError):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlens.errors import EmptyInputError
 from orderlens.functions.lines import is_oversized, may_match_other_minute, quarantine_reason
-from orderlens.functions.times import order_date
+from orderlens.functions.times import instant, order_date
 from orderlens.jobs.sales_store import DEFAULT_FEED, LoadRecord, SalesStore
 from orderlens.operators.alignment import align_columns
 from orderlens.operators.frames import spread
@@ -27,14 +27,16 @@ from orderlens.operators.history import fingerprints_at
 from orderlens.operators.ledger import APPEND, REBUILD
 from orderlens.operators.quality import enforce_quality, line_checks
 from orderlens.operators.sales import daily_sales
-from orderlens.operators.staging import conform_lines, from_watermark, quarantined_lines, stage_lines
-from orderlens.operators.warehouse import is_among, lines_on, unseen_lines
-from orderlens.schemas import SOURCE_LINE
+from orderlens.operators.staging import conform_lines, quarantined_lines, stage_lines
+from orderlens.operators.warehouse import MONTH_COLUMN, is_among, lines_between, lines_on, unseen_lines
+from orderlens.schemas import DATE, SOURCE_LINE, record
 from orderlens.settings import LOOK_BACK_DAYS
-from orderlens.sources.parquet import read_parquet
+from orderlens.sources.parquet import read_source
 
 logger = logging.getLogger(__name__)
 
+_MONTHLY_SOURCE = record(SOURCE_LINE, **{MONTH_COLUMN: DATE})
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -75,7 +77,7 @@ class LoadRun:
 
     def stage(self, source: DataFrame) -> DataFrame:
         """Take in the whole source, choose between append and rebuild, and stage the lines in scope."""
-        source = align_columns(source)
+        source = align_columns(source, _MONTHLY_SOURCE if MONTH_COLUMN in source.columns else SOURCE_LINE)
         size, boundary = source.agg(F.count("*"), F.max("invoicedate")).first()
         if size == 0:
             raise EmptyInputError("the source holds no lines")
@@ -87,7 +89,8 @@ class LoadRun:
             self._record = LoadRecord(self.load_id, REBUILD)
         self.describe_source(size, boundary, fingerprint)
 
-        taken = source.where(from_watermark(self._record.watermark_value))
+        watermark = self._record.watermark_value
+        taken = source if watermark is None else lines_between(source, instant(watermark))
         if self._options.land:
             self._store.landing.put(spread(taken), self.load_id)
             taken = self._store.landing.read([self.load_id])
@@ -124,7 +127,7 @@ class LoadRun:
             self._store.daily_versions.put(self._refreshed_daily(), self.load_id)
             self._record = replace(self._record, daily_part=self.load_id)
         self._store.ledger.succeed(self._record)
-        logger.info("published %s", self._record)
+        logger.info("published load %d (%s)", self.load_id, self._record.load_mode)
         return self._record
 
     def _validate(self, staged: DataFrame) -> Row:
@@ -168,11 +171,14 @@ def run_load(
 ) -> LoadRecord:
     """Load a source, given as a Parquet location or as rows. First and later runs are called alike.
 
+    Partition a large source by ``order_month``. Of the months before its look-back, an append then
+    reads nothing but the times.
+
     Raises:
         MissingSourceError, EmptyInputError, QualityGateError: after recording the run as failed.
     """
     with LoadRun(spark, storage, options) as run:
-        lines = read_parquet(spark, source, SOURCE_LINE) if isinstance(source, str) else source
+        lines = read_source(spark, source) if isinstance(source, str) else source
         run.write_warehouse(run.stage(lines))
         return run.publish()
 

@@ -119,12 +119,13 @@ def register_candidate(
     store: ModelStore, candidate: Candidate, windows: Windows, options: TrainingOptions
 ) -> TrainingRun:
     """Save the model if it passes, store its baseline and metrics either way, and register it last."""
+    spark = candidate.dataset.sparkSession
     model_id = store.registry.next_model_id()
     passed = options.gate is None or (candidate.roc_auc is not None and candidate.roc_auc >= options.gate)
     run = {
         "model_id": model_id,
         "model_name": MODEL_NAME,
-        "model_path": save_model(candidate.require_model(), store.model_folder, model_id) if passed else None,
+        "model_path": save_model(spark, candidate.require_model(), store.model_folder, model_id) if passed else None,
         "threshold": options.threshold,
         "roc_auc": candidate.roc_auc,
         "created_at": utc_now(),
@@ -132,7 +133,7 @@ def register_candidate(
     }
     store.baselines.put(baseline_of(candidate.dataset), model_id)
     store.metrics.put(candidate.metrics(), model_id)
-    store.registry.register(literal_rows(candidate.dataset.sparkSession, TRAINING_RUN, [run]), options.gate)
+    store.registry.register(literal_rows(spark, TRAINING_RUN, [run]), options.gate)
     logger.info("registered model %d: hold-out AUC %s, passed %s", model_id, candidate.roc_auc, passed)
     log_report(logger, "metric", store.metrics.read(model_id).orderBy("report", "subject", "metric"))
     return TrainingRun(model_id, passed, candidate)

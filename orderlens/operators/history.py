@@ -20,7 +20,7 @@ from orderlens.functions.times import days, instant, order_date, whole_days, wit
 from orderlens.operators.frames import lookup_side, spread
 from orderlens.operators.md5_relay import md5_of_sorted
 from orderlens.operators.ordering import accumulate, highest, in_order
-from orderlens.operators.warehouse import latest_time
+from orderlens.operators.warehouse import latest_time, lines_between
 from orderlens.schemas import SOURCE_COLUMNS
 from orderlens.session import materialize
 from orderlens.settings import LOOK_BACK_DAYS
@@ -67,6 +67,9 @@ def fingerprints_at(
 ) -> tuple[str | None, ...]:
     """The fingerprint of the look-back before each boundary, from one pass over just those days."""
     windows = [in_look_back(instant(boundary), look_back_days) for boundary in boundaries]
+    if look_back_days is not None:
+        earliest = min(filter(None, boundaries), default=None)
+        source = lines_between(source, instant(earliest) - days(look_back_days))
     lines = with_line_terms(source.where(reduce(operator.or_, windows)))
     return tuple(lines.agg(*map(fingerprint_of, windows)).first())
 

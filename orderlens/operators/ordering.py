@@ -60,7 +60,13 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
     The result is checkpointed: slice bounds come from a sample and must not be drawn a second time.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranged.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
+    sliced = materialize(ranged.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
+    return sliced.withMetadata(SLICE, {"slices": sliced.rdd.getNumPartitions()})
+
+
+def is_one_slice(ordered: DataFrame) -> bool:
+    """Whether the rows turned out small enough for a single task, so that no group is split."""
+    return ordered.schema[SLICE].metadata.get("slices") == 1
 
 
 def accumulate(ordered: DataFrame, keys: Sequence[str], *, inclusive: bool = False, **folds: Fold) -> DataFrame:
@@ -73,10 +79,14 @@ def accumulate(ordered: DataFrame, keys: Sequence[str], *, inclusive: bool = Fal
         .orderBy(POSITION)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
-    grouped = ordered.withColumn("_group", F.struct(*keys) if keys else F.col(SLICE) >= 0)
+    within_slice = {name: fold.over_frame(fold.value).over(frame) for name, fold in folds.items()}
+    if is_one_slice(ordered):
+        return ordered.withColumns({name: folds[name].combine(F.lit(None), own) for name, own in within_slice.items()})
+
+    grouped = ordered.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
     carried = grouped.join(F.broadcast(_carries(grouped, folds)), SLICE, "left")
     carry = F.when(F.col("_group") == F.col("_continued"), F.col("_carry"))
-    results = {name: fold.combine(carry[name], fold.over_frame(fold.value).over(frame)) for name, fold in folds.items()}
+    results = {name: folds[name].combine(carry[name], own) for name, own in within_slice.items()}
     return carried.withColumns(results).drop("_group", "_continued", "_carry")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ class Period:
     start: Column
     end: Column
 
-    @property
+    @cached_property
     def holds_line(self) -> Column:
         """Whether an invoice line lies in the period."""
         return within(F.col("invoicedate"), self.start, self.end)
@@ -65,27 +66,27 @@ class Timeline:
     def _back(self, count: int) -> Column:
         return instant(self.anchor) - days(count)
 
-    @property
+    @cached_property
     def cutoff(self) -> Column:
         """The time from which no line may influence a feature."""
         return self._back(self.windows.f_end)
 
-    @property
+    @cached_property
     def recency_origin(self) -> Column:
         """The time up to which ``days_since_last_order`` counts."""
         return self.cutoff if self.windows.recency_from == "cutoff" else instant(self.anchor)
 
-    @property
+    @cached_property
     def window(self) -> Period:
         """The feature window."""
         return Period(self._back(self.windows.f_start), self.cutoff)
 
-    @property
+    @cached_property
     def recent(self) -> Period:
         """The last days before the cutoff. They are not clipped to the feature window."""
         return Period(self._back(self.windows.f_end + self.windows.recent_days), self.cutoff)
 
-    @property
+    @cached_property
     def label(self) -> Period:
         """The period in which a purchase makes the customer a repeat buyer."""
         return Period(self._back(self.windows.t_start), self._back(self.windows.t_end))

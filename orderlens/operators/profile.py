@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.frames import lookup_side
-from orderlens.operators.ordering import SLICE, in_order
+from orderlens.operators.ordering import SLICE, in_order, is_one_slice
 from orderlens.schemas import MODEL_INPUTS
 
 QUARTILES = {"median_value": 0.5, "q25_value": 0.25, "q75_value": 0.75}
@@ -74,14 +74,22 @@ def exact_quantiles(
 ) -> DataFrame:
     """The linearly interpolated ``quantile`` of every feature at each ``share``, a row apiece.
 
-    The built-in ``percentile`` keeps a whole group in one task. Here distinct values are counted and
-    cut into ordered slices. The slice totals say which ranks a slice holds, and only the few slices
-    that hold a wanted rank are scanned.
+    Distinct values are counted and cut into ordered slices. The built-in ``percentile`` keeps a whole
+    group in one task, so it is used only if they all fit one slice.
     """
     group = [*keys, "feature_name"]
     values = rows.select(*keys, *(_number(name).alias(name) for name in features))
     counts = values.unpivot(list(keys), list(features), "feature_name", "value").groupBy(*group, "value").count()
     ordered = in_order(counts.where(F.col("value").isNotNull()), *group, "value")
+    if not is_one_slice(ordered):
+        return _select_across_slices(ordered, group, shares)
+    wanted = F.lit(list(shares))
+    quantiles = ordered.groupBy(*group).agg(F.percentile("value", wanted, F.col("count")).alias("quantile"))
+    return quantiles.select(*group, F.inline(F.arrays_zip(wanted.alias("share"), "quantile")))
+
+
+def _select_across_slices(ordered: DataFrame, group: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """The slice totals say which ranks a slice holds; only slices that hold a wanted one are scanned."""
 
     def targets(share: Column) -> Column:
         position = share * (F.col("group_size") - 1)

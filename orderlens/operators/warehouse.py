@@ -12,7 +12,7 @@ from orderlens.functions.numbers import money_sum
 from orderlens.functions.times import month_of, order_date
 
 MONTH_COLUMN = "order_month"
-"""The column by which a stored warehouse is partitioned."""
+"""The first day of a line's month. Stored warehouses are partitioned by it, and a source may be."""
 
 
 def latest_time(lines: DataFrame) -> datetime | None:

@@ -56,7 +56,7 @@ def feature_importance(spark: SparkSession, data_dir: str, boosting: Boosting =
 def model_roundtrip(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Every archived row scored by a fitted model, and by its saved copy from reversed columns."""
     model, _, _ = archive_model(spark, data_dir, boosting)
-    reloaded = load_model(spark, save_model(model, scratch_folder(spark, "models"), model_id=1))
+    reloaded = load_model(spark, save_model(spark, model, scratch_folder(spark, "models"), model_id=1))
     scored = predict(model, read_table(spark, data_dir, "archived_features"))
     rescored = predict(reloaded, scored.select(scored.columns[::-1]), "reloaded_probability")
     scorable = has_inputs().alias("scorable")

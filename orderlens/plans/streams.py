@@ -83,7 +83,7 @@ def stream_score_customers(spark: SparkSession, data_dir: str, boosting: Boostin
     """The scores that a saved model gives to the archived feature rows as they stream in."""
     inbox, storage = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
     model, _, _ = archive_model(spark, data_dir, boosting)
-    model_path = save_model(model, f"{storage}/models", model_id=1)
+    model_path = save_model(spark, model, f"{storage}/models", model_id=1)
     stream = ScoreStream(spark, storage)
     pieces = shuffled_pieces(read_table(spark, data_dir, "archived_features"))
     replay(pieces, inbox, lambda: stream.start(inbox, model_path))

@@ -1,10 +1,11 @@
 """The folder in which shops drop their files.
 
 In a *plain* folder, files lie at ``<feed name>/<file name>`` and were received when last modified.
+Spark does not see empty files there, nor names that begin with a dot or an underscore.
 
 A folder with *receipts* holds what a file system cannot: the same name twice, any name or time, and
 uploads without content. The bytes lie at ``files/<delivery>/<file_id>``, and the receipts in
-``receipts/`` are written last, so that a half-written file is never read.
+``receipts.parquet`` are written last, so that a half-written file is never read.
 """
 
 from __future__ import annotations
@@ -33,13 +34,13 @@ class DropFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._receipts = f"{path}/receipts"
+        self._receipts = f"{path}/receipts.parquet"
         self._files = f"{path}/files"
 
     def deliver(self, files: DataFrame) -> None:
         """Write rows of ``DELIVERED_FILE`` into the folder, each task its own, and then their receipts."""
         delivery = uuid.uuid4().hex
-        target = qualified(self.spark, f"{self._files}/{delivery}").replace("s3a://", "s3://", 1)
+        target = qualified(self.spark, f"{self._files}/{delivery}", escaped=True).replace("s3a://", "s3://", 1)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, folder = FileSystem.from_uri(target)

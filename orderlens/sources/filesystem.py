@@ -32,7 +32,8 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(located, False).close()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, which means the same on every machine."""
+def qualified(spark: SparkSession, path: str, escaped: bool = False) -> str:
+    """``path`` in full, as Spark reads it from any working folder, or ``escaped`` as a strict URI."""
     filesystem, located = _locate(spark, path)
-    return filesystem.makeQualified(located).toUri().toASCIIString()
+    full = filesystem.makeQualified(located)
+    return full.toUri().toASCIIString() if escaped else full.toString()

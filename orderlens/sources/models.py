@@ -8,12 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from orderlens.errors import MissingModelError
-from orderlens.sources.filesystem import exists
+from orderlens.sources.filesystem import exists, qualified
 
 
-def save_model(model: PipelineModel, folder: str, model_id: int) -> str:
+def save_model(spark: SparkSession, model: PipelineModel, folder: str, model_id: int) -> str:
     """Save a model, with its input names, at a path that no other version or attempt shares."""
-    path = f"{folder}/model-{model_id}-{uuid.uuid4().hex[:8]}"
+    path = qualified(spark, f"{folder}/model-{model_id}-{uuid.uuid4().hex[:8]}")
     model.save(path)
     return path
 

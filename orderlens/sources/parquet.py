@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderlens.errors import MissingSourceError
-from orderlens.schemas import INPUT_TABLES
+from orderlens.schemas import INPUT_TABLES, SOURCE_LINE
+
+logger = logging.getLogger(__name__)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet file or folder. Columns that it lacks are null."""
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """The declared columns of a Parquet file or folder, null where it lacks them, or else its own."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.load(path, "parquet", schema)
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingSourceError(f"there is no source at {path}") from error
         raise
 
 
+def read_source(spark: SparkSession, path: str) -> DataFrame:
+    """Raw invoice lines. Any other table would read as all nulls and so empty the warehouse."""
+    present = {name.lower() for name in read_parquet(spark, path, None).columns}
+    if "invoicedate" not in present:
+        raise MissingSourceError(f"{path} holds no invoice lines: it has no invoicedate column")
+    if missing := [name for name in SOURCE_LINE.names if name not in present]:
+        logger.warning("%s lacks %s, which are read as null", path, ", ".join(missing))
+    return read_parquet(spark, path, SOURCE_LINE)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"

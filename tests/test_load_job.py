@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.errors import EmptyInputError, MissingSourceError, QualityGateError
 from orderlens.jobs.load import LoadOptions, LoadRun, run_load
@@ -103,6 +104,18 @@ def test_an_append_finds_a_stored_hash_under_another_date(load):
     assert outcome(load([*HISTORY, stored, same_hash])) == ("append", 2, 0, 4)
 
 
+def test_an_append_reads_only_the_times_of_a_partitioned_sources_old_months(spark, storage, tmp_path, load):
+    source = tmp_path / "source"
+    load(HISTORY)
+    # January is given a quantity of the wrong type on purpose: reading that column would fail.
+    unreadable = frame(spark, SOURCE_LINE, HISTORY[:1]).withColumn("quantity", F.lit("unreadable"))
+    unreadable.write.parquet(f"{source}/order_month=2024-01-01")
+    frame(spark, SOURCE_LINE, [*HISTORY[1:], line("4", "2024-03-12")]).write.parquet(f"{source}/order_month=2024-03-01")
+
+    appended = run_load(spark, str(source), storage)
+    assert (*outcome(appended), appended.rows_in_source) == ("append", 2, 1, 4, 4)
+
+
 def test_an_unlimited_look_back_notices_old_changes(load):
     options = LoadOptions(look_back_days=None, land=False)
     load(HISTORY, options)
@@ -110,13 +123,15 @@ def test_an_unlimited_look_back_notices_old_changes(load):
     assert outcome(load([*HISTORY, line("old", "2020-01-01")], options)) == ("rebuild", 4, 4, 4)
 
 
-def test_missing_and_empty_sources_are_refused_and_recorded(spark, storage, load, store):
+def test_missing_foreign_and_empty_sources_are_refused_and_recorded(spark, tiny_dir, storage, load, store):
+    with pytest.raises(MissingSourceError, match="no invoicedate column"):
+        run_load(spark, f"{tiny_dir}/training_runs.parquet", storage)
     with pytest.raises(MissingSourceError):
         run_load(spark, f"{storage}/nowhere", storage)
     with pytest.raises(EmptyInputError):
         load([])
 
-    assert tuples(run_records(store.ledger.events()), "status") == [("failed",), ("failed",)]
+    assert tuples(run_records(store.ledger.events()), "status") == [("failed",)] * 3
     assert store.ledger.last_success() == LoadRecord()
 
 

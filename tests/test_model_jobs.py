@@ -45,7 +45,7 @@ def test_a_failed_model_gets_a_version_and_a_baseline_but_is_neither_saved_nor_a
         (1, 120, 0.3, True, True),
         (2, 120, 0.5, False, False),
     ]
-    assert [str(path) for path in Path(store.model_folder).iterdir()] == [store.registry.active().model_path]
+    assert [f"file:{path}" for path in Path(store.model_folder).iterdir()] == [store.registry.active().model_path]
     assert tuples(store.baselines.read().groupBy("model_id").count()) == [(1, 6), (2, 6)]
     reports = dict(tuples(store.metrics.read(2).select("report", "subject").distinct().groupBy("report").count()))
     assert reports == {"class_balance": 2, "classification": 4, "importance": 6}

@@ -4,6 +4,7 @@ import random
 from bisect import bisect_left, bisect_right
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,16 @@ def test_profiles_interpolate_and_skip_nulls(spark):
     ]
 
 
+def test_quantiles_across_slices_equal_those_of_a_sorted_list(spark, like_a_cluster):
+    draw = random.Random(2)
+    values = [draw.choice([7.0, draw.uniform(-5, 5), draw.expovariate(0.01)]) for _ in range(999)]
+    shares = [n / 50 for n in range(51)]
+    rows = frame(spark, record(x=DOUBLE), ({"x": value} for value in values))
+
+    found = tuples(profile.exact_quantiles(rows, shares, features=["x"]), "share", "quantile")
+    assert dict(found) == pytest.approx(dict(zip(shares, np.quantile(values, shares))))
+
+
 def test_a_feature_drifts_before_its_run_is_flagged(spark):
     means = {"a": (100.0, 120.0), "b": (100.0, 120.4), "c": (100.0, 120.6), "d": (0.0, 1.0), "e": (float("nan"), 1.0)}
     baseline, current = (

@@ -75,7 +75,8 @@ def test_rows_are_scored_or_set_aside_once(spark, tmp_path, storage, crash_then_
     inbox = str(tmp_path / "inbox")
     sound = [dict.fromkeys(MODEL_INPUTS, n) | {"customerid": n, "target": n % 2} for n in range(6)]
     frame(spark, ARCHIVED_FEATURES, [*sound, sound[0] | {"customerid": 9, "avg_order_30": None}]).write.parquet(inbox)
-    model_path = save_model(fit_classifier(frame(spark, ARCHIVED_FEATURES, sound), Boosting(trees=1)), storage, 1)
+    model = fit_classifier(frame(spark, ARCHIVED_FEATURES, sound), Boosting(trees=1))
+    model_path = save_model(spark, model, storage, model_id=1)
     stream = scoring.ScoreStream(spark, storage)
     crash_then_resume(scoring, lambda: stream.start(inbox, model_path))
 
