@@ -14,12 +14,12 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from types import TracebackType
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.errors import EmptyInputError
 from orderlens.functions.lines import is_oversized, may_match_other_minute, quarantine_reason
-from orderlens.functions.times import instant, order_date
+from orderlens.functions.times import instant
 from orderlens.jobs.sales_store import DEFAULT_FEED, LoadRecord, SalesStore
 from orderlens.operators.alignment import align_columns
 from orderlens.operators.frames import spread
@@ -43,7 +43,7 @@ class LoadOptions:
     """How a load behaves.
 
     Attributes:
-        feed: the name under which its runs and marks are recorded.
+        feed: the name under which its runs are recorded.
         look_back_days: how far before the boundary changes are noticed; ``None`` is all history.
         strict: fail on undated or oversized lines instead of quarantining them.
         force_rebuild: rebuild even if the look-back is unchanged.
@@ -58,6 +58,22 @@ class LoadOptions:
     land: bool = True
 
 
+@dataclass(frozen=True)
+class _StagedSummary:
+    """How many staged lines fit the warehouse, their latest time and their dates, and how many do not."""
+
+    lines: int
+    latest: datetime | None
+    dates: list[date]
+    quarantined: int
+
+    @classmethod
+    def of(cls, staged: DataFrame) -> _StagedSummary:
+        time = F.when(quarantine_reason().isNull(), F.col("invoicedate"))
+        totals = staged.agg(F.count(time), F.max(time), F.collect_set(time.cast(DATE)), F.count(quarantine_reason()))
+        return cls(*totals.first())
+
+
 class LoadRun:
     """One recorded run, step by step. Used as a context manager, it records any failure too."""
 
@@ -130,32 +146,26 @@ class LoadRun:
         logger.info("published load %d (%s)", self.load_id, self._record.load_mode)
         return self._record
 
-    def _validate(self, staged: DataFrame) -> Row:
-        fits = quarantine_reason().isNull()
-        summary = staged.agg(
-            F.count_if(fits).alias("lines"),
-            F.count_if(~fits).alias("quarantined"),
-            F.max(F.when(fits, F.col("invoicedate"))).alias("latest"),
-            F.collect_set(F.when(fits, order_date())).alias("dates"),
-            F.bool_or(may_match_other_minute() & bool(self._record.warehouse_parts)).alias("may_match_other_dates"),
-        ).first()
+    def _validate(self, staged: DataFrame) -> _StagedSummary:
+        summary = _StagedSummary.of(staged)
         if self._options.strict:
             enforce_quality(staged, line_checks() | {"oversized": is_oversized()})
-        else:
-            enforce_quality(staged.where(fits))
+        elif summary.lines:
+            enforce_quality(staged.where(quarantine_reason().isNull()))
         if summary.quarantined:
             self._store.quarantine.put(quarantined_lines(staged), self.load_id)
         return summary
 
-    def _insert(self, lines: DataFrame, summary: Row) -> int:
+    def _insert(self, lines: DataFrame, summary: _StagedSummary) -> int:
         table = self._store.warehouse_parts
         if not self._record.warehouse_parts:
             table.put(lines, self.load_id)
             return summary.lines
         stored = self._store.warehouse(self._record)
         # A hash covers the line's minute, so an append need not read the rest of the warehouse.
-        rivals = stored if summary.may_match_other_dates else lines_on(stored, summary.dates)
-        table.put(unseen_lines(lines, rivals), self.load_id)
+        if lines.where(may_match_other_minute()).isEmpty():
+            stored = lines_on(stored, summary.dates)
+        table.put(unseen_lines(lines, stored), self.load_id)
         return table.read([self.load_id]).count()
 
     def _refreshed_daily(self) -> DataFrame:

@@ -93,8 +93,8 @@ class RunLedger:
         self._write(2 * load_id, FAILED, load_id=load_id, error_message=message)
 
     def last_success(self) -> LoadRecord:
-        """The feed's latest successful run. Failed and unfinished ones leave no trace in it."""
-        is_success = (F.col("status") == SUCCESS) & (F.col("feed_name") == self._feed)
+        """The latest successful run. Failed and unfinished ones leave no trace in it."""
+        is_success = F.col("status") == SUCCESS
         closing_events = (part for part in reversed(self._events.parts()) if part % 2 == 0)
         for newest in batched(closing_events, _EVENTS_PER_LOOKUP):
             if event := self._events.read(newest).where(is_success).orderBy(F.desc("load_id")).first():
@@ -122,7 +122,7 @@ class WarehouseTable(PartedTable):
 
 
 class SalesStore:
-    """Everything that loads keep for one feed below a storage location."""
+    """Everything that loads keep below a storage location. Each feed has a location of its own."""
 
     def __init__(self, spark: SparkSession, storage: str, feed: str = DEFAULT_FEED):
         self.ledger = RunLedger(spark, f"{storage}/load_run_events", feed)

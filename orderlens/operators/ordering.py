@@ -83,7 +83,9 @@ def accumulate(ordered: DataFrame, keys: Sequence[str], *, inclusive: bool = Fal
     if is_one_slice(ordered):
         return ordered.withColumns({name: folds[name].combine(F.lit(None), own) for name, own in within_slice.items()})
 
-    grouped = ordered.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+    # Without keys all rows are one group. A literal for it would make Spark warn that all data moves to
+    # one task, when only a summary row per slice does.
+    grouped = ordered.withColumn("_group", F.struct(*keys) if keys else F.col(SLICE) >= 0)
     carried = grouped.join(F.broadcast(_carries(grouped, folds)), SLICE, "left")
     carry = F.when(F.col("_group") == F.col("_continued"), F.col("_carry"))
     results = {name: folds[name].combine(carry[name], own) for name, own in within_slice.items()}

@@ -11,7 +11,7 @@ from orderlens.operators.alignment import coerce_cells, extra_headers, missing_h
 from orderlens.operators.snapshots import file_digests, manifest, newest_files
 from orderlens.session import scratch_folder
 from orderlens.sources.drop_folder import DropFolder
-from orderlens.sources.file_scan import CSV, WORKBOOK, file_kind, scan_headers
+from orderlens.sources.file_scan import CSV, WORKBOOK, file_kind, scan_files, scan_headers
 from orderlens.sources.parquet import read_table
 from orderlens.sources.tables import store_report
 
@@ -38,6 +38,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines_of(spark, data_dir, CSV).drop("row_no")
 
 
+def file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each workbook and CSV export can be landed and, if not, what its shop has to correct."""
+    log = scan_files(read_table(spark, data_dir, "source_files")).log
+    return log.select("file_id", "status", "reason", "landed_rows")
+
+
 def header_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's headers, the source columns that it lacks, and the columns that it has too many."""
     headers = F.col("names")

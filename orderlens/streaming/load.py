@@ -28,7 +28,7 @@ def start_load(
             run.write_warehouse(_stage_deliveries(deliveries))
             run.publish()
 
-    return start_stream(read_arrivals(spark, inbox, DELIVERED_LINE, pace), load, storage, f"load_{options.feed}", pace)
+    return start_stream(read_arrivals(spark, inbox, DELIVERED_LINE, pace), load, storage, "load", pace)
 
 
 def _stage_deliveries(deliveries: DataFrame) -> DataFrame:

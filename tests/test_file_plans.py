@@ -35,6 +35,13 @@ def test_csv_scan(spark, medium_dir, delivered):
     assert Counter(tuples(files.csv_scan(spark, medium_dir))) == expected
 
 
+def test_file_report(spark, medium_dir, delivered):
+    report = files.file_report(spark, medium_dir).selectExpr("file_id", "landed_rows", "reason IS NULL")
+    scanned = ending_in(delivered, (".xlsx", ".csv"))
+
+    assert tuples(report) == sorted((file["file_id"], len(file["lines"]), bool(file["lines"])) for file in scanned)
+
+
 def test_header_alignment(spark, medium_dir, delivered):
     expected = [(file["file_id"], ",".join(headers.values())) for file in delivered if (headers := headers_of(file))]
 
