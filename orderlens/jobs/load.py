@@ -30,6 +30,7 @@ from orderlens.operators.sales import daily_sales
 from orderlens.operators.staging import conform_lines, quarantined_lines, stage_lines
 from orderlens.operators.warehouse import MONTH_COLUMN, is_among, lines_between, lines_on, unseen_lines
 from orderlens.schemas import DATE, SOURCE_LINE, record
+from orderlens.session import session_settings
 from orderlens.settings import LOOK_BACK_DAYS
 from orderlens.sources.parquet import read_source
 
@@ -118,7 +119,9 @@ class LoadRun:
 
     def write_warehouse(self, staged: DataFrame) -> None:
         """Check the staged lines and write the unseen ones, without publishing them yet."""
-        staged = staged.persist()
+        # The setting lets adaptive execution fit the cached partitions to a small append.
+        with session_settings(staged.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+            staged = staged.persist()
         try:
             summary = self._validate(staged)
             inserted = self._insert(conform_lines(staged), summary) if summary.lines else 0

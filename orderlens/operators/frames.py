@@ -1,4 +1,4 @@
-"""Building blocks for joins and deduplication that hold up when one key has most of the rows."""
+"""Building blocks: literal rows, task sizing, and joins and deduplication that withstand a hot key."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _SMALLEST_TASK_BYTES = 256 * 1024
-_PACKED_TASK_BYTES = 16 * 1024 * 1024
+_FULL_TASK_BYTES = 16 * 1024 * 1024
 
 
 def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Mapping[str, Any]] = ()) -> DataFrame:
@@ -46,10 +46,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
-def pack(files: DataFrame) -> DataFrame:
-    """Read many tiny files in few tasks. Spark prices every file as a split, however small it is."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, _input_bytes(files) // _PACKED_TASK_BYTES))
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks an input deserves by its size, and at least one per core."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows) // _FULL_TASK_BYTES)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -23,8 +23,8 @@ from orderlens.streaming.scoring import ScoreStream
 
 def _backfilled(live: live_tables.LiveTable, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    inbox, storage = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
-    replay(shuffled_pieces(rows), inbox, lambda: live.start(spark, inbox, storage))
+    storage = scratch_folder(spark, "stream")
+    live.backfill(rows, scratch_folder(spark, "inbox"), storage)
     return live.read(spark, storage)
 
 

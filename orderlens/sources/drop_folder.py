@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.errors import MissingSourceError
-from orderlens.operators.frames import pack
+from orderlens.operators.frames import tasks_for
 from orderlens.schemas import BYTES, FILE_HEAD, LONG, TEXT, TIME, record
 from orderlens.sources.filesystem import exists, qualified
 from orderlens.sources.parquet import arrivals_reader
@@ -86,7 +86,9 @@ class DropFolder:
         return exists(self.spark, self._receipts)
 
     def _read_bytes(self, *folders: str) -> DataFrame:
-        return pack(self.spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True))
+        files = self.spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+        # Spark prices every file as a whole split, which would give tiny files far too many tasks.
+        return files.coalesce(tasks_for(files))
 
     def _with_content(self, receipts: DataFrame, folders: list[str]) -> DataFrame:
         size = F.col("size_bytes")

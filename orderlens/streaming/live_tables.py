@@ -20,14 +20,17 @@ from orderlens.functions.numbers import money_sum
 from orderlens.functions.scores import is_share, segment
 from orderlens.functions.times import order_date
 from orderlens.operators.drift import compare_runs, flags_run
-from orderlens.operators.frames import literal_rows
+from orderlens.operators.frames import literal_rows, tasks_for
 from orderlens.operators.ledger import last_events
 from orderlens.operators.profile import moments
 from orderlens.operators.quality import fault_counts
 from orderlens.schemas import ARCHIVED_FEATURES, DELIVERED_LINE, LOAD_EVENT, SCORE, WAREHOUSE_LINE
+from orderlens.session import session_settings
 from orderlens.settings import DRIFT_THRESHOLD_PCT
 from orderlens.sources.tables import KeyedTable
-from orderlens.streaming.runner import Pace, read_arrivals, start_stream
+from orderlens.streaming.runner import Pace, read_arrivals, replay, shuffled_pieces, start_stream
+
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -39,11 +42,23 @@ class LiveTable:
     keys: tuple[str, ...]
     aggregate: Callable[[DataFrame], DataFrame]
 
-    def start(self, spark: SparkSession, inbox: str, storage: str, pace: Pace = Pace()) -> StreamingQuery:
-        """Follow the files that arrive in ``inbox``, from where the last run stopped."""
+    def start(
+        self, spark: SparkSession, inbox: str, storage: str, pace: Pace = Pace(), state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Follow the files that arrive in ``inbox``, from where the last run stopped.
+
+        The first run fixes ``state_partitions`` for good; by default it is the session's shuffle width.
+        """
         table = self._table(spark, storage)
         totals = self.aggregate(read_arrivals(spark, inbox, self.input_schema, pace))
-        return start_stream(totals, lambda changed, _: table.upsert(changed), storage, self.name, pace)
+        with session_settings(spark, {_SHUFFLE_WIDTH: state_partitions} if state_partitions else {}):
+            return start_stream(totals, lambda changed, _: table.upsert(changed), storage, self.name, pace)
+
+    def backfill(self, rows: DataFrame, inbox: str, storage: str) -> None:
+        """Stream stored rows in, piece by piece, with no more state partitions than they call for."""
+        spark = rows.sparkSession
+        partitions = min(tasks_for(rows), int(spark.conf.get(_SHUFFLE_WIDTH)))
+        replay(shuffled_pieces(rows), inbox, lambda: self.start(spark, inbox, storage, state_partitions=partitions))
 
     def read(self, spark: SparkSession, storage: str) -> DataFrame:
         """The table as of the last finished micro-batch."""

@@ -6,9 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from orderlens.session import build_session
+from orderlens.session import build_session, session_settings
 from tests.support.awkward import write_awkward_tables
-from tests.support.builders import settings
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +50,7 @@ def storage(tmp_path) -> str:
 def like_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Small data on the paths that large data takes, in a time zone with daylight saving."""
     monkeypatch.setattr("orderlens.operators.frames.BROADCAST_LIMIT_BYTES", -1)
-    with settings(
+    with session_settings(
         spark,
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -10,15 +10,15 @@ from orderlens.operators.features import model_inputs_by_shift
 from orderlens.operators.frames import lookup_side, spread
 from orderlens.operators.periods import Timeline
 from orderlens.plans import features, staging
+from orderlens.session import session_settings
 from orderlens.settings import SCORING_WINDOWS
 from orderlens.sources.parquet import read_table
-from tests.support.builders import settings
 
 
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
             rows.explain()
         return capsys.readouterr().out
 
@@ -76,7 +76,7 @@ def test_a_large_lookup_side_lets_the_hot_key_be_split(spark, like_a_cluster, pl
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, thresholds):
+    with session_settings(spark, thresholds):
         joined = hot_join(spark)
         assert joined.toArrow().num_rows == 90_000
 
