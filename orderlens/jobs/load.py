@@ -24,7 +24,7 @@ from orderlens.jobs.sales_store import DEFAULT_FEED, LoadRecord, SalesStore
 from orderlens.operators.alignment import align_columns
 from orderlens.operators.frames import spread
 from orderlens.operators.history import fingerprints_at
-from orderlens.operators.ledger import APPEND, REBUILD
+from orderlens.operators.ledger import APPEND, COMPACT, REBUILD
 from orderlens.operators.quality import enforce_quality, line_checks
 from orderlens.operators.sales import daily_sales
 from orderlens.operators.staging import conform_lines, quarantined_lines, stage_lines
@@ -82,7 +82,7 @@ class LoadRun:
         self._store = SalesStore(spark, storage, options.feed)
         self._options = options
         self.load_id = self._store.ledger.start()
-        self._record = replace(self._store.ledger.last_success(), load_id=self.load_id, load_mode=APPEND)
+        self._record = self._store.ledger.last_success().carried_into(self.load_id, APPEND)
         self._staged_dates: list[date] = []
 
     def __enter__(self) -> LoadRun:
@@ -196,6 +196,19 @@ def run_load(
         return run.publish()
 
 
+def compact_warehouse(spark: SparkSession, storage: str, feed: str = DEFAULT_FEED) -> LoadRecord:
+    """Rewrite the warehouse as one part, keeping rows and marks. Worth doing after many small appends."""
+    store = SalesStore(spark, storage, feed)
+    published = store.ledger.last_success()
+    if len(published.warehouse_parts) < 2:
+        return published
+    load_id = store.ledger.start()
+    store.warehouse_parts.put(store.warehouse(published), load_id)
+    compacted = replace(published.carried_into(load_id, COMPACT), warehouse_parts=(load_id,))
+    store.ledger.succeed(compacted)
+    return compacted
+
+
 def distinct_numbers(rows: DataFrame, column: str) -> list[int]:
     """The delivery or revision numbers in a table, ascending. Each of them stands for a whole run."""
     return sorted(rows.agg(F.collect_set(column)).first()[0])

@@ -55,6 +55,11 @@ class LoadRecord:
     warehouse_parts: tuple[int, ...] = ()
     daily_part: int | None = None
 
+    def carried_into(self, load_id: int, load_mode: str) -> LoadRecord:
+        """The record that a later run starts from: these marks and tables, and no rows counted yet."""
+        counts = {field.name: 0 for field in fields(self) if field.name.startswith("rows_")}
+        return replace(self, load_id=load_id, load_mode=load_mode, **counts)
+
 
 LEDGER_EVENT = record(
     LOAD_EVENT,

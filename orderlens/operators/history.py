@@ -50,7 +50,7 @@ def with_line_terms(lines: DataFrame) -> DataFrame:
 
 
 def _term_sums(weight: Column) -> list[Column]:
-    return [F.sum(weight * F.col("terms")[place].cast("decimal(20,0)")) for place in range(3)]
+    return [F.sum(weight * F.col("terms")[place].cast(WIDE_INTEGER)) for place in range(3)]
 
 
 def fingerprint_of(counted: Column) -> Column:
@@ -101,13 +101,19 @@ def revision_impact(
     Fingerprints add up, so the revised one is the stored one plus the terms of the lines that come,
     minus those of the lines that go. No revised source is ever built.
     """
+    boundary = instant(marks.boundary)
+    age = F.when(in_look_back(boundary, look_back_days), "recent").when(F.col("invoicedate") < boundary, "older")
+
+    def summed(lines: DataFrame, key: str, sign: int) -> DataFrame:
+        terms = F.array(_term_sums(F.lit(sign)))
+        return with_line_terms(lines).groupBy(key, age.alias("age")).agg(terms.alias("terms"))
+
+    # An invoice's lines are summed once, however many revisions name it.
     named = lookup_side(revisions.select("revision_no", "invoiceno").distinct())
-    going = source.join(named, "invoiceno").select(*SOURCE_COLUMNS, "revision_no", F.lit(-1).alias("sign"))
-    changes = with_line_terms(going.unionByName(revisions.withColumn("sign", F.lit(1))))
+    going = summed(source.join(named, "invoiceno", "left_semi"), "invoiceno", -1).join(named, "invoiceno")
+    changes = going.drop("invoiceno").unionByName(summed(revisions, "revision_no", 1))
 
-    boundary = instant(marks.boundary)
-    recent = _term_sums(F.when(in_look_back(boundary, look_back_days), F.col("sign")).otherwise(0))
-    older = _term_sums(F.when(F.col("invoicedate") < boundary - days(look_back_days), F.col("sign")).otherwise(0))
+    recent, older = (_term_sums(F.col("age").eqNullSafe(name).cast("int")) for name in ("recent", "older"))
     stored = (marks.fingerprint or "0:0:0").split(_FINGERPRINT_SEPARATOR)
     before = [F.lit(term).cast(WIDE_INTEGER) for term in stored]
     after = [term + change for term, change in zip(before, recent)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import or_zero
 
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
-APPEND, REBUILD = "append", "rebuild"
+APPEND, REBUILD, COMPACT = "append", "rebuild", "compact"
 
 _MARKS = ("watermark_value", "boundary_date", "historical_hash")
 _COUNTS = ("rows_in_stg", "rows_loaded_to_dwh", "rows_skipped_in_dwh")

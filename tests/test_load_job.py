@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.errors import EmptyInputError, MissingSourceError, QualityGateError
-from orderlens.jobs.load import LoadOptions, LoadRun, run_load
+from orderlens.jobs.load import LoadOptions, LoadRun, compact_warehouse, run_load
 from orderlens.jobs.sales_store import LoadRecord, SalesStore, WarehouseTable
 from orderlens.operators.history import history_marks
 from orderlens.operators.ledger import resume_points, run_records
@@ -116,6 +116,17 @@ def test_an_append_reads_only_the_times_of_a_partitioned_sources_old_months(spar
     assert (*outcome(appended), appended.rows_in_source) == ("append", 2, 1, 4, 4)
 
 
+def test_compaction_changes_neither_rows_nor_marks(spark, storage, load, store):
+    grown = [*HISTORY, line("4", "2024-03-12")]
+    assert load(HISTORY) == compact_warehouse(spark, storage)
+    appended = load(grown)
+
+    assert (appended.warehouse_parts, compact_warehouse(spark, storage).warehouse_parts) == ((1, 2), (3,))
+    assert tuples(store.warehouse()) == tuples(store.warehouse(appended))
+    assert tuples(store.daily()) == tuples(store.daily(appended))
+    assert outcome(load(grown)) == ("append", 1, 0, 4)
+
+
 def test_an_unlimited_look_back_notices_old_changes(load):
     options = LoadOptions(look_back_days=None, land=False)
     load(HISTORY, options)
