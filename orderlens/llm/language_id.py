@@ -23,20 +23,22 @@ VERDICT = record(lang_pred=TEXT, margin=DOUBLE, rejected=FLAG)
 
 # A long text soon becomes its own best dictionary, so it is compressed in independent chunks.
 _CHUNK_BYTES = 1024
+# A few words alone would be stored raw under every dictionary. This filler makes compressing them pay.
+_FILLER = bytes(64)
 _LONGEST_WORD_BYTES = 256
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _BLANK_OUT = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
 
 def _words(text: str) -> list[bytes]:
-    """The lower-case words of a text. ASCII digits and punctuation tell nothing about its language."""
-    return text.lower().encode().translate(_BLANK_OUT).split()
+    """The distinct lower-case words of a text. Repeats, ASCII digits and punctuation tell nothing of its language."""
+    return list(dict.fromkeys(text.lower().encode().translate(_BLANK_OUT).split()))
 
 
 def _vocabulary(text: str) -> tuple[list[bytes]]:
-    """The distinct words of a text. Scripts without spaces give long ones, which are cut into pieces."""
+    """A text's dictionary entries. Scripts without spaces give long words, which are cut into pieces."""
     size = _LONGEST_WORD_BYTES
-    return (list({word[start : start + size] for word in set(_words(text)) for start in range(0, len(word), size)}),)
+    return (list({word[start : start + size] for word in _words(text) for start in range(0, len(word), size)}),)
 
 
 def fit_dictionaries(
@@ -88,6 +90,7 @@ class CompressionClassifier:
     def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float):
         self._languages = sorted(dictionaries)
         self._compressors = [_compressor(dictionaries[language]) for language in self._languages]
+        self._overheads = [len(compressor.compress(_FILLER)) for compressor in self._compressors]
         self._min_margin = min_margin
 
     def __call__(self, text: str) -> tuple[str, float, bool]:
@@ -95,8 +98,11 @@ class CompressionClassifier:
         if not self._languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
         letters = b" ".join([b"", *_words(text), b""])
-        chunks = [letters[start : start + _CHUNK_BYTES] for start in range(0, len(letters), _CHUNK_BYTES)]
-        sizes = (sum(len(compressor.compress(chunk)) for chunk in chunks) for compressor in self._compressors)
+        chunks = [letters[start : start + _CHUNK_BYTES] + _FILLER for start in range(0, len(letters), _CHUNK_BYTES)]
+        sizes = (
+            max(sum(len(compressor.compress(chunk)) - overhead for chunk in chunks), 1)
+            for compressor, overhead in zip(self._compressors, self._overheads)
+        )
         (smallest, language), *others = sorted(zip(sizes, self._languages))
         margin = 1 - smallest / others[0][0] if others else 1.0
         return language, margin, margin < self._min_margin
