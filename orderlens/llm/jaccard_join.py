@@ -17,14 +17,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderlens.llm.components import Lookup
 from orderlens.llm.linking import Copies, Pairs, Tile, link_in_tiles, with_blocks, with_components
 from orderlens.llm.rows import TextReader, annotate, one_row_per_id, utf8
-from orderlens.llm.shingles import BAND_MASK, SizeBands, SortedSets, shingle_set
+from orderlens.llm.shingles import BAND_MASK, BOILERPLATE_FLAG, SizeBands, SortedSets, shingle_set
 from orderlens.operators.frames import lookup_side, spread
 from orderlens.schemas import BYTES, LONG, record
 from orderlens.session import materialize, materialize_as_table
@@ -37,7 +37,6 @@ _SHINGLES_PER_BLOCK = 1_000_000
 _BOILERPLATE_SHINGLES = 2**17
 _BOILERPLATE_USES_PER_BATCH = 4
 _RARITY_MASK = 2**23 - 1
-_RARE = 16
 
 
 def jaccard_join(
@@ -94,24 +93,36 @@ def _boilerplate(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _sketcher(width: int, bands: SizeBands, boilerplate: np.ndarray) -> TextReader:
-    rarity = np.full(_RARITY_MASK + 1, _RARE, np.int8)
-    rarity[boilerplate & _RARITY_MASK] = 1
+    is_rare = np.ones(_RARITY_MASK + 1, bool)
+    is_rare[boilerplate & _RARITY_MASK] = False
 
     def sketch(text: str) -> tuple:
         shingles = shingle_set(text.encode(), width)
         digest = xxhash.xxh3_128_digest(shingles) if len(shingles) else None
-        return len(shingles), digest, bands.keys(shingles, rarity[shingles & _RARITY_MASK])
+        return len(shingles), digest, bands.keys(shingles, is_rare[shingles & _RARITY_MASK])
 
     return sketch
 
 
 def _neighbours(sketches: DataFrame) -> DataFrame:
-    """(``node``, ``copies``, ``band``, ``hub``) for every neighbourhood that a set is in."""
+    """(``node``, ``copies``, ``band``, ``hub``) for every neighbourhood that a set is in.
+
+    A key with a rare shingle has too few holders to skew a task, so one shuffle finds its hub. Only keys of
+    boilerplate, which is what a large group of near copies consists of, are aggregated and joined back.
+    """
     keyed = sketches.select("node", "copies", F.explode("keys").alias("key"))
-    holders = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("node").alias("holders"))
-    hubs = Lookup(holders.where(F.col("holders") > 1).drop("holders"))
+    may_be_hot = F.col("key").bitwiseAND(BOILERPLATE_FLAG) != 0
+    holders = {"hub": F.min("node"), "holders": F.count("node")}
+    cold = keyed.where(~may_be_hot).withColumns({name: of.over(Window.partitionBy("key")) for name, of in holders.items()})
+    hot_keys = keyed.where(may_be_hot).groupBy("key").agg(*(of.alias(name) for name, of in holders.items()))
+    hot = keyed.where(may_be_hot).join(Lookup(hot_keys.where("holders > 1")).side(), "key")
+
     band = F.col("key").bitwiseAND(BAND_MASK).cast("int").alias("band")
-    return materialize(keyed.join(hubs.side(), "key").select("node", "copies", band, "hub").distinct())
+    seats = materialize(cold.where("holders > 1").unionByName(hot).select("node", "copies", band, "hub").distinct())
+    # Merging neighbourhoods loses no pair, and moving each to its hub's own first hub leaves most sets in just one.
+    first_hubs = Lookup(seats.groupBy("band", F.col("node").alias("hub")).agg(F.min("hub").alias("first_hub")))
+    moved = seats.join(first_hubs.side(), list(_NEIGHBOURHOOD)).withColumn("hub", F.col("first_hub"))
+    return materialize(moved.drop("first_hub").distinct())
 
 
 def _with_sets(seats: DataFrame, texts: DataFrame, width: int) -> DataFrame:

@@ -10,7 +10,9 @@ from fractions import Fraction
 import numpy as np
 import xxhash
 
-BAND_MASK = 0xFF
+# The low byte of a key holds its band, and a flag if it stands for nothing but boilerplate.
+BAND_MASK = 0x7F
+BOILERPLATE_FLAG = 0x80
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LARGEST_SET = 2**31
@@ -51,20 +53,20 @@ class SizeBands:
         """Whether sets with these overlaps and summed sizes reach the threshold, in exact arithmetic."""
         return self._below * overlap >= self._above * (total_size - overlap)
 
-    def keys(self, shingles: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-        """Keys of which any similar set has at least one too. The low byte of a key is its band.
+    def keys(self, shingles: np.ndarray, is_rare: np.ndarray) -> np.ndarray:
+        """Keys of which any similar set has at least one too.
 
         A band cuts the range of hashes into parts, and a key stands for all that a set has in one part.
         Similar sets differ in at most d shingles and so in at most d parts. If both list their parts in
-        one common order, their first d + 1 must therefore meet. The order is by summed ``rarity``,
-        which keeps unrelated sets apart: their keys each cover several shingles, and no boilerplate.
+        one common order, their first d + 1 must therefore meet. Parts with more rare shingles come
+        first, which keeps unrelated sets apart even if they share boilerplate.
         """
         size = len(shingles)
         if not size:
             return np.empty(0, np.int64)
-        hash_sums, rarity_sums = np.zeros(size + 1, np.uint64), np.zeros(size + 1, np.int64)
+        hash_sums, weight_sums = np.zeros(size + 1, np.uint64), np.zeros(size + 1, np.int64)
         shingles.cumsum(out=hash_sums[1:])
-        rarity.cumsum(out=rarity_sums[1:])
+        np.where(is_rare, _LARGEST_SET, 1).cumsum(out=weight_sums[1:])
         smallest_partner = -(-size * self._above // self._below)
         keys = []
         for band in range(self._band_of(smallest_partner), self._band_of(size) + 1):
@@ -72,10 +74,11 @@ class SizeBands:
             parts = (self._most_differences(largest) + 1) * 3 // 2
             part_starts = np.arange(parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
             cuts = np.append(shingles.searchsorted(part_starts), size)
-            order = (rarity_sums[cuts[:-1]] - rarity_sums[cuts[1:]]).argsort(kind="stable")
-            first = order[: self._most_differences(min(size, largest)) + 1]
+            weights = weight_sums[cuts[1:]] - weight_sums[cuts[:-1]]
+            first = (-weights).argsort(kind="stable")[: self._most_differences(min(size, largest)) + 1]
             contents = hash_sums[cuts[first + 1]] - hash_sums[cuts[first]] + part_starts[first] * _ODD_MULTIPLIER
-            keys.append(contents.view(np.int64) & ~BAND_MASK | band)
+            low_byte = np.where(weights[first] < _LARGEST_SET, band | BOILERPLATE_FLAG, band)
+            keys.append(contents.view(np.int64) & ~0xFF | low_byte)
         return np.concatenate(keys)
 
     def _band_of(self, size: int) -> int:

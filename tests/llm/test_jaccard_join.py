@@ -48,7 +48,7 @@ def test_sets_right_at_the_threshold_share_a_key(threshold, overlap, split, seed
     values = np.random.default_rng(seed).integers(0, 2**64, overlap + differences, np.uint64)
     only_first = round(split * differences)
     sets = np.sort(values[: only_first + overlap]), np.sort(values[only_first:])
-    one, other = (SizeBands(threshold).keys(members, (members % 3).astype(np.int8)) for members in sets)
+    one, other = (SizeBands(threshold).keys(members, members % 3 > 0) for members in sets)
 
     assert set(one) & set(other)
 
