@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType
 
 from orderlens.llm.components import Lookup
 from orderlens.llm.linking import Copies, Pairs, Tile, link_in_tiles, with_blocks, with_components
-from orderlens.llm.rows import TextReader, annotate, one_row_per_id, utf8
+from orderlens.llm.rows import TextReader, annotate, limit_batches, one_row_per_id, utf8
 from orderlens.llm.shingles import BAND_MASK, BOILERPLATE_FLAG, SizeBands, SortedSets, shingle_set
 from orderlens.operators.frames import lookup_side, spread
 from orderlens.schemas import BYTES, LONG, record
@@ -87,6 +87,7 @@ def _boilerplate(texts: DataFrame, width: int) -> np.ndarray:
             values, surplus = np.unique(shingles[step:][shingles[step:] == shingles[:-step]], return_counts=True)
             yield pa.record_batch({"shingle": values.view(np.int64), "uses": surplus + step})
 
+    limit_batches(texts.sparkSession)
     counts = texts.select(utf8("text")).mapInArrow(recurring, "shingle long, uses long")
     ranked = counts.groupBy("shingle").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "shingle")
     return ranked.limit(_BOILERPLATE_SHINGLES).toArrow()["shingle"].to_numpy()

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,10 +14,21 @@ from pyspark.sql.types import StructType
 from orderlens.operators.frames import first_per_key
 
 _TEXTS_PER_SLICE = 256
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
 
 TextReader = Callable[[str], tuple]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give the session a small limit on Arrow batches, unless it has one of its own.
+
+    A batch of texts is held several times over outside the heap, in the JVM and in Python. The limit
+    has to outlast this call because plans run lazily; it changes no result.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def utf8(text_col: str) -> Column:
     """A text as bytes, with null as empty."""
     return F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
@@ -30,8 +41,9 @@ def annotate(
 
     ``make_reader`` is called once in each task that has rows, and returns the function from a text to
     its values. A null text is read as empty, and bytes that are not UTF-8 as U+FFFD. Only the text
-    column crosses into Python.
+    column crosses into Python, in batches that :func:`limit_batches` bounds.
     """
+    limit_batches(documents.sparkSession)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
