@@ -62,7 +62,7 @@ def annotate(
 
 
 def one_row_per_id(rows: DataFrame, id_col: str) -> DataFrame:
-    """Drop rows without an id, and keep of the rows that share one the first in the order of their values.
+    """Drop rows without an id, and keep of the rows that share one a single row, chosen by its values.
 
     Ids are nearly always unique already. That is established on the id column alone, so that texts
     and vectors are shuffled only when there is something to drop.
@@ -70,7 +70,7 @@ def one_row_per_id(rows: DataFrame, id_col: str) -> DataFrame:
     rows = rows.where(F.col(id_col).isNotNull())
     if not rows.groupBy(F.col(id_col).alias("id")).count().where(F.col("count") > 1).count():
         return rows
-    return first_per_key(rows, [id_col], [F.asc_nulls_last(name) for name in rows.columns])
+    return first_per_key(rows, [id_col], [F.xxhash64(F.to_json(F.struct("*")))])
 
 
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> pa.Table:

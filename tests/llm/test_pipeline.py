@@ -14,7 +14,7 @@ CLEAN = [
     document(number, prose(number, 120, lang), lang, "hot" if number < 40 else f"small{number % 2}")
     for number, lang in enumerate(["aa", "bb", "cc"] * 20)
 ]
-UNREADABLE = [document(100, None), document(101, ""), document(102, "12 + 34"), document(103, "совсем другой язык")]
+UNREADABLE = [document(100, None), document(101, ""), document(102, "12 + 34"), document(103, "другой язык", None)]
 COPIES = [CLEAN[42] | {"doc_id": 110}, document(111, edited(CLEAN[45]["text"], 1, 1)), CLEAN[50]]
 LEAK = document(120, f"{prose(120)} password = hunter2hunter2 {prose(121)}", source="small0")
 UNTAGGED = document(121, prose(122, 40_000, "bb"), None, None)
