@@ -6,11 +6,15 @@ before the boundary, rejected and repeated ones included.
 
 from __future__ import annotations
 
+import hashlib
 import operator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +22,6 @@ from orderlens.functions.lines import history_text, is_sale
 from orderlens.functions.numbers import WIDE_INTEGER, or_zero
 from orderlens.functions.times import days, instant, order_date, whole_days, within
 from orderlens.operators.frames import lookup_side, spread
-from orderlens.operators.md5_relay import md5_of_sorted
 from orderlens.operators.ordering import accumulate, highest, in_order
 from orderlens.operators.warehouse import latest_time, lines_between
 from orderlens.schemas import SOURCE_COLUMNS
@@ -177,23 +180,63 @@ def arrival_audit(deliveries: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -
     )
 
 
+def look_back_digests(deliveries: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
+    """After every batch, the ``line_count`` of the look-back so far and two exact sums over its lines.
+
+    ``digest_high`` adds up hex digits 1 to 15 of each line's MD5, and ``digest_low`` digits 16 to 30. Any
+    database can recompute them for an audit, and being sums they are parallel at any size.
+    """
+    starts = {"digest_high": 1, "digest_low": 16}
+    terms = {name: F.conv(F.substring("digest", start, 15), 16, 10).cast(WIDE_INTEGER) for name, start in starts.items()}
+    boundaries, partial_sums = _summed_in_look_backs(deliveries, look_back_days, [], line_count=F.lit(1), **terms)
+    sums = partial_sums.groupBy("batch_no").agg(*(F.sum(name).alias(name) for name in ("line_count", *terms)))
+    return boundaries.join(sums, "batch_no", "left").fillna({"line_count": 0})
+
+
 def md5_fingerprints(deliveries: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
     """After every batch, the MD5 of the sorted MD5s of the look-back lines delivered so far.
 
-    This is the form that any database can recompute for an audit. Loads do not use it: MD5 has to
-    read its input from front to back, whereas :func:`fingerprint_of` is parallel throughout.
+    Use it only to compare with fingerprints that were stored in this form. MD5 reads its input from
+    front to back, so one task has to stream each look-back's digests, though in constant memory.
+    :func:`look_back_digests` has no such step.
+    """
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ascending = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for batch_no, digests in groupby(ascending, operator.itemgetter(0)):
+            md5, lines = hashlib.md5(usedforsecurity=False), 0
+            for _, digest, copies in digests:
+                lines += copies
+                for _ in range(copies):
+                    md5.update(digest.encode())
+            number = pa.array([batch_no], pa.int32())
+            yield pa.record_batch({"batch_no": number, "line_count": [lines], "fingerprint": [md5.hexdigest()]})
+
+    boundaries, counts = _summed_in_look_backs(deliveries, look_back_days, ["digest"], copies=F.lit(1))
+    ordered = counts.repartition("batch_no").sortWithinPartitions("batch_no", "digest")
+    fingerprints = ordered.mapInArrow(chain, "batch_no int, line_count long, fingerprint string")
+    return boundaries.join(fingerprints, "batch_no", "left").fillna({"line_count": 0})
+
+
+def _summed_in_look_backs(
+    deliveries: DataFrame, look_back_days: int, keys: list[str], **terms: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Every batch's boundary, and partial sums of ``terms`` by ``keys`` for the look-backs that they fall in.
+
+    Terms and keys may use a line's MD5 ``digest``. Lines are hashed and summed once, before they fan out
+    to overlapping look-backs.
     """
     boundaries = materialize(_batch_boundaries(deliveries, inclusive=True))
     last_date = F.col("boundary").cast("date")
     covered_dates = F.sequence(F.date_sub(last_date, look_back_days), last_date)
     look_backs = lookup_side(boundaries.withColumn("day", F.explode(covered_dates)))
-    # Lines are hashed and their copies counted once, before they fan out to overlapping look-backs.
-    hashed = (
+    summed = (
         spread(deliveries.join(look_backs, order_date() == F.col("day"), "left_semi"))
-        .groupBy(F.col("batch_no").alias("delivered_in"), "invoicedate", F.md5(history_text()).alias("digest"))
-        .agg(F.count("*").alias("copies"))
+        .withColumn("digest", F.md5(history_text()))
+        .groupBy(F.col("batch_no").alias("delivered_in"), "invoicedate", *keys)
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     )
-    digests = hashed.join(look_backs, order_date() == F.col("day")).where(
+    counted = summed.join(look_backs, order_date() == F.col("day")).where(
         (F.col("delivered_in") <= F.col("batch_no")) & in_look_back(F.col("boundary"), look_back_days)
     )
-    return boundaries.join(md5_of_sorted(digests, "batch_no"), "batch_no", "left").fillna({"line_count": 0})
+    return boundaries, counted.select("batch_no", *keys, *terms)

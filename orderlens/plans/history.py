@@ -15,8 +15,13 @@ from orderlens.sources.tables import store_report
 _MARKS = record(boundary=TIME, fingerprint=TEXT)
 
 
+def history_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boundary and the summed line hashes of the last 30 days, as the source stood after each delivery."""
+    return history.look_back_digests(read_table(spark, data_dir, "raw_orders"))
+
+
 def history_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boundary and the auditable MD5 of the last 30 days, as the source stood after each delivery."""
+    """Like :func:`history_digest`, but as one MD5, for comparing with fingerprints stored in that form."""
     return history.md5_fingerprints(read_table(spark, data_dir, "raw_orders"))
 
 

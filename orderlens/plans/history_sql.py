@@ -8,14 +8,20 @@ _LINE_TEXT = """concat(
     trim(invoiceno, ' '), '||', trim(stockcode, ' '), '||', trim(description, ' '), '||', quantity, '||',
     strftime(invoicedate, '%Y-%m-%d %H:%M:%S'), '||', unitprice, '||', customerid, '||', trim(country, ' '))"""
 
+_LOOK_BACK_LINES = f"""
+(SELECT batch_no, max(max(invoicedate)) OVER (ORDER BY batch_no) AS boundary FROM raw_orders GROUP BY batch_no)
+LEFT JOIN (SELECT batch_no AS delivered_in, invoicedate, md5({_LINE_TEXT}) AS digest FROM raw_orders)
+  ON delivered_in <= batch_no AND invoicedate >= boundary - INTERVAL 30 DAY AND invoicedate < boundary"""
+
+LOOK_BACK_DIGESTS = f"""
+SELECT batch_no, boundary, count(digest) AS line_count,
+       sum(('0x' || digest[1:15])::BIGINT)::DECIMAL(38, 0) AS digest_high,
+       sum(('0x' || digest[16:30])::BIGINT)::DECIMAL(38, 0) AS digest_low
+FROM {_LOOK_BACK_LINES} GROUP BY batch_no, boundary"""
+
 LOOK_BACK_FINGERPRINTS = f"""
-WITH batches AS (
-    SELECT batch_no, max(max(invoicedate)) OVER (ORDER BY batch_no) AS boundary FROM raw_orders GROUP BY batch_no
-), lines AS (SELECT batch_no AS delivered_in, invoicedate, md5({_LINE_TEXT}) AS digest FROM raw_orders)
 SELECT batch_no, boundary, count(digest) AS line_count, md5(string_agg(digest, '' ORDER BY digest)) AS fingerprint
-FROM batches LEFT JOIN lines
-  ON delivered_in <= batch_no AND invoicedate >= boundary - INTERVAL 30 DAY AND invoicedate < boundary
-GROUP BY batch_no, boundary"""
+FROM {_LOOK_BACK_LINES} GROUP BY batch_no, boundary"""
 
 REVISION_IMPACT = f"""
 WITH revisions AS (SELECT list(DISTINCT revision_no) AS numbers FROM revised_orders),

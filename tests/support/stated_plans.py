@@ -41,6 +41,7 @@ STATED_PLANS = {
     warehouse.sales_daily_upsert: warehouse_sql.UPSERTED_DAILY_SALES,
     warehouse.warehouse_append: warehouse_sql.APPEND_REPORT,
     warehouse.warehouse_reconciliation: warehouse_sql.RECONCILIATION,
+    history.history_digest: history_sql.LOOK_BACK_DIGESTS,
     history.history_fingerprint: history_sql.LOOK_BACK_FINGERPRINTS,
     history.restatement_check: history_sql.REVISION_IMPACT,
     history.restated_days: history_sql.CHANGED_DAYS,
