@@ -13,6 +13,10 @@ class MissingSourceError(OrderLensError):
     """A source location does not exist, or holds something else than invoice lines."""
 
 
+class ForeignStorageError(OrderLensError):
+    """A storage location belongs to another feed, or its runs are recorded in another run table."""
+
+
 class EmptyInputError(OrderLensError):
     """A source or dataset holds no rows to work on."""
 

@@ -65,16 +65,16 @@ def row_hash(separator: str = "") -> Column:
     Without a separator, invoice 1 with code 23 is the same line as invoice 12 with code 3. That is
     the default because stored warehouses are keyed this way; a new one may choose a separator.
     """
-    return F.md5(_joined_fields(separator, {"invoicedate": minute_text(F.col("invoicedate"))}))
+    return F.md5(_hashed_text(separator))
 
 
-def may_match_other_minute() -> Column:
-    """Whether a line could share its ``row_hash`` with a line dated in another minute.
+def other_dates_of_hash() -> Column:
+    """Dates, as text, on which a line of another minute could have this line's ``row_hash``. Usually null.
 
-    The hashed text holds the line's minute. Another line's minute can only hide in the same text if
-    a text field holds something that looks like a time of day.
+    Such a line has the same hashed text, so its minute must be spelt out somewhere in that text.
     """
-    return F.concat(*TEXT_COLUMNS).rlike(r" \d\d:")
+    spelt_dates = F.regexp_extract_all(_hashed_text(""), F.lit(r"(\d{4}-\d\d-\d\d)(?= \d\d:\d\d)"))
+    return F.when(F.concat(*TEXT_COLUMNS).rlike(r" \d\d:"), spelt_dates)
 
 
 def history_text() -> Column:
@@ -83,6 +83,10 @@ def history_text() -> Column:
     return _joined_fields(HISTORY_SEPARATOR, trimmed | {"invoicedate": second_text(F.col("invoicedate"))})
 
 
+def _hashed_text(separator: str) -> Column:
+    return _joined_fields(separator, {"invoicedate": minute_text(F.col("invoicedate"))})
+
+
 def _joined_fields(separator: str, spelt: dict[str, Column]) -> Column:
     fields = (spelt.get(name, F.col(name)).cast("string") for name in SOURCE_COLUMNS)
     return F.concat_ws(separator, *(F.coalesce(field, F.lit("")) for field in fields))

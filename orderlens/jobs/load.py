@@ -14,14 +14,14 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from types import TracebackType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.errors import EmptyInputError
-from orderlens.functions.lines import is_oversized, may_match_other_minute, quarantine_reason
+from orderlens.errors import EmptyInputError, ForeignStorageError
+from orderlens.functions.lines import is_oversized, other_dates_of_hash, quarantine_reason
 from orderlens.functions.times import instant
 from orderlens.jobs.sales_store import DEFAULT_FEED, LoadRecord, SalesStore
-from orderlens.operators.alignment import align_columns
+from orderlens.operators.alignment import align_columns, column_differences
 from orderlens.operators.frames import spread
 from orderlens.operators.history import fingerprints_at
 from orderlens.operators.ledger import APPEND, COMPACT, REBUILD
@@ -44,7 +44,8 @@ class LoadOptions:
     """How a load behaves.
 
     Attributes:
-        feed: the name under which its runs are recorded.
+        feed: the name under which its runs are recorded and its marks looked up.
+        run_table: where runs are recorded if several feeds share that table; by default in the storage.
         look_back_days: how far before the boundary changes are noticed; ``None`` is all history.
         strict: fail on undated or oversized lines instead of quarantining them.
         force_rebuild: rebuild even if the look-back is unchanged.
@@ -57,6 +58,7 @@ class LoadOptions:
     strict: bool = False
     force_rebuild: bool = False
     land: bool = True
+    run_table: str | None = None
 
 
 @dataclass(frozen=True)
@@ -68,20 +70,24 @@ class _StagedSummary:
     dates: list[date]
     quarantined: int
 
-    @classmethod
-    def of(cls, staged: DataFrame) -> _StagedSummary:
+    @staticmethod
+    def aggregates() -> list[Column]:
         time = F.when(quarantine_reason().isNull(), F.col("invoicedate"))
-        totals = staged.agg(F.count(time), F.max(time), F.collect_set(time.cast(DATE)), F.count(quarantine_reason()))
-        return cls(*totals.first())
+        return [F.count(time), F.max(time), F.collect_set(time.cast(DATE)), F.count(quarantine_reason())]
 
 
 class LoadRun:
     """One recorded run, step by step. Used as a context manager, it records any failure too."""
 
     def __init__(self, spark: SparkSession, storage: str, options: LoadOptions = LoadOptions()):
-        self._store = SalesStore(spark, storage, options.feed)
+        self._store = SalesStore(spark, storage, options.feed, options.run_table)
         self._options = options
         self.load_id = self._store.ledger.start()
+        try:
+            self._store.claim()
+        except ForeignStorageError as refusal:
+            self._store.ledger.fail(self.load_id, str(refusal))
+            raise
         self._record = self._store.ledger.last_success().carried_into(self.load_id, APPEND)
         self._staged_dates: list[date] = []
 
@@ -94,7 +100,9 @@ class LoadRun:
 
     def stage(self, source: DataFrame) -> DataFrame:
         """Take in the whole source, choose between append and rebuild, and stage the lines in scope."""
-        source = align_columns(source, _MONTHLY_SOURCE if MONTH_COLUMN in source.columns else SOURCE_LINE)
+        schema = _MONTHLY_SOURCE if MONTH_COLUMN in source.columns else SOURCE_LINE
+        missing, extra = column_differences(source.columns, schema)
+        source = align_columns(source, schema)
         size, boundary = source.agg(F.count("*"), F.max("invoicedate")).first()
         if size == 0:
             raise EmptyInputError("the source holds no lines")
@@ -104,6 +112,7 @@ class LoadRun:
         )
         if self._options.force_rebuild or recheck is None or recheck != self._record.historical_hash:
             self._record = LoadRecord(self.load_id, REBUILD)
+        self._record = replace(self._record, missing_columns=missing, extra_columns=extra)
         self.describe_source(size, boundary, fingerprint)
 
         watermark = self._record.watermark_value
@@ -124,7 +133,7 @@ class LoadRun:
             staged = staged.persist()
         try:
             summary = self._validate(staged)
-            inserted = self._insert(conform_lines(staged), summary) if summary.lines else 0
+            inserted = self._insert(staged, summary) if summary.lines else 0
         finally:
             staged.unpersist()
         before = self._record
@@ -150,25 +159,25 @@ class LoadRun:
         return self._record
 
     def _validate(self, staged: DataFrame) -> _StagedSummary:
-        summary = _StagedSummary.of(staged)
         if self._options.strict:
-            enforce_quality(staged, line_checks() | {"oversized": is_oversized()})
-        elif summary.lines:
-            enforce_quality(staged.where(quarantine_reason().isNull()))
+            checks = line_checks() | {"oversized": is_oversized()}
+        else:
+            checks = {name: violated & quarantine_reason().isNull() for name, violated in line_checks().items()}
+        summary = _StagedSummary(*enforce_quality(staged, checks, summary=_StagedSummary.aggregates()))
         if summary.quarantined:
             self._store.quarantine.put(quarantined_lines(staged), self.load_id)
         return summary
 
-    def _insert(self, lines: DataFrame, summary: _StagedSummary) -> int:
-        table = self._store.warehouse_parts
+    def _insert(self, staged: DataFrame, summary: _StagedSummary) -> int:
+        table, lines = self._store.warehouse_parts, conform_lines(staged)
         if not self._record.warehouse_parts:
             table.put(lines, self.load_id)
             return summary.lines
-        stored = self._store.warehouse(self._record)
         # A hash covers the line's minute, so an append need not read the rest of the warehouse.
-        if lines.where(may_match_other_minute()).isEmpty():
-            stored = lines_on(stored, summary.dates)
-        table.put(unseen_lines(lines, stored), self.load_id)
+        spelt = staged.select(F.explode(other_dates_of_hash()).alias("day"))
+        other_dates = spelt.agg(F.collect_set(F.when(F.col("day") >= "0001", F.try_to_date("day")))).first()[0]
+        stored = lines_on(self._store.warehouse(self._record), summary.dates + other_dates)
+        table.put(unseen_lines(lines, stored, summary.lines), self.load_id)
         return table.read([self.load_id]).count()
 
     def _refreshed_daily(self) -> DataFrame:
@@ -188,7 +197,7 @@ def run_load(
     reads nothing but the times.
 
     Raises:
-        MissingSourceError, EmptyInputError, QualityGateError: after recording the run as failed.
+        MissingSourceError, EmptyInputError, ForeignStorageError, QualityGateError: after recording the run as failed.
     """
     with LoadRun(spark, storage, options) as run:
         lines = read_source(spark, source) if isinstance(source, str) else source
@@ -196,9 +205,9 @@ def run_load(
         return run.publish()
 
 
-def compact_warehouse(spark: SparkSession, storage: str, feed: str = DEFAULT_FEED) -> LoadRecord:
+def compact_warehouse(spark: SparkSession, storage: str) -> LoadRecord:
     """Rewrite the warehouse as one part, keeping rows and marks. Worth doing after many small appends."""
-    store = SalesStore(spark, storage, feed)
+    store = SalesStore(spark, storage)
     published = store.ledger.last_success()
     if len(published.warehouse_parts) < 2:
         return published

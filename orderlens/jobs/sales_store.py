@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from orderlens.errors import ForeignStorageError
 from orderlens.functions.times import month_of, utc_now
 from orderlens.operators.frames import literal_rows
 from orderlens.operators.ledger import FAILED, RUNNING, SUCCESS
@@ -25,12 +26,13 @@ from orderlens.schemas import (
     WAREHOUSE_LINE,
     record,
 )
+from orderlens.sources.filesystem import qualified, read_note, write_note
 from orderlens.sources.parquet import read_parquet
 from orderlens.sources.tables import Draft, PartedTable
 
 DEFAULT_FEED = "orders"
 
-_EVENTS_PER_LOOKUP = 8
+_RECENT_RUNS = 8
 
 
 @dataclass(frozen=True)
@@ -54,11 +56,13 @@ class LoadRecord:
     warehouse_rows: int = 0
     warehouse_parts: tuple[int, ...] = ()
     daily_part: int | None = None
+    missing_columns: tuple[str, ...] = ()
+    extra_columns: tuple[str, ...] = ()
 
     def carried_into(self, load_id: int, load_mode: str) -> LoadRecord:
         """The record that a later run starts from: these marks and tables, and no rows counted yet."""
         counts = {field.name: 0 for field in fields(self) if field.name.startswith("rows_")}
-        return replace(self, load_id=load_id, load_mode=load_mode, **counts)
+        return replace(self, load_id=load_id, load_mode=load_mode, missing_columns=(), extra_columns=(), **counts)
 
 
 LEDGER_EVENT = record(
@@ -69,18 +73,23 @@ LEDGER_EVENT = record(
     warehouse_rows=LONG,
     warehouse_parts=ArrayType(LONG),
     daily_part=LONG,
+    missing_columns=ArrayType(TEXT),
+    extra_columns=ArrayType(TEXT),
 )
 
 
 class RunLedger:
-    """The events of all load runs. Run ``n`` opens with event ``2n - 1`` and closes with event ``2n``."""
+    """A feed's view of a run table, which several feeds may share.
+
+    Run ``n`` opens with event ``2n - 1`` and closes with event ``2n``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, feed: str):
         self._events = PartedTable(spark, path, LEDGER_EVENT)
         self._feed = feed
 
     def events(self) -> DataFrame:
-        """Every event, in the form that :mod:`orderlens.operators.ledger` folds."""
+        """Every event of every feed, in the form that :mod:`orderlens.operators.ledger` folds."""
         return self._events.read()
 
     def start(self) -> int:
@@ -98,13 +107,13 @@ class RunLedger:
         self._write(2 * load_id, FAILED, load_id=load_id, error_message=message)
 
     def last_success(self) -> LoadRecord:
-        """The latest successful run. Failed and unfinished ones leave no trace in it."""
-        is_success = F.col("status") == SUCCESS
-        closing_events = (part for part in reversed(self._events.parts()) if part % 2 == 0)
-        for newest in batched(closing_events, _EVENTS_PER_LOOKUP):
-            if event := self._events.read(newest).where(is_success).orderBy(F.desc("load_id")).first():
-                load = LoadRecord(*(event[field.name] for field in fields(LoadRecord)))
-                return replace(load, warehouse_parts=tuple(load.warehouse_parts))
+        """The feed's latest successful run. Failed and unfinished ones leave no trace in it."""
+        is_success = (F.col("status") == SUCCESS) & (F.col("feed_name") == self._feed)
+        closing_events = [part for part in reversed(self._events.parts()) if part % 2 == 0]
+        for parts in filter(None, (closing_events[:_RECENT_RUNS], closing_events[_RECENT_RUNS:])):
+            if event := self._events.read(parts).where(is_success).orderBy(F.desc("load_id")).first():
+                lists = {field.name: tuple(event[field.name] or ()) for field in fields(LoadRecord) if field.default == ()}
+                return LoadRecord(**{field.name: event[field.name] for field in fields(LoadRecord)} | lists)
         return LoadRecord()
 
     def _write(self, event_id: int, status: str, **details: object) -> None:
@@ -123,19 +132,35 @@ class WarehouseTable(PartedTable):
 
     def append_unseen(self, lines: DataFrame) -> DataFrame:
         """Store the lines whose ``row_hash`` is new, and return them as stored."""
-        return self.read([self.append(unseen_lines(lines, self.read()))])
+        return self.read([self.append(unseen_lines(lines, self.read(), lines.count()))])
 
 
 class SalesStore:
-    """Everything that loads keep below a storage location. Each feed has a location of its own."""
+    """Everything that loads keep below a storage location. Each feed has a location of its own.
+
+    The first load notes there which feed that is and, if feeds share one, where its run table lies.
+    Readers therefore need to name neither.
+    """
 
-    def __init__(self, spark: SparkSession, storage: str, feed: str = DEFAULT_FEED):
-        self.ledger = RunLedger(spark, f"{storage}/load_run_events", feed)
+    def __init__(self, spark: SparkSession, storage: str, feed: str | None = None, run_table: str | None = None):
+        self._spark, self._storage, self._owner_note = spark, storage, f"{storage}/feed.json"
+        self._noted_owner = json.loads(read_note(spark, self._owner_note) or "{}")
+        named = {"feed": feed, "run_table": run_table and qualified(spark, run_table)}
+        self._owner = {"feed": DEFAULT_FEED} | self._noted_owner | {key: value for key, value in named.items() if value}
+        self.ledger = RunLedger(spark, self._owner.get("run_table", f"{storage}/load_run_events"), self._owner["feed"])
         self.landing = PartedTable(spark, f"{storage}/landed_lines", SOURCE_LINE)
         self.quarantine = PartedTable(spark, f"{storage}/quarantined_lines", QUARANTINED_LINE)
         self.warehouse_parts = WarehouseTable(spark, f"{storage}/orders_clean")
         self.daily_versions = PartedTable(spark, f"{storage}/sales_daily", DAILY_SALES)
 
+    def claim(self) -> None:
+        """Make the location this feed's, or raise :class:`ForeignStorageError` if it is another's."""
+        if not self._noted_owner:
+            write_note(self._spark, self._owner_note, json.dumps(self._owner))
+            self._noted_owner = self._owner
+        elif self._noted_owner != self._owner:
+            raise ForeignStorageError(f"{self._storage} belongs to {self._noted_owner}, not to {self._owner}")
+
     def warehouse(self, as_of: LoadRecord | None = None) -> DataFrame:
         """The warehouse as a load published it; by default the latest load."""
         return self.warehouse_parts.read((as_of or self.ledger.last_success()).warehouse_parts)
@@ -144,6 +169,18 @@ class SalesStore:
         """The daily sales table as a load published it; by default the latest load."""
         return self.daily_versions.read([(as_of or self.ledger.last_success()).daily_part])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only loads before the latest one needed, for a retention policy to expire.
+
+        These are the warehouse parts and daily tables that it does not publish, and all abandoned
+        attempts before it. Landed and quarantined lines are records, and are never listed.
+        """
+        latest = self.ledger.last_success()
+        if latest.load_id is None:
+            return []
+        published = ((self.warehouse_parts, latest.warehouse_parts), (self.daily_versions, [latest.daily_part]))
+        return [folder for table, parts in published for folder in table.folders_besides(parts, latest.load_id)]
+
 
 def open_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Warehouse lines from a location that loads publish to, or from a plain Parquet table."""

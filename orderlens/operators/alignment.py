@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,21 @@ def conform_to(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(changed).selectExpr(*schema.names)
 
 
+def column_differences(names: Iterable[str], schema: StructType) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The columns of ``schema`` that the headers lack, and the normalized headers that are unexpected or repeats."""
+    headers = [normalize_header(name) for name in names]
+    extra = (name for place, name in enumerate(headers) if name not in schema.names or name in headers[:place])
+    return tuple(name for name in schema.names if name not in headers), tuple(extra)
+
+
 def align_columns(rows: DataFrame, schema: StructType = SOURCE_LINE) -> DataFrame:
     """Match headers to ``schema`` whatever their case and padding. Of two alike, the left one wins."""
-    headers = [normalize_header(name) for name in rows.columns]
-    if missing := [name for name in schema.names if name not in headers]:
+    missing, extra = column_differences(rows.columns, schema)
+    if missing:
         logger.warning("missing columns are filled with nulls: %s", ", ".join(missing))
-    if extra := [name for name in headers if name not in schema.names]:
+    if extra:
         logger.info("extra columns are ignored: %s", ", ".join(extra))
+    headers = [normalize_header(name) for name in rows.columns]
     distinct = [name if headers.index(name) == place else f"_repeat_{place}" for place, name in enumerate(headers)]
     return conform_to(rows.toDF(*distinct), schema)
 

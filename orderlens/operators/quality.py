@@ -40,19 +40,30 @@ def quality_report(lines: DataFrame, checks: Mapping[str, Column] | None = None,
     """
     checks = line_checks() if checks is None else checks
     counts = lines.agg(*(F.count_if(violated).alias(name) for name, violated in checks.items()))
-    repeated = lines.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("violations"))
     return (
         counts.unpivot([], list(checks), "check_name", "violations")
-        .unionByName(repeated.withColumn("check_name", F.lit(f"duplicate_{key}")))
+        .unionByName(_repeated_keys(lines, key).withColumn("check_name", F.lit(f"duplicate_{key}")))
         .withColumn("passed", F.col("violations") == 0)
     )
 
 
-def enforce_quality(lines: DataFrame, checks: Mapping[str, Column] | None = None, key: str = "row_hash") -> None:
-    """Raise a :class:`QualityGateError` that names every failed check, if there is one."""
-    failed = quality_report(lines, checks, key).where(~F.col("passed")).collect()
-    if failed:
-        raise QualityGateError({check.check_name: check.violations for check in failed})
+def enforce_quality(
+    lines: DataFrame, checks: Mapping[str, Column] | None = None, key: str = "row_hash", summary: Sequence[Column] = ()
+) -> tuple:
+    """Raise a :class:`QualityGateError` that names every failed check, if there is one.
+
+    Otherwise return the values of the ``summary`` aggregates, which share the pass of the row checks.
+    """
+    checks = line_checks() if checks is None else checks
+    totals = lines.agg(*map(F.count_if, checks.values()), *summary).first()
+    violations = dict(zip(checks, totals)) | {f"duplicate_{key}": _repeated_keys(lines, key).first()[0]}
+    if failed := {name: count for name, count in violations.items() if count}:
+        raise QualityGateError(failed)
+    return totals[len(checks) :]
+
+
+def _repeated_keys(lines: DataFrame, key: str) -> DataFrame:
+    return lines.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("violations"))
 
 
 def fault_counts(raw: DataFrame, per: Sequence[str]) -> DataFrame:

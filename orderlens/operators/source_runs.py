@@ -10,6 +10,7 @@ A *generation* is a rebuild and the appends that follow it. It is named by the r
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from orderlens.operators.history import fingerprint_of, in_look_back, with_line_
 from orderlens.operators.ledger import APPEND, REBUILD, SUCCESS
 from orderlens.operators.ordering import POSITION, accumulate, highest, in_order, latest, total
 from orderlens.operators.staging import conform_lines, drop_copies, identify_lines
-from orderlens.operators.warehouse import unseen_lines
 from orderlens.schemas import LONG, SOURCE_ID, SOURCE_KEY, TEXT, TIME, record
 from orderlens.session import materialize, materialize_as_table
 from orderlens.settings import LOOK_BACK_DAYS
@@ -79,7 +79,8 @@ def load_sources(
 
     staged = materialize_as_table(_stage(sales, runs))
     keys = ["generation", "row_hash"]
-    inserted = materialize_as_table(unseen_lines(first_per_key(conform_lines(staged), keys, [POSITION]), stored, keys))
+    offered = first_per_key(conform_lines(staged), keys, [POSITION])
+    inserted = materialize_as_table(offered.join(stored, keys, "left_anti"))
 
     insertions = inserted.groupBy("file_id").count()
     counted = runs.join(insertions, "file_id", "left").withColumn("inserted_rows", or_zero("count"))
@@ -99,8 +100,8 @@ def _left_behind(*names: str) -> Column:
 
 def _with_fingerprints(runs: DataFrame, lines: DataFrame, look_back_days: int | None) -> DataFrame:
     """Fingerprint each file at its own boundary and at that of its source's previous load."""
-    runs = materialize(accumulate(runs, SOURCE_KEY, previous=latest(_left_behind("boundary"))))
-    boundaries = lookup_side(runs.where(_loads()).select("file_id", "boundary", "previous"))
+    compared = accumulate(runs, SOURCE_KEY, previous=latest(_left_behind("boundary")))
+    boundaries = lookup_side(compared.where(_loads()).select("file_id", "boundary", "previous"))
     prints = with_line_terms(lines.join(boundaries, "file_id")).groupBy("file_id").agg(
         fingerprint_of(in_look_back(F.col("boundary"), look_back_days)).alias("own"),
         fingerprint_of(in_look_back(F.col("previous.boundary"), look_back_days)).alias("recheck"),
@@ -113,7 +114,7 @@ def _with_generations(runs: DataFrame) -> DataFrame:
     compared = accumulate(runs, SOURCE_KEY, previous=latest(_left_behind("fingerprint")))
     mode = F.when(F.col("recheck") == F.col("previous.fingerprint"), APPEND).otherwise(REBUILD)
     carried = accumulate(
-        materialize(compared.withColumn("load_mode", F.when(_loads(), mode))),
+        compared.withColumn("load_mode", F.when(_loads(), mode)),
         SOURCE_KEY,
         inclusive=True,
         generation=latest(F.coalesce("generation", F.when(F.col("load_mode") == REBUILD, F.col("file_id")))),
@@ -135,25 +136,30 @@ def _with_watermarks(runs: DataFrame, sales: DataFrame) -> DataFrame:
     """Find the watermark that each run ``starts_from`` and the one it leaves.
 
     This is almost a running maximum. But a watermark can fall between two copies of a line in the
-    same minute, which stages the later copy and moves the watermark on by some seconds. So the
-    maximum is recomputed until it holds still; each pass settles at least one more run per source.
+    same minute, which stages the later copy and moves the watermark on by some seconds. Only sources
+    where that happens get further passes, each of which settles at least one more of their runs.
     """
     contenders = materialize(_watermark_contenders(sales))
-    stored_mark = F.when(~F.col("arriving"), F.col("watermark"))
-    runs = runs.withColumn("starts_from", F.lit(None).cast(TIME))
-    while True:
-        reached = conform_lines(_stage(contenders, runs)).groupBy("file_id").agg(F.max("invoicedate").alias("reached"))
-        guessed = runs.withColumnRenamed("starts_from", "guess").join(reached, "file_id", "left")
-        mark = F.coalesce("reached", stored_mark)
-        runs = materialize(
-            accumulate(guessed, [*SOURCE_KEY, "generation"], starts_from=highest(mark))
-            .withColumn("watermark", F.greatest("starts_from", mark))
-            .drop("reached")
-        )
-        settled = runs.where(~F.col("guess").eqNullSafe(F.col("starts_from"))).isEmpty()
-        runs = runs.drop("guess")
-        if settled:
-            return runs
+    time, start, guess = F.col("invoicedate"), F.col("starts_from"), F.col("guess")
+    copies = contenders.groupBy("file_id", "row_hash").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    spans = copies.where("first < last").groupBy("file_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    splits_copies = (F.col("first") < start) & (start <= F.col("last"))
+
+    def advance(pending: DataFrame, staged: DataFrame) -> DataFrame:
+        reached = conform_lines(staged).groupBy("file_id").agg(F.max(time).alias("reached"))
+        guessed = pending.withColumnRenamed("starts_from", "guess").join(reached, "file_id", "left")
+        mark = F.coalesce("reached", F.when(~F.col("arriving"), F.col("watermark")))
+        started = accumulate(guessed, [*SOURCE_KEY, "generation"], starts_from=highest(mark))
+        return materialize(started.withColumn("watermark", F.greatest(start, mark)).drop("reached"))
+
+    unmarked = runs.join(spans, "file_id", "left").withColumn("starts_from", F.lit(None).cast(TIME))
+    runs, settled = advance(unmarked, drop_copies(contenders, ["file_id"])), []
+    while not (moved := runs.where(~guess.eqNullSafe(start) & (guess.isNotNull() | splits_copies))).isEmpty():
+        sources = lookup_side(moved.select(*SOURCE_KEY).distinct())
+        settled.append(runs.join(sources, list(SOURCE_KEY), "left_anti"))
+        pending = runs.join(sources, list(SOURCE_KEY), "left_semi").drop("guess")
+        runs = advance(pending, _stage(contenders, pending))
+    return reduce(DataFrame.unionByName, [*settled, runs]).drop("guess", "first", "last")
 
 
 def _watermark_contenders(sales: DataFrame) -> DataFrame:

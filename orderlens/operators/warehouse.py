@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import money_sum
 from orderlens.functions.times import month_of, order_date
+from orderlens.operators import frames
+
+_KEY_BYTES = 64
 
 MONTH_COLUMN = "order_month"
 """The first day of a line's month. Stored warehouses are partitioned by it, and a source may be."""
@@ -45,9 +48,16 @@ def lines_on(lines: DataFrame, dates: Collection[date]) -> DataFrame:
     return lines.where(is_among("invoicedate", dates))
 
 
-def unseen_lines(offered: DataFrame, stored: DataFrame, keys: Sequence[str] = ("row_hash",)) -> DataFrame:
-    """The offered lines whose key is not stored yet. Only the key is read from the stored side."""
-    return offered.join(stored.select(*keys), list(keys), "left_anti")
+def unseen_lines(offered: DataFrame, stored: DataFrame, at_most: int, keys: Sequence[str] = ("row_hash",)) -> DataFrame:
+    """The offered lines, of which there are ``at_most`` so many, whose key is not stored yet.
+
+    Only the key is read from the stored side. If the offered keys fit a broadcast, they pick out their
+    matches where the stored lines lie, and no stored key is shuffled. ``offered`` is then read twice.
+    """
+    stored_keys = stored.select(*keys)
+    if at_most * _KEY_BYTES <= frames.BROADCAST_LIMIT_BYTES:
+        stored_keys = F.broadcast(stored_keys.join(F.broadcast(offered.select(*keys)), list(keys), "left_semi"))
+    return offered.join(stored_keys, list(keys), "left_anti")
 
 
 def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
@@ -14,13 +13,13 @@ from orderlens.errors import EmptyInputError, QualityGateError
 from orderlens.functions.numbers import money_sum, or_zero
 from orderlens.jobs.file_load import run_workbook_load
 from orderlens.jobs.load import LoadOptions, LoadRun, distinct_numbers, replay_deliveries, run_load
-from orderlens.jobs.sales_store import SalesStore
+from orderlens.jobs.sales_store import LoadRecord, SalesStore
 from orderlens.jobs.source_loads import SourceStore, run_source_loads
 from orderlens.operators.frames import literal_rows
 from orderlens.operators.history import apply_revisions
 from orderlens.operators.ledger import FAILED, SUCCESS
 from orderlens.plans.files import restored_folder
-from orderlens.schemas import INT, LONG, TEXT, TIME, record
+from orderlens.schemas import DAILY_SALES, INT, LONG, SOURCE_KEY, TEXT, TIME, record
 from orderlens.session import scratch_folder
 from orderlens.sources.parquet import read_table, table_path
 
@@ -44,6 +43,20 @@ def _stacked(reports: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def _delivery_run(batch_no: int, load: LoadRecord) -> dict[str, object]:
+    return {
+        "batch_no": batch_no,
+        "load_mode": load.load_mode,
+        "raw_rows": load.rows_in_source,
+        "staged_rows": load.rows_in_stg,
+        "inserted_rows": load.rows_loaded_to_dwh,
+        "skipped_rows": load.rows_skipped_in_dwh,
+        "warehouse_rows": load.warehouse_rows,
+        "watermark": load.watermark_value,
+        "boundary": load.boundary_date,
+    }
+
+
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales table after a first load of the raw source."""
     storage = scratch_folder(spark, "load")
@@ -52,31 +65,36 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_job_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sales table after loading every shop's newest workbook; empty if none is sound."""
+    """The daily sales table after loading every shop's newest workbook. The load fails if none is sound."""
     storage = scratch_folder(spark, "load")
-    with suppress(EmptyInputError):
-        run_workbook_load(spark, restored_folder(read_table(spark, data_dir, "source_files")).path, storage)
+    run_workbook_load(spark, restored_folder(read_table(spark, data_dir, "source_files")).path, storage)
     return SalesStore(spark, storage).daily()
 
 
 def load_job_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load after every delivery, and show whether each run appended or rebuilt, its counts and marks."""
     loads = replay_deliveries(read_table(spark, data_dir, "raw_orders"), scratch_folder(spark, "load"))
-    runs = (
-        {
-            "batch_no": batch_no,
-            "load_mode": load.load_mode,
-            "raw_rows": load.rows_in_source,
-            "staged_rows": load.rows_in_stg,
-            "inserted_rows": load.rows_loaded_to_dwh,
-            "skipped_rows": load.rows_skipped_in_dwh,
-            "warehouse_rows": load.warehouse_rows,
-            "watermark": load.watermark_value,
-            "boundary": load.boundary_date,
-        }
-        for batch_no, load in loads
+    return literal_rows(spark, _DELIVERY_RUN, (_delivery_run(batch_no, load) for batch_no, load in loads))
+
+
+def load_job_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the customers with even ids and the rest as two feeds with one run table, after every delivery."""
+    deliveries, storage = read_table(spark, data_dir, "raw_orders"), scratch_folder(spark, "load")
+    is_even = (F.col("customerid") % 2).eqNullSafe(0)
+    feeds = {"even": deliveries.where(is_even), "rest": deliveries.where(~is_even)}
+
+    def run(feed: str, batch_no: int) -> dict[str, object]:
+        options = replace(_FROM_ARCHIVE, feed=feed, run_table=f"{storage}/load_run_events")
+        try:
+            load = run_load(spark, feeds[feed].where(F.col("batch_no") <= batch_no), f"{storage}/{feed}", options)
+        except EmptyInputError:
+            return {"feed_name": feed, "status": FAILED, "batch_no": batch_no}
+        return {"feed_name": feed, "status": SUCCESS, **_delivery_run(batch_no, load)}
+
+    runs = (run(feed, batch_no) for batch_no in distinct_numbers(deliveries, "batch_no") for feed in feeds)
+    return literal_rows(spark, record(_DELIVERY_RUN, feed_name=TEXT, status=TEXT), runs).select(
+        "feed_name", "batch_no", "status", "load_mode", "inserted_rows", "warehouse_rows", "watermark", "boundary"
     )
-    return literal_rows(spark, _DELIVERY_RUN, runs)
 
 
 def load_job_restated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +163,18 @@ def load_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return SalesStore(spark, storage).daily()
 
 
-def load_job_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every workbook as a load of its own shop's warehouse, and show how each run went."""
+def _loaded_sources(spark: SparkSession, data_dir: str) -> SourceStore:
     storage = scratch_folder(spark, "load")
     run_source_loads(spark, restored_folder(read_table(spark, data_dir, "source_files")).path, storage)
-    runs = SourceStore(spark, storage).runs()
+    return SourceStore(spark, storage)
+
+
+def load_job_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every workbook as a load of its own shop's warehouse, and show how each run went."""
+    runs = _loaded_sources(spark, data_dir).runs()
     return runs.select("file_id", "status", "load_mode", "inserted_rows", "warehouse_rows", "watermark")
+
+
+def source_sales_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily sales of every shop after all its workbooks have been loaded in turn."""
+    return _loaded_sources(spark, data_dir).daily().select(*SOURCE_KEY, *DAILY_SALES.names)

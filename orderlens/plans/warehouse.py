@@ -33,8 +33,9 @@ def sales_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     daily.upsert(sales.daily_sales(stored).withColumn("change_kind", F.lit("kept")))
 
     recent = read_table(spark, data_dir, "raw_orders").where(from_watermark(latest_time(stored)))
-    unseen = unseen_lines(conform_lines(stage_lines(recent)), stored)
-    added = unseen.select("invoiceno", "invoicedate", "quantity", "revenue")
+    summed = ["invoiceno", "invoicedate", "quantity", "revenue"]
+    offered = materialize_as_table(conform_lines(stage_lines(recent)).select("row_hash", *summed))
+    added = unseen_lines(offered, stored, offered.count()).select(*summed)
     daily.upsert(sales.touched_days(stored, materialize_as_table(added)))
     return daily.read()
 

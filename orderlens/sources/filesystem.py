@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,6 +34,25 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(located, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file. It appears whole or not at all."""
+    filesystem, located = _locate(spark, path)
+    draft = located.suffix(f".{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not filesystem.rename(draft, located):
+        raise OSError(f"{path} could not be written")
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or none if it does not exist."""
+    filesystem, located = _locate(spark, path)
+    if not filesystem.exists(located):
+        return None
+    with closing(filesystem.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def qualified(spark: SparkSession, path: str, escaped: bool = False) -> str:
     """``path`` in full, as Spark reads it from any working folder, or ``escaped`` as a strict URI."""
     filesystem, located = _locate(spark, path)

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from orderlens.errors import MissingSourceError
 from orderlens.schemas import INPUT_TABLES, SOURCE_LINE
-
-logger = logging.getLogger(__name__)
+from orderlens.sources.decoding import normalize_header
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
@@ -26,13 +23,17 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None) -> D
 
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:
-    """Raw invoice lines. Any other table would read as all nulls and so empty the warehouse."""
-    present = {name.lower() for name in read_parquet(spark, path, None).columns}
-    if "invoicedate" not in present:
+    """Raw invoice lines under the source's own column names, with the declared types where those match.
+
+    Names match whatever their case and padding. A table without invoice dates is refused, as it would
+    read as all nulls and so empty the warehouse.
+    """
+    own = read_parquet(spark, path, None).schema
+    if "invoicedate" not in map(normalize_header, own.names):
         raise MissingSourceError(f"{path} holds no invoice lines: it has no invoicedate column")
-    if missing := [name for name in SOURCE_LINE.names if name not in present]:
-        logger.warning("%s lacks %s, which are read as null", path, ", ".join(missing))
-    return read_parquet(spark, path, SOURCE_LINE)
+    declared = {field.name: field.dataType for field in SOURCE_LINE}
+    fields = [StructField(field.name, declared.get(normalize_header(field.name), field.dataType)) for field in own]
+    return read_parquet(spark, path, StructType(fields))
 
 
 def table_path(data_dir: str, name: str) -> str:

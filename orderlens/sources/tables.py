@@ -14,7 +14,7 @@ special care. A table has one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +90,16 @@ class PartedTable:
             rows = literal_rows(self.spark, schema)
         return rows.select(*self.schema.names, *(["part"] if numbered else []))
 
+    def folders_besides(self, parts: Collection[int], up_to: int) -> list[str]:
+        """The folders of all attempts up to a part, except those that hold the content of ``parts``."""
+
+        def numbers_in(folder: str) -> list[int]:
+            return sorted(int(name.partition("=")[2]) for name in names_in(self.spark, folder) if "=" in name)
+
+        needed = [draft for part, draft in self._commits().items() if part in parts]
+        written = (Draft(part, n) for part in numbers_in(self.path) for n in numbers_in(f"{self.path}/part={part}"))
+        return [self._folder(draft) for draft in written if draft.part <= up_to and draft not in needed]
+
     def _commits(self) -> dict[int, Draft]:
         markers = sorted(tuple(map(int, name.split("."))) for name in names_in(self.spark, f"{self.path}/_commits"))
         return {part: Draft(part, attempt) for part, attempt in markers}

@@ -73,3 +73,5 @@ def test_load_per_source(spark, medium_dir, delivered):
         expected.append((file["file_id"], status, mode, inserted, len(warehouse.rows), warehouse.watermark))
 
     assert tuples(loads.load_job_per_source(spark, medium_dir)) == sorted(expected)
+    daily = [(*source, *day) for source, warehouse in warehouses.items() for day in warehouse.daily()]
+    assert tuples(loads.source_sales_by_shop(spark, medium_dir)) == sorted(daily)

@@ -1,20 +1,19 @@
 """The load job's state: marks, publishing, failure and recovery."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.errors import EmptyInputError, MissingSourceError, QualityGateError
+from orderlens.errors import EmptyInputError, ForeignStorageError, MissingSourceError, QualityGateError
 from orderlens.jobs.load import LoadOptions, LoadRun, compact_warehouse, run_load
-from orderlens.jobs.sales_store import LoadRecord, SalesStore, WarehouseTable
+from orderlens.jobs.sales_store import LoadRecord, SalesStore, WarehouseTable, open_warehouse
 from orderlens.operators.history import history_marks
 from orderlens.operators.ledger import resume_points, run_records
-from orderlens.plans.history import history_fingerprint
-from orderlens.plans.history_sql import LOOK_BACK_FINGERPRINTS
+from orderlens.plans.history import history_digest
 from orderlens.schemas import SOURCE_LINE, WAREHOUSE_LINE
-from tests.support.builders import at, frame, line, sale, tuples
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.builders import at, frame, line, sale, tuples, write_table
 
 UNLANDED = LoadOptions(land=False)
 HISTORY = [line("1", "2024-01-01"), line("2", "2024-03-01"), line("3", "2024-03-10")]
@@ -164,9 +163,76 @@ def test_offering_the_same_lines_again_inserts_nothing(spark, storage):
     assert tuples(warehouse.read(), *WAREHOUSE_LINE.names) == tuples(lines)
 
 
-def test_the_auditable_fingerprint_is_the_same_when_relayed_in_legs(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("orderlens.operators.md5_relay.DIGESTS_PER_LEG", 30)
-    expected = run_sql(LOOK_BACK_FINGERPRINTS, awkward_dir)
+def test_digests_ignore_order_and_outer_spaces_but_not_case_or_one_more_copy(spark, tmp_path, capsys):
+    def digest(*invoices):
+        lines = [*map(line, invoices), line(time="2024-01-09")]
+        write_table(tmp_path, "raw_orders", (row | {"batch_no": 1} for row in lines))
+        (digests := history_digest(spark, str(tmp_path))).explain()
+        return tuples(digests, "digest_high", "digest_low")
 
-    assert max(expected["line_count"].to_pylist()) > 60
-    assert_same_rows(history_fingerprint(spark, awkward_dir).toArrow(), expected)
+    plain = digest("a", "b")
+    assert digest(" b ", "a") == plain not in (digest("A", "b"), digest("a", "b", "b"))
+    assert digest() == [(None, None)]
+    assert "Arrow" not in capsys.readouterr().out
+
+
+def test_a_source_by_path_is_read_whatever_the_case_and_padding_of_its_names(spark, tmp_path, storage, load, store):
+    load(HISTORY)
+    renamed = frame(spark, SOURCE_LINE, HISTORY).withColumnsRenamed({"customerid": " CustomerID ", "invoicedate": "InvoiceDate "})
+    renamed.withColumn("Till No", F.lit(4)).write.parquet(f"{tmp_path}/padded")
+    renamed.drop("country").write.parquet(f"{tmp_path}/short")
+
+    padded = run_load(spark, f"{tmp_path}/padded", storage)
+    assert (*outcome(padded), padded.missing_columns, padded.extra_columns) == ("append", 1, 0, 3, (), ("till_no",))
+    assert outcome(run_load(spark, f"{tmp_path}/short", storage)) == ("rebuild", 3, 3, 3)
+    assert store.ledger.last_success().missing_columns == ("country",)
+
+
+def test_feeds_that_share_a_run_table_keep_their_own_marks_and_warehouses(spark, storage):
+    def load(feed, location, lines):
+        options = LoadOptions(feed, land=False, run_table=f"{storage}/runs")
+        return outcome(run_load(spark, frame(spark, SOURCE_LINE, lines), f"{storage}/{location}", options))
+
+    assert load("a", "one", HISTORY) == load("A", "other", HISTORY) == ("rebuild", 3, 3, 3)
+    with pytest.raises(ForeignStorageError):
+        load("A", "one", HISTORY[:1])
+    assert load("a", "one", [*HISTORY, line("4", "2024-03-12")]) == ("append", 2, 1, 4)
+
+    assert [open_warehouse(spark, f"{storage}/{location}").count() for location in ("one", "other")] == [4, 3]
+    runs = run_records(SalesStore(spark, f"{storage}/other").ledger.events())
+    assert tuples(runs, "load_id", "feed_name", "status") == [
+        (1, "a", "success"),
+        (2, "A", "success"),
+        (3, "A", "failed"),
+        (4, "a", "success"),
+    ]
+
+
+def test_a_second_feed_is_refused_in_the_storage_of_the_first(load, store):
+    first = load(HISTORY)
+    with pytest.raises(ForeignStorageError, match="orders"):
+        load(HISTORY[:1], LoadOptions(feed="b"))
+
+    assert store.ledger.last_success() == first
+
+
+def test_a_time_of_day_in_a_description_does_not_make_an_append_read_old_months(storage, load):
+    load(HISTORY)
+    for january in Path(storage).glob("orders_clean/*/*/order_month=2024-01-01/*.parquet"):
+        january.write_bytes(b"damaged on purpose: reading this would fail")
+
+    timed = line("4", "2024-03-12", description="at 10:15 or 0000-01-01 10:15 or 2024-13-45 10:15")
+    assert outcome(load([*HISTORY, timed])) == ("append", 2, 1, 4)
+
+
+def test_superseded_folders_never_hold_anything_published(spark, storage, load, store):
+    load(HISTORY[:1])
+    load(HISTORY)
+    killed = LoadRun(spark, storage, UNLANDED)
+    killed.write_warehouse(killed.stage(frame(spark, SOURCE_LINE, [*HISTORY, line("4", "2024-03-12")])))
+    load([*HISTORY, line("4", "2024-03-12")])
+
+    expired = ["orders_clean/part=1", "orders_clean/part=3", "sales_daily/part=1", "sales_daily/part=2"]
+    assert store.superseded_folders() == [f"{storage}/{part}/attempt=1" for part in expired]
+    published = store.warehouse().inputFiles() + store.daily().inputFiles()
+    assert not any(f"{folder}/" in file for folder in store.superseded_folders() for file in published)

@@ -1,5 +1,8 @@
 """The multi-run load plans against the same loads carried out line by line in Python."""
 
+import pytest
+
+from orderlens.errors import EmptyInputError
 from orderlens.plans import loads
 from tests.support import brute_force
 from tests.support.builders import delivered, line, table_rows, tuples, workbook, workbook_of, write_table
@@ -83,3 +86,28 @@ def test_only_each_sources_newest_workbook_is_loaded(spark, tmp_path):
     warehouse.load([shared, newer])
 
     assert tuples(loads.load_job_from_workbooks(spark, str(tmp_path))) == warehouse.daily()
+
+
+def test_a_load_without_any_sound_workbook_fails(spark, tmp_path):
+    write_table(tmp_path, "source_files", [delivered(1, "north.xlsx", b"not a workbook")])
+
+    with pytest.raises(EmptyInputError):
+        loads.load_job_from_workbooks(spark, str(tmp_path))
+
+
+def test_each_feed_runs_as_if_it_were_alone(spark, tmp_path):
+    days = {1: [(1, 1), (2, None), (3, -3)], 2: [(4, 1), (1, 2), (5, -4)], 5: [(2, 7), (6, 2)]}
+    raw = [line(f"{n}", f"2024-01-0{day}", customerid=who, batch_no=n) for n in days for day, who in days[n]]
+    write_table(tmp_path, "raw_orders", raw)
+    expected = []
+    for feed, customers in (("even", (2, -4)), ("rest", (1, None, -3, 7))):
+        warehouse = brute_force.Warehouse()
+        for batch_no in days:
+            run = ("failed", *[None] * 5)
+            if source := [row for row in raw if row["batch_no"] <= batch_no and row["customerid"] in customers]:
+                mode, _, inserted = warehouse.load(source)
+                run = ("success", mode, inserted, len(warehouse.rows), warehouse.watermark, warehouse.boundary)
+            expected.append((feed, batch_no, *run))
+
+    assert {run[3] for run in expected} == {None, "rebuild", "append"}
+    assert tuples(loads.load_job_per_feed(spark, str(tmp_path))) == expected

@@ -9,6 +9,7 @@ from orderlens.jobs.sales_store import WarehouseTable
 from orderlens.operators.features import model_inputs_by_shift
 from orderlens.operators.frames import lookup_side, spread
 from orderlens.operators.periods import Timeline
+from orderlens.operators.warehouse import unseen_lines
 from orderlens.plans import features, staging
 from orderlens.session import session_settings
 from orderlens.settings import SCORING_WINDOWS
@@ -58,6 +59,14 @@ def test_a_window_skips_the_other_months_of_a_stored_warehouse(spark, tiny_dir,
     assert selected.count() == warehouse.read().where(window.holds_line).count()
 
 
+def test_a_small_append_shuffles_no_stored_hash_and_a_large_one_broadcasts_none(spark, tiny_dir, plan_of):
+    stored = read_table(spark, tiny_dir, "orders_clean")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        small, large = (plan_of(unseen_lines(stored.where("quantity = 1"), stored, size)) for size in (1_000, 10**9))
+
+    assert "hashpartitioning" not in small and "Broadcast" not in large
+
+
 def hot_join(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 1000).otherwise(0)
     facts = spark.range(0, 90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("payload"))
