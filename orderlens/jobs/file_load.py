@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from orderlens.jobs.load import LoadOptions, LoadRun
 from orderlens.jobs.sales_store import LoadRecord
 from orderlens.jobs.snapshots import SnapshotArchive
-from orderlens.operators.frames import lookup_side
 from orderlens.operators.snapshots import newest_files, with_source
 from orderlens.reporting import log_report
-from orderlens.schemas import FILE_LOG, SOURCE_KEY
-from orderlens.session import materialize_as_table
-from orderlens.sources.drop_folder import DropFolder
+from orderlens.schemas import FILE_LOG
+from orderlens.session import materialize
+from orderlens.sources.drop_folder import DropFolder, with_content
 from orderlens.sources.file_scan import REFUSED, WORKBOOK, FileScan, file_kind, scan_files
 from orderlens.sources.tables import PartedTable
 
@@ -44,11 +43,9 @@ def run_workbook_load(
     A source whose newest workbook is refused gives no lines; its older files do not stand in.
     """
     with LoadRun(spark, storage, options) as run:
-        files = DropFolder(spark, drop_folder).read()
-        workbooks = files.where(F.col("content").isNotNull() & (file_kind() == WORKBOOK))
-        newest = newest_files(with_source(workbooks).select(*SOURCE_KEY, "file_id", "received_at"))
-        # Copied once, so that the snapshot and the lines come from the same bytes.
-        current = materialize_as_table(workbooks.join(lookup_side(newest.select("file_id")), "file_id", "left_semi"))
+        listed = DropFolder(spark, drop_folder).listing()
+        workbooks = listed.where(F.col("size_bytes").isNotNull() & (file_kind() == WORKBOOK))
+        current = materialize(newest_files(with_source(workbooks)))
         SnapshotArchive(spark, storage).record(current)
-        run.write_warehouse(run.stage(scan_and_report(current, storage).lines))
+        run.write_warehouse(run.stage(scan_and_report(with_content(current), storage).lines))
         return run.publish()

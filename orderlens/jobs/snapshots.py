@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.frames import first_per_key, lookup_side
+from orderlens.operators.frames import first_per_key
 from orderlens.operators.snapshots import file_digests, snapshot_versions
 from orderlens.schemas import BYTES, FLAG, INT, LONG, SOURCE_ID, SOURCE_KEY, TEXT, TIME, record
 from orderlens.session import materialize
+from orderlens.sources.drop_folder import with_content
 from orderlens.sources.tables import PartedTable
 
 _DIGEST = record(SOURCE_ID, file_id=LONG, received_at=TIME, sha256=TEXT)
@@ -23,17 +24,18 @@ class SnapshotArchive:
         self._sightings = PartedTable(spark, f"{storage}/file_sightings", SIGHTING)
         self._snapshots = PartedTable(spark, f"{storage}/file_snapshots", SNAPSHOT)
 
-    def record(self, files: DataFrame) -> None:
-        """Snapshot each file that differs from its source's previous one. Known files are passed over."""
+    def record(self, listed: DataFrame) -> None:
+        """Snapshot each listed file that differs from its source's previous one. Known files are not opened."""
         seen = self.sightings()
-        digests = materialize(file_digests(files).join(seen, "file_id", "left_anti"))
+        unseen = listed.where(F.col("size_bytes").isNotNull()).join(seen, "file_id", "left_anti")
+        digests = materialize(file_digests(with_content(unseen)))
         if digests.isEmpty():
             return
         in_force = first_per_key(seen.where("is_new"), SOURCE_KEY, [F.desc("snapshot_no")])
         sightings = materialize(snapshot_versions(digests, in_force))
         part = self._sightings.next_part()
-        changed = lookup_side(sightings.where("is_new"))
-        self._snapshots.put(files.select("file_id", "content").join(changed, "file_id"), part)
+        changed = sightings.where("is_new").join(listed.select("file_id", "size_bytes", "location"), "file_id")
+        self._snapshots.put(with_content(changed), part)
         self._sightings.put(sightings, part)
 
     def sightings(self) -> DataFrame:

@@ -14,7 +14,7 @@ from orderlens.operators.staging import quarantined_lines
 from orderlens.schemas import DAILY_SALES, LONG, QUARANTINED_LINE, SOURCE_KEY, WAREHOUSE_LINE, record
 from orderlens.session import materialize
 from orderlens.settings import LOOK_BACK_DAYS
-from orderlens.sources.drop_folder import DropFolder
+from orderlens.sources.drop_folder import DropFolder, with_content
 from orderlens.sources.file_scan import LANDED, WORKBOOK, file_kind, scan_files
 from orderlens.sources.tables import PartedTable
 
@@ -79,14 +79,14 @@ def _last_runs(runs: DataFrame) -> DataFrame:
 def run_source_loads(
     spark: SparkSession, drop_folder: str, storage: str, look_back_days: int | None = LOOK_BACK_DAYS
 ) -> DataFrame:
-    """Run a load for every workbook that has not had one, and return those runs.
+    """Run a load for every workbook that has not had one, and return those runs. No other file is opened.
 
     A refused workbook is a failed run of its source. It changes nothing and stops no other run.
     """
     store = SourceStore(spark, storage)
-    unloaded = DropFolder(spark, drop_folder).read().join(store.runs(), "file_id", "left_anti")
+    unloaded = DropFolder(spark, drop_folder).listing().join(store.runs(), "file_id", "left_anti")
     workbooks = unloaded.where(file_kind() == WORKBOOK)
-    scan = scan_files(workbooks)
+    scan = scan_files(with_content(workbooks))
     outcomes = scan.log.select(
         "file_id",
         F.when(F.col("status") == LANDED, SUCCESS).otherwise(FAILED).alias("status"),

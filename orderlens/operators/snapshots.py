@@ -25,10 +25,8 @@ def with_source(files: DataFrame) -> DataFrame:
 
 
 def file_digests(files: DataFrame) -> DataFrame:
-    """Source, time and SHA-256 of every file that has content. The bytes go no further than this."""
-    return with_source(files.where(F.col("content").isNotNull())).select(
-        *SOURCE_KEY, "file_id", "received_at", F.sha2("content", 256).alias("sha256")
-    )
+    """Source, time and SHA-256 of files that all have content. The bytes go no further than this."""
+    return with_source(files).select(*SOURCE_KEY, "file_id", "received_at", F.sha2("content", 256).alias("sha256"))
 
 
 def manifest(files: DataFrame) -> DataFrame:

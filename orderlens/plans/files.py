@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from orderlens.jobs.file_load import scan_and_report
 from orderlens.jobs.snapshots import SnapshotArchive
 from orderlens.operators.alignment import coerce_cells, extra_headers, missing_headers
+from orderlens.operators.frames import spread
 from orderlens.operators.snapshots import file_digests, manifest, newest_files
 from orderlens.session import scratch_folder
-from orderlens.sources.drop_folder import DropFolder
+from orderlens.sources.drop_folder import DropFolder, with_content
 from orderlens.sources.file_scan import CSV, WORKBOOK, file_kind, scan_files, scan_headers
 from orderlens.sources.parquet import read_table
 from orderlens.sources.tables import store_report
@@ -25,7 +26,7 @@ def restored_folder(files: DataFrame) -> DropFolder:
 
 def _lines_of(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     folder = restored_folder(read_table(spark, data_dir, "source_files").where(file_kind() == kind))
-    return scan_and_report(folder.read(), scratch_folder(spark, "scan")).lines
+    return scan_and_report(with_content(folder.listing()), scratch_folder(spark, "scan")).lines
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +41,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook and CSV export can be landed and, if not, what its shop has to correct."""
-    log = scan_files(read_table(spark, data_dir, "source_files")).log
+    log = scan_files(spread(read_table(spark, data_dir, "source_files"))).log
     return log.select("file_id", "status", "reason", "landed_rows")
 
 
 def header_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's headers, the source columns that it lacks, and the columns that it has too many."""
     headers = F.col("names")
-    return scan_headers(read_table(spark, data_dir, "source_files")).toDF("file_id", "names").select(
+    return scan_headers(spread(read_table(spark, data_dir, "source_files"))).toDF("file_id", "names").select(
         "file_id",
         F.array_join(headers, ",").alias("headers"),
         F.array_join(missing_headers(headers), ",").alias("missing_columns"),
@@ -62,16 +63,18 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored manifest of the drop folder: size, content hash and number of identical files."""
-    return store_report(manifest(restored_folder(read_table(spark, data_dir, "source_files")).read()), "manifest")
+    folder = restored_folder(read_table(spark, data_dir, "source_files"))
+    return store_report(manifest(with_content(folder.listing())), "manifest")
 
 
 def snapshot_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all files, and show for each whether it made a snapshot and which one is in force."""
     archive = SnapshotArchive(spark, scratch_folder(spark, "snapshots"))
-    archive.record(read_table(spark, data_dir, "source_files"))
+    archive.record(restored_folder(read_table(spark, data_dir, "source_files")).listing())
     return archive.sightings().select("file_id", "sha256", "is_new", "snapshot_no", "snapshot_file_id")
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current file of every source."""
-    return newest_files(file_digests(read_table(spark, data_dir, "source_files")))
+    files = read_table(spark, data_dir, "source_files")
+    return newest_files(file_digests(files.where(F.col("content").isNotNull())))

@@ -1,11 +1,14 @@
 """The folder in which shops drop their files.
 
-In a *plain* folder, files lie at ``<feed name>/<file name>`` and were received when last modified.
-Spark does not see empty files there, nor names that begin with a dot or an underscore.
+In a *plain* folder, files lie at ``<feed name>/<file name>`` and were received when last modified. Every
+file counts, whatever its name or size, and one that is overwritten is a new file.
 
 A folder with *receipts* holds what a file system cannot: the same name twice, any name or time, and
 uploads without content. The bytes lie at ``files/<delivery>/<file_id>``, and the receipts in
 ``receipts.parquet`` are written last, so that a half-written file is never read.
+
+Either way, jobs choose files from a listing and open only those, with :func:`with_content`. Bytes then
+go from storage to the task that hashes or parses them, and never through a shuffle.
 """
 
 from __future__ import annotations
@@ -14,33 +17,39 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderlens.errors import MissingSourceError
-from orderlens.operators.frames import tasks_for
+from orderlens.operators.frames import literal_column
 from orderlens.schemas import BYTES, FILE_HEAD, LONG, TEXT, TIME, record
-from orderlens.sources.filesystem import exists, qualified
+from orderlens.session import materialize
+from orderlens.sources.filesystem import exists, names_in, qualified
 from orderlens.sources.parquet import arrivals_reader
 
+LISTED_FILE = record(FILE_HEAD, size_bytes=LONG, location=record(folder=TEXT, path=TEXT, modified_ns=LONG))
+"""A file without its bytes. ``size_bytes`` is null for an upload without content."""
+
 _RECEIPT = record(FILE_HEAD, delivery=TEXT, size_bytes=LONG)
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_FOUND = record(path=TEXT, size_bytes=LONG, modified_ns=LONG, received_at=TIME)
+_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 class DropFolder:
-    """Gives the files of a drop folder as rows of ``DELIVERED_FILE``, all at once or as they arrive."""
+    """Lists the files of a drop folder as rows of ``LISTED_FILE``, all at once or as their receipts arrive."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._uri = qualified(spark, path, escaped=True).replace("s3a://", "s3://", 1)
         self._receipts = f"{path}/receipts.parquet"
-        self._files = f"{path}/files"
 
     def deliver(self, files: DataFrame) -> None:
         """Write rows of ``DELIVERED_FILE`` into the folder, each task its own, and then their receipts."""
         delivery = uuid.uuid4().hex
-        target = qualified(self.spark, f"{self._files}/{delivery}", escaped=True).replace("s3a://", "s3://", 1)
+        target = f"{self._uri}/files/{delivery}"
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, folder = FileSystem.from_uri(target)
@@ -48,68 +57,97 @@ class DropFolder:
             for batch in batches:
                 for file in batch.select(["file_id", "content"]).to_pylist():
                     if file["content"]:
-                        # Two attempts of a task may run at once, so each writes under a hidden name first.
-                        hidden = f"{folder}/_{uuid.uuid4().hex}"
-                        with filesystem.open_output_stream(hidden) as stream:
+                        # Two attempts of a task may run at once, so each writes under a name of its own first.
+                        draft = f"{folder}/_{uuid.uuid4().hex}"
+                        with filesystem.open_output_stream(draft) as stream:
                             stream.write(file["content"])
-                        filesystem.move(hidden, f"{folder}/{file['file_id']}")
+                        filesystem.move(draft, f"{folder}/{file['file_id']}")
                 yield batch.drop_columns("content")
 
         sized = files.withColumns({"delivery": F.lit(delivery), "size_bytes": F.octet_length("content").cast(LONG)})
         receipts = sized.select(*_RECEIPT.names, "content").mapInArrow(write, _RECEIPT)
         receipts.write.parquet(self._receipts, mode="append")
 
-    def read(self) -> DataFrame:
-        """All files in the folder."""
-        if not self._has_receipts():
-            return _describe(self._read_bytes(self.path))
-        stored = [self._files] if exists(self.spark, self._files) else []
-        return self._with_content(self.spark.read.schema(_RECEIPT).parquet(self._receipts), stored)
-
-    def watch(self, files_per_trigger: int) -> DataFrame:
-        """A stream of arrivals. :meth:`fetch` turns a micro-batch of it into files."""
-        reader = arrivals_reader(self.spark, files_per_trigger)
-        if self._has_receipts():
-            return reader.schema(_RECEIPT).parquet(self._receipts)
-        return _describe(reader.load(self.path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True))
-
-    def fetch(self, arrivals: DataFrame) -> DataFrame:
-        """The files of one micro-batch. Only their deliveries are listed: one per file of receipts."""
-        if "content" in arrivals.columns:
-            return arrivals
-        deliveries = arrivals.select("delivery").distinct().collect()
-        return self._with_content(arrivals, [f"{self._files}/{row.delivery}" for row in deliveries])
-
-    def _has_receipts(self) -> bool:
+    def has_receipts(self) -> bool:
+        """Whether the folder has receipts, or is a plain one."""
         if not exists(self.spark, self.path):
             raise MissingSourceError(f"there is no drop folder at {self.path}")
         return exists(self.spark, self._receipts)
 
-    def _read_bytes(self, *folders: str) -> DataFrame:
-        files = self.spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
-        # Spark prices every file as a whole split, which would give tiny files far too many tasks.
-        return files.coalesce(tasks_for(files))
-
-    def _with_content(self, receipts: DataFrame, folders: list[str]) -> DataFrame:
-        size = F.col("size_bytes")
-        hollow = receipts.where(size.isNull() | (size == 0)).select(
-            *FILE_HEAD.names, F.when(size == 0, F.lit("").cast(BYTES)).alias("content")
-        )
-        if not folders:
-            return hollow
-        steps = F.split("path", "/")
-        stored = self._read_bytes(*folders).select(
-            F.element_at(steps, -2).alias("delivery"), F.element_at(steps, -1).cast(LONG).alias("file_id"), "content"
-        )
-        return stored.join(receipts, ["delivery", "file_id"]).select(hollow.columns).union(hollow)
-
-
-def _describe(stored: DataFrame) -> DataFrame:
-    steps = F.split("path", "/")
-    return stored.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.element_at(steps, -1).alias("file_name"),
-        F.element_at(steps, -2).alias("feed_name"),
-        F.col("modificationTime").cast(TIME).alias("received_at"),
-        "content",
-    )
+    def listing(self) -> DataFrame:
+        """All files in the folder now. None of them is opened."""
+        if self.has_receipts():
+            return self._from_receipts(self.spark.read.schema(_RECEIPT).parquet(self._receipts))
+        steps = F.split(F.concat(F.lit(f"{self.path.rstrip('/')}/"), "path"), "/")
+        names = {
+            "file_id": F.xxhash64("path", "modified_ns", "size_bytes"),
+            "file_name": F.element_at(steps, -1),
+            "feed_name": F.element_at(steps, -2),
+        }
+        return materialize(self._located(self._walk().withColumns(names)))
+
+    def arrivals(self, files_per_trigger: int) -> DataFrame:
+        """The listing of a folder with receipts, as a stream."""
+        return self._from_receipts(arrivals_reader(self.spark, files_per_trigger).schema(_RECEIPT).parquet(self._receipts))
+
+    def _walk(self) -> DataFrame:
+        """Every file below the folder. The feeds are shared out among tasks."""
+        uri, schema = self._uri, to_arrow_schema(_FOUND)
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, root = FileSystem.from_uri(uri)
+            for name in (name for batch in batches for name in batch["name"].to_pylist()):
+                top = filesystem.get_file_info(f"{root}/{name}")
+                is_folder = top.type == FileType.Directory
+                entries = filesystem.get_file_info(FileSelector(top.path, recursive=True)) if is_folder else [top]
+                found = (
+                    (file.path.removeprefix(f"{root}/"), file.size, file.mtime_ns, file.mtime_ns // 1000)
+                    for file in entries
+                    if file.is_file
+                )
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, values)) for values in found], schema)
+
+        feeds = literal_column(self.spark, "name", TEXT, names_in(self.spark, self.path))
+        return feeds.mapInArrow(walk, _FOUND)
+
+    def _from_receipts(self, receipts: DataFrame) -> DataFrame:
+        path = F.concat_ws("/", F.lit("files"), "delivery", "file_id")
+        return self._located(receipts.withColumns({"path": path, "modified_ns": F.lit(None).cast(LONG)}))
+
+    def _located(self, files: DataFrame) -> DataFrame:
+        location = F.struct(F.lit(self._uri).alias("folder"), "path", "modified_ns")
+        return files.withColumn("location", location).select(*LISTED_FILE.names)
+
+
+def with_content(listed: DataFrame, lenient: bool = False) -> DataFrame:
+    """Open the listed files, and put their ``content`` in place of their ``location``.
+
+    A file that has changed or gone since it was listed fails the job, which can simply be run again. If
+    ``lenient``, it has null content instead.
+    """
+
+    @F.arrow_udf(BYTES)
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        opened: dict[str, tuple[FileSystem, str]] = {}
+
+        def content(size: int, folder: str, path: str, modified_ns: int | None) -> bytes | None:
+            filesystem, root = opened.get(folder) or opened.setdefault(folder, FileSystem.from_uri(folder))
+            try:
+                with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                    data = stream.read()
+                if len(data) != size or modified_ns not in (None, filesystem.get_file_info(f"{root}/{path}").mtime_ns):
+                    raise FileNotFoundError(f"{folder}/{path} has been overwritten since it was listed")
+            except FileNotFoundError:
+                if lenient:
+                    return None
+                raise
+            return data
+
+        for sizes, locations in batches:
+            for size, location in zip(sizes.to_pylist(), locations.to_pylist()):
+                hollow = None if size is None else b""
+                yield pa.array([content(size, **location) if size else hollow], pa.binary())
+
+    count, size = listed.agg(F.count("*"), F.sum("size_bytes")).first()
+    tasks = max(min(count, listed.sparkSession.sparkContext.defaultParallelism), (size or 0) // _BYTES_PER_TASK, 1)
+    return listed.repartition(tasks).withColumn("content", read("size_bytes", "location")).drop("location")

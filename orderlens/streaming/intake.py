@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.schemas import FILE_LOG, INT, LONG, SOURCE_LINE, record
-from orderlens.sources.drop_folder import DropFolder
+from orderlens.session import materialize
+from orderlens.sources.drop_folder import DropFolder, with_content
 from orderlens.sources.file_scan import CSV, IGNORED, WORKBOOK, file_kind, scan_files
 from orderlens.sources.tables import PartedTable
 from orderlens.streaming.runner import Pace, start_stream
@@ -25,16 +26,19 @@ class FileIntake:
     def start(self, drop_folder: str, pace: Pace = Pace()) -> StreamingQuery:
         """Watch a drop folder, from where the last run stopped. A refused file stops nothing."""
         folder = DropFolder(self._spark, drop_folder)
+        if folder.has_receipts():
+            return start_stream(folder.arrivals(pace.files_per_trigger), self._land, self._storage, "intake", pace)
 
-        def land(arrivals: DataFrame, batch_id: int) -> None:
-            scan = scan_files(folder.fetch(arrivals))
-            ignored = arrivals.where(~file_kind().isin(WORKBOOK, CSV)).select(
-                "file_id", F.lit(IGNORED).alias("status"), F.lit(0).alias("landed_rows")
-            )
-            self._lines.put(scan.lines, batch_id)
-            self._log.put(scan.log.unionByName(ignored, allowMissingColumns=True), batch_id)
+        # Spark's file stream remembers paths and would miss a file that is overwritten. So a plain folder
+        # is listed at every trigger, and what the log does not know yet has arrived.
+        def poll(_: DataFrame, batch_id: int) -> None:
+            known = self._log.read(part for part in self._log.parts() if part != batch_id)
+            arrived = materialize(folder.listing().join(known, "file_id", "left_anti"))
+            if not arrived.isEmpty():
+                self._land(arrived, batch_id)
 
-        return start_stream(folder.watch(pace.files_per_trigger), land, self._storage, "intake", pace)
+        ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return start_stream(ticks, poll, self._storage, "intake", pace)
 
     def lines(self) -> DataFrame:
         """The typed lines of all landed files."""
@@ -43,3 +47,10 @@ class FileIntake:
     def log(self) -> DataFrame:
         """One row per arrived file: landed, refused with a reason, or ignored."""
         return self._log.read()
+
+    def _land(self, arrived: DataFrame, batch_id: int) -> None:
+        readable = file_kind().isin(WORKBOOK, CSV)
+        scan = scan_files(with_content(arrived.where(readable), lenient=True))
+        ignored = arrived.where(~readable).select("file_id", F.lit(IGNORED).alias("status"), F.lit(0).alias("landed_rows"))
+        self._lines.put(scan.lines, batch_id)
+        self._log.put(scan.log.unionByName(ignored, allowMissingColumns=True), batch_id)

@@ -1,16 +1,20 @@
 """Reading and archiving delivered files. The damaged files here are made up for the tests."""
 
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PythonException
 
 from orderlens.errors import MissingSourceError
 from orderlens.jobs.file_load import file_log, run_workbook_load
 from orderlens.jobs.snapshots import SnapshotArchive
+from orderlens.jobs.source_loads import run_source_loads
+from orderlens.operators.snapshots import file_digests
 from orderlens.plans import files
 from orderlens.schemas import DELIVERED_FILE, SOURCE_COLUMNS
-from orderlens.sources.drop_folder import DropFolder
-from orderlens.sources.file_scan import scan_files
+from orderlens.sources.drop_folder import DropFolder, with_content
+from orderlens.sources.file_scan import scan_files, scan_headers
 from orderlens.sources.parquet import read_table
 from tests.support.builders import (
     at,
@@ -119,10 +123,10 @@ def test_a_drop_folder_gives_back_exactly_what_was_delivered(spark, awkward_dir,
     archived = read_table(spark, awkward_dir, "source_files")
     folder = DropFolder(spark, str(tmp_path / "drop here"))
     with pytest.raises(MissingSourceError):
-        folder.read()
+        folder.listing()
     folder.deliver(archived)
 
-    assert tuples(folder.read()) == tuples(archived)
+    assert tuples(with_content(folder.listing()), *DELIVERED_FILE.names) == tuples(archived)
 
 
 def test_a_plain_folder_is_loaded_snapshotted_and_logged(spark, tmp_path, storage):
@@ -144,7 +148,8 @@ def test_a_plain_folder_is_loaded_snapshotted_and_logged(spark, tmp_path, storag
 
 
 def test_snapshots_continue_from_storage_and_a_rerun_adds_none(spark, storage):
-    sent = frame(spark, DELIVERED_FILE, (delivered(n, "a.csv", text.encode()) for n, text in enumerate("AABBA")))
+    versions = (delivered(n, "a.csv", text.encode()) for n, text in enumerate("AABBA"))
+    sent = files.restored_folder(frame(spark, DELIVERED_FILE, versions)).listing()
     archive = SnapshotArchive(spark, storage)
     for arrived in (sent.where("file_id < 3"), sent, sent):
         archive.record(arrived)
@@ -157,3 +162,36 @@ def test_snapshots_continue_from_storage_and_a_rerun_adds_none(spark, storage):
         (4, 3, 4),
     ]
     assert tuples(archive.snapshots(), "snapshot_no", "content") == [(1, b"A"), (2, b"B"), (3, b"A")]
+
+
+def test_a_second_run_opens_no_known_file(spark, tmp_path, storage, like_a_cluster):
+    folder, archive = DropFolder(spark, str(tmp_path / "drop")), SnapshotArchive(spark, storage)
+    for file_id in (1, 2):
+        folder.deliver(frame(spark, DELIVERED_FILE, [delivered(file_id, "a.xlsx", workbook_of([line(str(file_id))]))]))
+        archive.record(folder.listing())
+        assert tuples(run_source_loads(spark, folder.path, storage), "file_id", "status") == [(file_id, "success")]
+        for known in tmp_path.glob("drop/files/*/*"):
+            known.write_bytes(b"opening this would fail the run")
+
+    assert tuples(archive.snapshots(), "snapshot_no") == [(1,), (2,)]
+
+
+def test_a_file_overwritten_after_it_was_listed_is_never_taken_for_the_listed_one(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(b"old")
+    listed = DropFolder(spark, str(tmp_path)).listing()
+    assert tuples(with_content(listed), "content") == [(b"old",)]
+
+    (tmp_path / "a.csv.gz").write_bytes(b"new")
+    assert tuples(with_content(listed, lenient=True), "content") == [(None,)]
+    with pytest.raises(PythonException, match="overwritten"):
+        with_content(listed).collect()
+
+
+def test_no_shuffle_carries_the_bytes_of_a_file(spark, awkward_dir, like_a_cluster, capsys):
+    listed = files.restored_folder(read_table(spark, awkward_dir, "source_files")).listing()
+    chosen = with_content(listed.join(listed.where("file_id = 1"), "file_id", "left_anti"))
+
+    for result in (scan_headers(chosen), file_digests(chosen)):
+        result.explain()
+        after_opening, _ = capsys.readouterr().out.split("ArrowEvalPython")
+        assert not re.search("Exchange|Sort|Join", after_opening)
