@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.jobs.load import distinct_numbers
 from orderlens.jobs.sales_store import SalesStore
 from orderlens.operators.ledger import feed_status
 from orderlens.plans.models import archive_model
@@ -16,7 +17,7 @@ from orderlens.sources.models import save_model
 from orderlens.sources.parquet import read_table
 from orderlens.streaming import live_tables
 from orderlens.streaming.intake import FileIntake
-from orderlens.streaming.load import start_load
+from orderlens.streaming.load import Inbox, start_load
 from orderlens.streaming.runner import replay, shuffled_pieces
 from orderlens.streaming.scoring import ScoreStream
 
@@ -31,10 +32,13 @@ def _backfilled(live: live_tables.LiveTable, rows: DataFrame) -> DataFrame:
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse after the deliveries have streamed in, with a stop part of the way."""
     deliveries = read_table(spark, data_dir, "raw_orders")
-    comes_later = F.col("batch_no") > deliveries.agg(F.floor(F.avg("batch_no"))).first()[0]
     inbox, storage = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
-    waves = [deliveries.where(~comes_later), deliveries.where(comes_later)]
-    replay(waves, inbox, lambda: start_load(spark, inbox, storage))
+    numbers = distinct_numbers(deliveries, "batch_no")
+    half = len(numbers) // 2
+    for wave in filter(None, (numbers[:half], numbers[half:])):
+        for batch_no in wave:
+            Inbox(spark, inbox).deliver(deliveries.where(F.col("batch_no") == batch_no), batch_no)
+        start_load(spark, inbox, storage).awaitTermination()
     return SalesStore(spark, storage).warehouse().select(*WAREHOUSE_LINE.names)
 
 

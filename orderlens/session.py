@@ -78,7 +78,5 @@ def materialize_as_table(rows: DataFrame, partition_by: str | None = None) -> Da
     """Like :func:`materialize`, but as Parquet, so that readers can skip columns and partitions."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    if partition_by:
-        rows = rows.hint("rebalance", partition_by)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

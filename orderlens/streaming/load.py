@@ -6,32 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.lines import quarantine_reason
-from orderlens.jobs.load import LoadOptions, LoadRun
-from orderlens.operators.frames import first_per_key
+from orderlens.jobs.load import LoadOptions, LoadRun, distinct_numbers
+from orderlens.operators.frames import first_per_key, literal_rows
 from orderlens.operators.staging import stage_lines
-from orderlens.schemas import DELIVERED_LINE
+from orderlens.schemas import LONG, SOURCE_LINE, record
+from orderlens.sources.filesystem import create_marker, names_in
+from orderlens.sources.tables import PartedTable
 from orderlens.streaming.runner import Pace, read_arrivals, start_stream
 
+_RECEIPT = record(batch_no=LONG)
+
+
+class Inbox:
+    """Deliveries of raw lines. Each has a folder of its own, and a small receipt that is written last.
+
+    A stream follows the receipts, so it takes a delivery whole however many files that has.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.deliveries = PartedTable(spark, f"{path}/deliveries", SOURCE_LINE)
+        self.receipts = f"{path}/receipts"
+
+    def deliver(self, lines: DataFrame, batch_no: int) -> None:
+        """Hand over all lines of a delivery."""
+        self.deliveries.put(lines, batch_no)
+        receipt = literal_rows(lines.sparkSession, _RECEIPT, [{"batch_no": batch_no}])
+        receipt.write.parquet(self.receipts, mode="append")
+
 
 def start_load(
     spark: SparkSession, inbox: str, storage: str, options: LoadOptions = LoadOptions(), pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Append the unseen lines of each micro-batch, as a checked and recorded load run.
+    """Append the unseen lines of the deliveries in an :class:`Inbox`, as checked and recorded load runs.
 
+    Deliveries are loaded in the order of their numbers, even if their receipts are noticed in another.
     The warehouse itself remembers what was seen. So the stream needs neither state nor a watermark,
     a copy is recognized however late it comes, and a repeated micro-batch inserts nothing.
     """
+    box, loaded_markers = Inbox(spark, inbox), f"{storage}/loaded_deliveries"
 
-    def load(deliveries: DataFrame, _: int) -> None:
-        with LoadRun(deliveries.sparkSession, storage, options) as run:
-            run.describe_source(deliveries.count())
-            run.write_warehouse(_stage_deliveries(deliveries))
+    def load(receipts: DataFrame, _: int) -> None:
+        announced = distinct_numbers(receipts, "batch_no")
+        loaded = set(map(int, names_in(spark, loaded_markers)))
+        due = {number for number in box.deliveries.parts() if number <= announced[-1]} - loaded
+        lines = box.deliveries.read(due.union(announced), numbered=True)
+        with LoadRun(spark, storage, options) as run:
+            run.describe_source(lines.count())
+            run.write_warehouse(_stage_deliveries(lines))
             run.publish()
+        for number in due:
+            create_marker(spark, f"{loaded_markers}/{number}")
 
-    return start_stream(read_arrivals(spark, inbox, DELIVERED_LINE, pace), load, storage, "load", pace)
+    return start_stream(read_arrivals(spark, box.receipts, _RECEIPT, pace), load, storage, "load", pace)
 
 
-def _stage_deliveries(deliveries: DataFrame) -> DataFrame:
+def _stage_deliveries(lines: DataFrame) -> DataFrame:
     """Stage each delivery alone; the earliest one then supplies a line, as if they had come singly."""
-    staged = stage_lines(deliveries, per=["batch_no"]).withColumn("reason", quarantine_reason())
-    return first_per_key(staged, ["row_hash", "reason"], ["batch_no"]).drop("batch_no", "reason")
+    staged = stage_lines(lines, per=["part"]).withColumn("reason", quarantine_reason())
+    return first_per_key(staged, ["row_hash", "reason"], ["part"]).drop("part", "reason")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderlens.session import materialize_as_table
 from orderlens.sources.parquet import arrivals_reader
 
 
@@ -42,9 +43,10 @@ def start_stream(
 
 
 def shuffled_pieces(rows: DataFrame, count: int = 3) -> list[DataFrame]:
-    """All rows, cut into pieces with no regard to their time, customer or order."""
+    """All rows, cut in one pass into pieces with no regard to their time, customer or order."""
     piece = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
-    return [rows.where(piece == number) for number in range(count)]
+    cut = materialize_as_table(rows.withColumn("piece", piece), partition_by="piece")
+    return [cut.where(F.col("piece") == number).drop("piece") for number in range(count)]
 
 
 def replay(pieces: Iterable[DataFrame], inbox: str, start: Callable[[], StreamingQuery]) -> None:

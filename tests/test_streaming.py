@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 from orderlens.jobs.sales_store import SalesStore
 from orderlens.operators.classifier import fit_classifier
 from orderlens.plans.streams import stream_file_intake
-from orderlens.schemas import ARCHIVED_FEATURES, DELIVERED_LINE, MODEL_INPUTS, NUMBERED_BASELINE, WAREHOUSE_LINE
+from orderlens.schemas import ARCHIVED_FEATURES, MODEL_INPUTS, NUMBERED_BASELINE, SOURCE_LINE, WAREHOUSE_LINE
 from orderlens.settings import Boosting
 from orderlens.sources.models import save_model
 from orderlens.streaming import intake, live_tables, load, scoring
-from orderlens.streaming.runner import replay
+from orderlens.streaming.runner import Pace, replay
 from tests.support.builders import at, csv_of, delivered, frame, line, sale, tuples, workbook_of, write_table
 
 
@@ -47,13 +47,21 @@ def test_a_late_line_corrects_its_date_once(spark, tmp_path, storage, crash_then
     assert tuples(daily) == [(date(2020, 1, 1), 1, 2, 6), (date(2024, 1, 1), 1, 1, 1)]
 
 
-def test_the_earliest_delivery_supplies_a_line_and_a_replay_adds_none(spark, tmp_path, storage, crash_then_resume):
+@pytest.mark.parametrize(("files_per_trigger", "receipt_order"), [(1, (1, 2)), (1, (2, 1)), (1_000, (1, 2))])
+def test_the_earliest_delivery_supplies_a_line_and_a_replay_adds_none(
+    spark, tmp_path, storage, crash_then_resume, files_per_trigger, receipt_order
+):
     inbox = str(tmp_path / "inbox")
-    lines = [line(time="2024-01-05 10:00:50", batch_no=1), line(batch_no=2), line("2", None, batch_no=2)]
-    frame(spark, DELIVERED_LINE, lines).write.parquet(inbox)
-    crash_then_resume(load, lambda: load.start_load(spark, inbox, storage))
+    deliveries = {
+        1: [line(time=f"2024-01-05 10:00:{second}") for second in (55, 50, 58)],
+        2: [line(time="2024-01-05 10:00:05"), line(), line("2", None)],
+    }
+    for batch_no in receipt_order:
+        load.Inbox(spark, inbox).deliver(frame(spark, SOURCE_LINE, deliveries[batch_no]), batch_no)
+    crash_then_resume(load, lambda: load.start_load(spark, inbox, storage, pace=Pace(files_per_trigger)))
 
     store = SalesStore(spark, storage)
+    assert len(list(tmp_path.glob("inbox/deliveries/part=1/*/*.parquet"))) > 1
     assert tuples(store.warehouse(), "invoicedate") == [(at("2024-01-05 10:00:50"),)]
     assert tuples(store.daily()) == [(date(2024, 1, 5), 1, 1, 1)]
 
@@ -98,6 +106,20 @@ def test_files_dropped_into_a_plain_folder_land_once(spark, tmp_path, storage, c
     assert tuples(job.log(), "status", "reason") == [("landed", None), ("landed", None), ("refused", "no rows")]
 
 
+def test_overwritten_hidden_and_empty_files_of_a_plain_folder_are_all_noticed(spark, tmp_path, storage):
+    feed = tmp_path / "drop" / "main"
+    feed.mkdir(parents=True)
+    job = intake.FileIntake(spark, storage)
+    grown = {"north.csv": csv_of([line("1"), line("2")]), "_south.csv": csv_of([line("3")]), ".east.xlsx": b""}
+    for dropped in ({"north.csv": csv_of([line("1")])}, {}, grown):
+        for name, content in dropped.items():
+            (feed / name).write_bytes(content)
+        job.start(str(feed.parent)).awaitTermination()
+
+    assert tuples(job.lines(), "invoiceno") == [("1",), ("1",), ("2",), ("3",)]
+    assert tuples(job.log(), "status", "reason") == [*[("landed", None)] * 3, ("refused", "no content")]
+
+
 def test_the_intake_log_has_a_row_for_every_file(spark, tmp_path):
     lines = [line("1", "2024-01-09"), line("C2", None)]
     files = [("a.xlsx", workbook_of(lines)), ("a.xlsx", workbook_of(lines)), ("b.CSV", csv_of(lines[1:]))]
