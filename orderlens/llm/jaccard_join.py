@@ -113,9 +113,9 @@ def _neighbours(sketches: DataFrame) -> DataFrame:
     """
     keyed = sketches.select("node", "copies", F.explode("keys").alias("key"))
     may_be_hot = F.col("key").bitwiseAND(BOILERPLATE_FLAG) != 0
-    holders = {"hub": F.min("node"), "holders": F.count("node")}
-    cold = keyed.where(~may_be_hot).withColumns({name: of.over(Window.partitionBy("key")) for name, of in holders.items()})
-    hot_keys = keyed.where(may_be_hot).groupBy("key").agg(*(of.alias(name) for name, of in holders.items()))
+    hub, holders, by_key = F.min("node"), F.count("node"), Window.partitionBy("key")
+    cold = keyed.where(~may_be_hot).withColumns({"hub": hub.over(by_key), "holders": holders.over(by_key)})
+    hot_keys = keyed.where(may_be_hot).groupBy("key").agg(hub.alias("hub"), holders.alias("holders"))
     hot = keyed.where(may_be_hot).join(Lookup(hot_keys.where("holders > 1")).side(), "key")
 
     band = F.col("key").bitwiseAND(BAND_MASK).cast("int").alias("band")

@@ -145,11 +145,8 @@ def _with_slots(blocks: DataFrame, turns: Mapping[int, Sequence[int]], period: i
     shares = literal_rows(
         spark, record(lane=INT, share=LONG), ({"lane": lane, "share": len(slots)} for lane, slots in turns.items())
     )
-    pattern = literal_rows(
-        spark,
-        record(lane=INT, turn=LONG, place=LONG),
-        ({"lane": lane, "turn": turn, "place": slot} for lane, slots in turns.items() for turn, slot in enumerate(slots)),
-    )
+    places = ({"lane": lane, "turn": turn, "place": slot} for lane in turns for turn, slot in enumerate(turns[lane]))
+    pattern = literal_rows(spark, record(lane=INT, turn=LONG, place=LONG), places)
     in_turn = blocks.join(F.broadcast(shares), "lane", "left").withColumn("turn", F.col("block") % F.col("share"))
     return in_turn.join(F.broadcast(pattern), ["lane", "turn"], "left").withColumns(
         {

@@ -48,4 +48,5 @@ shared AS (
     SELECT shared.id, other FROM shared JOIN nodes a ON a.id = shared.id JOIN nodes b ON b.id = other
     WHERE 100 * overlap >= 85 * (a.n_shingles + b.n_shingles - overlap)
 ), {_COMPONENTS}
-SELECT id AS doc_id, n_shingles, component_id, n_links, id = component_id AS kept FROM nodes JOIN components USING (id)"""
+SELECT id AS doc_id, n_shingles, component_id, n_links, id = component_id AS kept
+FROM nodes JOIN components USING (id)"""

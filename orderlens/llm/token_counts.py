@@ -111,7 +111,8 @@ def _counted(documents: DataFrame, tokenizers: dict[str, TokenizerFile]) -> Data
         return lambda text: ([(version, 1, len(encode(text))) for version, encode in encoders.items()],)
 
     counts = record(counts=ArrayType(record(tokenizer_version=TEXT, n_docs=LONG, n_tokens=LONG)))
-    return annotate(spread(documents), "text", counts, make_counter).select("doc_id", "source", "lang", F.inline("counts"))
+    counted = annotate(spread(documents), "text", counts, make_counter)
+    return counted.select("doc_id", "source", "lang", F.inline("counts"))
 
 
 def _net(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:

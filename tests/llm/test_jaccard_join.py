@@ -65,8 +65,9 @@ def test_bitmaps_bound_the_overlap_that_intersection_measures(sets):
 
 def test_every_link_is_counted_once(spark):
     texts = families()
+    linked = jaccard_join(texts_of(spark, *texts))
 
-    assert tuples(jaccard_join(texts_of(spark, *texts)), "doc_id", "n_links", "component_id") == by_brute_force(texts, 5, 0.8)
+    assert tuples(linked, "doc_id", "n_links", "component_id") == by_brute_force(texts, 5, 0.8)
 
 
 def test_crowded_neighbourhoods_are_cut_into_tiles_without_losing_a_link(spark, without_broadcasts):

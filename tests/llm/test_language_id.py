@@ -6,7 +6,15 @@ import pytest
 
 from orderlens.llm import plans
 from orderlens.llm.language_id import CompressionClassifier, fit_dictionaries, identify_languages
-from tests.llm.corpus import SYLLABLES, document, documents_of, prose, texts_of, with_clashing_columns, write_corpus_table
+from tests.llm.corpus import (
+    SYLLABLES,
+    document,
+    documents_of,
+    prose,
+    texts_of,
+    with_clashing_columns,
+    write_corpus_table,
+)
 from tests.support.builders import table_rows, tuples
 
 TAGGED = [document(seed, prose(seed, 80, lang), lang) for seed, lang in enumerate(list(SYLLABLES) * 20)]

@@ -19,7 +19,7 @@ from orderlens.llm.tokenizer import TokenizerFile
 from tests.llm.corpus import document, documents_of, prose, texts_of, with_clashing_columns
 from tests.support.builders import table_rows, tuples
 
-AWKWARD_TEXT = st.lists(st.sampled_from([" ", "\n", "\xa0", "\x1c", "'s", "a", "1", "<|endoftext|>"]) | st.text()).map("".join)
+FRAGMENT = st.sampled_from([" ", "\n", "\xa0", "\x1c", "'s", "a", "1", "<|endoftext|>"]) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,7 @@ def sequences_for(capacity, counts):
 
 
 @settings(deadline=None, max_examples=500)
-@given(AWKWARD_TEXT)
+@given(st.lists(FRAGMENT).map("".join))
 def test_the_fast_engine_gives_the_ids_of_the_tokenizers_library(encode, plain_ids, text):
     assert encode(text).tolist() == plain_ids(text)
 

@@ -7,7 +7,15 @@ import pytest
 
 import corpus_pipeline
 from orderlens.session import materialize_as_table
-from tests.llm.corpus import CLASHING_NAMES, document, documents_of, edited, prose, with_clashing_columns, write_corpus_table
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    document,
+    documents_of,
+    edited,
+    prose,
+    with_clashing_columns,
+    write_corpus_table,
+)
 from tests.support.builders import tuples
 
 CLEAN = [
@@ -52,10 +60,10 @@ def test_only_the_secret_is_changed(results):
 
 
 def test_the_hot_source_is_thinned_and_extra_columns_survive(results):
-    mixed = results["source_mixing"]
+    mixed, extra = results["source_mixing"], dict.fromkeys(CLASHING_NAMES, "extra")
 
     assert Counter(row["source"] for row in mixed) == {"hot": 16, "small0": 11, "small1": 10, None: 1}
-    assert all(row == CLEAN[row["doc_id"]] | dict.fromkeys(CLASHING_NAMES, "extra") for row in mixed if row["doc_id"] < 60)
+    assert all(row == CLEAN[row["doc_id"]] | extra for row in mixed if row["doc_id"] < 60)
 
 
 def test_exactly_the_mixed_and_masked_texts_are_packed(results, plain_ids):

@@ -52,9 +52,11 @@ def test_a_ranker_learned_from_pairs_orders_unseen_and_odd_texts(spark):
 
     taught = texts_of(spark, *(make(seed) for seed in range(10) for make in (prose, shouted)))
     pairs = [(number, number + 1) for number in range(0, 20, 2)] + [(0, 999), (None, 1)]
-    ranker = fit_ranker(with_clashing_columns(taught.union(taught)), spark.createDataFrame(pairs, "winner int, loser int"))
+    preferences = spark.createDataFrame(pairs, "winner int, loser int")
+    ranker = fit_ranker(with_clashing_columns(taught.union(taught)), preferences)
 
-    unseen = with_clashing_columns(texts_of(spark, prose(50), prose(50), shouted(51), prose(52, 150_000), " ", "", None))
+    texts = [prose(50), prose(50), shouted(51), prose(52, 150_000), " ", "", None]
+    unseen = with_clashing_columns(texts_of(spark, *texts))
     good, copy, bad, long, *blank = (row[1] for row in tuples(rank_documents(unseen, ranker), "doc_id", "strength"))
     assert good == copy > 0 > bad and abs(long) < STRENGTH_LIMIT
     assert blank == [-STRENGTH_LIMIT] * 3

@@ -124,12 +124,12 @@ def test_the_report_matches_plain_regular_expressions(spark, small_dir, tmp_path
     rows = [*table_rows(small_dir, "documents"), *(document(-1 - number, text) for number, text in enumerate(odd))]
     report = plans.secret_report(spark, write_corpus_table(tmp_path, "documents", rows))
 
-    extra = {}
-    for row, (doc_id, *counts, digest, spans) in zip(sorted(rows, key=lambda row: row["doc_id"]), tuples(report), strict=True):
-        shapes = known_shapes(row["text"])
+    texts, extra = {row["doc_id"]: row["text"] for row in rows}, {}
+    for doc_id, *counts, digest, spans in tuples(report):
+        shapes = known_shapes(texts.pop(doc_id))
         listed = [":".join(map(str, span)) for span in shapes]
         assert counts == [sum(span[0] == kind for span in shapes) for kind in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in spans.split(",") if span and not span.startswith("entropy")] == listed
         extra[doc_id] = spans.count("entropy")
-    assert +Counter(extra) == {-3: 1}
+    assert not texts and +Counter(extra) == {-3: 1}

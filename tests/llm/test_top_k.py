@@ -25,7 +25,9 @@ def by_brute_force(ids, vectors, query, k, skip_id=None):
 
 
 @settings(deadline=None)
-@given(arrays(np.int64, st.tuples(st.integers(1, 60), st.integers(1, 4)), elements=st.integers(-2, 2)), st.integers(1, 5))
+@given(
+    arrays(np.int64, st.tuples(st.integers(1, 60), st.integers(1, 4)), elements=st.integers(-2, 2)), st.integers(1, 5)
+)
 def test_a_shard_gives_the_exact_top_k_among_many_ties(vectors, k):
     ids = np.arange(len(vectors))[::-1]
     found, scores, _ = SortedLists(ids, vectors).search(vectors[0], k, skip_id=ids[0])
