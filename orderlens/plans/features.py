@@ -11,7 +11,7 @@ from orderlens.jobs.model_store import ModelStore
 from orderlens.operators import features, orders
 from orderlens.operators.periods import Timeline, period_coverage
 from orderlens.operators.segments import class_counts
-from orderlens.reporting import log_report
+from orderlens.reporting import publish_report
 from orderlens.session import materialize, scratch_folder
 from orderlens.settings import FEATURE_TABLE_WINDOWS, SCORING_WINDOWS, TRAINING_SHIFT_DAYS, TRAINING_WINDOWS, Windows
 from orderlens.sources.parquet import read_table
@@ -64,12 +64,12 @@ def scoring_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.customer_features(lines, timeline)
 
 
-def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 features and the label of every customer in the training window; logs the class balance."""
+def training_dataset(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """The 15 features and the label of every customer in the training window. Label counts go to ``reports``."""
     lines, timeline = anchored_warehouse(spark, data_dir, TRAINING_WINDOWS)
     features.require_customers(lines, timeline)
     dataset = materialize(features.with_label(features.customer_features(lines, timeline), lines, timeline))
-    log_report(logger, "class balance", class_counts(dataset, "target"))
+    publish_report(logger, "class_balance", class_counts(dataset, "target"), reports)
     return dataset
 
 

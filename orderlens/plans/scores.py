@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from orderlens.functions.scores import is_share
 from orderlens.jobs.model_store import ModelStore
 from orderlens.operators import segments
-from orderlens.reporting import log_report
+from orderlens.reporting import publish_report
 from orderlens.session import scratch_folder
 from orderlens.sources.parquet import read_table
 
 logger = logging.getLogger(__name__)
 
 
-def score_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every score's prediction by its model's threshold, and its segment. Warns of unusable models."""
+def score_decisions(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Every score's prediction by its model's threshold, and its segment. Unusable models go to ``reports``."""
     scores, models = read_table(spark, data_dir, "customer_scores"), read_table(spark, data_dir, "training_runs")
-    log_report(logger, "no valid threshold", segments.models_without_threshold(scores, models), logging.WARNING)
+    unusable = segments.models_without_threshold(scores, models)
+    publish_report(logger, "models_without_threshold", unusable, reports, logging.WARNING)
     return segments.decide_by_model(scores, models).select("customerid", "run_id", "model_id", "prediction", "segment")
 
 

@@ -1,4 +1,4 @@
-"""Small reports in a job's log."""
+"""Reports beside a job's result: stored whole, with their first rows in the log."""
 
 from __future__ import annotations
 
@@ -6,11 +6,29 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from orderlens.session import scratch_folder
+
 LOGGED_ROWS = 50
 
 
+def publish_report(
+    logger: logging.Logger, name: str, report: DataFrame, folder: str | None = None, level: int = logging.INFO
+) -> None:
+    """Store a report as the Parquet table ``<folder>/<name>`` and, if it has rows, log where and its head.
+
+    Without a folder it goes to shared scratch space. An earlier report is never overwritten.
+    """
+    spark = report.sparkSession
+    path = f"{folder or scratch_folder(spark, 'reports')}/{name}"
+    report.write.parquet(path)
+    stored = spark.read.schema(report.schema).parquet(path)
+    if logger.isEnabledFor(level) and (rows := stored.count()):
+        logger.log(level, "%s: %d rows are stored at %s", name, rows, path)
+        log_report(logger, name, stored, level)
+
+
 def log_report(logger: logging.Logger, title: str, report: DataFrame, level: int = logging.INFO) -> None:
-    """Log the head of a report, one row a line. Nothing is computed if nobody would see it."""
+    """Log the head of what is stored elsewhere, one row a line. Nothing is computed if nobody would see it."""
     if not logger.isEnabledFor(level):
         return
     rows = report.take(LOGGED_ROWS + 1)
