@@ -18,6 +18,7 @@ from orderlens.schemas import (
     LABELLED_FEATURES,
     MODEL_METRIC,
     REGISTERED_MODEL,
+    RETRAINING_RECORD,
     SCORING_RECORD,
     TRAINING_RUN,
 )
@@ -54,31 +55,35 @@ class Registry:
 
 
 class History:
-    """An append-only table that gains the rows of one rising id at a time, all or nothing.
+    """An append-only table that gains the rows of one id at a time, all or nothing.
 
-    Each part is numbered by the highest id in it, so the next id is known without reading a row.
+    Each id is a part of its own, so the next one is known without reading a row. Adopted rows lie beside
+    them in a single part, which is numbered by their highest id.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, id_column: str, *keys: str):
         self._table = PartedTable(spark, path, schema)
+        self._adopted = PartedTable(spark, f"{path}_adopted", schema)
         self._id_column = id_column
         self._keys = keys
 
     def adopt(self, rows: DataFrame) -> None:
         """Start an empty history with rows that were kept elsewhere, under their own ids."""
-        if self._table.parts():
+        if self._table.parts() or self._adopted.parts():
             raise ValueError(f"{self._table.path} already holds rows")
         highest = rows.agg(F.max(self._id_column)).first()[0]
         if highest is not None:
-            self._table.put(rows, highest)
+            self._adopted.put(rows, highest)
 
     def next_id(self) -> int:
         """One more than the highest stored id, or 1."""
-        return self._table.next_part()
+        return max([*self._adopted.parts(), *self._table.parts()], default=0) + 1
 
     def holds(self, id_value: int) -> bool:
-        """Whether the history has reached this id."""
-        return any(part >= id_value for part in self._table.parts())
+        """Whether this very id is stored. A stopped run is not, however many later ones are."""
+        if id_value in self._table.parts():
+            return True
+        return any(highest >= id_value for highest in self._adopted.parts()) and not self.read(id_value).isEmpty()
 
     def draft(self, rows: DataFrame, id_value: int) -> Draft:
         """Write one row per key under an id, without making them part of the history."""
@@ -91,15 +96,16 @@ class History:
             self.put(rows, id_value)
 
     def put(self, rows: DataFrame, id_value: int) -> None:
-        """Store rows under the newest id, in place of any that an unfinished job left under it."""
+        """Store rows under an id, in place of any that an unfinished job left under it."""
         self._table.commit(self.draft(rows, id_value))
 
     def read(self, id_value: int | None = None) -> DataFrame:
         """The whole history, or the rows of one id from the one part that can hold them."""
         if id_value is None:
-            return self._table.read()
-        part = [part for part in self._table.parts() if part >= id_value][:1]
-        return self._table.read(part).where(F.col(self._id_column) == id_value)
+            return self._adopted.read().union(self._table.read())
+        if id_value in self._table.parts():
+            return self._table.read([id_value])
+        return self._adopted.read().where(F.col(self._id_column) == id_value)
 
 
 class ModelStore:
@@ -113,5 +119,6 @@ class ModelStore:
         self.drift = History(spark, f"{storage}/feature_drift", FEATURE_DRIFT, "run_id", "feature_name")
         self.scores = History(spark, f"{storage}/customer_scores", DECIDED_SCORE, "run_id", "customerid")
         self.scoring_runs = KeyedTable(spark, f"{storage}/scoring_runs", SCORING_RECORD, ["run_id"])
+        self.retraining_runs = History(spark, f"{storage}/retraining_runs", RETRAINING_RECORD, "run_id", "run_id")
         self.features = ReplacedTable(spark, f"{storage}/customer_features", CUSTOMER_FEATURES)
         self.labelled = ReplacedTable(spark, f"{storage}/labelled_features", LABELLED_FEATURES)

@@ -6,7 +6,7 @@ import logging
 from dataclasses import asdict, dataclass, fields, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import instant, utc_now
@@ -75,14 +75,27 @@ def run_scoring(
     store = ModelStore(spark, storage)
     run_id = store.scores.next_id() if run_id is None else run_id
     if store.scores.holds(run_id):
-        return _recorded_run(store, run_id)
+        return recorded_run(store, run_id)
 
     active = store.registry.active()
     lines = open_warehouse(spark, warehouse)
     timeline = Timeline.of(lines, replace(windows, recency_from=active.recency_from or windows.recency_from))
     require_customers(lines, timeline)
-    model = load_model(spark, active.model_path)
     inputs = materialize(model_inputs(lines, timeline).drop("target"))
+    return score_inputs(store, active, inputs, run_id, options, windows)
+
+
+def score_inputs(
+    store: ModelStore,
+    active: Row,
+    inputs: DataFrame,
+    run_id: int,
+    options: ScoringOptions,
+    windows: Windows | None = None,
+) -> ScoringRun:
+    """Score ready model inputs with a registered model, and store their drift, the run's record and the scores."""
+    spark = inputs.sparkSession
+    model = load_model(spark, active.model_path)
     scores = decided_scores(model, inputs, active.model_id, active.threshold, options.cuts)
 
     compared = drift.compare(exact_profile(inputs, features=input_names(model)), store.baselines.read(active.model_id))
@@ -90,7 +103,8 @@ def run_scoring(
     flags = store.drift.read(run_id).agg(*drift.run_flags(options.drift_threshold)).first()
 
     run = ScoringRun(run_id, active.model_id, inputs.count(), **flags.asDict())
-    record = {**asdict(run), **asdict(windows), "drift_threshold": options.drift_threshold, "created_at": utc_now()}
+    record = {**asdict(run), "drift_threshold": options.drift_threshold, "created_at": utc_now()}
+    record |= asdict(windows) if windows else {}
     store.scoring_runs.upsert(literal_rows(spark, SCORING_RECORD, [record]))
     store.scores.put(scores, run_id)
     _log_reports(store, run_id, options.cuts)
@@ -106,8 +120,9 @@ def _log_reports(store: ModelStore, run_id: int, cuts: SegmentCuts) -> None:
         log_report(logger, "drift", store.drift.read(run_id))
 
 
-def _recorded_run(store: ModelStore, run_id: int) -> ScoringRun:
+def recorded_run(store: ModelStore, run_id: int) -> ScoringRun:
+    """The record of a run whose scores are stored."""
     recorded = store.scoring_runs.read().where(F.col("run_id") == run_id).first()
     if recorded is None:
-        raise ValueError(f"the score history has moved past run id {run_id}")
+        raise ValueError(f"the scores of run {run_id} were adopted without a record")
     return ScoringRun(*(recorded[field.name] for field in fields(ScoringRun)))

@@ -116,7 +116,7 @@ def fit_candidates(
 
 
 def register_candidate(
-    store: ModelStore, candidate: Candidate, windows: Windows, options: TrainingOptions
+    store: ModelStore, candidate: Candidate, windows: Windows | None, options: TrainingOptions
 ) -> TrainingRun:
     """Save the model if it passes, store its baseline and metrics either way, and register it last."""
     spark = candidate.dataset.sparkSession
@@ -129,7 +129,7 @@ def register_candidate(
         "threshold": options.threshold,
         "roc_auc": candidate.roc_auc,
         "created_at": utc_now(),
-        **asdict(windows),
+        **(asdict(windows) if windows else {}),
     }
     store.baselines.put(baseline_of(candidate.dataset), model_id)
     store.metrics.put(candidate.metrics(), model_id)

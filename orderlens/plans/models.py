@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.scores import is_held_out
 from orderlens.jobs.feature_tables import run_train_and_score
 from orderlens.jobs.model_store import ModelStore
+from orderlens.jobs.retrain import replay_feature_runs
 from orderlens.jobs.routines import run_delivery_cycle, run_source_to_scores
 from orderlens.jobs.sales_store import open_warehouse
 from orderlens.jobs.score import run_scoring
@@ -23,7 +24,7 @@ from orderlens.operators.frames import literal_rows
 from orderlens.operators.periods import Timeline
 from orderlens.operators.segments import summarize_probabilities
 from orderlens.plans.features import anchored_warehouse
-from orderlens.reporting import log_report
+from orderlens.reporting import publish_report
 from orderlens.schemas import INT, LONG, record
 from orderlens.session import materialize, scratch_folder
 from orderlens.settings import SCORING_WINDOWS, TRAINING_SHIFT_DAYS, Boosting
@@ -68,8 +69,13 @@ def boosting_curve(spark: SparkSession, data_dir: str, boosting: Boosting = Boos
     return loss_curve(*archive_model(spark, data_dir, boosting))
 
 
-def out_of_time_validation(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
-    """Scores for the latest window from two models trained earlier, one per origin of recency."""
+def out_of_time_validation(
+    spark: SparkSession, data_dir: str, boosting: Boosting = Boosting(), reports: str | None = None
+) -> DataFrame:
+    """Scores for the latest window from two models trained earlier, one per origin of recency.
+
+    The AUC of both goes to ``reports``.
+    """
     to_anchor = materialize(model_inputs_by_shift(*anchored_warehouse(spark, data_dir), [TRAINING_SHIFT_DAYS, 0]))
     to_cutoff = to_anchor.withColumn("days_since_last_order", recency_to_cutoff(SCORING_WINDOWS))
     variants = {"anchor": to_anchor, "cutoff": to_cutoff}
@@ -80,7 +86,7 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, boosting: Boostin
         for (origin, inputs), candidate in zip(variants.items(), candidates)
     )
     both = reduce(DataFrame.unionByName, scored)
-    log_report(logger, "AUC on the later window", exact_auc(both, ["recency_from"]))
+    publish_report(logger, "later_window_auc", exact_auc(both, ["recency_from"]), reports)
     return both.select("recency_from", "customerid", "days_since_last_order", "target", "probability")
 
 
@@ -146,6 +152,13 @@ def load_and_score_cycle(spark: SparkSession, data_dir: str, boosting: Boosting
     )
 
 
+def retrain_on_drift_job(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """Score the archived runs in turn, retraining on drift, and show each run's model, flags and successor."""
+    storage = scratch_folder(spark, "routine")
+    replay_feature_runs(read_table(spark, data_dir, "archived_features"), storage, TrainingOptions(boosting))
+    return ModelStore(spark, storage).retraining_runs.read()
+
+
 def shift_model_comparison(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Register a model per window shift, and set each one's AUC against ranking by order count."""
     storage = scratch_folder(spark, "training")

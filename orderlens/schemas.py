@@ -160,6 +160,16 @@ SCORING_RUN = record(run_id=LONG, model_id=LONG, f_start=INT, f_end=INT, created
 SCORING_RECORD = record(
     SCORING_RUN, rows_count=LONG, drift_detected_mean=FLAG, drift_detected_std=FLAG, drift_threshold=DOUBLE
 )
+RETRAINING_RECORD = record(
+    run_id=LONG,
+    rows_count=LONG,
+    model_id=LONG,
+    drift_detected_mean=FLAG,
+    drift_detected_std=FLAG,
+    score_auc=DOUBLE,
+    new_model_id=LONG,
+    holdout_auc=DOUBLE,
+)
 
 INPUT_TABLES = {
     "raw_orders": DELIVERED_LINE,

@@ -6,13 +6,15 @@ import pytest
 
 from orderlens.errors import MissingInputsError, MissingModelError
 from orderlens.jobs.model_store import History, ModelStore
+from orderlens.jobs.retrain import run_score_and_retrain
 from orderlens.jobs.score import run_scoring
 from orderlens.jobs.train import TrainingOptions, run_training
 from orderlens.operators.classifier import predict
 from orderlens.schemas import LABELLED_FEATURES, TRAINING_RUN
 from orderlens.settings import Boosting, SegmentCuts, Windows
 from orderlens.sources.models import load_model
-from orderlens.sources.parquet import table_path
+from orderlens.sources.parquet import read_table, table_path
+from tests.support.brute_force import auc
 from tests.support.builders import frame, tuples
 
 QUICK = Boosting(trees=2)
@@ -90,6 +92,19 @@ def test_scoring_needs_an_active_saved_model_with_a_valid_threshold(spark, wareh
         run_scoring(spark, warehouse, storage)
 
 
+def test_a_retraining_run_measures_its_stored_scores_and_is_not_repeated(spark, small_dir, storage):
+    archive, store = read_table(spark, small_dir, "archived_features"), ModelStore(spark, storage)
+    first, second, repeated = (
+        run_score_and_retrain(archive.where(f"run_id = {run_id}"), storage, run_id, TrainingOptions(QUICK, gate=None))
+        for run_id in (1, 8, 8)
+    )
+    scored = store.scores.read().join(archive, ["run_id", "customerid"]).collect()
+
+    assert (first.model_id, first.new_model_id, second.model_id, second.new_model_id) == (None, 1, 1, 2)
+    assert (second.rows_count, second.score_auc) == (len(scored), round(auc(scored), 4))
+    assert repeated == second and store.registry.read().count() == 2
+
+
 def test_a_passing_model_replaces_a_better_one(spark, storage):
     registry = ModelStore(spark, storage).registry
     for aucs in ({1: 0.9}, {1: 0.9, 4: 0.7}, {5: 0.6999}):

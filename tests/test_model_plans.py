@@ -1,12 +1,15 @@
-"""The model plans by their invariants. Few, bolder trees keep these fits short."""
+"""The model plans by their invariants. Few, bolder trees keep most of these fits short."""
 
 import math
+import re
+import statistics
 from collections import defaultdict
 from itertools import pairwise
 
 import pytest
 
 from orderlens.errors import EmptyInputError
+from orderlens.operators.classifier import loss_curve, predict
 from orderlens.plans import drift_sql, evaluation_sql, features_sql, models, staging_sql
 from orderlens.plans.streams import stream_score_customers
 from orderlens.schemas import MODEL_INPUTS
@@ -51,7 +54,37 @@ def archive(small_dir):
     return groups
 
 
-def test_the_full_size_model_ranks_and_is_calibrated_on_held_out_rows(spark, small_dir, archive):
+@pytest.fixture(scope="module")
+def full_size(spark, small_dir):
+    """The default model of the archived features, with its training and held-out rows."""
+    return models.archive_model(spark, small_dir, Boosting())
+
+
+def test_the_full_size_model_ranks_the_rows_that_it_was_fitted_on(full_size, archive):
+    model, training, _ = full_size
+
+    assert_ranks_well(predict(model, training).collect(), archive["training"], 0.03, "customerid", "run_id")
+
+
+def test_the_full_size_loss_falls_below_that_of_the_base_rate(full_size, archive):
+    losses = [loss for _, loss in tuples(loss_curve(*full_size), "tree_count", "train_loss")]
+    rate = statistics.mean(row["target"] for row in archive["training"].values())
+
+    assert len(losses) == 200 and all(0 <= later <= earlier + 0.01 for earlier, later in pairwise(losses))
+    assert losses[-1] <= min(losses[0], -rate * math.log(rate) - (1 - rate) * math.log(1 - rate))
+
+
+def test_no_input_can_drive_a_full_size_probability_down_to_1e_15(full_size):
+    boosted = full_size[0].stages[-1]
+    leaves = (re.findall(r"Predict: (\S+)", tree.toDebugString) for tree in boosted.trees)
+    extremes = (max(abs(float(leaf)) for leaf in own) for own in leaves)
+    widest_margin = math.sumprod(boosted.treeWeights, extremes)
+
+    assert 1 / (1 + math.exp(2 * widest_margin)) > 1e-15
+
+
+def test_the_full_size_model_ranks_and_is_calibrated_on_the_hold_out(spark, small_dir, archive, full_size, monkeypatch):
+    monkeypatch.setattr(models, "archive_model", lambda *_: full_size)
     rows = models.train_classifier(spark, small_dir).collect()
 
     assert len(rows) == len(archive["holdout"])
@@ -101,6 +134,7 @@ def test_saved_streamed_and_cut_models_agree_with_the_fitted_one(spark, small_di
     streamed = stream_score_customers(spark, small_dir, QUICK).collect()
     assert sorted(row[:3] for row in streamed) == sorted((*key, rows[key].probability) for key in archive["scorable"])
     assert_decided(streamed)
+    assert_ranks_well(streamed, archive["training"], 0.03, "customerid", "run_id")
 
     def log_loss(side):
         losses = [-math.log(abs(1 - row["target"] - rows[key].probability)) for key, row in archive[side].items()]
@@ -112,22 +146,24 @@ def test_saved_streamed_and_cut_models_agree_with_the_fitted_one(spark, small_di
     assert all(later[0] == earlier[0] + 1 and later[1] <= earlier[1] for earlier, later in pairwise(curve))
 
 
-def test_train_job_registers_the_next_model_by_its_hold_out_auc(spark, small_dir):
-    rows = models.train_job(spark, small_dir, QUICK).collect()
-    dataset = stated(features_sql.TRAINING_FEATURES, small_dir, "customerid")
+def test_train_job_registers_the_next_full_size_model_by_its_hold_out_auc(spark, medium_dir):
+    rows = models.train_job(spark, medium_dir).collect()
+    dataset = stated(features_sql.TRAINING_FEATURES, medium_dir, "customerid")
     measured = round(auc(row for row in rows if row.held_out), 4)
-    next_id = max(run["model_id"] for run in table_rows(small_dir, "training_runs")) + 1
+    next_id = max(run["model_id"] for run in table_rows(medium_dir, "training_runs")) + 1
 
     assert sorted(row[:2] for row in rows) == sorted((*key, row["target"]) for key, row in dataset.items())
     assert {(row.model_id, row.roc_auc, row.is_active) for row in rows} == {(next_id, measured, measured >= 0.7)}
+    for side in (False, True):
+        assert_ranks_well(rows, {row[:1]: dataset[row[:1]] for row in rows if row.held_out == side}, 0.05, "customerid")
 
 
-def test_score_job_scores_the_current_customers_and_flags_drift(spark, small_dir):
-    rows = models.score_job(spark, small_dir, QUICK).collect()
-    backtest = stated(drift_sql.SHIFT_BACKTEST, small_dir, "shift_days")[0,]
+def test_score_job_scores_the_current_customers_with_a_full_size_model_and_flags_drift(spark, medium_dir):
+    rows = models.score_job(spark, medium_dir).collect()
+    backtest = stated(drift_sql.SHIFT_BACKTEST, medium_dir, "shift_days")[0,]
 
     assert_decided(rows)
-    assert_ranks_well(rows, stated(features_sql.LABELLED_MODEL_INPUTS, small_dir, "customerid"), 0.25, "customerid")
+    assert_ranks_well(rows, stated(features_sql.LABELLED_MODEL_INPUTS, medium_dir, "customerid"), 0.08, "customerid")
     assert [(row.model_id, row.run_id, *row[-2:]) for row in rows] == [
         (1, 1, backtest["drift_detected_mean"], backtest["drift_detected_std"])
     ] * backtest["customers"]
@@ -142,8 +178,9 @@ def test_train_and_score_job_scores_the_stored_table(spark, small_dir):
     assert_ranks_well(rows, dataset, 0.05, "customerid")
 
 
-def test_out_of_time_validation_gives_each_model_its_own_recency(spark, small_dir):
-    rows = models.out_of_time_validation(spark, small_dir, QUICK).collect()
+def test_out_of_time_validation_gives_each_model_its_own_recency(spark, small_dir, storage):
+    rows = models.out_of_time_validation(spark, small_dir, QUICK, storage).collect()
+    reported = dict(tuples(spark.read.parquet(f"{storage}/later_window_auc"), "recency_from", "auc"))
     dataset = stated(features_sql.LABELLED_MODEL_INPUTS, small_dir, "customerid")
 
     for origin, offset in (("anchor", 30), ("cutoff", 0)):
@@ -151,12 +188,13 @@ def test_out_of_time_validation_gives_each_model_its_own_recency(spark, small_di
         expected = [(*key, row["days_since_last_order"] + offset, row["target"]) for key, row in dataset.items()]
         assert sorted(row[1:4] for row in scores) == sorted(expected)
         assert_ranks_well(scores, dataset, 0.25, "customerid")
+        assert reported[origin] == pytest.approx(auc(scores))
 
 
-def test_shifted_models_are_versioned_in_order_and_the_last_passing_one_is_active(spark, small_dir):
-    rows = sorted(models.shift_model_comparison(spark, small_dir, QUICK).collect(), key=lambda row: row.model_version)
+def test_shifted_models_are_versioned_in_order_and_the_last_passing_one_is_active(spark, medium_dir):
+    rows = sorted(models.shift_model_comparison(spark, medium_dir, QUICK).collect(), key=lambda row: row.model_version)
     with_side = f"SELECT *, {evaluation_sql.IS_HELD_OUT} AS held_out FROM ({features_sql.MODEL_INPUTS_BY_SHIFT})"
-    inputs = run_sql(with_side, small_dir).to_pylist()
+    inputs = run_sql(with_side, medium_dir).to_pylist()
 
     assert [row[:2] for row in rows] == [(90, 1), (60, 2), (30, 3)]
     assert [row for row in rows if row.is_active] == [row for row in rows if row.roc_auc >= 0.7][-1:]
@@ -164,6 +202,7 @@ def test_shifted_models_are_versioned_in_order_and_the_last_passing_one_is_activ
         shifted = [customer for customer in inputs if customer["shift_days"] == row.shift_days]
         training, holdout = ([customer for customer in shifted if customer["held_out"] == side] for side in (0, 1))
         assert row[2:5] == (len(training), len(holdout), pytest.approx(auc(holdout, "total_orders_count")))
+        assert row.roc_auc >= row.baseline_auc - 0.05
 
 
 def test_a_shift_without_customers_is_registered_as_failed(spark, tmp_path):
@@ -196,3 +235,22 @@ def test_the_cycle_skips_a_load_with_nobody_to_score(spark, tmp_path):
 
     assert [run[:5] for run in runs] == [(1, 1, 3, True, False), (6, 2, 5, True, True)]
     assert all(0 <= run[5] <= 1 for run in runs)
+
+
+def test_a_model_is_succeeded_only_after_drift_and_only_by_one_that_passes(spark, tmp_path):
+    def run(run_id, scale, is_labelled=True):
+        rows = (dict.fromkeys(MODEL_INPUTS, scale * (1 + n % 2)) | {"customerid": n} for n in range(60))
+        return [row | {"run_id": run_id, "target": row["customerid"] % 2 if is_labelled else None} for row in rows]
+
+    unusable = {"customerid": 1, "run_id": 9}
+    runs = [*run(1, 10), *run(2, 11), *run(4, 50, is_labelled=False), *run(5, 50), *run(7, 55), unusable]
+    write_table(tmp_path, "archived_features", runs)
+
+    assert tuples(models.retrain_on_drift_job(spark, str(tmp_path), Boosting(trees=1)).drop("score_auc")) == [
+        (1, 60, None, False, False, 1, 1.0),
+        (2, 60, 1, False, False, None, None),
+        (4, 60, 1, True, True, 2, None),
+        (5, 60, 1, True, True, 3, 1.0),
+        (7, 60, 3, False, False, None, None),
+        (9, 0, 3, False, False, None, None),
+    ]

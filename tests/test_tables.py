@@ -69,6 +69,17 @@ def test_a_history_takes_each_id_once_and_keeps_the_others(spark, storage):
         history.adopt(baseline(9, 1.0))
 
 
+def test_a_stopped_append_is_stored_when_retried_after_a_later_one(spark, storage):
+    history, row = ModelStore(spark, storage).baselines, frame(spark, BASELINE, [{"feature_name": "x"}])
+    history.adopt(frame(spark, BASELINE, [{"model_id": 1}, {"model_id": 3}]))
+    history.draft(row, 4)
+    for model_id in (5, 4, 4, 2, 3):
+        history.append(row, model_id)
+
+    assert tuples(history.read(), "model_id", "feature_name") == [(1, None), (2, "x"), (3, None), (4, "x"), (5, "x")]
+    assert [history.read(model_id).count() for model_id in (1, 2, 4, 6)] == [1, 1, 1, 0]
+
+
 def cluster_session(conf):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: conf.get("spark.checkpoint.dir"))
     return SimpleNamespace(conf=conf, sparkContext=context)
