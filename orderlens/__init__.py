@@ -1,3 +1,3 @@
 """Invoice-line warehousing and repeat-purchase scoring on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -57,7 +57,7 @@ def _train_and_score(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _load_options(args: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(look_back_days=args.look_back_days, strict=args.strict, force_rebuild=args.rebuild)
+    return LoadOptions(args.feed, args.look_back_days, args.strict, args.rebuild, run_table=args.run_table)
 
 
 def _windows(args: argparse.Namespace) -> Windows:
@@ -86,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     loads = [command("load", _load, "source"), command("load-workbooks", _load_workbooks, "drop_folder")]
     per_source = command("load-sources", _load_sources, "drop_folder")
     option([*loads, per_source], "--look-back-days", LoadOptions.look_back_days, "days in which changes are noticed")
+    option(loads, "--feed", LoadOptions.feed, "name under which the runs are recorded")
+    for added in loads:
+        added.add_argument("--run-table", help="location of a run table that several feeds share")
     option(loads, "--strict", False, "fail on undated or oversized lines instead of quarantining them")
     option(loads, "--rebuild", False, "rebuild even if history is unchanged")
 

@@ -112,8 +112,8 @@ class RunLedger:
         closing_events = [part for part in reversed(self._events.parts()) if part % 2 == 0]
         for parts in filter(None, (closing_events[:_RECENT_RUNS], closing_events[_RECENT_RUNS:])):
             if event := self._events.read(parts).where(is_success).orderBy(F.desc("load_id")).first():
-                lists = {field.name: tuple(event[field.name] or ()) for field in fields(LoadRecord) if field.default == ()}
-                return LoadRecord(**{field.name: event[field.name] for field in fields(LoadRecord)} | lists)
+                values = (event[field.name] for field in fields(LoadRecord))
+                return LoadRecord(*(tuple(value) if isinstance(value, list) else value for value in values))
         return LoadRecord()
 
     def _write(self, event_id: int, status: str, **details: object) -> None:

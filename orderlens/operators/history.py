@@ -187,7 +187,7 @@ def look_back_digests(deliveries: DataFrame, look_back_days: int = LOOK_BACK_DAY
     database can recompute them for an audit, and being sums they are parallel at any size.
     """
     starts = {"digest_high": 1, "digest_low": 16}
-    terms = {name: F.conv(F.substring("digest", start, 15), 16, 10).cast(WIDE_INTEGER) for name, start in starts.items()}
+    terms = {name: F.conv(F.substring("digest", starts[name], 15), 16, 10).cast(WIDE_INTEGER) for name in starts}
     boundaries, partial_sums = _summed_in_look_backs(deliveries, look_back_days, [], line_count=F.lit(1), **terms)
     sums = partial_sums.groupBy("batch_no").agg(*(F.sum(name).alias(name) for name in ("line_count", *terms)))
     return boundaries.join(sums, "batch_no", "left").fillna({"line_count": 0})

@@ -142,7 +142,9 @@ def _with_watermarks(runs: DataFrame, sales: DataFrame) -> DataFrame:
     contenders = materialize(_watermark_contenders(sales))
     time, start, guess = F.col("invoicedate"), F.col("starts_from"), F.col("guess")
     copies = contenders.groupBy("file_id", "row_hash").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    spans = copies.where("first < last").groupBy("file_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    spans = copies.where("first < last").groupBy("file_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    )
     splits_copies = (F.col("first") < start) & (start <= F.col("last"))
 
     def advance(pending: DataFrame, staged: DataFrame) -> DataFrame:

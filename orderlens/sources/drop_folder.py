@@ -88,7 +88,8 @@ class DropFolder:
 
     def arrivals(self, files_per_trigger: int) -> DataFrame:
         """The listing of a folder with receipts, as a stream."""
-        return self._from_receipts(arrivals_reader(self.spark, files_per_trigger).schema(_RECEIPT).parquet(self._receipts))
+        reader = arrivals_reader(self.spark, files_per_trigger)
+        return self._from_receipts(reader.schema(_RECEIPT).parquet(self._receipts))
 
     def _walk(self) -> DataFrame:
         """Every file below the folder. The feeds are shared out among tasks."""

@@ -51,6 +51,8 @@ class FileIntake:
     def _land(self, arrived: DataFrame, batch_id: int) -> None:
         readable = file_kind().isin(WORKBOOK, CSV)
         scan = scan_files(with_content(arrived.where(readable), lenient=True))
-        ignored = arrived.where(~readable).select("file_id", F.lit(IGNORED).alias("status"), F.lit(0).alias("landed_rows"))
+        ignored = arrived.where(~readable).select(
+            "file_id", F.lit(IGNORED).alias("status"), F.lit(0).alias("landed_rows")
+        )
         self._lines.put(scan.lines, batch_id)
         self._log.put(scan.log.unionByName(ignored, allowMissingColumns=True), batch_id)

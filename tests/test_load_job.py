@@ -178,7 +178,8 @@ def test_digests_ignore_order_and_outer_spaces_but_not_case_or_one_more_copy(spa
 
 def test_a_source_by_path_is_read_whatever_the_case_and_padding_of_its_names(spark, tmp_path, storage, load, store):
     load(HISTORY)
-    renamed = frame(spark, SOURCE_LINE, HISTORY).withColumnsRenamed({"customerid": " CustomerID ", "invoicedate": "InvoiceDate "})
+    names = {"customerid": " CustomerID ", "invoicedate": "InvoiceDate "}
+    renamed = frame(spark, SOURCE_LINE, HISTORY).withColumnsRenamed(names)
     renamed.withColumn("Till No", F.lit(4)).write.parquet(f"{tmp_path}/padded")
     renamed.drop("country").write.parquet(f"{tmp_path}/short")
 
