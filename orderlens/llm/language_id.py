@@ -19,7 +19,7 @@ from orderlens.schemas import BYTES, DOUBLE, FLAG, TEXT, record
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 64 * 1024 * 1024
 
-VERDICT = record(lang_pred=TEXT, margin=DOUBLE, rejected=FLAG)
+PREDICTION = record(lang_pred=TEXT, margin=DOUBLE, rejected=FLAG)
 
 # A long text soon becomes its own best dictionary, so it is compressed in independent chunks.
 _CHUNK_BYTES = 1024
@@ -94,7 +94,7 @@ class CompressionClassifier:
         self._min_margin = min_margin
 
     def __call__(self, text: str) -> tuple[str, float, bool]:
-        """The values of ``VERDICT`` for one text."""
+        """The values of ``PREDICTION`` for one text."""
         if not self._languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
         letters = b" ".join([b"", *_words(text), b""])
@@ -133,4 +133,4 @@ def identify_languages(
     empty one. Other columns pass through unless they bear these names.
     """
     dictionaries = dict(dictionaries)
-    return annotate(documents, text_col, VERDICT, lambda: CompressionClassifier(dictionaries, min_margin))
+    return annotate(documents, text_col, PREDICTION, lambda: CompressionClassifier(dictionaries, min_margin))

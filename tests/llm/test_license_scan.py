@@ -36,7 +36,7 @@ def edit_distance(one, other):
         ("mitlicense", [("mit", "mitlicense", 1)]),
         ("mit license mit license", [("mit", "mit license", 0)] * 2),
         ("Allrights reserved", [("all-rights-reserved", "Allrights reserved", 1)]),
-        ("they admit licensed drivers and permit licenses; Genrl Publc Licnse; mit licenseholder", []),
+        ("they admit licensed pilots and permit licenses; Genrl Publc Licnse; mit licenseholder", []),
     ],
 )
 def test_findings_with_their_spans_in_the_original_text(text, expected):
