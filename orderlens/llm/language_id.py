@@ -6,6 +6,8 @@ words; classifying is then one pass over the texts without a shuffle.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping
 
 import zstandard
@@ -26,6 +28,8 @@ _CHUNK_BYTES = 1024
 # A few words alone would be stored raw under every dictionary. This filler makes compressing them pay.
 _FILLER = bytes(64)
 _LONGEST_WORD_BYTES = 256
+_TEXTS_PER_STRATUM = 8
+_BYTES_PER_STRATUM = 1024
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _BLANK_OUT = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -55,33 +59,36 @@ def fit_dictionaries(
     Rows with a null language or without a letter teach nothing, and an empty table gives no dictionaries.
     So many languages that the model could pass ``MAX_MODEL_BYTES`` are refused.
     """
-    labelled = (
-        documents.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64("text"))
-    )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.select("lang", "draw").distinct().withColumn("place", place)
+    named = documents.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+    labelled = named.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     most_languages = MAX_MODEL_BYTES // dictionary_bytes
-    last_draws = drawn.where(F.col("place") <= texts_per_language).groupBy("lang").agg(F.max("draw").alias("last"))
-    bounds = last_draws.limit(most_languages + 1).toArrow()
-    if bounds.num_rows > most_languages:
+    if named.select("lang").dropna().distinct().count() > most_languages:
         raise ValueError(f"{lang_col} has over {most_languages} values; use smaller dictionaries")
 
-    spark = documents.sparkSession
-    sample = labelled.join(F.broadcast(spark.createDataFrame(bounds)), "lang").where(F.col("draw") <= F.col("last"))
-    texts = sample.select("lang", "text").distinct()
-    counts = (
-        annotate(texts, "text", record(words=ArrayType(BYTES)), lambda: _vocabulary)
-        .select("lang", F.explode("words").alias("word"))
-        .groupBy("lang", "word")
-        .count()
-    )
-    filled = F.sum(F.length("word") + 1).over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    sample = _sample_per_language(labelled, texts_per_language)
+    vocabularies = annotate(sample, "text", record(words=ArrayType(BYTES)), lambda: _vocabulary)
+    counts = vocabularies.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+
+    # Words are hashed into strata that each fill a share of the dictionary, so no language is one task.
+    strata = math.ceil(dictionary_bytes / _BYTES_PER_STRATUM)
+    stratum = Window.partitionBy("lang", F.pmod(F.xxhash64("word"), F.lit(strata))).orderBy(F.desc("count"), "word")
+    fitting = F.sum(F.length("word") + 1).over(stratum) <= dictionary_bytes // strata
+    chosen = counts.withColumn("fits", fitting).where("fits").select("lang", "count", "word").toArrow()
+
     # The commonest words come last, where references to them are cheapest.
-    entries = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)["word"]
-    chosen = counts.withColumn("filled", filled).where(F.col("filled") <= dictionary_bytes).groupBy("lang").agg(entries)
-    return {lang: b"".join(word + b" " for word in words) for lang, words in sorted(chosen.collect())}
+    entries = defaultdict(list)
+    for lang, _, word in sorted(zip(*chosen.to_pydict().values())):
+        entries[lang].append(word + b" ")
+    return {lang: b"".join(words) for lang, words in entries.items()}
+
+
+def _sample_per_language(labelled: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct texts of each language: those with the lowest hashes in each of some strata."""
+    strata = math.ceil(size / _TEXTS_PER_STRATUM)
+    hashed = labelled.withColumn("draw", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(strata))).orderBy("draw"))
+    drawn = hashed.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= size // strata)
+    return hashed.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
 
 
 class CompressionClassifier:
