@@ -62,7 +62,8 @@ def test_only_the_secret_is_changed(results):
 def test_the_hot_source_is_thinned_and_extra_columns_survive(results):
     mixed, extra = results["source_mixing"], dict.fromkeys(CLASHING_NAMES, "extra")
 
-    assert Counter(row["source"] for row in mixed) == {"hot": 16, "small0": 11, "small1": 10, None: 1}
+    # The mean size of 16, and the first slot of a period that the other sources cannot fill.
+    assert Counter(row["source"] for row in mixed) == {"hot": 17, "small0": 11, "small1": 10, None: 1}
     assert all(row == CLEAN[row["doc_id"]] | extra for row in mixed if row["doc_id"] < 60)
 
 
