@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from orderlens.session import build_session, session_settings
 from tests.support.awkward import write_awkward_tables
+from tests.support.sessions import BROADCAST_LIMIT, CLUSTER_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -59,13 +60,6 @@ def storage(tmp_path) -> str:
 @pytest.fixture
 def like_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Small data on the paths that large data takes, in a time zone with daylight saving."""
-    monkeypatch.setattr("orderlens.operators.frames.BROADCAST_LIMIT_BYTES", -1)
-    with session_settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    ):
+    monkeypatch.setattr(BROADCAST_LIMIT, -1)
+    with session_settings(spark, CLUSTER_SETTINGS):
         yield

@@ -16,8 +16,8 @@ _LIMITS = {"quantity": 2**31, "customerid": 2**63, "unitprice": 10**12}
 
 
 def source_of(file: dict) -> tuple[str, str, str]:
-    stem, _, extension = file["file_name"].rpartition(".")
-    return stem.lower(), extension, re.sub("[^a-z0-9_]", "", file["feed_name"].strip().lower().replace(" ", "_"))
+    stem, dot, extension = file["file_name"].rpartition(".")
+    return stem.lower(), dot + extension, re.sub("[^a-z0-9_]", "", file["feed_name"].strip().lower().replace(" ", "_"))
 
 
 def _text(xml: str) -> str:

@@ -17,6 +17,7 @@ from orderlens.settings import Boosting
 from tests.support.brute_force import auc
 from tests.support.builders import line, sale, table_rows, tuples, write_table
 from tests.support.compare import run_sql
+from tests.support.sessions import side_by_side
 
 QUICK = Boosting(trees=6, learning_rate=0.2)
 
@@ -55,9 +56,30 @@ def archive(small_dir):
 
 
 @pytest.fixture(scope="module")
-def full_size(spark, small_dir):
+def reports(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("reports"))
+
+
+@pytest.fixture(scope="module")
+def slow(spark, small_dir, medium_dir, reports):
+    """The function from a name to the result of one of the slowest plans."""
+    calls = {
+        "archive_model": lambda own: models.archive_model(own, small_dir, Boosting()),
+        "train_job": lambda own: models.train_job(own, medium_dir).collect(),
+        "score_job": lambda own: models.score_job(own, medium_dir).collect(),
+        "shifts": lambda own: models.shift_model_comparison(own, medium_dir, QUICK).collect(),
+        "source_to_scores": lambda own: models.source_to_scores_job(own, small_dir, QUICK).collect(),
+        "out_of_time": lambda own: models.out_of_time_validation(own, small_dir, QUICK, reports).collect(),
+        "train_and_score": lambda own: models.train_and_score_job(own, small_dir, QUICK).collect(),
+    }
+    finished = side_by_side(spark, calls)
+    return lambda name: finished[name].result()
+
+
+@pytest.fixture
+def full_size(slow):
     """The default model of the archived features, with its training and held-out rows."""
-    return models.archive_model(spark, small_dir, Boosting())
+    return slow("archive_model")
 
 
 def test_the_full_size_model_ranks_the_rows_that_it_was_fitted_on(full_size, archive):
@@ -146,8 +168,8 @@ def test_saved_streamed_and_cut_models_agree_with_the_fitted_one(spark, small_di
     assert all(later[0] == earlier[0] + 1 and later[1] <= earlier[1] for earlier, later in pairwise(curve))
 
 
-def test_train_job_registers_the_next_full_size_model_by_its_hold_out_auc(spark, medium_dir):
-    rows = models.train_job(spark, medium_dir).collect()
+def test_train_job_registers_the_next_full_size_model_by_its_hold_out_auc(slow, medium_dir):
+    rows = slow("train_job")
     dataset = stated(features_sql.TRAINING_FEATURES, medium_dir, "customerid")
     measured = round(auc(row for row in rows if row.held_out), 4)
     next_id = max(run["model_id"] for run in table_rows(medium_dir, "training_runs")) + 1
@@ -158,8 +180,8 @@ def test_train_job_registers_the_next_full_size_model_by_its_hold_out_auc(spark,
         assert_ranks_well(rows, {row[:1]: dataset[row[:1]] for row in rows if row.held_out == side}, 0.05, "customerid")
 
 
-def test_score_job_scores_the_current_customers_with_a_full_size_model_and_flags_drift(spark, medium_dir):
-    rows = models.score_job(spark, medium_dir).collect()
+def test_score_job_scores_the_current_customers_with_a_full_size_model_and_flags_drift(slow, medium_dir):
+    rows = slow("score_job")
     backtest = stated(drift_sql.SHIFT_BACKTEST, medium_dir, "shift_days")[0,]
 
     assert_decided(rows)
@@ -169,8 +191,8 @@ def test_score_job_scores_the_current_customers_with_a_full_size_model_and_flags
     ] * backtest["customers"]
 
 
-def test_train_and_score_job_scores_the_stored_table(spark, small_dir):
-    rows = models.train_and_score_job(spark, small_dir, QUICK).collect()
+def test_train_and_score_job_scores_the_stored_table(slow, small_dir):
+    rows = slow("train_and_score")
     dataset = stated(features_sql.LABELLED_MODEL_INPUTS, small_dir, "customerid")
 
     assert sorted(row[:2] for row in rows) == sorted((*key, row["target"]) for key, row in dataset.items())
@@ -178,9 +200,9 @@ def test_train_and_score_job_scores_the_stored_table(spark, small_dir):
     assert_ranks_well(rows, dataset, 0.05, "customerid")
 
 
-def test_out_of_time_validation_gives_each_model_its_own_recency(spark, small_dir, storage):
-    rows = models.out_of_time_validation(spark, small_dir, QUICK, storage).collect()
-    reported = dict(tuples(spark.read.parquet(f"{storage}/later_window_auc"), "recency_from", "auc"))
+def test_out_of_time_validation_gives_each_model_its_own_recency(spark, slow, small_dir, reports):
+    rows = slow("out_of_time")
+    reported = dict(tuples(spark.read.parquet(f"{reports}/later_window_auc"), "recency_from", "auc"))
     dataset = stated(features_sql.LABELLED_MODEL_INPUTS, small_dir, "customerid")
 
     for origin, offset in (("anchor", 30), ("cutoff", 0)):
@@ -191,8 +213,8 @@ def test_out_of_time_validation_gives_each_model_its_own_recency(spark, small_di
         assert reported[origin] == pytest.approx(auc(scores))
 
 
-def test_shifted_models_are_versioned_in_order_and_the_last_passing_one_is_active(spark, medium_dir):
-    rows = sorted(models.shift_model_comparison(spark, medium_dir, QUICK).collect(), key=lambda row: row.model_version)
+def test_shifted_models_are_versioned_in_order_and_the_last_passing_one_is_active(slow, medium_dir):
+    rows = sorted(slow("shifts"), key=lambda row: row.model_version)
     with_side = f"SELECT *, {evaluation_sql.IS_HELD_OUT} AS held_out FROM ({features_sql.MODEL_INPUTS_BY_SHIFT})"
     inputs = run_sql(with_side, medium_dir).to_pylist()
 
@@ -213,8 +235,8 @@ def test_a_shift_without_customers_is_registered_as_failed(spark, tmp_path):
     ]
 
 
-def test_source_to_scores_works_from_the_warehouse_just_loaded(spark, small_dir, tmp_path):
-    rows = models.source_to_scores_job(spark, small_dir, QUICK).collect()
+def test_source_to_scores_works_from_the_warehouse_just_loaded(slow, small_dir, tmp_path):
+    rows = slow("source_to_scores")
     write_table(tmp_path, "orders_clean", run_sql(staging_sql.CONFORMED_LINES, small_dir).to_pylist())
     dataset = stated(features_sql.LABELLED_MODEL_INPUTS, str(tmp_path), "customerid")
 
