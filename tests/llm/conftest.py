@@ -2,10 +2,15 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from orderlens.llm.tokenizer import DEFAULT_FILE, TokenizerFile
 
+# These tests share the machine with a JVM, so how long an example takes says nothing.
+settings.register_profile("beside_spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside_spark")
+
 
 @pytest.fixture
 def without_broadcasts(like_a_cluster, monkeypatch):

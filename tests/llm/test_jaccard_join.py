@@ -41,7 +41,7 @@ def families():
     return texts
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.sampled_from([0.3, 0.5, 0.8, 0.85, 1.0]), st.integers(1, 400), st.floats(0, 1), st.integers(0, 99))
 def test_sets_right_at_the_threshold_share_a_key(threshold, overlap, split, seed):
     differences = int(overlap / Fraction(str(threshold))) - overlap

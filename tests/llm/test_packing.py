@@ -40,7 +40,7 @@ def sequences_for(capacity, counts):
     return sequences.total()
 
 
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(st.lists(FRAGMENT).map("".join))
 def test_the_fast_engine_gives_the_ids_of_the_tokenizers_library(encode, plain_ids, text):
     assert encode(text).tolist() == plain_ids(text)
@@ -74,7 +74,6 @@ def test_pricing_finds_the_best_filling_after_prices_fall(price_pairs):
     assert sum(filling) <= len(price_pairs) and prices[filling].sum() == best(len(price_pairs))
 
 
-@settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 9) | st.integers(1, 10**11)))
 def test_every_piece_is_placed_once_whatever_the_histogram(counts):
     tokens = sum(length * count for length, count in counts.items())
