@@ -27,6 +27,8 @@ from orderlens.session import materialize_as_table
 _LIST = ("scope", "dimensions", "list")
 _ROWS_PER_SLICE = 512
 _ROUNDING_ALLOWANCE = 1e-6
+# Vectors that only probe a list are not compared with each other there, so a tile can take more of them.
+_VISITOR_LOAD = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class IndexSettings:
 
     It is fitted on a sample of at most ``sample_rows`` vectors and ``sample_values`` components. It has
     a list for every ``rows_per_list`` vectors, up to ``max_lists``, and codes of ``subspaces`` bytes. A
-    list that more than ``block_rows`` vectors probe is cut into tiles.
+    list of more than ``block_rows`` vectors is cut into tiles; one that only probes it counts as an eighth.
     """
 
     sample_rows: int = 65_536
@@ -83,7 +85,8 @@ def embedding_near_duplicates(
     quantizer = _fit(distinct, index)
     coded = materialize_as_table(_encode(distinct, quantizer, radius))
     visits = coded.withColumn("dimensions", F.size(vector)).withColumn("list", F.explode("probes"))
-    members = with_blocks(visits, _LIST, F.lit(1 / index.block_rows))
+    load = F.when(F.col("list") == F.col("home"), 1).otherwise(_VISITOR_LOAD) / index.block_rows
+    members = with_blocks(visits, _LIST, load)
     links = link_in_tiles(members, _LIST, partial(_close_pairs, quantizer, radius, threshold))
     linked = with_components(copies.classify(rows), links)
     return linked.select(F.col("id").alias(id_col), "n_links", "component_id", "kept")
