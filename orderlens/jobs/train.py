@@ -34,7 +34,7 @@ from orderlens.sources.models import save_model
 logger = logging.getLogger(__name__)
 
 MODEL_NAME = "boosted_trees"
-CONCURRENT_FITS = 4
+CONCURRENT_FITS = 10
 
 
 @dataclass(frozen=True)
