@@ -3,7 +3,8 @@
 Every vector is coded into one list and sent, as a query, to each list that could hold a partner. There
 table lookups give its distance to the coded vectors, and those close enough get the exact cosine.
 Both the probes and the cut on the lookups rest on bounds, so the index decides the cost and never the
-result: recall is 1.
+result: recall is 1. Where near copies overfill a list, those closest to their centre need not be compared
+with each other.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.linking import Copies, Pairs, Tile, link_in_tiles, with_blocks, with_components
+from orderlens.llm.crowds import seat_members
+from orderlens.llm.linking import Copies, Pairs, Tile, link_in_tiles, with_components
 from orderlens.llm.product_quantizer import ProductQuantizer, resized
 from orderlens.llm.rows import as_matrix, bounded_sample, is_finite_vector, one_row_per_id
 from orderlens.session import materialize_as_table
@@ -48,6 +50,24 @@ class IndexSettings:
     block_rows: int = 1_024
 
 
+@dataclass(frozen=True)
+class CosineGeometry:
+    """Vectors of one length as directions, which are linked from a cosine of ``threshold``."""
+
+    threshold: float
+
+    def centre(self, points: np.ndarray) -> bytes:
+        """The mean direction of the vectors that are linked with the best linked of the first few."""
+        directions = _normalized(np.stack(points, dtype=float))
+        linked = directions[:_ROWS_PER_SLICE] @ directions.T >= self.threshold - _ROUNDING_ALLOWANCE
+        return directions[linked[linked.sum(axis=1).argmax()]].mean(axis=0).tobytes()
+
+    def is_central(self, point: np.ndarray, centre: bytes) -> bool:
+        """Whether a direction is safely within half the distance at which two are linked."""
+        distance = np.linalg.norm(_normalized(point.astype(float)) - np.frombuffer(centre))
+        return bool(2 * distance < math.sqrt(2 - 2 * self.threshold) - _ROUNDING_ALLOWANCE)
+
+
 def embedding_near_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -86,17 +106,21 @@ def embedding_near_duplicates(
     coded = materialize_as_table(_encode(distinct, quantizer, radius))
     visits = coded.withColumn("dimensions", F.size(vector)).withColumn("list", F.explode("probes"))
     load = F.when(F.col("list") == F.col("home"), 1).otherwise(_VISITOR_LOAD) / index.block_rows
-    members = with_blocks(visits, _LIST, load)
-    links = link_in_tiles(members, _LIST, partial(_close_pairs, quantizer, radius, threshold))
-    linked = with_components(copies.classify(rows), links)
+    points = coded.select("node", vector.alias("point"))
+    seats, clique_links = seat_members(visits, _LIST, load, points, CosineGeometry(threshold))
+    links = link_in_tiles(seats, _LIST, partial(_close_pairs, quantizer, radius, threshold))
+    linked = with_components(copies.classify(rows), links.unionByName(clique_links))
     return linked.select(F.col("id").alias(id_col), "n_links", "component_id", "kept")
 
 
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _normalized(as_matrix(vectors, float))
+
+
+def _normalized(vectors: np.ndarray) -> np.ndarray:
     """The vectors at length 1. They are first scaled by a power of two, so that no square overflows."""
-    matrix = as_matrix(vectors, float)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
 
 
 def _fit(vectors: DataFrame, index: IndexSettings) -> ProductQuantizer:

@@ -6,7 +6,8 @@ overlap from above, and only the pairs that survive have their sorted arrays int
 A whole band would make a number of tiles that grows with the square of the corpus. So a band is first
 divided, without losing a pair, into neighbourhoods: sets that share a key of
 :meth:`~orderlens.llm.shingles.SizeBands.keys` gather around the smallest id that has it, their hub.
-Most documents share no key and never reach a tile. Near copies share many keys but few hubs.
+Most documents share no key and never reach a tile. Near copies share many keys but few hubs, and
+where they overfill a block, those closest to their consensus need not be compared with each other.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderlens.llm.components import Lookup
-from orderlens.llm.linking import Copies, Pairs, Tile, link_in_tiles, with_blocks, with_components
+from orderlens.llm.crowds import seat_members
+from orderlens.llm.linking import Copies, Pairs, Tile, link_in_tiles, with_components
 from orderlens.llm.rows import TextReader, annotate, limit_batches, one_row_per_id, utf8
-from orderlens.llm.shingles import BAND_MASK, BOILERPLATE_FLAG, SizeBands, SortedSets, shingle_set
+from orderlens.llm.shingles import BAND_MASK, BOILERPLATE_FLAG, ShingleGeometry, SizeBands, SortedSets, shingle_set
 from orderlens.operators.frames import lookup_side, spread
 from orderlens.schemas import BYTES, LONG, record
 from orderlens.session import materialize, materialize_as_table
@@ -70,9 +72,11 @@ def jaccard_join(
     copies = Copies(sketches)
 
     load = F.greatest(F.lit(1 / block_rows), F.lit(bands.starts)[F.col("band") + 1] / _SHINGLES_PER_BLOCK)
-    seats = with_blocks(_neighbours(copies.representatives(sketches)), _NEIGHBOURHOOD, load)
+    members = _neighbours(copies.representatives(sketches))
+    points = texts.select(F.col("id").alias("node"), utf8("text").alias("point"))
+    seats, clique_links = seat_members(members, _NEIGHBOURHOOD, load, points, ShingleGeometry(shingle_words, bands))
     links = link_in_tiles(_with_sets(seats, texts, shingle_words), _NEIGHBOURHOOD, partial(_similar_pairs, bands))
-    linked = with_components(copies.classify(sketches), links)
+    linked = with_components(copies.classify(sketches), links.unionByName(clique_links))
     return linked.select(F.col("id").alias(id_col), "n_shingles", "n_links", "component_id", "kept")
 
 
@@ -128,15 +132,15 @@ def _neighbours(sketches: DataFrame) -> DataFrame:
 
 def _with_sets(seats: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Add each member's ``shingles``, and its ``earlier_hubs`` in the band. A text is read once for all seats."""
-    own_seats = F.sort_array(F.collect_list(F.struct("band", "hub", "blocks"))).alias("seats")
-    members = lookup_side(seats.groupBy("node", "copies").agg(own_seats))
+    own_seats = F.sort_array(F.collect_list(F.struct("band", "hub", "block", "partners"))).alias("seats")
+    members = lookup_side(seats.groupBy("node", "copies", "clique").agg(own_seats))
     sets = annotate(
         texts.withColumnRenamed("id", "node").join(members, "node"),
         "text",
         record(shingles=BYTES),
         lambda: lambda text: (shingle_set(text.encode(), width).tobytes(),),
     )
-    seated = sets.select("node", "copies", "shingles", "seats", F.inline("seats"))
+    seated = sets.select("node", "copies", "clique", "shingles", "seats", F.inline("seats"))
     earlier = F.filter("seats", lambda seat: (seat["band"] == F.col("band")) & (seat["hub"] < F.col("hub")))
     return seated.withColumn("earlier_hubs", earlier["hub"]).drop("seats")
 
@@ -150,8 +154,7 @@ def _similar_pairs(bands: SizeBands, tile: Tile) -> Pairs:
 
     # Two sets differ exactly as their deviations from any third set do, and near copies deviate little
     # from what most of the tile has.
-    values, holders = np.unique(sets.values, return_counts=True)
-    consensus = values[2 * holders > len(arrays)]
+    consensus = sets.consensus()
     deviations = SortedSets([np.setxor1d(shingles, consensus, assume_unique=True) for shingles in arrays])
 
     partners = []

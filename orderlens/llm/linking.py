@@ -1,8 +1,9 @@
 """What the similarity joins share: classes of copies, tiles of bounded size, and links without pairs.
 
-Exact copies are compared once, through a representative. A crowded bucket is hashed into blocks, and
-each pair of blocks is a tile with a task of its own. A tile does not emit the pairs that it finds, which
-can be all of its pairs, but one row per linked member: enough for exact link counts and components.
+Exact copies are compared once, through a representative. A crowded bucket is cut into blocks (see
+:mod:`~orderlens.llm.crowds`), and each pair of blocks that must meet is a tile. A tile does not emit the
+pairs that it finds, which can be all of its pairs, but one row per linked member: enough for exact link
+counts and components.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import Lookup, connected_components
+from orderlens.llm.crowds import LINKS
 from orderlens.session import materialize
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -43,14 +46,16 @@ class Tile:
     def __init__(self, rows: pa.Table):
         self.rows = rows.sort_by("node").combine_chunks()
         self._block = self["block"]
+        self._clique = pc.coalesce(self.rows["clique"], self.rows["node"]).to_numpy()
         self._is_diagonal = rows["low_block"][0] == rows["high_block"][0]
 
     def __getitem__(self, column: str) -> np.ndarray:
         return self.rows[column].to_numpy()
 
     def holds(self, left: np.ndarray | int, right: np.ndarray) -> np.ndarray:
-        """Whether pairs of members belong here. Two of one block meet only in that block's own tile."""
-        return (self._block[left] != self._block[right]) | self._is_diagonal
+        """Whether pairs of members belong here. Two of one block meet only in its own tile, of one clique never."""
+        meet = (self._block[left] != self._block[right]) | self._is_diagonal
+        return meet & (self._clique[left] != self._clique[right])
 
     def condense(self, left: np.ndarray, right: np.ndarray) -> pa.Table:
         """For each member of some pair: the smallest node that it reaches here, and how many rows it links to."""
@@ -69,37 +74,28 @@ class Tile:
         return pa.table({"node": nodes[linked], "root": nodes[root[linked]], "links": links[linked]})
 
 
-def with_blocks(members: DataFrame, bucket: Sequence[str], load: Column) -> DataFrame:
-    """Add ``blocks``: into how many the member's bucket is cut. ``load`` is the share of one that it fills."""
-    keyed = members.withColumn("bucket_hash", F.xxhash64(*bucket))
-    sizes = keyed.groupBy("bucket_hash").agg(F.ceil(F.sum(load)).alias("blocks"))
-    crowded = Lookup(sizes.where(F.col("blocks") > 1))
-    return keyed.join(crowded.side(), "bucket_hash", "left").fillna(1, "blocks").drop("bucket_hash")
+def link_in_tiles(seats: DataFrame, bucket: Sequence[str], find_pairs: Callable[[Tile], Pairs]) -> DataFrame:
+    """Run ``find_pairs`` on every tile and condense what it finds to ``LINKS``.
 
-
-def link_in_tiles(members: DataFrame, bucket: Sequence[str], find_pairs: Callable[[Tile], Pairs]) -> DataFrame:
-    """Run ``find_pairs`` on every tile and condense what it finds.
-
-    ``members`` has ``node``, ``copies``, ``blocks`` and the ``bucket`` columns. ``find_pairs`` returns
-    the positions in the tile of both ends of each link, and must report a link in only one bucket.
+    ``seats`` come from :func:`~orderlens.llm.crowds.seat_members`. ``find_pairs`` returns the positions in
+    the tile of both ends of each link that the tile holds, and must report a link in only one bucket.
     """
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = seats.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     corners = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
 
     def link(rows: pa.Table) -> pa.Table:
         tile = Tile(rows)
         return tile.condense(*find_pairs(tile))
 
-    tiles = paired.withColumns(corners).drop("blocks", "partner").groupBy(*bucket, *corners)
-    return tiles.applyInArrow(link, "node long, root long, links long")
+    tiles = paired.withColumns(corners).drop("partners", "partner").groupBy(*bucket, *corners)
+    return tiles.applyInArrow(link, LINKS)
 
 
-def with_components(classified: DataFrame, tile_links: DataFrame) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and ``kept`` to rows from :meth:`Copies.classify`."""
-    tile_links = materialize(tile_links)
-    roots = connected_components(tile_links.select("node", "root"))
-    facts = tile_links.drop("root").unionByName(roots, allowMissingColumns=True)
+def with_components(classified: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``, ``component_id`` and ``kept`` to rows from :meth:`Copies.classify`, given all ``LINKS``."""
+    links = materialize(links)
+    roots = connected_components(links.select("node", "root"))
+    facts = links.drop("root").unionByName(roots, allowMissingColumns=True)
     per_node = Lookup(facts.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("root")))
     component = F.coalesce("root", "node")
     return classified.join(per_node.side(), "node", "left").withColumns(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -109,6 +110,11 @@ class SortedSets:
         np.bitwise_xor.at(bitmaps, word, np.uint64(1) << (self.values & 63))
         return bitmaps.reshape(-1, words)
 
+    def consensus(self) -> np.ndarray:
+        """The members that most of the sets have, sorted."""
+        values, holders = np.unique(self.values, return_counts=True)
+        return values[2 * holders > len(self.sizes)]
+
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
         """The exact size of the intersection of set ``one`` with each of ``others``."""
         own = self.values[self._starts[one] : self._starts[one] + self.sizes[one]]
@@ -119,3 +125,25 @@ class SortedSets:
         theirs = self.values[np.repeat(self._starts[others] - (ends - sizes), sizes) + np.arange(ends[-1])]
         found = np.append(0, (own.take(own.searchsorted(theirs), mode="clip") == theirs).cumsum())
         return found[ends] - found[ends - sizes]
+
+
+@dataclass(frozen=True)
+class ShingleGeometry:
+    """Texts, as sets of shingles of ``width`` words, around a consensus set."""
+
+    width: int
+    bands: SizeBands
+
+    def centre(self, points: np.ndarray) -> bytes:
+        """The shingles that most of the texts have."""
+        return SortedSets([shingle_set(text, self.width) for text in points]).consensus().tobytes()
+
+    def is_central(self, point: bytes, centre: bytes) -> bool:
+        """Whether a text is sure to be similar to every other for which this holds.
+
+        Two sets with a and b of the centre's c shingles share at least a + b - c. The threshold is linear
+        in that and in their sizes, so a pair meets it if each set would with another of its own counts.
+        """
+        shingles, consensus = shingle_set(point, self.width), np.frombuffer(centre, np.uint64)
+        shared = len(np.intersect1d(shingles, consensus, assume_unique=True))
+        return self.bands.similar(2 * shared - len(consensus), 2 * len(shingles))

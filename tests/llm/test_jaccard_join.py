@@ -78,8 +78,8 @@ def test_crowded_neighbourhoods_are_cut_into_tiles_without_losing_a_link(spark,
 
 
 def test_a_passage_shared_by_all_documents_sends_hardly_any_to_a_tile(spark, monkeypatch):
-    seats, with_blocks = [], join.with_blocks
-    monkeypatch.setattr(join, "with_blocks", lambda rows, *rest: seats.append(rows.count()) or with_blocks(rows, *rest))
+    seats, seat = [], join.seat_members
+    monkeypatch.setattr(join, "seat_members", lambda rows, *rest: seats.append(rows.count()) or seat(rows, *rest))
     texts = texts_of(spark, *(f"{prose(0, 100)} {prose(seed, 100)}" for seed in range(1, 400)))
 
     assert jaccard_join(texts).where("n_links > 0").isEmpty()
