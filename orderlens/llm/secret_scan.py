@@ -76,7 +76,7 @@ ALLOW_LIST = (
     r"(?i:.*(?:example|placeholder|abcdefgh|01234567).*)",  # samples and spelt-out alphabets
 )
 
-_CANDIDATE_CHARACTER = "[A-Za-z0-9+/_=-]"
+_CANDIDATE_CHARACTER = "[A-Za-z0-9+/_-]"
 
 
 def window_entropies(run: str, window: int) -> Iterator[float]:
@@ -104,7 +104,7 @@ class SecretRules:
     Matches of ``shapes`` always do. Beyond them, every long string of key characters is a candidate,
     and each run of one of the ``classes`` in it is reported whole if some window of it looks random.
     Such a run is suppressed if it, or its candidate, fully matches a pattern of ``allow_list``, or if
-    it lies inside an earlier finding.
+    it lies inside an earlier finding. A candidate ends at ``=``, so a harmless name cannot hide its value.
     """
 
     def __init__(
@@ -117,7 +117,7 @@ class SecretRules:
         self._classes = tuple(classes)
         self._allow_list = [re.compile(pattern) for pattern in allow_list]
         shortest = min((alphabet.window for alphabet in classes), default=1)
-        self._candidate = re.compile(f"(?<!{_CANDIDATE_CHARACTER}){_CANDIDATE_CHARACTER}{{{shortest},}}")
+        self._candidate = re.compile(f"(?<!{_CANDIDATE_CHARACTER}){_CANDIDATE_CHARACTER}{{{shortest},}}=*")
 
     def find(self, text: str) -> list[Span]:
         """The findings by start, and at one start in the order of the rules. They may overlap."""

@@ -80,7 +80,12 @@ def test_nearly_all_random_keys_are_found(encode):
     ],
 )
 def test_the_allow_list_suppresses_harmless_strings(harmless):
-    assert found(f"see {harmless} now") == []
+    assert found(f"see {harmless} now") == found(f"value={harmless}") == []
+
+
+@pytest.mark.parametrize("name", ["EXAMPLE_SERVICE_KEY", "placeholder_signing", "sha256-hmac-key"])
+def test_an_allowed_name_does_not_hide_the_key_assigned_to_it(name):
+    assert found(f"{name}={RANDOM_KEY}") == [("entropy_base64", RANDOM_KEY)]
 
 
 def test_an_allow_list_never_suppresses_a_known_shape():
