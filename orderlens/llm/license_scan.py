@@ -42,11 +42,15 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase that names a license, and how many characters of it may be inserted, dropped or changed."""
+    """A phrase that names a license, and how many characters of it may be inserted, dropped or changed.
+
+    ``lookalikes`` are phrases within those edits that are no misspelling but mean something else.
+    """
 
     label: str
     phrase: str
     max_edits: int
+    lookalikes: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits < len(fold(self.phrase)):
@@ -61,7 +65,7 @@ class Notice:
 
 # Names and stock sentences of common licenses, with about one edit for every ten characters.
 NOTICES = (
-    Notice("mit", "mit license", 1),
+    Notice("mit", "mit license", 1, lookalikes=("bit license", "git license", "kit license")),
     Notice("mit", "permission is hereby granted free of charge", 3),
     Notice("apache", "apache license", 1),
     Notice("gpl", "general public license", 2),
@@ -86,6 +90,7 @@ class NoticeFinder:
     def __init__(self, notices: Sequence[Notice]):
         self._notices = list(notices)
         self._phrases = [fold(notice.phrase) for notice in notices]
+        self._lookalikes = [set(map(fold, notice.lookalikes)) for notice in notices]
         self._patterns = [
             [_whole_words(phrase, edits) for edits in range(notice.max_edits + 1)]
             for notice, phrase in zip(notices, self._phrases)
@@ -119,7 +124,7 @@ class NoticeFinder:
         matches, taken = [], set()
         for edits, start, end, number in sorted(verified):
             covered = {(number, offset) for offset in range(start, end)}
-            if not edits or taken.isdisjoint(covered):
+            if not edits or (taken.isdisjoint(covered) and folded[start:end] not in self._lookalikes[number]):
                 taken |= covered
                 matches.append((start, end, number, edits))
         return sorted(matches)

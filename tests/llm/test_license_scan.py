@@ -36,6 +36,7 @@ def edit_distance(one, other):
         ("mitlicense", [("mit", "mitlicense", 1)]),
         ("mit license mit license", [("mit", "mit license", 0)] * 2),
         ("Allrights reserved", [("all-rights-reserved", "Allrights reserved", 1)]),
+        ("Development Kit License, a 64-bit license, the MlT license", [("mit", "MlT license", 1)]),
         ("they admit licensed pilots and permit licenses; Genrl Publc Licnse; mit licenseholder", []),
     ],
 )
