@@ -86,6 +86,8 @@ def test_close_distant_and_exact_copies_of_vectors_get_their_exact_links(spark,
         return one["label"] == other["label"] and left @ right >= 0.98 * np.linalg.norm(left) * np.linalg.norm(right)
 
     embeddings = frame(spark, CORPUS_TABLES["embeddings"], rows)
-    linked = embedding_near_duplicates(embeddings, within="label", index=IndexSettings(rows_per_list=100, block_rows=24))
+    index = IndexSettings(rows_per_list=100, block_rows=24)
+    linked = embedding_near_duplicates(embeddings, within="label", index=index)
 
-    assert tuples(linked, "vec_id", "n_links", "component_id") == linked_by_brute_force(dict(enumerate(rows)), is_linked)
+    expected = linked_by_brute_force(dict(enumerate(rows)), is_linked)
+    assert tuples(linked, "vec_id", "n_links", "component_id") == expected
