@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
@@ -11,6 +15,8 @@ from orderlens.errors import MissingSourceError
 from orderlens.schemas import INPUT_TABLES, SOURCE_LINE
 from orderlens.sources.decoding import normalize_header
 
+logger = logging.getLogger(__name__)
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     """The declared columns of a Parquet file or folder, null where it lacks them, or else its own."""
@@ -25,15 +31,36 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None) -> D
 def read_source(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines under the source's own column names, with the declared types where those match.
 
-    Names match whatever their case and padding. A table without invoice dates is refused, as it would
-    read as all nulls and so empty the warehouse.
+    Names match whatever their case and padding, and the files of a folder may each spell them in their own
+    way or lack some. A table without invoice dates is refused, as it would read as all nulls and so empty
+    the warehouse.
     """
-    own = read_parquet(spark, path, None).schema
-    if "invoicedate" not in map(normalize_header, own.names):
+    first = read_parquet(spark, path, None).schema
+    known = {name.lower() for name in first.names}
+    later = [field for field in _merged_schema(spark, path) if field.name.lower() not in known]
+    own = StructType([*first, *later])
+    headers = [normalize_header(name) for name in own.names]
+    if "invoicedate" not in headers:
         raise MissingSourceError(f"{path} holds no invoice lines: it has no invoicedate column")
     declared = {field.name: field.dataType for field in SOURCE_LINE}
-    fields = [StructField(field.name, declared.get(normalize_header(field.name), field.dataType)) for field in own]
-    return read_parquet(spark, path, StructType(fields))
+    fields = [StructField(field.name, declared.get(header, field.dataType)) for field, header in zip(own, headers)]
+    lines = read_parquet(spark, path, StructType(fields))
+    for field, header in zip(later, headers[len(first) :]):
+        leftmost = own.names[headers.index(header)]
+        if header in declared and field.name != leftmost:
+            lines = lines.withColumn(leftmost, F.coalesce(leftmost, field.name)).drop(field.name)
+    return lines
+
+
+def _merged_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of all files, from footers that the executors read, or none if their types conflict."""
+    try:
+        return spark.read.parquet(path, mergeSchema=True).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        logger.warning("the files at %s differ in their types, so only one file's column names are read", path)
+        return StructType()
 
 
 def table_path(data_dir: str, name: str) -> str:

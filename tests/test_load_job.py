@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from orderlens.errors import EmptyInputError, ForeignStorageError, MissingSourceError, QualityGateError
 from orderlens.jobs.load import LoadOptions, LoadRun, compact_warehouse, run_load
 from orderlens.jobs.sales_store import LoadRecord, SalesStore, WarehouseTable, open_warehouse
+from orderlens.operators.alignment import align_columns
 from orderlens.operators.history import history_marks
 from orderlens.operators.ledger import resume_points, run_records
 from orderlens.plans.history import history_digest
 from orderlens.schemas import SOURCE_LINE, WAREHOUSE_LINE
+from orderlens.sources.parquet import read_source
 from tests.support.builders import at, frame, line, sale, tuples, write_table
 
 UNLANDED = LoadOptions(land=False)
@@ -189,6 +191,27 @@ def test_a_source_by_path_is_read_whatever_the_case_and_padding_of_its_names(spa
     assert store.ledger.last_success().missing_columns == ("country",)
 
 
+def test_the_files_of_one_source_may_spell_their_names_differently_or_lack_some(spark, tmp_path):
+    lines, path = frame(spark, SOURCE_LINE, HISTORY), f"{tmp_path}/exports"
+    padded = lines.toDF(*(f" {name.title()} " for name in lines.columns))
+    for number, export in enumerate([lines.drop("country"), padded, lines.toDF(*map(str.upper, lines.columns))]):
+        export.write.parquet(f"{path}/export={number}")
+
+    source = read_source(spark, path)
+
+    assert tuples(align_columns(source.where("export > 0"))) == tuples(lines.union(lines))
+    assert tuples(align_columns(source.where("export = 0"))) == tuples(lines.withColumn("country", F.lit(None)))
+
+
+def test_files_of_different_types_are_read_with_a_warning(spark, tmp_path, caplog):
+    lines, path = frame(spark, SOURCE_LINE, HISTORY), f"{tmp_path}/exports"
+    for export in (lines, lines.withColumn("customerid", F.col("customerid").cast("int"))):
+        export.write.parquet(path, mode="append")
+
+    assert tuples(read_source(spark, path)) == tuples(lines.union(lines))
+    assert "differ in their types" in caplog.text
+
+
 def test_feeds_that_share_a_run_table_keep_their_own_marks_and_warehouses(spark, storage):
     def load(feed, location, lines):
         options = LoadOptions(feed, land=False, run_table=f"{storage}/runs")
