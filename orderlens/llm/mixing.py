@@ -25,6 +25,7 @@ from orderlens.llm.rows import one_row_per_id
 from orderlens.operators.frames import literal_rows
 from orderlens.operators.ordering import accumulate, in_order, total
 from orderlens.schemas import INT, LONG, TEXT, record
+from orderlens.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +34,14 @@ MAX_PERIOD = 65_536
 Weights = Mapping[str | None, float]
 
 
+class CappedWeights(dict[str | None, int]):
+    """Weights, and the most documents that one source may bring to the weight under ``None``, if any has more."""
+
+    def __init__(self, weights: Mapping[str | None, int], pooled_limit: int | None = None):
+        super().__init__(weights)
+        self.pooled_limit = pooled_limit
+
+
 def whole_shares(weights: Sequence[float]) -> list[int]:
     """Positive weights as whole numbers in proportion: exactly if they fit ``MAX_PERIOD``, else rounded."""
     exact = [Fraction(str(weight)) for weight in weights]
@@ -58,23 +67,33 @@ def pfair_period(shares: Sequence[int]) -> list[list[int]]:
 
 
 def capped_weights(
-    documents: DataFrame, *, cap: float = 1.0, named_sources: int = 1_000, source_col: str = "source"
-) -> dict[str | None, int]:
+    documents: DataFrame,
+    *,
+    cap: float = 1.0,
+    named_sources: int = 1_000,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+) -> CappedWeights:
     """Weights that follow the sizes of the sources, but let none count for over ``cap`` times the mean size.
 
+    The mean is over all sources, the null source among them, and documents count as in :func:`mix_sources`.
     The largest ``named_sources`` get a weight each. Other sources, those too small for one slot in a
-    period and the null source share the weight under ``None``. Weights are rounded down, so that no small
-    source is asked for more than it has and ends the mixture early.
+    period and the null source are capped one by one too, and their sum is the weight under ``None``.
+    Weights are rounded down, so that no small source is asked for more than it has and ends the mixture early.
     """
-    counts = documents.groupBy(F.col(source_col).cast("string").alias("source")).count()
-    everything = documents.count()
+    counts = materialize(_sources_by_id(documents, id_col, source_col).groupBy("source").count())
+    everything, sources = counts.agg(F.sum("count"), F.count("*")).first()
+    if not sources:
+        return CappedWeights({})
+    limit = math.ceil(cap * everything / sources)
     sizable = counts.where(F.col("source").isNotNull() & (F.col("count") * MAX_PERIOD >= everything))
     sizes = dict(sizable.orderBy(F.desc("count"), "source").limit(named_sources).collect())
-    if rest := everything - sum(sizes.values()):
-        sizes[None] = rest
-    targets = {source: min(size, math.ceil(cap * everything / len(sizes))) for source, size in sizes.items()}
+    targets = {source: min(size, limit) for source, size in sizes.items()}
+    if pooled := everything - sum(sizes.values()):
+        targets[None] = counts.agg(F.sum(F.least("count", F.lit(limit)))).first()[0] - sum(targets.values())
     periods = math.ceil(sum(targets.values()) / MAX_PERIOD)
-    return {source: target // periods for source, target in targets.items()}
+    weights = {source: target // periods for source, target in targets.items()}
+    return CappedWeights(weights, limit if pooled > targets.get(None, 0) else None)
 
 
 def mix_sources(
@@ -91,6 +110,7 @@ def mix_sources(
     Each source is shuffled by ``seed`` and cut into blocks of ``block_size`` documents; its last may be
     short. The weight under ``None`` is shared by the null source and all that are not named. The mixture
     ends at the first slot whose source has run out, since from there on it could not keep the weights.
+    With :class:`CappedWeights`, what a source under ``None`` has beyond their limit is never selected.
 
     One row per document: its id, ``source``, the source's ``target_weight``, its ``block`` with the
     ``release`` and ``deadline`` of that, its ``offset`` in the block, ``selected`` and ``slot``. The
@@ -107,10 +127,11 @@ def mix_sources(
     lanes = literal_rows(
         spark, record(source=TEXT, lane=INT), ({"source": source, "lane": lane} for lane, source in enumerate(sources))
     )
-    named = documents.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"))
-    rows = one_row_per_id(named, "id").join(F.broadcast(lanes), "source", "left").fillna(0, "lane")
-    ordered = in_order(rows.withColumn("draw", F.xxhash64(F.lit(seed), "id")), "lane", "draw", "id")
-    supply = dict(ordered.groupBy("lane").count().collect())
+    rows = _sources_by_id(documents, id_col, source_col).join(F.broadcast(lanes), "source", "left").fillna(0, "lane")
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
+    pooled_limit = weights.pooled_limit if isinstance(weights, CappedWeights) else None
+    ordered = in_order(_with_surplus(drawn, pooled_limit), "lane", "surplus", "draw", "id")
+    supply = dict(ordered.where(~F.col("surplus")).groupBy("lane").count().collect())
 
     weighted = [lane for lane, source in enumerate(sources) if weights.get(source, 0) > 0]
     if absent := [sources[lane] for lane in weighted if lane not in supply]:
@@ -125,7 +146,8 @@ def mix_sources(
 
     ranked = accumulate(ordered, ["lane"], rank=total(F.lit(1)))
     timed = _with_slots(ranked.withColumn("block", F.expr(f"rank div {block_size}")), turns, period)
-    selected = F.coalesce(F.col("slot") < min(map(first_missed_slot, active), default=0), F.lit(False))
+    end = min(map(first_missed_slot, active), default=0)
+    selected = F.coalesce(F.col("slot") < end, F.lit(False)) & ~F.col("surplus")
     return timed.select(
         F.col("id").alias(id_col),
         "source",
@@ -139,6 +161,23 @@ def mix_sources(
     )
 
 
+def _sources_by_id(documents: DataFrame, id_col: str, source_col: str) -> DataFrame:
+    named = documents.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"))
+    return one_row_per_id(named, "id")
+
+
+def _with_surplus(drawn: DataFrame, limit: int | None) -> DataFrame:
+    """Add ``surplus``: whether a row of the shared lane is beyond the ``limit`` of its own source."""
+    unlimited = drawn.withColumn("surplus", F.lit(False))
+    if limit is None:
+        return unlimited
+    # Keeping the lowest draws would crowd what is left of a large source at the start of the lane.
+    pooled = drawn.where(F.col("lane") == 0).withColumn("lot", F.xxhash64("draw"))
+    ranked = accumulate(in_order(pooled, "source", "lot", "id"), ["source"], rank=total(F.lit(1)))
+    limited = ranked.select(*drawn.columns, (F.col("rank") >= limit).alias("surplus"))
+    return unlimited.where(F.col("lane") != 0).unionByName(limited)
+
+
 def _with_slots(blocks: DataFrame, turns: Mapping[int, Sequence[int]], period: int) -> DataFrame:
     """Add ``share``, ``release``, ``deadline`` and ``slot``. What is broadcast has a row per slot of a period."""
     spark = blocks.sparkSession
