@@ -6,26 +6,27 @@ released block with the earliest deadline meets all deadlines, so after any t sl
 w * t blocks, give or take less than one.
 
 With weights as whole shares of a period, the order repeats from period to period. One period is worked
-out, and every document finds its slot by arithmetic on its rank within its source. Ranks are computed
-over range partitions, so no source has to fit a task.
+out, in parallel stretches if it is longer than ``MAX_PERIOD``, and every document finds its slot by
+arithmetic on its rank within its source. Ranks are computed over range partitions, so no source has to
+fit a task.
 """
 
 from __future__ import annotations
 
-import heapq
 import logging
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.pfair import TURNS, pfair_turns, turns_in_stretches
 from orderlens.llm.rows import one_row_per_id
 from orderlens.operators.frames import literal_rows
 from orderlens.operators.ordering import accumulate, in_order, total
 from orderlens.schemas import INT, LONG, TEXT, record
-from orderlens.session import materialize
+from orderlens.session import materialize, materialize_as_table
 
 logger = logging.getLogger(__name__)
 
@@ -43,26 +44,20 @@ class CappedWeights(dict[str | None, int]):
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive weights as whole numbers in proportion: exactly if they fit ``MAX_PERIOD``, else rounded."""
+    """Positive weights as whole shares of a period: exactly if they are whole or fit ``MAX_PERIOD``, else rounded."""
     exact = [Fraction(str(weight)) for weight in weights]
     whole = sum(exact)
-    period = min(math.lcm(*((weight / whole).denominator for weight in exact)), MAX_PERIOD)
+    period = math.lcm(*((weight / whole).denominator for weight in exact))
+    if any(weight.denominator > 1 for weight in exact):
+        period = min(period, MAX_PERIOD)
     return [max(round(weight / whole * period), 1) for weight in exact]
 
 
 def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     """For each source, the slots that it gets among the first ``sum(shares)``. Ties go to the first source."""
-    period = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, source) for source in range(len(shares))]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
-        _, source = heapq.heappop(released)
+    for source, _, slot in pfair_turns(shares, [0] * len(shares), range(sum(shares))):
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
     return slots
 
 
@@ -77,23 +72,21 @@ def capped_weights(
     """Weights that follow the sizes of the sources, but let none count for over ``cap`` times the mean size.
 
     The mean is over all sources, the null source among them, and documents count as in :func:`mix_sources`.
-    The largest ``named_sources`` get a weight each. Other sources, those too small for one slot in a
-    period and the null source are capped one by one too, and their sum is the weight under ``None``.
-    Weights are rounded down, so that no small source is asked for more than it has and ends the mixture early.
+    The largest ``named_sources`` get a weight each. The others and the null source are capped one by one
+    too, and their sum is the weight under ``None``. Weights are exact numbers of documents, so in blocks of
+    one every source up to the cap stays whole.
     """
     counts = materialize(_sources_by_id(documents, id_col, source_col).groupBy("source").count())
     everything, sources = counts.agg(F.sum("count"), F.count("*")).first()
     if not sources:
         return CappedWeights({})
     limit = math.ceil(cap * everything / sources)
-    sizable = counts.where(F.col("source").isNotNull() & (F.col("count") * MAX_PERIOD >= everything))
-    sizes = dict(sizable.orderBy(F.desc("count"), "source").limit(named_sources).collect())
+    largest = counts.where(F.col("source").isNotNull()).orderBy(F.desc("count"), "source").limit(named_sources)
+    sizes = dict(largest.collect())
     targets = {source: min(size, limit) for source, size in sizes.items()}
     if pooled := everything - sum(sizes.values()):
         targets[None] = counts.agg(F.sum(F.least("count", F.lit(limit)))).first()[0] - sum(targets.values())
-    periods = math.ceil(sum(targets.values()) / MAX_PERIOD)
-    weights = {source: target // periods for source, target in targets.items()}
-    return CappedWeights(weights, limit if pooled > targets.get(None, 0) else None)
+    return CappedWeights(targets, limit if pooled > targets.get(None, 0) else None)
 
 
 def mix_sources(
@@ -137,16 +130,17 @@ def mix_sources(
     if absent := [sources[lane] for lane in weighted if lane not in supply]:
         logger.warning("sources with a weight but no documents are ignored: %s", absent)
     active = [lane for lane in weighted if lane in supply]
-    turns = dict(zip(active, pfair_period(whole_shares([weights[sources[lane]] for lane in active]))))
-    period = sum(map(len, turns.values()))
-
-    def first_missed_slot(lane: int) -> int:
-        periods, turn = divmod(math.ceil(supply[lane] / block_size), len(turns[lane]))
-        return periods * period + turns[lane][turn]
+    shares = dict(zip(active, whole_shares([weights[sources[lane]] for lane in active])))
+    period = sum(shares.values())
+    blocks = {lane: -(-supply[lane] // block_size) for lane in active}
+    turns = _turns(spark, list(shares.values()), sum(blocks.values()) + 1)
+    missing = literal_rows(
+        spark, record(lane=INT, block=LONG), ({"lane": lane, "block": block} for lane, block in blocks.items())
+    )
+    end = _with_slots(missing, shares, turns).agg(F.min("slot")).first()[0] or 0
 
     ranked = accumulate(ordered, ["lane"], rank=total(F.lit(1)))
-    timed = _with_slots(ranked.withColumn("block", F.expr(f"rank div {block_size}")), turns, period)
-    end = min(map(first_missed_slot, active), default=0)
+    timed = _with_slots(ranked.withColumn("block", F.expr(f"rank div {block_size}")), shares, turns)
     selected = F.coalesce(F.col("slot") < end, F.lit(False)) & ~F.col("surplus")
     return timed.select(
         F.col("id").alias(id_col),
@@ -178,19 +172,32 @@ def _with_surplus(drawn: DataFrame, limit: int | None) -> DataFrame:
     return unlimited.where(F.col("lane") != 0).unionByName(limited)
 
 
-def _with_slots(blocks: DataFrame, turns: Mapping[int, Sequence[int]], period: int) -> DataFrame:
-    """Add ``share``, ``release``, ``deadline`` and ``slot``. What is broadcast has a row per slot of a period."""
-    spark = blocks.sparkSession
-    shares = literal_rows(
-        spark, record(lane=INT, share=LONG), ({"lane": lane, "share": len(slots)} for lane, slots in turns.items())
+def _turns(spark: SparkSession, shares: Sequence[int], needed: int) -> DataFrame:
+    """A row per slot of one period. Of a long one, only the first ``needed``, within which the mixture ends."""
+    if sum(shares) > MAX_PERIOD:
+        return materialize_as_table(turns_in_stretches(spark, shares, min(sum(shares), needed), MAX_PERIOD))
+    places = (
+        {"member": member, "turn": turn, "place": slot}
+        for member, slots in enumerate(pfair_period(shares))
+        for turn, slot in enumerate(slots)
+    )
+    return F.broadcast(literal_rows(spark, TURNS, places))
+
+
+def _with_slots(blocks: DataFrame, shares: Mapping[int, int], turns: DataFrame) -> DataFrame:
+    """Add ``share``, ``release``, ``deadline`` and ``slot``, given the lanes' ``shares`` and their ``turns``."""
+    period = sum(shares.values())
+    members = literal_rows(
+        blocks.sparkSession,
+        record(lane=INT, member=LONG, share=LONG),
+        ({"lane": lane, "member": member, "share": shares[lane]} for member, lane in enumerate(shares)),
     )
-    places = ({"lane": lane, "turn": turn, "place": slot} for lane in turns for turn, slot in enumerate(turns[lane]))
-    pattern = literal_rows(spark, record(lane=INT, turn=LONG, place=LONG), places)
-    in_turn = blocks.join(F.broadcast(shares), "lane", "left").withColumn("turn", F.col("block") % F.col("share"))
-    return in_turn.join(F.broadcast(pattern), ["lane", "turn"], "left").withColumns(
+    in_turn = blocks.join(F.broadcast(members), "lane", "left").withColumn("turn", F.col("block") % F.col("share"))
+    wide_period = f"CAST({period} AS DECIMAL(19, 0))"
+    return in_turn.join(turns, ["member", "turn"], "left").withColumns(
         {
-            "release": F.expr(f"block * {period} div share"),
-            "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
+            "release": F.expr(f"block * {wide_period} div share"),
+            "deadline": F.expr(f"((block + 1) * {wide_period} + share - 1) div share"),
             "slot": F.expr(f"(block div share) * {period} + place"),
         }
     )
