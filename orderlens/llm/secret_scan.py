@@ -41,12 +41,23 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of an alphabet look random where ``window`` characters carry at least ``bits`` each."""
+    """Runs of an alphabet look random where ``window`` characters carry at least ``bits`` each.
+
+    A run below that length, but of at least ``shortest``, is one window. Its bar is the same share of the
+    most that a window can carry, which is log2 of its length.
+    """
 
     kind: str
     run: re.Pattern[str]
     window: int
     bits: float
+    shortest: int = 20
+
+    def looks_random(self, run: str) -> bool:
+        window, bar = self.window, self.bits
+        if self.shortest <= len(run) < window:
+            window, bar = len(run), bar * math.log2(len(run)) / math.log2(window)
+        return any(bits >= bar for bits in window_entropies(run, window))
 
 
 SHAPES = (
@@ -116,7 +127,7 @@ class SecretRules:
         self._shapes = tuple(shapes)
         self._classes = tuple(classes)
         self._allow_list = [re.compile(pattern) for pattern in allow_list]
-        shortest = min((alphabet.window for alphabet in classes), default=1)
+        shortest = min((min(alphabet.window, alphabet.shortest) for alphabet in classes), default=1)
         self._candidate = re.compile(f"(?<!{_CANDIDATE_CHARACTER}){_CANDIDATE_CHARACTER}{{{shortest},}}=*")
 
     def find(self, text: str) -> list[Span]:
@@ -142,8 +153,7 @@ class SecretRules:
                 continue
             for alphabet in self._classes:
                 for run in alphabet.run.finditer(text, *candidate.span()):
-                    entropies = window_entropies(run[0], alphabet.window)
-                    if any(bits >= alphabet.bits for bits in entropies) and not self._is_allowed(run[0]):
+                    if alphabet.looks_random(run[0]) and not self._is_allowed(run[0]):
                         yield Span(alphabet.kind, *run.span())
 
     def _is_allowed(self, string: str) -> bool:

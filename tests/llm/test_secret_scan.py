@@ -67,6 +67,24 @@ def test_nearly_all_random_keys_are_found(encode):
     assert sum(bool(found(f"see {encode(draw.randbytes(24)).decode()} now")) for _ in range(500)) >= 490
 
 
+@pytest.mark.parametrize("size", [15, 16, 17])
+@pytest.mark.parametrize("encode", [base64.b64encode, base64.urlsafe_b64encode])
+def test_keys_shorter_than_a_window_are_found_as_often_as_those_that_fill_one(encode, size):
+    def recall(size):
+        draw = random.Random(1)
+        keys = (encode(draw.randbytes(size)).decode().rstrip("=") for _ in range(2000))
+        return sum(bool(found(f"see {key} now")) for key in keys) / 2000
+
+    assert recall(size) >= recall(18) - 0.01 > 0.9
+
+
+@pytest.mark.parametrize("length", [20, 21, 22, 23])
+def test_a_short_key_is_masked_whole(spark, length):
+    redacted = redact_secrets(texts_of(spark, f"use {RANDOM_KEY[:length]} not {RANDOM_KEY[:19]}"))
+
+    assert tuples(redacted, "text") == [(f"use [SECRET] not {RANDOM_KEY[:19]}",)]
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
