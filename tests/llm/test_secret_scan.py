@@ -29,7 +29,7 @@ def known_shapes(text):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -156,3 +156,11 @@ def test_the_report_matches_plain_regular_expressions(spark, small_dir, tmp_path
         assert [span for span in spans.split(",") if span and not span.startswith("entropy")] == listed
         extra[doc_id] = spans.count("entropy")
     assert not texts and +Counter(extra) == {-3: 1}
+
+
+def test_the_report_places_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [document(1, f'𝄞 Token = "{HEX_KEY}"')]
+    report = plans.secret_report(spark, write_corpus_table(tmp_path, "documents", rows))
+
+    spans = "assign:2:43,hex:11:43"
+    assert tuples(report) == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
