@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from datetime import datetime
 from decimal import Decimal
 from functools import reduce
 
@@ -10,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from orderlens.functions.times import minute_text, second_text
-from orderlens.schemas import BOOKED_PRICE, BOOKED_REVENUE, SOURCE_COLUMNS, TEXT_COLUMNS
+from orderlens.functions.times import instant, minute_text, second_text
+from orderlens.schemas import BOOKED_PRICE, BOOKED_REVENUE, SOURCE_COLUMNS, TEXT_COLUMNS, TIME
 
 CANCELLATION_PREFIX = "C"
 HISTORY_SEPARATOR = "||"
@@ -65,7 +66,20 @@ def row_hash(separator: str = "") -> Column:
     Without a separator, invoice 1 with code 23 is the same line as invoice 12 with code 3. That is
     the default because stored warehouses are keyed this way; a new one may choose a separator.
     """
-    return F.md5(_hashed_text(separator))
+    return F.md5(hashed_text(separator))
+
+
+def hashed_time(separator: str = "") -> Column:
+    """A time in the last minute that a line's hashed text spells out, or null. Nearly always it is the line's own.
+
+    Unlike that of ``invoicedate``, its minute is the same for all lines with one ``row_hash``.
+    """
+    time = F.col("invoicedate")
+    spelt = F.regexp_extract(hashed_text(separator), r"(?s)\A.*(\d{4}-\d\d-\d\d \d\d:\d\d)", 1).try_cast(TIME)
+    if ":" in separator:
+        return spelt
+    is_own = time.between(instant(datetime.min), instant(datetime.max)) & ~F.col("country").contains(":")
+    return F.when(is_own, time.cast(TIME)).otherwise(spelt)
 
 
 def other_dates_of_hash() -> Column:
@@ -73,7 +87,7 @@ def other_dates_of_hash() -> Column:
 
     Such a line has the same hashed text, so its minute must be spelt out somewhere in that text.
     """
-    spelt_dates = F.regexp_extract_all(_hashed_text(""), F.lit(r"(\d{4}-\d\d-\d\d)(?= \d\d:\d\d)"))
+    spelt_dates = F.regexp_extract_all(hashed_text(""), F.lit(r"(\d{4}-\d\d-\d\d)(?= \d\d:\d\d)"))
     return F.when(F.concat(*TEXT_COLUMNS).rlike(r" \d\d:"), spelt_dates)
 
 
@@ -83,7 +97,8 @@ def history_text() -> Column:
     return _joined_fields(HISTORY_SEPARATOR, trimmed | {"invoicedate": second_text(F.col("invoicedate"))})
 
 
-def _hashed_text(separator: str) -> Column:
+def hashed_text(separator: str) -> Column:
+    """The text of which ``row_hash`` is the MD5."""
     return _joined_fields(separator, {"invoicedate": minute_text(F.col("invoicedate"))})
 
 

@@ -45,6 +45,11 @@ def month_of(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def minute_number(time: Column) -> Column:
+    """Whole minutes since the year 1 began."""
+    return (time - instant(datetime.min)).cast("interval minute").cast("long")
+
+
 def minute_text(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm``. Unlike ``date_format`` it keeps times that daylight saving skips."""
     return F.substring_index(time.cast("string"), ":", 2)

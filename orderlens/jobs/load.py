@@ -120,7 +120,7 @@ class LoadRun:
         if self._options.land:
             self._store.landing.put(spread(taken), self.load_id)
             taken = self._store.landing.read([self.load_id])
-        return stage_lines(taken)
+        return stage_lines(taken, with_slice=True)
 
     def describe_source(self, size: int, boundary: datetime | None = None, fingerprint: str | None = None) -> None:
         """Note what the run was given. Without a fingerprint, the next whole source is a rebuild."""

@@ -14,6 +14,7 @@ from orderlens.errors import ForeignStorageError
 from orderlens.functions.times import month_of, utc_now
 from orderlens.operators.frames import literal_rows
 from orderlens.operators.ledger import FAILED, RUNNING, SUCCESS
+from orderlens.operators.slices import slice_key
 from orderlens.operators.warehouse import MONTH_COLUMN, unseen_lines
 from orderlens.schemas import (
     DAILY_SALES,
@@ -134,6 +135,9 @@ class WarehouseTable(PartedTable):
         """Store the lines whose ``row_hash`` is new, and return them as stored."""
         return self.read([self.append(unseen_lines(lines, self.read(), lines.count()))])
 
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        return not slice_key(rows)
+
 
 class SalesStore:
     """Everything that loads keep below a storage location. Each feed has a location of its own.

@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, StructType
 from orderlens.session import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+ONE_TASK_LIMIT_BYTES = 8 * 1024 * 1024
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _SMALLEST_TASK_BYTES = 256 * 1024
@@ -51,7 +52,12 @@ def tasks_for(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows) // _FULL_TASK_BYTES)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether an input is too small to overload a task, however it is split."""
+    return _input_bytes(rows) <= ONE_TASK_LIMIT_BYTES
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of every key in the given order.
 
     Spark plans this as a group limit on both sides of the shuffle, so each input task sends at most

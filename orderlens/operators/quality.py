@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.errors import QualityGateError
 from orderlens.functions.lines import is_sale, staging_faults
+from orderlens.operators.slices import slice_key
 from orderlens.operators.staging import identify_lines
 from orderlens.schemas import STAGED_LINE, TEXT_COLUMNS
 
@@ -63,7 +64,8 @@ def enforce_quality(
 
 
 def _repeated_keys(lines: DataFrame, key: str) -> DataFrame:
-    return lines.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("violations"))
+    slices = slice_key(lines) if key == "row_hash" else []
+    return lines.groupBy(key, *slices).count().agg(F.count_if(F.col("count") > 1).alias("violations"))
 
 
 def fault_counts(raw: DataFrame, per: Sequence[str]) -> DataFrame:

@@ -8,10 +8,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.lines import is_sale, line_revenue, quarantine_reason, rejection_reason, row_hash
+from orderlens.functions.lines import (
+    hashed_text,
+    hashed_time,
+    is_sale,
+    line_revenue,
+    quarantine_reason,
+    rejection_reason,
+    row_hash,
+)
 from orderlens.functions.text import normalize_text
-from orderlens.functions.times import instant
-from orderlens.operators.frames import first_per_key, spread
+from orderlens.functions.times import instant, minute_number
+from orderlens.operators.frames import first_per_key, fits_one_task, spread
+from orderlens.operators.slices import LINE_SLICE, Slicing, day_number, slice_key
 from orderlens.schemas import BOOKED_PRICE, BOOKED_REVENUE, SOURCE_COLUMNS, STAGED_LINE, TEXT_COLUMNS
 
 _UNTIMED_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name != "invoicedate")
@@ -24,23 +33,53 @@ def from_watermark(watermark: datetime | None) -> Column:
 
 def identify_lines(raw: DataFrame, separator: str = "") -> DataFrame:
     """Normalize the text of every line and add ``revenue`` and ``row_hash``."""
-    normalized = spread(raw).withColumns({name: normalize_text(F.col(name)) for name in TEXT_COLUMNS})
+    return _with_identity(_normalized(raw), separator)
+
+
+def _normalized(raw: DataFrame) -> DataFrame:
+    return spread(raw).withColumns({name: normalize_text(F.col(name)) for name in TEXT_COLUMNS})
+
+
+def _with_identity(normalized: DataFrame, separator: str) -> DataFrame:
     return normalized.withColumns({"revenue": line_revenue(), "row_hash": row_hash(separator)})
 
 
-def drop_copies(identified: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def copy_key(identified: DataFrame, separator: str = "") -> list[Column | str]:
+    """What the copies of a line share. Sliced lines are sorted by it where they lie, which puts them in time order."""
+    return [minute_number(hashed_time(separator)), "row_hash", LINE_SLICE] if slice_key(identified) else ["row_hash"]
+
+
+def drop_copies(identified: DataFrame, per: Sequence[str] = (), separator: str = "") -> DataFrame:
     """One line per ``row_hash`` within each ``per`` group: the earliest, then the smallest."""
-    return first_per_key(identified, ["row_hash", *per], [F.asc_nulls_last("invoicedate"), *_UNTIMED_COLUMNS])
+    keys = [*copy_key(identified, separator), *per]
+    return first_per_key(identified, keys, [F.asc_nulls_last("invoicedate"), *_UNTIMED_COLUMNS])
 
 
-def stage_lines(raw: DataFrame, per: Sequence[str] = (), keep: Column | None = None, separator: str = "") -> DataFrame:
+def stage_lines(
+    raw: DataFrame, per: Sequence[str] = (), keep: Column | None = None, separator: str = "", with_slice: bool = False
+) -> DataFrame:
     """The sales among raw lines: normalized, priced, identified and without copies.
 
     ``keep`` replaces the standard rule for what a sale is; it sees the raw values. Columns named in
     ``per`` are retained, and copies are only looked for among lines that agree in them.
+
+    A large input is counted by day at once, and cut into :mod:`slices <orderlens.operators.slices>`
+    before it is hashed or sorted. ``with_slice`` then retains their column, which spares later steps a shuffle.
     """
-    sales = raw.where(is_sale() if keep is None else keep)
-    return drop_copies(identify_lines(sales, separator).select(*STAGED_LINE.names, *per), per)
+    sales = raw.where(is_sale() if keep is None else keep).select(*SOURCE_COLUMNS, *per)
+    lines = _normalized(sales) if fits_one_task(sales) else _in_slices(sales, per, separator)
+    staged = drop_copies(_with_identity(lines, separator), per, separator)
+    return staged.select(*STAGED_LINE.names, *per, *(slice_key(staged) if with_slice else []))
+
+
+def _in_slices(sales: DataFrame, per: Sequence[str], separator: str) -> DataFrame:
+    """The normalized sales in slices. Where copies could overfill one, they are dropped on the way."""
+    slicing, lines = Slicing.of(sales), _normalized(sales)
+    if slicing.crowded_days:
+        is_crowded = day_number(F.col("invoicedate")).isin(*slicing.crowded_days)
+        thinned = drop_copies(_with_identity(lines.where(is_crowded), separator), per)
+        lines = lines.where(~is_crowded).unionByName(thinned.select(*lines.columns))
+    return slicing.cut(lines, hashed_time(separator), hashed_text(separator))
 
 
 def conform_lines(staged: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ from orderlens.sources.filesystem import create_marker, names_in
 
 logger = logging.getLogger(__name__)
 
+# Hexadecimal hashes are most of a stored line. Zstandard halves them, where Snappy gains nothing.
+_COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -58,11 +61,12 @@ class PartedTable:
     def draft(self, rows: DataFrame, part: int) -> Draft:
         """Write an attempt at a part. Nobody reads it until it is committed."""
         draft = Draft(part, len(names_in(self.spark, f"{self.path}/part={part}")) + 1)
+        scattered = self._is_scattered(rows)
         rows = conform_to(rows, self.schema)
-        if self.partition_by:
+        if scattered:
             # Gathers each partition into few files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(draft))
+        rows.write.partitionBy(*self.partition_by).parquet(self._folder(draft), compression=_COMPRESSION)
         return draft
 
     def commit(self, draft: Draft) -> None:
@@ -100,6 +104,10 @@ class PartedTable:
         written = (Draft(part, n) for part in numbers_in(self.path) for n in numbers_in(f"{self.path}/part={part}"))
         return [self._folder(draft) for draft in written if draft.part <= up_to and draft not in needed]
 
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Whether every task may hold rows of every partition."""
+        return bool(self.partition_by)
+
     def _commits(self) -> dict[int, Draft]:
         markers = sorted(tuple(map(int, name.split("."))) for name in names_in(self.spark, f"{self.path}/_commits"))
         return {part: Draft(part, attempt) for part, attempt in markers}

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from orderlens.session import build_session, session_settings
 from tests.support.awkward import write_awkward_tables
-from tests.support.sessions import BROADCAST_LIMIT, CLUSTER_SETTINGS
+from tests.support.sessions import BROADCAST_LIMIT, CLUSTER_SETTINGS, ONE_TASK_LIMIT
 
 
 @pytest.fixture(scope="session")
@@ -61,5 +61,6 @@ def storage(tmp_path) -> str:
 def like_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Small data on the paths that large data takes, in a time zone with daylight saving."""
     monkeypatch.setattr(BROADCAST_LIMIT, -1)
+    monkeypatch.setattr(ONE_TASK_LIMIT, -1)
     with session_settings(spark, CLUSTER_SETTINGS):
         yield

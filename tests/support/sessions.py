@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from orderlens.session import session_settings
 
 BROADCAST_LIMIT = "orderlens.operators.frames.BROADCAST_LIMIT_BYTES"
+ONE_TASK_LIMIT = "orderlens.operators.frames.ONE_TASK_LIMIT_BYTES"
 CLUSTER_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
