@@ -60,3 +60,10 @@ def test_a_rebuild_writes_each_slice_where_it_lies(spark, storage):
     run_load(spark, frame(spark, SOURCE_LINE, JANUARY), storage, LoadOptions(land=False))
 
     assert [footer.num_rows for footer in footers(f"{storage}/orders_clean")] == [SLICE_SIZE] * 5
+
+
+def test_landed_and_stored_lines_are_tightly_compressed(spark, storage):
+    run_load(spark, frame(spark, SOURCE_LINE, JANUARY), storage)
+    written = footers(f"{storage}/landed_lines") + footers(f"{storage}/orders_clean")
+
+    assert {footer.row_group(0).column(0).compression for footer in written} == {"ZSTD"}
