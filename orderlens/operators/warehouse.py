@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import money_sum
 from orderlens.functions.times import month_of, order_date
 from orderlens.operators import frames
+from orderlens.operators.slices import LINE_SLICE, partition_like, slice_key
 
 _KEY_BYTES = 64
 
@@ -53,10 +54,15 @@ def unseen_lines(offered: DataFrame, stored: DataFrame, at_most: int, keys: Sequ
 
     Only the key is read from the stored side. If the offered keys fit a broadcast, they pick out their
     matches where the stored lines lie, and no stored key is shuffled. ``offered`` is then read twice.
+    So are many lines in slices, which should be cached: their keys are shuffled, and they stay in place.
     """
     stored_keys = stored.select(*keys)
     if at_most * _KEY_BYTES <= frames.BROADCAST_LIMIT_BYTES:
         stored_keys = F.broadcast(stored_keys.join(F.broadcast(offered.select(*keys)), list(keys), "left_semi"))
+    elif slice_key(offered):
+        located = [*keys, LINE_SLICE]
+        seen = offered.select(*located).join(stored_keys, list(keys), "left_semi")
+        return offered.join(partition_like(seen, offered).hint("shuffle_hash"), located, "left_anti")
     return offered.join(stored_keys, list(keys), "left_anti")
 
 

@@ -67,3 +67,13 @@ def test_landed_and_stored_lines_are_tightly_compressed(spark, storage):
     written = footers(f"{storage}/landed_lines") + footers(f"{storage}/orders_clean")
 
     assert {footer.row_group(0).column(0).compression for footer in written} == {"ZSTD"}
+
+
+def test_a_large_append_shuffles_keys_and_leaves_the_lines_in_their_slices(spark):
+    stored = staging.stage_lines(frame(spark, SOURCE_LINE, JANUARY[::2]))
+    offered = staging.stage_lines(frame(spark, SOURCE_LINE, JANUARY), with_slice=True).persist()
+    unseen = unseen_lines(offered, stored, offered.count())
+    found = tuples(unseen.select("invoiceno", F.spark_partition_id() == F.col(slices.LINE_SLICE)))
+    offered.unpersist()
+
+    assert found == sorted((row["invoiceno"], True) for row in JANUARY[1::2])
