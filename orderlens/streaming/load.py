@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.functions.lines import quarantine_reason
 from orderlens.jobs.load import LoadOptions, LoadRun, distinct_numbers
 from orderlens.operators.frames import first_per_key, literal_rows
-from orderlens.operators.staging import stage_lines
+from orderlens.operators.staging import copy_key, stage_lines
 from orderlens.schemas import LONG, SOURCE_LINE, record
 from orderlens.sources.filesystem import create_marker, names_in
 from orderlens.sources.tables import PartedTable
@@ -62,5 +62,5 @@ def start_load(
 
 def _stage_deliveries(lines: DataFrame) -> DataFrame:
     """Stage each delivery alone; the earliest one then supplies a line, as if they had come singly."""
-    staged = stage_lines(lines, per=["part"]).withColumn("reason", quarantine_reason())
-    return first_per_key(staged, ["row_hash", "reason"], ["part"]).drop("part", "reason")
+    staged = stage_lines(lines, per=["part"], with_slice=True).withColumn("reason", quarantine_reason())
+    return first_per_key(staged, [*copy_key(staged), "reason"], ["part"]).drop("part", "reason")

@@ -77,3 +77,14 @@ def test_a_large_append_shuffles_keys_and_leaves_the_lines_in_their_slices(spark
     offered.unpersist()
 
     assert found == sorted((row["invoiceno"], True) for row in JANUARY[1::2])
+
+
+def test_streamed_deliveries_stay_in_their_slices_and_the_earliest_supplies_a_line(spark, tmp_path, storage):
+    inbox, first = str(tmp_path / "inbox"), line("1-0", "2024-01-01 10:00:30")
+    for batch_no, lines in enumerate([[first], JANUARY[:-1]], 1):
+        Inbox(spark, inbox).deliver(frame(spark, SOURCE_LINE, lines), batch_no)
+    start_load(spark, inbox, storage).awaitTermination()
+
+    stored = SalesStore(spark, storage).warehouse()
+    assert tuples(stored.where("invoiceno = '1-0'"), "invoicedate") == [(first["invoicedate"],)]
+    assert sorted(footer.num_rows for footer in footers(f"{storage}/orders_clean")) == [19, 20, 20, 20, 20]
