@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OUTER_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+_UNTIDY_SPACE = ("  ", "\t", "\n", "\v", "\f", "\r")
 _EXTENSION = r"\.[^.]*\z"
 
 
 def normalize_text(text: Column) -> Column:
     """Collapse white space, trim and upper-case. Null becomes empty text."""
-    # Most text is tidy already, and finding that out costs half as much as rewriting it.
-    untidy = text.contains("  ") | text.rlike(r"[\t-\r]")
+    # Most text is tidy already, and finding that out needs neither decoding nor a pattern.
+    untidy = reduce(operator.or_, map(text.contains, _UNTIDY_SPACE))
     collapsed = F.when(untidy, F.regexp_replace(text, r"\s+", " ")).otherwise(text)
     return F.coalesce(F.upper(F.trim(collapsed)), F.lit(""))
 

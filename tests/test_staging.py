@@ -111,3 +111,12 @@ def test_strict_coercion_names_the_malformed_columns(spark):
     with pytest.raises(MalformedValueError, match=r"quantity \(1\), unitprice \(1\)"):
         coerce_cells(cells, strict=True)
     assert coerce_cells(cells.where("unitprice IS NULL"), strict=True).first().quantity == 12
+
+
+def test_white_space_is_noticed_without_a_pattern(spark, capsys):
+    lines = [line(str(number), description=f"a{space}b") for number, space in enumerate([*"\t\n\v\f\r", "  ", "\xa0"])]
+    identified = staging.identify_lines(frame(spark, SOURCE_LINE, lines).repartition(2))
+    identified.explain()
+
+    assert tuples(identified, "description") == [("A B",)] * 6 + [("A\xa0B",)]
+    assert "RLIKE" not in capsys.readouterr().out
