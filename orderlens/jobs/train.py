@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
@@ -96,22 +97,30 @@ class TrainingRun:
     candidate: Candidate
 
 
-def fit_candidate(dataset: DataFrame, boosting: Boosting = Boosting()) -> Candidate:
+def fit_candidate(dataset: DataFrame, boosting: Boosting = Boosting(), cores: int | None = None) -> Candidate:
     """Fit on the customers who are not held out, and measure on those who are."""
     dataset = materialize(dataset.withColumn("held_out", is_held_out(boosting)))
     training, holdout = split_labelled(dataset, boosting)
     if training.isEmpty():
         return Candidate(dataset, None, None)
-    model = fit_classifier(training, boosting)
+    model = fit_classifier(training, boosting, cores=cores)
     return Candidate(dataset, model, exact_auc(predict(model, holdout)).first().roc_auc)
 
 
 def fit_candidates(
     spark: SparkSession, datasets: Sequence[DataFrame], boosting: Boosting = Boosting()
 ) -> list[Candidate]:
-    """Fit several candidates side by side. Boosting is many short jobs, which overlap well."""
+    """Fit several candidates side by side. Boosting is many short jobs, which overlap well.
+
+    The fits share out the cores. If each cut its passes for all of them, starting tasks would be most of the work.
+    """
+    at_once = max(min(len(datasets), CONCURRENT_FITS), 1)
+    cores = math.ceil(spark.sparkContext.defaultParallelism / at_once)
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit_candidate), dataset, boosting) for dataset in datasets]
+        fits = [
+            pool.submit(inheritable_thread_target(spark)(fit_candidate), dataset, boosting, cores)
+            for dataset in datasets
+        ]
         return [fit.result() for fit in fits]
 
 

@@ -41,13 +41,14 @@ def split_labelled(rows: DataFrame, boosting: Boosting = Boosting()) -> tuple[Da
 
 
 def fit_classifier(
-    training: DataFrame, boosting: Boosting = Boosting(), inputs: Sequence[str] = MODEL_INPUTS
+    training: DataFrame, boosting: Boosting = Boosting(), inputs: Sequence[str] = MODEL_INPUTS, cores: int | None = None
 ) -> PipelineModel:
     """Fit boosted trees that predict ``target`` from ``inputs``.
 
     Boosting passes over its input once per level of every tree, 600 times by default, and only ever
     sees which bin a value falls in. So rows are binned first, and those that share all bins become
     one weighted cell. Exact bin edges also make the model independent of the order of the rows.
+    ``cores`` is how many the passes should count on; by default all.
     """
     examples = materialize(training.select("target", *(F.col(name).cast("double") for name in inputs)))
     if examples.isEmpty():
@@ -56,7 +57,7 @@ def fit_classifier(
     cell = [*binner.getOutputCols(), "target"]
     cells = materialize(binner.transform(examples).groupBy(*cell).agg(F.count("*").alias(_WEIGHT)))
     assembler = VectorAssembler(inputCols=binner.getOutputCols(), outputCol=_VECTOR, handleInvalid="keep")
-    vectors = assembler.transform(cells.repartition(_fitting_tasks(cells), *cell).sortWithinPartitions(*cell))
+    vectors = assembler.transform(cells.repartition(_fitting_tasks(cells, cores), *cell).sortWithinPartitions(*cell))
 
     trees = GBTClassifier(
         featuresCol=_VECTOR,
@@ -88,11 +89,11 @@ def _fit_binner(examples: DataFrame, inputs: Sequence[str]) -> Bucketizer:
     )
 
 
-def _fitting_tasks(cells: DataFrame) -> int:
+def _fitting_tasks(cells: DataFrame, cores: int | None) -> int:
     """One wave of tasks, unless that would make them too small to be worth starting or too large."""
     count = cells.count()
     most, fewest = (math.ceil(count / size) for size in _CELLS_PER_TASK)
-    return max(fewest, min(most, cells.sparkSession.sparkContext.defaultParallelism))
+    return max(fewest, min(most, cores or cells.sparkSession.sparkContext.defaultParallelism))
 
 
 def input_names(model: PipelineModel) -> list[str]:

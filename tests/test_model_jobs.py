@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from orderlens.errors import MissingInputsError, MissingModelError
 from orderlens.jobs.model_store import History, ModelStore
 from orderlens.jobs.retrain import run_score_and_retrain
 from orderlens.jobs.score import run_scoring
-from orderlens.jobs.train import TrainingOptions, run_training
+from orderlens.jobs.train import TrainingOptions, fit_candidates, run_training
 from orderlens.operators.classifier import predict
 from orderlens.schemas import LABELLED_FEATURES, TRAINING_RUN
 from orderlens.settings import Boosting, SegmentCuts, Windows
@@ -121,3 +122,17 @@ def test_shares_outside_the_unit_interval_are_refused(share):
     for options, name in ((TrainingOptions, "gate"), (TrainingOptions, "threshold"), (SegmentCuts, "high")):
         with pytest.raises(ValueError):
             options(**{name: share})
+
+
+def test_fits_side_by_side_share_out_the_cores(spark, small_dir, monkeypatch):
+    tasks, fit = [], GBTClassifier.fit
+
+    def counting_fit(trees, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(trees, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", counting_fit)
+    monkeypatch.setattr("orderlens.operators.classifier._CELLS_PER_TASK", (1, 1_000_000))
+    fit_candidates(spark, [read_table(spark, small_dir, "archived_features")] * 2, QUICK)
+
+    assert tasks == [(spark.sparkContext.defaultParallelism + 1) // 2] * 2
