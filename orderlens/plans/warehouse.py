@@ -44,9 +44,12 @@ def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned source into a copy of the warehouse, and report by month what was inserted."""
     warehouse = WarehouseTable(spark, scratch_folder(spark, "warehouse"))
     warehouse.append(read_table(spark, data_dir, "orders_clean"))
-    offered = materialize_as_table(conform_lines(stage_lines(read_table(spark, data_dir, "raw_orders"))))
-    inserted = warehouse.append_unseen(offered)
-    return append_report(offered, inserted, warehouse.read())
+    offered = conform_lines(stage_lines(read_table(spark, data_dir, "raw_orders"), with_slice=True)).persist()
+    try:
+        inserted = warehouse.append_unseen(offered)
+        return materialize_as_table(append_report(offered, inserted, warehouse.read()))
+    finally:
+        offered.unpersist()
 
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,14 @@ def test_streamed_deliveries_stay_in_their_slices_and_the_earliest_supplies_a_li
     stored = SalesStore(spark, storage).warehouse()
     assert tuples(stored.where("invoiceno = '1-0'"), "invoicedate") == [(first["invoicedate"],)]
     assert sorted(footer.num_rows for footer in footers(f"{storage}/orders_clean")) == [19, 20, 20, 20, 20]
+
+
+def test_a_merge_writes_the_unseen_lines_of_each_slice_where_they_lie(spark, tmp_path, storage, monkeypatch):
+    monkeypatch.setattr(warehouse_plans, "scratch_folder", lambda *_: storage)
+    write_table(tmp_path, "raw_orders", JANUARY)
+    known = staging.stage_lines(frame(spark, SOURCE_LINE, JANUARY[:1])).first().row_hash
+    write_table(tmp_path, "orders_clean", [sale(1, "1", "2023-06-01") | {"row_hash": known}])
+    report = warehouse_plans.warehouse_append(spark, str(tmp_path))
+
+    assert tuples(report, "inserted_rows", "skipped_rows", "stored_rows") == [(0, 0, 1), (99, 1, 99)]
+    assert sorted(footer.num_rows for footer in footers(f"{storage}/part=2")) == [19, 20, 20, 20, 20]
