@@ -34,6 +34,20 @@ def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def test_no_task_sorts_more_than_a_slice_despite_a_busy_day_and_many_copies(spark, capsys):
+    staged = staging.stage_lines(frame(spark, SOURCE_LINE, JANUARY + MARCH))
+    staged.explain()
+    before_the_shuffle = capsys.readouterr().out.split("- Exchange")[1]
+
+    assert not re.search("Sort|md5", before_the_shuffle)
+    assert staged.count() == 160 and largest_task(staged) <= 1.5 * SLICE_SIZE
+
+    crowded = staging.stage_lines(frame(spark, SOURCE_LINE, JANUARY + MARCH[:1] * 500))
+    crowded.explain()
+    assert re.search(r"WindowGroupLimit .*Partial", capsys.readouterr().out)
+    assert crowded.count() == 101
+
+
 @pytest.mark.parametrize("separator", ["", "|", ":"])
 def test_slices_bring_together_copies_whose_dates_differ(spark, monkeypatch, separator):
     copies = [
