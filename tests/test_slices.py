@@ -66,6 +66,13 @@ def test_slices_bring_together_copies_whose_dates_differ(spark, monkeypatch, sep
     assert len(sliced) == (166 if separator else 164)
 
 
+def test_conformed_lines_are_staged_a_slice_at_a_time(spark, tmp_path):
+    write_table(tmp_path, "raw_orders", JANUARY)
+    conformed = staging_plans.conform_warehouse(spark, str(tmp_path))
+
+    assert tuples(conformed.groupBy(F.input_file_name()).count(), "count") == [(SLICE_SIZE,)] * 5
+
+
 def footers(folder):
     return [pq.read_metadata(file) for file in Path(folder).rglob("*.parquet")]
 
