@@ -73,6 +73,13 @@ def test_conformed_lines_are_staged_a_slice_at_a_time(spark, tmp_path):
     assert tuples(conformed.groupBy(F.input_file_name()).count(), "count") == [(SLICE_SIZE,)] * 5
 
 
+def test_many_undated_lines_are_spread_over_slices(spark, tmp_path):
+    write_table(tmp_path, "raw_orders", (line(time=None, customerid=number) for number in range(600)))
+    quarantined = staging_plans.quarantined_lines(spark, str(tmp_path))
+
+    assert quarantined.count() == 600 and largest_task(quarantined) <= 2 * SLICE_SIZE
+
+
 def footers(folder):
     return [pq.read_metadata(file) for file in Path(folder).rglob("*.parquet")]
 
