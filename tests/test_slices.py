@@ -127,3 +127,11 @@ def test_a_merge_writes_the_unseen_lines_of_each_slice_where_they_lie(spark, tmp
 
     assert tuples(report, "inserted_rows", "skipped_rows", "stored_rows") == [(0, 0, 1), (99, 1, 99)]
     assert sorted(footer.num_rows for footer in footers(f"{storage}/part=2")) == [19, 20, 20, 20, 20]
+
+
+def test_the_gate_finds_repeated_hashes_and_undated_lines_in_slices(spark):
+    staged = staging.stage_lines(frame(spark, SOURCE_LINE, [*JANUARY, line(time=None)]), with_slice=True)
+    with pytest.raises(QualityGateError) as failure:
+        enforce_quality(staged.union(staged.where("invoiceno LIKE '3-%'")))
+
+    assert failure.value.violations == {"null_invoicedate": 1, "duplicate_row_hash": 10}
