@@ -135,3 +135,15 @@ def test_the_gate_finds_repeated_hashes_and_undated_lines_in_slices(spark):
         enforce_quality(staged.union(staged.where("invoiceno LIKE '3-%'")))
 
     assert failure.value.violations == {"null_invoicedate": 1, "duplicate_row_hash": 10}
+
+
+def test_a_restarted_append_in_slices_stores_each_line_once(spark, storage):
+    run_load(spark, frame(spark, SOURCE_LINE, JANUARY), storage)
+    grown, killed = frame(spark, SOURCE_LINE, JANUARY + MARCH), LoadRun(spark, storage)
+    staged = killed.stage(grown)
+    killed.write_warehouse(staged)
+    restarted = run_load(spark, grown, storage)
+
+    assert slices.LINE_SLICE in staged.columns
+    assert (restarted.load_mode, restarted.rows_loaded_to_dwh, restarted.rows_skipped_in_dwh) == ("append", 60, 1)
+    assert tuples(SalesStore(spark, storage).warehouse(), "row_hash") == tuples(staging.stage_lines(grown), "row_hash")
