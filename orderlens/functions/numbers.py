@@ -10,6 +10,8 @@ from orderlens.schemas import MONEY_TOTAL
 
 WIDE_INTEGER = DecimalType(38, 0)
 
+_DIGIT_BITS = 22
+
 
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 for null."""
@@ -21,6 +23,18 @@ def money_sum(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
 
 
+def wide_sum(value: Column) -> Column:
+    """Aggregate: the exact sum of up to 2**41 longs as a ``WIDE_INTEGER``, null over nothing.
+
+    Each value is cut into three digits whose sums fit a long, so no row needs decimal arithmetic.
+    """
+    base = 1 << _DIGIT_BITS
+    high, middle, low = (F.shiftright(value, place * _DIGIT_BITS) for place in (2, 1, 0))
+    digits = (high, middle.bitwiseAND(base - 1), low.bitwiseAND(base - 1))
+    highs, middles, lows = (F.sum(digit).cast(WIDE_INTEGER) for digit in digits)
+    return (highs * base + middles) * base + lows
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """A quotient in which division by zero gives 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

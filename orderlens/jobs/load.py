@@ -37,6 +37,7 @@ from orderlens.sources.parquet import read_source
 logger = logging.getLogger(__name__)
 
 _MONTHLY_SOURCE = record(SOURCE_LINE, **{MONTH_COLUMN: DATE})
+_FITS = "_fits"
 
 
 @dataclass(frozen=True)
@@ -72,8 +73,8 @@ class _StagedSummary:
 
     @staticmethod
     def aggregates() -> list[Column]:
-        time = F.when(quarantine_reason().isNull(), F.col("invoicedate"))
-        return [F.count(time), F.max(time), F.collect_set(time.cast(DATE)), F.count(quarantine_reason())]
+        time = F.when(F.col(_FITS), F.col("invoicedate"))
+        return [F.count(time), F.max(time), F.collect_set(time.cast(DATE)), F.count_if(~F.col(_FITS))]
 
 
 class LoadRun:
@@ -162,8 +163,9 @@ class LoadRun:
         if self._options.strict:
             checks = line_checks() | {"oversized": is_oversized()}
         else:
-            checks = {name: violated & quarantine_reason().isNull() for name, violated in line_checks().items()}
-        summary = _StagedSummary(*enforce_quality(staged, checks, summary=_StagedSummary.aggregates()))
+            checks = {name: violated & F.col(_FITS) for name, violated in line_checks().items()}
+        judged = staged.withColumn(_FITS, quarantine_reason().isNull())
+        summary = _StagedSummary(*enforce_quality(judged, checks, summary=_StagedSummary.aggregates()))
         if summary.quarantined:
             self._store.quarantine.put(quarantined_lines(staged), self.load_id)
         return summary

@@ -27,6 +27,7 @@ from orderlens.schemas import (
     WAREHOUSE_LINE,
     record,
 )
+from orderlens.session import session_settings
 from orderlens.sources.filesystem import qualified, read_note, write_note
 from orderlens.sources.parquet import read_parquet
 from orderlens.sources.tables import Draft, PartedTable
@@ -34,6 +35,7 @@ from orderlens.sources.tables import Draft, PartedTable
 DEFAULT_FEED = "orders"
 
 _RECENT_RUNS = 8
+_OPEN_MONTHS = 4
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,9 @@ class WarehouseTable(PartedTable):
         super().__init__(spark, path, record(WAREHOUSE_LINE, **{MONTH_COLUMN: DATE}), [MONTH_COLUMN])
 
     def draft(self, rows: DataFrame, part: int) -> Draft:
-        return super().draft(rows.withColumn(MONTH_COLUMN, month_of(F.col("invoicedate"))), part)
+        # A task holds few months. With a file open for each, Spark sorts by month only if there are more.
+        with session_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_MONTHS}):
+            return super().draft(rows.withColumn(MONTH_COLUMN, month_of(F.col("invoicedate"))), part)
 
     def append_unseen(self, lines: DataFrame) -> DataFrame:
         """Store the lines whose ``row_hash`` is new, and return them as stored."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.lines import history_text, is_sale
-from orderlens.functions.numbers import WIDE_INTEGER, or_zero
+from orderlens.functions.numbers import WIDE_INTEGER, or_zero, wide_sum
 from orderlens.functions.times import days, instant, order_date, whole_days, within
 from orderlens.operators.frames import lookup_side, spread
 from orderlens.operators.ordering import accumulate, highest, in_order
@@ -62,7 +62,8 @@ def fingerprint_of(counted: Column) -> Column:
     It is a sum, so tasks fingerprint their own lines and nothing is sorted or shuffled. Order does
     not matter to it, and one more copy of a line does.
     """
-    return F.nullif(F.concat_ws(_FINGERPRINT_SEPARATOR, *_term_sums(F.when(counted, 1))), F.lit(""))
+    sums = (wide_sum(F.when(counted, F.col("terms")[place])) for place in range(3))
+    return F.nullif(F.concat_ws(_FINGERPRINT_SEPARATOR, *sums), F.lit(""))
 
 
 def fingerprints_at(

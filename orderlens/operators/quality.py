@@ -56,7 +56,9 @@ def enforce_quality(
     Otherwise return the values of the ``summary`` aggregates, which share the pass of the row checks.
     """
     checks = line_checks() if checks is None else checks
-    totals = lines.agg(*map(F.count_if, checks.values()), *summary).first()
+    # A projection decodes each amount once, where an aggregate would do so for every check.
+    flags = {f"_violated_{place}": violated for place, violated in enumerate(checks.values())}
+    totals = lines.withColumns(flags).agg(*map(F.count_if, flags), *summary).first()
     violations = dict(zip(checks, totals)) | {f"duplicate_{key}": _repeated_keys(lines, key).first()[0]}
     if failed := {name: count for name, count in violations.items() if count}:
         raise QualityGateError(failed)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.lines import (
     hashed_text,
     hashed_time,
+    is_oversized,
     is_sale,
     line_revenue,
     quarantine_reason,
@@ -33,15 +34,19 @@ def from_watermark(watermark: datetime | None) -> Column:
 
 def identify_lines(raw: DataFrame, separator: str = "") -> DataFrame:
     """Normalize the text of every line and add ``revenue`` and ``row_hash``."""
-    return _with_identity(_normalized(raw), separator)
+    return _with_hash(_with_revenue(_normalized(raw)), separator)
 
 
 def _normalized(raw: DataFrame) -> DataFrame:
     return spread(raw).withColumns({name: normalize_text(F.col(name)) for name in TEXT_COLUMNS})
 
 
-def _with_identity(normalized: DataFrame, separator: str) -> DataFrame:
-    return normalized.withColumns({"revenue": line_revenue(), "row_hash": row_hash(separator)})
+def _with_revenue(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("revenue", line_revenue())
+
+
+def _with_hash(normalized: DataFrame, separator: str) -> DataFrame:
+    return normalized.withColumn("row_hash", row_hash(separator))
 
 
 def copy_key(identified: DataFrame, separator: str = "") -> list[Column | str]:
@@ -68,7 +73,7 @@ def stage_lines(
     """
     sales = raw.where(is_sale() if keep is None else keep).select(*SOURCE_COLUMNS, *per)
     lines = _normalized(sales) if fits_one_task(sales) else _in_slices(sales, per, separator)
-    staged = drop_copies(_with_identity(lines, separator), per, separator)
+    staged = _with_revenue(drop_copies(_with_hash(lines, separator), per, separator))
     return staged.select(*STAGED_LINE.names, *per, *(slice_key(staged) if with_slice else []))
 
 
@@ -77,7 +82,7 @@ def _in_slices(sales: DataFrame, per: Sequence[str], separator: str) -> DataFram
     slicing, lines = Slicing.of(sales), _normalized(sales)
     if slicing.crowded_days:
         is_crowded = day_number(F.col("invoicedate")).isin(*slicing.crowded_days)
-        thinned = drop_copies(_with_identity(lines.where(is_crowded), separator), per)
+        thinned = drop_copies(_with_hash(lines.where(is_crowded), separator), per)
         lines = lines.where(~is_crowded).unionByName(thinned.select(*lines.columns))
     return slicing.cut(lines, hashed_time(separator), hashed_text(separator))
 
@@ -91,7 +96,8 @@ def conform_lines(staged: DataFrame) -> DataFrame:
 
 def quarantined_lines(staged: DataFrame) -> DataFrame:
     """The staged lines that :func:`conform_lines` leaves out, with the ``reason``."""
-    return staged.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+    # Unlike a test of the reason, plain comparisons let Spark skip cached batches by their bounds.
+    return staged.where(F.col("invoicedate").isNull() | is_oversized()).withColumn("reason", quarantine_reason())
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.jobs.sales_store import WarehouseTable
 from orderlens.operators.features import model_inputs_by_shift
 from orderlens.operators.frames import lookup_side, spread
+from orderlens.operators.history import fingerprint_of, with_line_terms
 from orderlens.operators.periods import Timeline
 from orderlens.operators.warehouse import unseen_lines
 from orderlens.plans import features, staging
@@ -34,6 +35,23 @@ def test_staging_filters_at_the_scan_and_drops_copies_before_its_only_shuffle(sp
     assert "Python" not in above + below and "batch_no" not in below
 
 
+def test_staging_sorts_no_revenue_and_finds_quarantined_lines_by_plain_comparisons(spark, tiny_dir, plan_of):
+    above, below = plan_of(staging.quarantined_lines(spark, tiny_dir)).split("- Sort", 1)
+
+    assert "revenue" in above and "revenue" not in below
+    assert "isnotnull(CASE" not in above
+
+
+def test_a_fingerprint_is_exact_without_decimal_arithmetic_per_line(spark, tiny_dir, plan_of):
+    extremes = spark.createDataFrame([([1, -(2**63), 2**63 - 1],), ([1, -1, 0],)] * 3, "terms array<long>")
+    terms = with_line_terms(read_table(spark, tiny_dir, "raw_orders")).select("terms").union(extremes)
+    fingerprints = terms.agg(fingerprint_of(F.lit(True)), fingerprint_of(F.lit(False)))
+    sums = map(sum, zip(*(row.terms for row in terms.collect())))
+
+    assert not re.search("partial_sum.*decimal", plan_of(fingerprints))
+    assert tuple(fingerprints.first()) == (":".join(map(str, sums)), None)
+
+
 def test_features_read_only_their_columns_and_join_once(spark, tiny_dir, plan_of):
     plan = plan_of(features.scoring_dataset(spark, tiny_dir))
 
