@@ -25,6 +25,10 @@ from orderlens.operators.slices import LINE_SLICE, Slicing, day_number, slice_ke
 from orderlens.schemas import BOOKED_PRICE, BOOKED_REVENUE, SOURCE_COLUMNS, STAGED_LINE, TEXT_COLUMNS
 
 _UNTIMED_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name != "invoicedate")
+_TEXTS = "_texts"
+# What the lines of an invoice share lies side by side, which compresses best.
+_PACKED_TEXTS = ("invoiceno", "country", "stockcode", "description")
+_PACKED_FIGURES = ("unitprice", "quantity", "invoicedate", "customerid")
 
 
 def from_watermark(watermark: datetime | None) -> Column:
@@ -84,7 +88,18 @@ def _in_slices(sales: DataFrame, per: Sequence[str], separator: str) -> DataFram
         is_crowded = day_number(F.col("invoicedate")).isin(*slicing.crowded_days)
         thinned = drop_copies(_with_hash(lines.where(is_crowded), separator), per)
         lines = lines.where(~is_crowded).unionByName(thinned.select(*lines.columns))
-    return slicing.cut(lines, hashed_time(separator), hashed_text(separator))
+    return _unpacked(slicing.cut(_packed(lines, per), hashed_time(separator), hashed_text(separator)))
+
+
+def _packed(normalized: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Add the texts as one value, to be shuffled without the offset and padding of each. None holds a tab."""
+    return normalized.select(F.concat_ws("\t", *_PACKED_TEXTS).alias(_TEXTS), *_PACKED_FIGURES, *per, *TEXT_COLUMNS)
+
+
+def _unpacked(packed: DataFrame) -> DataFrame:
+    """Take each text from the packed value, so that Spark prunes its own column ahead of the shuffle."""
+    up_to = {name: F.substring_index(_TEXTS, "\t", place) for place, name in enumerate(_PACKED_TEXTS, 1)}
+    return packed.withColumns({name: F.substring_index(texts, "\t", -1) for name, texts in up_to.items()}).drop(_TEXTS)
 
 
 def conform_lines(staged: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Staging and loading many lines: bounded tasks, one shuffle of the lines, and the same rows."""
 
 import re
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from orderlens.operators.quality import enforce_quality
 from orderlens.operators.warehouse import unseen_lines
 from orderlens.plans import staging as staging_plans
 from orderlens.plans import warehouse as warehouse_plans
-from orderlens.schemas import SOURCE_LINE
+from orderlens.schemas import SOURCE_LINE, TEXT_COLUMNS
 from orderlens.streaming.load import Inbox, start_load
 from tests.support.builders import frame, line, sale, tuples, write_table
 from tests.support.sessions import ONE_TASK_LIMIT
@@ -66,6 +67,20 @@ def test_slices_bring_together_copies_whose_dates_differ(spark, monkeypatch, sep
     assert len(sliced) == (166 if separator else 164)
 
 
+def test_texts_are_shuffled_as_one_value_and_arrive_unchanged(spark, monkeypatch, capsys):
+    # Made-up texts: missing, blank, with tabs, and of several bytes a letter.
+    texts = product([None, " \t", "\ta\tb\t", "ßé語"], repeat=len(TEXT_COLUMNS))
+    lines = (line(customerid=number, **dict(zip(TEXT_COLUMNS, own))) for number, own in enumerate(texts))
+    raw = frame(spark, SOURCE_LINE, lines)
+    sliced = staging.stage_lines(raw)
+    sliced.explain("formatted")
+    shuffled = re.search(r"\) Exchange\nInput.*", capsys.readouterr().out).group()
+    monkeypatch.setattr(ONE_TASK_LIMIT, 2**63)
+
+    assert not re.search("|".join(TEXT_COLUMNS), shuffled)
+    assert tuples(sliced) == tuples(staging.stage_lines(raw)) and sliced.count() == 192
+
+
 def test_conformed_lines_are_staged_a_slice_at_a_time(spark, tmp_path):
     write_table(tmp_path, "raw_orders", JANUARY)
     conformed = staging_plans.conform_warehouse(spark, str(tmp_path))
