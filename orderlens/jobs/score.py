@@ -14,7 +14,7 @@ from orderlens.jobs.model_store import ModelStore
 from orderlens.jobs.sales_store import open_warehouse
 from orderlens.operators import drift
 from orderlens.operators.classifier import input_names, predict
-from orderlens.operators.features import model_inputs, require_customers
+from orderlens.operators.features import require_customers, scoring_inputs
 from orderlens.operators.frames import literal_rows
 from orderlens.operators.periods import Timeline
 from orderlens.operators.profile import exact_profile
@@ -81,7 +81,7 @@ def run_scoring(
     lines = open_warehouse(spark, warehouse)
     timeline = Timeline.of(lines, replace(windows, recency_from=active.recency_from or windows.recency_from))
     require_customers(lines, timeline)
-    inputs = materialize(model_inputs(lines, timeline).drop("target"))
+    inputs = materialize(scoring_inputs(lines, timeline))
     return score_inputs(store, active, inputs, run_id, options, windows)
 
 

@@ -216,6 +216,11 @@ def model_inputs(lines: DataFrame, timeline: Timeline) -> DataFrame:
     return model_inputs_by_shift(lines, timeline, [0]).drop("shift_days")
 
 
+def scoring_inputs(lines: DataFrame, timeline: Timeline) -> DataFrame:
+    """The six model inputs alone. Only the label needs lines from the cutoff on, so those are not grouped."""
+    return model_inputs(lines_between(lines, end=timeline.cutoff), timeline).drop("target")
+
+
 def recency_to_cutoff(windows: Windows) -> Column:
     """For inputs by shift of ``windows``: the recency to the anchor, turned into that to the cutoff."""
     return F.col("days_since_last_order") - F.col("shift_days") - windows.f_end

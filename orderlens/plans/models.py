@@ -19,7 +19,7 @@ from orderlens.jobs.score import run_scoring
 from orderlens.jobs.train import TrainingOptions, fit_candidates, run_shifted_training, run_training
 from orderlens.operators.classifier import fit_classifier, has_inputs, importances, loss_curve, predict, split_labelled
 from orderlens.operators.evaluation import exact_auc
-from orderlens.operators.features import model_inputs, model_inputs_by_shift, recency_to_cutoff
+from orderlens.operators.features import model_inputs_by_shift, recency_to_cutoff, scoring_inputs
 from orderlens.operators.frames import literal_rows
 from orderlens.operators.periods import Timeline
 from orderlens.operators.segments import summarize_probabilities
@@ -133,7 +133,7 @@ def source_to_scores_job(spark: SparkSession, data_dir: str, boosting: Boosting
     run = run_source_to_scores(spark, table_path(data_dir, "raw_orders"), storage, TrainingOptions(boosting, gate=None))
     lines = open_warehouse(spark, storage)
     scores = ModelStore(spark, storage).scores.read(run.run_id)
-    return scores.join(model_inputs(lines, Timeline.of(lines, SCORING_WINDOWS)), "customerid").select(
+    return scores.join(scoring_inputs(lines, Timeline.of(lines, SCORING_WINDOWS)), "customerid").select(
         "customerid", "total_spent_30", "total_orders_count", "probability", "prediction", "segment"
     )
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.jobs.sales_store import WarehouseTable
-from orderlens.operators.features import model_inputs_by_shift
+from orderlens.operators.features import model_inputs, model_inputs_by_shift, scoring_inputs
 from orderlens.operators.frames import lookup_side, spread
 from orderlens.operators.history import fingerprint_of, with_line_terms
 from orderlens.operators.periods import Timeline
@@ -15,6 +15,7 @@ from orderlens.plans import features, staging
 from orderlens.session import session_settings
 from orderlens.settings import SCORING_WINDOWS
 from orderlens.sources.parquet import read_table
+from tests.support.builders import tuples
 
 
 @pytest.fixture
@@ -67,6 +68,15 @@ def test_more_shifts_cost_no_more_scans_or_shuffles(spark, tiny_dir, like_a_clus
         assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 4)
 
 
+def test_scoring_groups_no_line_from_the_cutoff_on(spark, tiny_dir):
+    lines = read_table(spark, tiny_dir, "orders_clean")
+    timeline = Timeline.of(lines, SCORING_WINDOWS)
+    in_time = F.when(F.col("invoicedate") < timeline.cutoff, F.col("invoiceno"))
+    guarded = lines.withColumn("invoiceno", in_time.otherwise(F.raise_error("a later line was grouped")))
+
+    assert tuples(scoring_inputs(guarded, timeline)) == tuples(model_inputs(lines, timeline).drop("target")) != []
+
+
 def test_a_window_skips_the_other_months_of_a_stored_warehouse(spark, tiny_dir, storage, plan_of):
     warehouse = WarehouseTable(spark, storage)
     warehouse.append(read_table(spark, tiny_dir, "orders_clean"))
