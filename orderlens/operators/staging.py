@@ -19,7 +19,7 @@ from orderlens.functions.lines import (
     row_hash,
 )
 from orderlens.functions.text import normalize_text
-from orderlens.functions.times import instant, minute_number
+from orderlens.functions.times import instant, minute_number, minute_text
 from orderlens.operators.frames import first_per_key, fits_one_task, spread
 from orderlens.operators.slices import LINE_SLICE, Slicing, day_number, slice_key
 from orderlens.schemas import BOOKED_PRICE, BOOKED_REVENUE, SOURCE_COLUMNS, STAGED_LINE, TEXT_COLUMNS
@@ -86,11 +86,18 @@ def _in_slices(sales: DataFrame, per: Sequence[str], separator: str) -> DataFram
     slicing, lines = Slicing.of(sales), _normalized(sales)
     if slicing.crowded_days:
         is_crowded = day_number(F.col("invoicedate")).isin(*slicing.crowded_days)
-        thinned = drop_copies(_with_hash(lines.where(is_crowded), separator), per)
+        thinned = drop_copies(_with_hash(_without_repeats(lines.where(is_crowded), per), separator), per)
         lines = lines.where(~is_crowded).unionByName(thinned.select(*lines.columns))
     return _unpacked(slicing.cut(_packed(lines, per), hashed_time(separator), hashed_text(separator)))
 
 
+def _without_repeats(normalized: DataFrame, per: Sequence[str]) -> DataFrame:
+    """The earliest of lines that differ in seconds at most. A task holds each once, where a sort holds every copy."""
+    time = F.col("invoicedate")
+    earliest = normalized.groupBy(*_UNTIMED_COLUMNS, *per, minute_text(time)).agg(F.min(time).alias("invoicedate"))
+    return earliest.select(*normalized.columns)
+
+
 def _packed(normalized: DataFrame, per: Sequence[str]) -> DataFrame:
     """Add the texts as one value, to be shuffled without the offset and padding of each. None holds a tab."""
     return normalized.select(F.concat_ws("\t", *_PACKED_TEXTS).alias(_TEXTS), *_PACKED_FIGURES, *per, *TEXT_COLUMNS)

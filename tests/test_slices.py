@@ -49,6 +49,19 @@ def test_no_task_sorts_more_than_a_slice_despite_a_busy_day_and_many_copies(spar
     assert crowded.count() == 101
 
 
+def test_masses_of_copies_are_combined_before_any_is_hashed_or_sorted(spark, capsys):
+    copies = [line(invoice, f"2024-03-01 10:00:{second:02}") for invoice in ("m", " M") for second in range(59, 4, -1)]
+    staged = staging.stage_lines(frame(spark, SOURCE_LINE, [*JANUARY, *copies, line("m", "2024-03-01 10:01")]))
+    staged.explain()
+    ahead_of_hashing = capsys.readouterr().out.rpartition("md5")[2]
+
+    assert "HashAggregate" in ahead_of_hashing and "Sort" not in ahead_of_hashing
+    assert tuples(staged.where("invoiceno = 'M'").select(F.minute("invoicedate"), F.second("invoicedate"))) == [
+        (0, 5),
+        (1, 0),
+    ]
+
+
 @pytest.mark.parametrize("separator", ["", "|", ":"])
 def test_slices_bring_together_copies_whose_dates_differ(spark, monkeypatch, separator):
     copies = [
