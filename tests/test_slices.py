@@ -1,6 +1,7 @@
 """Staging and loading many lines: bounded tasks, one shuffle of the lines, and the same rows."""
 
 import re
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
@@ -101,6 +102,19 @@ def test_conformed_lines_are_staged_a_slice_at_a_time(spark, tmp_path):
     assert tuples(conformed.groupBy(F.input_file_name()).count(), "count") == [(SLICE_SIZE,)] * 5
 
 
+def test_conforming_combines_many_copies_and_keeps_lines_that_only_round_alike(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return rows
+
+    monkeypatch.setattr(staging_plans, "materialize_as_table", explained)
+    write_table(tmp_path, "raw_orders", [line(price="0.125001"), line(price="0.125002"), line(time=None)] * 100)
+    conformed = staging_plans.conform_warehouse(spark, str(tmp_path))
+
+    assert "HashAggregate" in capsys.readouterr().out.rpartition("Sort")[2]
+    assert tuples(conformed, "unitprice", "revenue") == [(Decimal("0.125"), Decimal("0.13"))] * 2
+
+
 def test_many_undated_lines_are_spread_over_slices(spark, tmp_path):
     write_table(tmp_path, "raw_orders", (line(time=None, customerid=number) for number in range(600)))
     quarantined = staging_plans.quarantined_lines(spark, str(tmp_path))
