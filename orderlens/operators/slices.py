@@ -29,6 +29,16 @@ def day_number(time: Column) -> Column:
     return F.coalesce(F.unix_date(time.cast("date")), F.lit(-1))
 
 
+def _day_sizes(lines: DataFrame, identity: Column) -> list[tuple[int, int, int]]:
+    """Per day its number, how many lines it has, and about how many of them differ in ``identity``."""
+    by_day = lines.groupBy(day_number(F.col("invoicedate"))).agg(F.count("*"), F.approx_count_distinct(identity))
+    return sorted(map(tuple, by_day.collect()))
+
+
+def _crowded(days: Sequence[tuple[int, int, int]]) -> list[int]:
+    return [day for day, size, different in days if size - _ESTIMATE_MARGIN * different > LINES_PER_SLICE]
+
+
 @dataclass(frozen=True)
 class Slicing:
     """How many slices there are, and per day its number, its first slice and how many it spans.
@@ -43,10 +53,7 @@ class Slicing:
     @classmethod
     def of(cls, lines: DataFrame) -> Slicing:
         """Count the lines of each day. Quiet days then share a slice, and a busy one gets several."""
-        time = F.col("invoicedate")
-        figures = F.xxhash64(F.minute(time), "customerid", "quantity", "unitprice")
-        by_day = lines.groupBy(day_number(time)).agg(F.count("*"), F.approx_count_distinct(figures))
-        days = sorted(map(tuple, by_day.collect()))
+        days = _day_sizes(lines, F.xxhash64(F.minute("invoicedate"), "customerid", "quantity", "unitprice"))
         per_core = math.ceil(sum(size for _, size, _ in days) / lines.sparkSession.sparkContext.defaultParallelism)
         waves = max(math.ceil(per_core / LINES_PER_SLICE), 1)
         target = min(max(math.ceil(per_core / waves), _FEWEST_LINES_PER_SLICE), LINES_PER_SLICE)
@@ -58,8 +65,13 @@ class Slicing:
                 count, room = count + span, span * target + (room if span == 1 else 0)
             places.append((day, count - span, span))
             room = room - size if span == 1 else 0
-        crowded = [day for day, size, different in days if size - _ESTIMATE_MARGIN * different > LINES_PER_SLICE]
-        return cls(max(count, 1), places, crowded)
+        return cls(max(count, 1), places, _crowded(days))
+
+    def days_of_copies(self, lines: DataFrame, identity: Column) -> list[int]:
+        """The ``crowded_days`` on which so many lines agree in their whole ``identity``, and not just in figures."""
+        if not self.crowded_days:
+            return []
+        return _crowded(_day_sizes(lines.where(day_number(F.col("invoicedate")).isin(*self.crowded_days)), identity))
 
     def cut(self, lines: DataFrame, time: Column, identity: Column) -> DataFrame:
         """Add ``LINE_SLICE`` and partition by it. Lines that agree in ``time`` and ``identity`` share one."""

@@ -84,8 +84,8 @@ def stage_lines(
 def _in_slices(sales: DataFrame, per: Sequence[str], separator: str) -> DataFrame:
     """The normalized sales in slices. Where copies could overfill one, they are dropped on the way."""
     slicing, lines = Slicing.of(sales), _normalized(sales)
-    if slicing.crowded_days:
-        is_crowded = day_number(F.col("invoicedate")).isin(*slicing.crowded_days)
+    if crowded_days := slicing.days_of_copies(lines, hashed_text(separator)):
+        is_crowded = day_number(F.col("invoicedate")).isin(*crowded_days)
         thinned = drop_copies(_with_hash(_without_repeats(lines.where(is_crowded), per), separator), per)
         lines = lines.where(~is_crowded).unionByName(thinned.select(*lines.columns))
     return _unpacked(slicing.cut(_packed(lines, per), hashed_time(separator), hashed_text(separator)))

@@ -122,6 +122,16 @@ def test_many_undated_lines_are_spread_over_slices(spark, tmp_path):
     assert quarantined.count() == 600 and largest_task(quarantined) <= 2 * SLICE_SIZE
 
 
+def test_undated_lines_that_differ_only_in_text_are_not_sorted_as_copies(spark, tmp_path, capsys):
+    write_table(tmp_path, "raw_orders", (line(str(number), time=None) for number in range(600)))
+    quarantined = staging_plans.quarantined_lines(spark, str(tmp_path))
+    quarantined.explain()
+    before_the_shuffle = capsys.readouterr().out.partition("- Exchange")[2]
+
+    assert before_the_shuffle and not re.search("Sort|Aggregate", before_the_shuffle)
+    assert quarantined.count() == 600 and largest_task(quarantined) <= 2 * SLICE_SIZE
+
+
 def footers(folder):
     return [pq.read_metadata(file) for file in Path(folder).rglob("*.parquet")]
 
