@@ -21,6 +21,8 @@ LINES_PER_SLICE = 500_000
 
 _FEWEST_LINES_PER_SLICE = 20_000
 _ESTIMATE_MARGIN = 1.2
+_LOTS_PER_SLICE = 256
+_OVERFULL_SHARE = 0.25
 _PLACE = record(_day=INT, _first_slice=INT, _slices=INT)
 
 
@@ -36,7 +38,8 @@ def _day_sizes(lines: DataFrame, identity: Column) -> list[tuple[int, int, int]]
 
 
 def _crowded(days: Sequence[tuple[int, int, int]]) -> list[int]:
-    return [day for day, size, different in days if size - _ESTIMATE_MARGIN * different > LINES_PER_SLICE]
+    """The days whose copies may exceed a slice, allowing for an overestimate of their different lines."""
+    return [day for day, size, different in days if size - different / _ESTIMATE_MARGIN > LINES_PER_SLICE]
 
 
 @dataclass(frozen=True)
@@ -67,11 +70,24 @@ class Slicing:
             room = room - size if span == 1 else 0
         return cls(max(count, 1), places, _crowded(days))
 
-    def days_of_copies(self, lines: DataFrame, identity: Column) -> list[int]:
-        """The ``crowded_days`` on which so many lines agree in their whole ``identity``, and not just in figures."""
+    def split_off_copies(self, lines: DataFrame, identity: Column) -> tuple[DataFrame | None, DataFrame]:
+        """The lines whose copies could overfill a slice, or None if there are none, and all other lines.
+
+        The lines of ``crowded_days`` are counted in small lots by their whole ``identity``. Only lots that take
+        up much of a slice are split off, so few other lines come with the copies, however busy their day is.
+        """
         if not self.crowded_days:
-            return []
-        return _crowded(_day_sizes(lines.where(day_number(F.col("invoicedate")).isin(*self.crowded_days)), identity))
+            return None, lines
+        is_crowded = day_number(F.col("invoicedate")).isin(*self.crowded_days)
+        lot = F.when(is_crowded, F.pmod(F.xxhash64(identity), self.count * _LOTS_PER_SLICE))
+        # A filter on a plain column would be pushed down to the scan, and there derive every text once more.
+        in_lots = lines.withColumn("_lot", F.explode(F.array(lot)))
+        sizes = in_lots.where(is_crowded).groupBy("_lot").count()
+        overfull = [row["_lot"] for row in sizes.where(F.col("count") > _OVERFULL_SHARE * LINES_PER_SLICE).collect()]
+        if not overfull:
+            return None, lines
+        is_overfull = is_crowded & F.col("_lot").isin(*overfull)
+        return in_lots.where(is_overfull).drop("_lot"), in_lots.where(~is_overfull).drop("_lot")
 
     def cut(self, lines: DataFrame, time: Column, identity: Column) -> DataFrame:
         """Add ``LINE_SLICE`` and partition by it. Lines that agree in ``time`` and ``identity`` share one."""

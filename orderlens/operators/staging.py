@@ -21,7 +21,7 @@ from orderlens.functions.lines import (
 from orderlens.functions.text import normalize_text
 from orderlens.functions.times import instant, minute_number, minute_text
 from orderlens.operators.frames import first_per_key, fits_one_task, spread
-from orderlens.operators.slices import LINE_SLICE, Slicing, day_number, slice_key
+from orderlens.operators.slices import LINE_SLICE, Slicing, slice_key
 from orderlens.schemas import BOOKED_PRICE, BOOKED_REVENUE, SOURCE_COLUMNS, STAGED_LINE, TEXT_COLUMNS
 
 _UNTIMED_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name != "invoicedate")
@@ -83,11 +83,11 @@ def stage_lines(
 
 def _in_slices(sales: DataFrame, per: Sequence[str], separator: str) -> DataFrame:
     """The normalized sales in slices. Where copies could overfill one, they are dropped on the way."""
-    slicing, lines = Slicing.of(sales), _normalized(sales)
-    if crowded_days := slicing.days_of_copies(lines, hashed_text(separator)):
-        is_crowded = day_number(F.col("invoicedate")).isin(*crowded_days)
-        thinned = drop_copies(_with_hash(_without_repeats(lines.where(is_crowded), per), separator), per)
-        lines = lines.where(~is_crowded).unionByName(thinned.select(*lines.columns))
+    slicing = Slicing.of(sales)
+    copies, lines = slicing.split_off_copies(_normalized(sales), hashed_text(separator))
+    if copies is not None:
+        thinned = drop_copies(_with_hash(_without_repeats(copies, per), separator), per)
+        lines = lines.unionByName(thinned.select(*lines.columns))
     return _unpacked(slicing.cut(_packed(lines, per), hashed_time(separator), hashed_text(separator)))
 
 

@@ -115,6 +115,34 @@ def test_conforming_combines_many_copies_and_keeps_lines_that_only_round_alike(s
     assert tuples(conformed, "unitprice", "revenue") == [(Decimal("0.125"), Decimal("0.13"))] * 2
 
 
+def test_a_busy_day_sent_twice_is_held_by_no_task_ahead_of_its_slices(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(staging_plans, "materialize_as_table", lambda rows: rows)
+    write_table(tmp_path, "raw_orders", MARCH * 2)
+    conformed = staging_plans.conform_warehouse(spark, str(tmp_path))
+    conformed.explain()
+    before_the_shuffle = capsys.readouterr().out.partition("- Exchange")[2]
+
+    assert before_the_shuffle and not re.search("Sort|Aggregate", before_the_shuffle)
+    assert tuples(conformed, "invoiceno") == sorted((row["invoiceno"].upper(),) for row in MARCH)
+
+
+@pytest.mark.parametrize("copies", [3 * SLICE_SIZE, 100 * SLICE_SIZE])
+def test_a_mass_of_copies_is_combined_without_the_rest_of_its_busy_day(spark, tmp_path, monkeypatch, copies):
+    combine, combined = staging._without_repeats, []
+
+    def recorded(lines, per):
+        combined.extend(tuples(lines, "customerid"))
+        return combine(lines, per)
+
+    monkeypatch.setattr(staging, "_without_repeats", recorded)
+    busy_day = [line(customerid=number) for number in range(1000)]
+    write_table(tmp_path, "raw_orders", busy_day + busy_day[:1] * copies)
+    conformed = staging_plans.conform_warehouse(spark, str(tmp_path))
+
+    assert combined.count((0,)) == copies + 1 and len(set(combined)) <= 3
+    assert tuples(conformed, "customerid") == [(number,) for number in range(1000)]
+
+
 def test_many_undated_lines_are_spread_over_slices(spark, tmp_path):
     write_table(tmp_path, "raw_orders", (line(time=None, customerid=number) for number in range(600)))
     quarantined = staging_plans.quarantined_lines(spark, str(tmp_path))
